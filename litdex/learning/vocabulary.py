@@ -1,0 +1,20 @@
+"""Choose the bounded vocabulary that a model has parameters for."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A word in a greater share of the books says nothing about any of them.
+_MAX_SHARE = 0.15
+_MIN_BOOKS = 4
+
+
+def telling_words(worded: DataFrame, n_books: int, limit: int) -> dict[str, int]:
+    """Map the ``limit`` commonest ``words`` that are neither rare nor everywhere to their numbers of books.
+
+    A collection too small or too uniform to have such words gets its commonest ones instead.
+    """
+    n = F.col("count")
+    counts = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    rated = counts.withColumn("tells", n.between(_MIN_BOOKS, _MAX_SHARE * n_books))
+    best = rated.orderBy(F.desc("tells"), n.desc(), "word").take(limit)
+    return {word: count for word, count, tells in best if tells or not best[0]["tells"]}

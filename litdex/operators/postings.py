@@ -1,0 +1,21 @@
+"""Look terms up in a postings table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from litdex.settings import MAX_INLINE_VALUES
+
+
+def narrow_scan(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows of a saved ``table`` that cannot join ``wanted`` on ``columns``, in the scan itself.
+
+    A short list of values becomes a pushed filter, which skips the partitions and the sorted Parquet
+    pages of all other terms. A long list would touch most pages anyway, so the table is read whole.
+    """
+    limit = MAX_INLINE_VALUES.of(table.sparkSession)
+    keys = wanted.select(*columns).dropna().take(limit + 1)
+    if len(keys) > limit:
+        return table
+    for column in columns:
+        table = table.where(F.col(column).isin(sorted({key[column] for key in keys})))
+    return table
