@@ -40,7 +40,7 @@ def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words
     top_words = F.lit(descriptions).cast("array<array<string>>")
     with Store(spark, path).replace() as commit:
         commit.write(TOPICS, spark.range(1, numPartitions=1).select(F.posexplode(top_words).alias("topic", "top_words")))
-    return shelved.withColumn("top_words", top_words[F.col("topic")]).drop("words", "counts", "features")
+    return shelved.withColumn("top_words", F.get(top_words, "topic")).drop("words", "counts", "features")
 
 
 def _vectorize(worded: DataFrame, frequencies: dict[str, int], n_books: int) -> DataFrame:
