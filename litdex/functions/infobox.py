@@ -18,7 +18,12 @@ DATE_NAMES = ("release_date", "published", "pub_date")
 CATALOGUE_NAMES = (*AUTHOR_NAMES, "genre", *DATE_NAMES, "pages", "birth_place")
 
 _ONE_PERSON_NAMES = ("author", "editor")
+
+# A token runs to the next delimiter. Links and templates with nothing inside cannot change the
+# depth, so it runs across them.
 _DELIMITER = r"(?:\{\{|\[\[|\}\}|\]\]|\|)"
+_FLAT_MARKUP = r"\[\[[^{}\[\]]*+\]\]|\{\{[^{}\[\]]*+\}\}"
+_TOKEN = rf"\G(?:[^{{}}\[\]|]+|{_FLAT_MARKUP}|(?!{_DELIMITER}).)*+{_DELIMITER}"
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def parse_infobox(wikitext: Column) -> Column:
     Values keep their links and inner templates whole. The result is null if no box opens and closes.
     """
     from_box = F.regexp_extract(strip_comments(wikitext), r"(?s)\{\{Infobox(.*)", 1)
-    pieces = bind(all_matches(from_box, rf"\G.*?{_DELIMITER}"), _top_level_pieces)
+    pieces = bind(all_matches(from_box, _TOKEN), _top_level_pieces)
     return bind(pieces, _name_pieces)
 
 

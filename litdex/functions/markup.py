@@ -64,7 +64,8 @@ def strip_templates(wikitext: Column) -> Column:
 
 def strip_named_templates(wikitext: Column, names: tuple[str, ...] = LAYOUT_TEMPLATES) -> Column:
     """Delete the templates whose names begin with a match of one of ``names``."""
-    return delete_matches(wikitext, *(r"\{\{" + name + r".*?\}\}" for name in names))
+    stripped = delete_matches(wikitext, *(r"\{\{" + name + r".*?\}\}" for name in names))
+    return F.when(wikitext.rlike(r"\{\{(?:" + "|".join(names) + ")"), stripped).otherwise(wikitext)
 
 
 def strip_nested_templates(wikitext: Column) -> Column:

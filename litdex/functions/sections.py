@@ -40,8 +40,9 @@ def infobox(wikitext: Column) -> Column:
 
 def lead_section(wikitext: Column, line_separator: str = "") -> Column:
     """Return the text from the infobox (or the top) to the first heading, without tags and layout."""
-    text = join_lines(wikitext, line_separator)
-    section = first_match(text, r"\A(?:(?>.*?(?=\{\{Infobox ))|(?!.*?\{\{Infobox))(.*?={2,3})", 1)
+    start = r"\A(?:(?>.*?(?=\{\{Infobox ))|(?!.*?\{\{Infobox))"
+    through_heading_marks = "(?:[^=]+|=(?!=))*+={2,3}"
+    section = first_match(join_lines(wikitext, line_separator), f"{start}({through_heading_marks})", 1)
     return strip_named_templates(strip_tags(section))
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litdex.functions.arrays import or_empty, sum_of
+from litdex.functions.arrays import count_of, or_empty, sum_of
 from litdex.functions.text import lower_words
 from litdex.learning.text_classifier import MODEL
 from litdex.operators.abstract_search import PAIR
@@ -44,14 +44,10 @@ def learn_ranking(pairs: DataFrame, path: str) -> DataFrame:
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Describe how a ``query_text`` meets a book's stored values; their TF-IDF ``score`` becomes ``tfidf``."""
-    asked, counts = F.col("asked"), F.col("counts")
-    measured = pairs.withColumn("asked", or_empty(lower_words(F.col("query_text")))).withColumns(
-        {
-            "counts": F.transform(asked, lambda word: F.zeroifnull(F.col("histogram")[word])),
-            "length": sum_of(or_empty(F.map_values("histogram")), lambda count: count),
-        }
-    )
+    """Describe how a ``query_text`` meets a book's title and ``words``; their ``score`` becomes ``tfidf``."""
+    asked, counts, length = F.col("asked"), F.col("counts"), F.size("words")
+    measured = pairs.withColumn("asked", or_empty(lower_words(F.col("query_text"))))
+    measured = measured.withColumn("counts", F.transform(asked, lambda word: count_of(F.col("words"), word)))
     n_asked = F.greatest(F.size(asked), F.lit(1))
     n_found = F.size(F.array_remove(counts, 0))
     n_in_title = F.size(F.array_intersect(asked, or_empty(lower_words(F.col("title")))))
@@ -61,8 +57,8 @@ def with_features(pairs: DataFrame) -> DataFrame:
         n_found / n_asked,
         (n_found > 0).cast("double"),
         n_in_title / n_asked,
-        sum_of(counts, lambda count: count) / (F.col("length") + 10),
-        F.log1p("length"),
+        sum_of(counts, lambda count: count) / (length + 10),
+        F.log1p(length),
     )
     return measured.withColumn("features", array_to_vector(features)).withColumnRenamed("score", "tfidf")
 

@@ -28,8 +28,8 @@ def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words
     worded, n_books = materialize_measuring(worded, F.count("*"))
     shelved, descriptions = worded.withColumn("topic", F.lit(0)), []
     if n_books:
-        frequencies = telling_words(worded, int(n_books), _MAX_VOCABULARY)
-        vectors = _vectorize(worded, frequencies, int(n_books))
+        frequencies = telling_words(worded, n_books, _MAX_VOCABULARY)
+        vectors = _vectorize(worded, frequencies, n_books)
         learner = KMeans(
             k=n_topics, maxIter=_ITERATIONS, distanceMeasure="cosine", initMode="random", seed=1, predictionCol="topic"
         )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litdex.functions.arrays import count_of, or_empty, sum_of
 from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.snippets import best_snippet
 from litdex.functions.text import lower_words, split_terms, split_words
-from litdex.operators.document_index import ABSTRACT_FIELD, WRITER_FIELD, DocumentIndex, word_counts
+from litdex.operators.barriers import pin
+from litdex.operators.document_index import ABSTRACT_FIELD, WRITER_FIELD, DocumentIndex, occurrences
 from litdex.operators.joins import skew_join
 from litdex.operators.ranking import top_k
+from litdex.sources.scratch import materialize
 
 # How many books a plain search returns.
 RESULTS = 100
@@ -16,36 +19,6 @@ RESULTS = 100
 PAIR = ("query_id", "file_id")
 
 
-def weigh_hits(index: DocumentIndex, queries: DataFrame) -> DataFrame:
-    """Return ``(query_id, file_id, weight)`` for books with any query term; rarer terms weigh more."""
-    wanted = query_terms(queries)
-    postings = index.postings_near(ABSTRACT_FIELD, wanted)
-    weights = (
-        skew_join(postings, wanted, ["term"], right_repeats=True)
-        .groupBy("query_id", "term")
-        .agg(idf(index.n_documents, F.count("*")).alias("weight"))
-    )
-    matches = skew_join(postings, weights, ["term"], right_repeats=True)
-    return matches.groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
-
-
-def best_by(hits: DataFrame, score: str, k: int) -> DataFrame:
-    """Keep and rank each query's ``k`` hits of highest ``score``; ties go to the lowest file."""
-    return top_k(hits, ["query_id"], [best_first(score), "file_id"], k)
-
-
-def with_tfidf_score(index: DocumentIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the TF-IDF ``score`` and the book's stored values to ``(query_id, file_id)`` pairs."""
-    words = weigh_words(index, queries).groupBy("query_id").agg(F.collect_list(F.struct("word", "idf")).alias("words"))
-    score = F.aggregate(
-        F.sort_array("words"),
-        F.lit(0.0),
-        lambda total, word: total + damped_tf(F.col("histogram")[word["word"]]) * word["idf"],
-    )
-    worded = skew_join(pairs, words, ["query_id"], "left").join(index.documents, "file_id")
-    return worded.withColumn("score", F.coalesce(score, F.lit(0.0))).drop("words")
-
-
 def search_tfidf(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) -> DataFrame:
     """Take each query's ``k`` heaviest hits from the postings and rank those by TF-IDF.
 
@@ -55,15 +28,6 @@ def search_tfidf(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) ->
     return best_by(with_tfidf_score(index, queries, candidates), "score", k)
 
 
-def score_all(index: DocumentIndex, queries: DataFrame) -> DataFrame:
-    """Return the TF-IDF ``score`` of every book with a query word, and the ``norm`` of its frequencies."""
-    matches = skew_join(word_counts(index.documents), weigh_words(index, queries), ["word"], right_repeats=True)
-    frequency = damped_tf(F.col("tf"))
-    return matches.groupBy(*PAIR).agg(
-        F.sum(frequency * F.col("idf")).alias("score"), F.sqrt(F.sum(frequency * frequency)).alias("norm")
-    )
-
-
 def search_cosine(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) -> DataFrame:
     """Rank all books by TF-IDF with cosine normalisation and keep each query's best ``k``."""
     scored = score_all(index, queries).withColumn("score", F.col("score") / F.col("norm"))
@@ -72,16 +36,12 @@ def search_cosine(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) ->
 
 def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find writers by any part of their name, with nationality and the number of books under that name."""
-    wanted = query_terms(queries)
-    hits = (
-        skew_join(index.postings_near(WRITER_FIELD, wanted), wanted, ["term"], right_repeats=True)
-        .groupBy(*PAIR)
-        .agg(F.count("*").cast("int").alias("n_matched"))
-    )
+    matches = index.look_up(WRITER_FIELD, _query_terms(queries))
+    hits = matches.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_matched"))
     writers = hits.join(index.documents.select("file_id", F.col("title").alias("name"), "nationality"), "file_id")
-    books = index.documents.groupBy(F.col("author").alias("name")).agg(F.count("*").alias("n_books"))
-    return skew_join(writers, books, ["name"], "left").select(
-        *PAIR, "name", "nationality", "n_matched", F.zeroifnull("n_books").alias("n_books")
+    authors = pin(index.documents.select(F.col("author").alias("name")), "name")
+    return skew_join(writers, authors.groupBy("name").count(), ["name"], "left").select(
+        *PAIR, "name", "nationality", "n_matched", F.zeroifnull("count").alias("n_books")
     )
 
 
@@ -93,13 +53,56 @@ def add_snippets(results: DataFrame, queries: DataFrame) -> DataFrame:
     return worded.select(*PAIR, "rank", F.inline(F.array(snippet)))
 
 
-def query_terms(queries: DataFrame) -> DataFrame:
-    """Return ``(query_id, term)`` for each distinct index term of each query."""
+def weigh_hits(index: DocumentIndex, queries: DataFrame) -> DataFrame:
+    """Return ``(query_id, file_id, weight)`` for books with any query term; rarer terms weigh more."""
+    matches = materialize(index.look_up(ABSTRACT_FIELD, _query_terms(queries)))
+    weights = matches.groupBy("query_id", "term").agg(idf(index.n_documents, F.count("*")).alias("weight"))
+    return skew_join(matches, weights, ["query_id", "term"]).groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
+
+
+def with_tfidf_score(index: DocumentIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the TF-IDF ``score``, the book's stored values and its ``words`` to ``(query_id, file_id)`` pairs."""
+    asked = _query_words(queries)
+    weighted = (
+        skew_join(index.frequencies_near(asked), asked, ["word"], right_repeats=True)
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "cf"))).alias("asked"))
+    )
+    books = skew_join(pairs, weighted, ["query_id"], "left").join(index.documents, "file_id")
+    worded = pin(books.withColumn("words", or_empty(lower_words(F.col("abstract")))), "words")
+    score = sum_of(
+        or_empty(F.col("asked")),
+        lambda own: damped_tf(count_of(F.col("words"), own["word"])) * idf(index.n_documents, own["cf"]),
+    )
+    return worded.withColumn("score", score).drop("asked")
+
+
+def score_all(index: DocumentIndex, queries: DataFrame) -> DataFrame:
+    """Return the TF-IDF ``score`` of every book with a query word, and the ``norm`` of its frequencies."""
+    query_word = ["query_id", "place"]
+    counts = materialize(
+        skew_join(occurrences(index.documents), _query_words(queries), ["word"], right_repeats=True)
+        .groupBy(*query_word, "file_id")
+        .agg(F.count("*").alias("tf"))
+    )
+    weights = counts.groupBy(*query_word).agg(idf(index.n_documents, F.sum("tf")).alias("idf"))
+    frequency = damped_tf(F.col("tf"))
+    return (
+        skew_join(counts, weights, query_word)
+        .groupBy(*PAIR)
+        .agg(F.sum(frequency * F.col("idf")).alias("score"), F.sqrt(F.sum(frequency * frequency)).alias("norm"))
+    )
+
+
+def best_by(hits: DataFrame, score: str, k: int) -> DataFrame:
+    """Keep and rank each query's ``k`` hits of highest ``score``; ties go to the lowest file."""
+    return top_k(hits, ["query_id"], [best_first(score), "file_id"], k)
+
+
+def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.explode(F.array_distinct(split_terms(F.col("query_text")))).alias("term"))
 
 
-def weigh_words(index: DocumentIndex, queries: DataFrame) -> DataFrame:
-    """Return ``(query_id, word, idf)`` for each query word that some book holds; repeats count again."""
-    words = queries.select("query_id", F.explode(lower_words(F.col("query_text"))).alias("word"))
-    known = skew_join(index.frequencies, words, ["word"], right_repeats=True)
-    return known.select("query_id", "word", idf(index.n_documents, F.col("cf")).alias("idf"))
+def _query_words(queries: DataFrame) -> DataFrame:
+    """Return ``(query_id, place, word)``; a repeated word has several places and scores at each."""
+    return queries.select("query_id", F.posexplode(lower_words(F.col("query_text"))).alias("place", "word"))

@@ -1,81 +1,117 @@
 """The index over book and writer documents: which files hold a term, and how common each word is."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litdex.functions.arrays import histogram
+from litdex.functions.arrays import term_counts
 from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.text import field_terms, lower_words
-from litdex.operators.joins import skew_join
-from litdex.operators.postings import narrow_scan
+from litdex.operators.joins import narrow_scan, skew_join
 from litdex.operators.ranking import top_k
 
 ABSTRACT_FIELD = "abstract"
 WRITER_FIELD = "writers_name"
-STORED_VALUES = ("file_id", "file_name", "kind", "title", "author", "nationality", "abstract", "histogram")
+STORED_VALUES = ("file_id", "file_name", "kind", "title", "author", "nationality", "abstract")
 
 
 @dataclass(frozen=True)
-class DocumentIndex:
-    """A searchable view of documents.
-
-    ``documents`` holds the ``STORED_VALUES`` of all ``n_documents`` files, ``postings`` comes from
-    ``document_postings`` and ``frequencies`` from ``word_frequencies``.
-    """
+class DocumentIndex(ABC):
+    """A searchable view of ``documents``, which holds the ``STORED_VALUES`` of all ``n_documents`` files."""
 
     documents: DataFrame
-    postings: DataFrame
-    frequencies: DataFrame
     n_documents: int
-    is_saved: bool = False
 
-    @classmethod
-    def of(cls, documents: DataFrame, n_documents: int) -> "DocumentIndex":
-        """Index stored values on the fly, for a single batch of searches."""
-        return cls(documents, document_postings(documents), word_frequencies(documents), n_documents)
+    @abstractmethod
+    def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
+        """Return ``(term, file_id)`` of one field, including at least each ``term`` in ``wanted``."""
+
+    @abstractmethod
+    def frequencies_near(self, wanted: DataFrame) -> DataFrame:
+        """Return ``word_frequencies``, including at least each ``word`` in ``wanted``."""
+
+    def look_up(self, field: str, wanted: DataFrame) -> DataFrame:
+        """Join one field's postings to ``wanted`` on ``term``."""
+        return skew_join(self.postings_near(field, wanted), wanted, ["term"], right_repeats=True)
+
+
+@dataclass(frozen=True)
+class SavedDocumentIndex(DocumentIndex):
+    """An index whose ``document_postings`` and ``word_frequencies`` have been written out."""
+
+    postings: DataFrame
+    frequencies: DataFrame
 
     def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
-        """Return ``(term, file_id)`` of one field, including at least the terms in ``wanted``."""
-        postings = self.postings.where(F.col("field") == field).drop("field")
-        return narrow_scan(postings, wanted, "term") if self.is_saved else postings
+        return narrow_scan(self.postings.where(F.col("field") == field).drop("field"), wanted, ["term"])
+
+    def frequencies_near(self, wanted: DataFrame) -> DataFrame:
+        return self.frequencies
 
 
-def stored_values(documents: DataFrame) -> DataFrame:
-    """Reduce parsed document files to ``STORED_VALUES``, counting each abstract's lower-cased words."""
-    return documents.withColumn("histogram", histogram(lower_words(F.col("abstract")))).select(*STORED_VALUES)
+class ScannedDocumentIndex(DocumentIndex):
+    """Answers straight from the documents and counts only the wanted words, which is cheaper for one batch."""
+
+    def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
+        return field_postings(self.documents, field)
+
+    def frequencies_near(self, wanted: DataFrame) -> DataFrame:
+        return word_frequencies(skew_join(occurrences(self.documents), wanted.select("word"), ["word"], "left_semi"))
 
 
 def document_postings(documents: DataFrame) -> DataFrame:
     """Return each distinct ``(field, term, file_id)``, without a shuffle."""
-    is_book, is_writer = F.col("kind") == "book", F.col("kind") == "writer"
-    texts = {
-        "file_name": F.col("file_name"),
-        "title": F.when(is_book, F.col("title")),
-        "author": F.col("author"),
-        ABSTRACT_FIELD: F.col("abstract"),
-        WRITER_FIELD: F.when(is_writer, F.col("title")),
-    }
-    fields = F.array(*(F.struct(F.lit(field).alias("field"), text.alias("text")) for field, text in texts.items()))
-    terms = F.explode(F.array_distinct(field_terms(F.col("text"))))
-    return documents.select("file_id", F.inline(fields)).select("field", terms.alias("term"), "file_id")
+    texts = _field_texts()
+    named = documents.select("file_id", *(text.alias(field) for field, text in texts.items()))
+    fields = named.unpivot("file_id", list(texts), "field", "text")
+    return fields.select("field", _each_term(F.col("text")), "file_id")
+
+
+def field_postings(documents: DataFrame, field: str) -> DataFrame:
+    """Return each distinct ``(term, file_id)`` of one field."""
+    return documents.select(_each_term(_field_texts()[field]), "file_id")
+
+
+def occurrences(documents: DataFrame) -> DataFrame:
+    """Return ``(file_id, word)`` for every lower-cased word of every abstract, repeats included."""
+    return documents.select("file_id", F.explode(lower_words(F.col("abstract"))).alias("word"))
+
+
+def word_frequencies(words: DataFrame) -> DataFrame:
+    """Count ``occurrences`` into ``(word, cf)``, the collection frequency."""
+    return words.groupBy("word").agg(F.count("*").alias("cf"))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """Return ``(file_id, word, tf)`` for every distinct word of every abstract."""
-    counts = documents.select("file_id", F.explode_outer("histogram").alias("word", "tf"))
-    return counts.where(F.isnotnull("word"))
+    """Return ``(file_id, word, tf)`` for every distinct word of every abstract, without a shuffle."""
+    return documents.select("file_id", F.inline(term_counts(lower_words(F.col("abstract")))).alias("word", "tf"))
 
 
-def word_frequencies(documents: DataFrame) -> DataFrame:
-    """Return per ``word`` its occurrences in all abstracts, ``cf``, and the ``n_books`` that hold it."""
-    return word_counts(documents).groupBy("word").agg(F.sum("tf").alias("cf"), F.count("*").alias("n_books"))
+def word_statistics(index: DocumentIndex) -> DataFrame:
+    """Return per ``word`` its ``cf``, the ``n_books`` that hold it and the ``idf`` that weighs it in a search."""
+    words = word_counts(index.documents).groupBy("word").agg(F.sum("tf").alias("cf"), F.count("*").alias("n_books"))
+    return words.withColumn("idf", idf(index.n_documents, F.col("cf")))
 
 
 def top_keywords(index: DocumentIndex, k: int = 5) -> DataFrame:
     """Return the ``k`` words of highest TF-IDF ``weight`` in each book."""
-    counts = skew_join(word_counts(index.documents), index.frequencies.select("word", "cf"), ["word"])
+    counts = skew_join(word_counts(index.documents), word_frequencies(occurrences(index.documents)), ["word"])
     weighted = counts.withColumn("weight", damped_tf(F.col("tf")) * idf(index.n_documents, F.col("cf")))
     best = top_k(weighted, ["file_id"], [best_first("weight"), "word"], k)
     return best.select("file_id", "rank", "word", "tf", "weight")
+
+
+def _field_texts() -> dict[str, Column]:
+    return {
+        "file_name": F.col("file_name"),
+        "title": F.when(F.col("kind") == "book", F.col("title")),
+        "author": F.col("author"),
+        ABSTRACT_FIELD: F.col("abstract"),
+        WRITER_FIELD: F.when(F.col("kind") == "writer", F.col("title")),
+    }
+
+
+def _each_term(text: Column) -> Column:
+    return F.explode(F.array_distinct(field_terms(text))).alias("term")

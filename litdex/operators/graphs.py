@@ -1,5 +1,6 @@
-"""Graph algorithms as repeated joins. Each iteration is written out, so a lost executor costs only that one."""
+"""Graph algorithms as repeated joins. Progress is written out as they go, so a lost executor costs little."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from litdex.sources.scratch import materialize, materialize_measuring
 # Where the table can be broadcast, a further jump costs less than a further iteration.
 _BROADCAST_JUMPS = 3
 
+_FLOWS_PER_JOB = 5
+
 
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Follow ``(node, next)`` steps, at most one per node, to the first node that has none.
@@ -40,48 +43,73 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return ``(node, component)`` for both ends of undirected ``(a, b)`` edges between different nodes.
+    """Return ``(node, component)`` for both ends of a saved table of undirected ``(a, b)`` edges.
 
     Each iteration merges every node into its neighbour of least hash (Boegeholz, Brand and Todor,
     "In-database connected component analysis"). Whatever its shape the graph is expected to shrink
     by a constant factor, so the total work is linear in the edges.
     """
-    edges, n_edges = materialize_measuring(edges, F.count("*"))
-    merges = []
+    labels = None
     for iteration in count():
-        both_ways = edges.select(F.expr("stack(4, a, b, b, a, a, a, b, b)").alias("node", "neighbour"))
-        priority = F.struct(F.xxhash64(F.lit(iteration), "neighbour"), "neighbour")
-        merge = materialize(both_ways.groupBy("node").agg(F.min(priority)["neighbour"].alias("component")))
-        merges.append(merge)
-        for side in ("a", "b"):
-            edges = skew_join(edges, merge.toDF(side, f"merged_{side}"), [side])
-        ends = F.least("merged_a", "merged_b").alias("a"), F.greatest("merged_a", "merged_b").alias("b")
+        merge = _merge_neighbours(edges, seed=iteration)
+        n_lookups = _BROADCAST_JUMPS if fits_broadcast(merge) else 1
+        if labels is None:
+            labels = merge.select("node", F.col("node").alias("component"))
+        for _ in range(n_lookups):
+            edges = _relabel(_relabel(edges, "a", merge), "b", merge)
+            labels = _relabel(labels, "component", merge)
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges, n_edges = materialize_measuring(edges.select(*ends).where("a != b").distinct(), F.count("*"))
         if not n_edges:
-            return _compose(merges)
+            return materialize(labels)
+        if n_lookups == 1:
+            labels = materialize(labels)
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Return ``(node, rank)`` for a saved table of ``(node, targets)``, where targets are other nodes.
 
-    Nodes without targets spread their rank over all nodes, so the ranks sum to 1. Ranks meet the
-    adjacency lists on a unique key and are summed map-side, so popular targets cause no skew.
+    Nodes without targets spread their rank over all nodes, which would make every iteration wait
+    for a global sum. But an iteration is linear: the ranks are a weighted sum of where one unit per
+    node has flowed after 0, 1, 2, ... links. So the flows run several to a job, sharing one shuffle of
+    the adjacency lists, and their totals give the weights afterwards. Flows are summed map-side, so
+    popular targets cause no skew.
     """
-    n_nodes = max(nodes.count(), 1)
-    ranks = nodes.withColumn("rank", F.lit(1 / n_nodes))
-    for _ in range(iterations):
-        shares = ranks.selectExpr("try_divide(rank, size(targets)) AS share", "targets")
-        inflow = shares.selectExpr("explode(targets) AS node", "share").groupBy("node").sum("share")
-        inflow, linked = materialize_measuring(inflow.toDF("node", "inflow"), F.sum("inflow"))
-        base = (1 - damping * linked) / n_nodes
-        ranks = nodes.join(inflow, "node", "left").withColumn("rank", base + damping * F.zeroifnull("inflow"))
-    return ranks.select("node", "rank")
-
-
-def _compose(merges: list[DataFrame]) -> DataFrame:
-    """Chain the merges of all iterations, from the smallest table to the largest."""
-    composed = merges[-1]
-    for merge in reversed(merges[:-1]):
-        later = skew_join(merge, composed.toDF("component", "final"), ["component"], "left")
-        composed = later.select("node", F.coalesce("final", "component").alias("component"))
-    return composed
+    flow = nodes.select("node", F.lit(1.0).alias("amount"))
+    flows = flow.withColumn("links", F.lit(0))
+    for first in range(1, iterations + 1, _FLOWS_PER_JOB):
+        batch = []
+        for links in range(first, min(first + _FLOWS_PER_JOB, iterations + 1)):
+            shares = flow.join(nodes, "node").selectExpr("amount / size(targets) AS share", "explode(targets) AS node")
+            # The next join would add this filter to its own copy only, and the two could share no shuffle.
+            flow = shares.where("node IS NOT NULL").groupBy("node").agg(F.sum("share").alias("amount"))
+            batch.append(flow.withColumn("links", F.lit(links)))
+        saved = materialize(reduce(DataFrame.unionByName, batch))
+        flows, flow = flows.unionByName(saved), saved.where(F.col("links") == links)
+
+    totals = dict(flows.groupBy("links").sum("amount").collect())
+    weights = _flow_weights([totals.get(links, 0.0) for links in range(iterations + 1)], damping)
+    return flows.groupBy("node").agg(F.sum(F.lit(weights)[F.col("links")] * F.col("amount")).alias("rank"))
+
+
+def _flow_weights(totals: list[float], damping: float) -> list[float]:
+    """Run the iterations on the flows' weights: each moves one link on, and what is lost starts afresh."""
+    n_nodes = max(totals[0], 1)
+    weights = [1 / n_nodes]
+    for _ in totals[1:]:
+        moved = [damping * weight for weight in weights]
+        kept = sum(weight * total for weight, total in zip(moved, totals[1:], strict=False))
+        weights = [(1 - kept) / n_nodes, *moved]
+    return weights
+
+
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each ``node`` to the one of least hash among itself and its neighbours."""
+    neighbours = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    a, b = (F.struct(F.xxhash64(F.lit(seed), side).alias("hash"), F.col(side).alias("node")) for side in "ab")
+    return materialize(neighbours.groupBy("node").agg(F.min(F.least(a, b))["node"].alias("merged")))
+
+
+def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    joined = skew_join(rows, merge.toDF(column, "merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

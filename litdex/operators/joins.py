@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.settings import MAX_INLINE_VALUES
 from litdex.sources.scratch import materialize
 
 # The sketch tracks this many keys and reports the heaviest. Milder skew is left to adaptive execution.
@@ -35,6 +36,21 @@ def skew_join(
     return _salted_join(left, right, on, how, right_repeats and how in ("inner", "left"))
 
 
+def narrow_scan(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop rows of a saved ``table`` that cannot join ``wanted``, in the scan itself.
+
+    A short list of values becomes a pushed filter, which skips the partitions and the sorted Parquet
+    pages of all other values. A long list would touch most pages anyway, so the table is read whole.
+    """
+    limit = MAX_INLINE_VALUES.of(table.sparkSession)
+    keys = wanted.select(*on).dropna().take(limit + 1)
+    if len(keys) > limit:
+        return table
+    for column in on:
+        table = table.where(F.col(column).isin(sorted({key[column] for key in keys})))
+    return table
+
+
 def with_share(counts: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each row's share of its group's total ``count``; null keys form a group of their own."""
     keyed = counts.withColumn("group", F.struct(*within))

@@ -67,7 +67,7 @@ def link_contributors(pages: DataFrame, writers: DataFrame) -> DataFrame:
     named = skew_join(final_pages(pages), writers.select("page_id", "nationality"), ["page_id"]).select(
         F.col("title").alias("target"), F.col("page_id").alias("writer_page_id"), "nationality"
     )
-    linked = skew_join(credited_names(pages).distinct(), named, ["target"], "left")
+    linked = skew_join(materialize(credited_names(pages).distinct()), named, ["target"], "left")
     return linked.select("book_page_id", "role", "target", "writer_page_id", "nationality")
 
 

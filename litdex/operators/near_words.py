@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litdex.operators.joins import skew_join
+from litdex.sources.scratch import materialize
 
 # Terms are filed under their first 0, 1, 2, 4 and 8 characters.
 _STEM_LENGTHS = (0, 1, 2, 4, 8)
@@ -52,31 +53,23 @@ def best_within_one_edit(words: DataFrame, known: DataFrame, scope: Sequence[str
     A known word is filed whole and with each character blanked. Sharing such a key proves a match,
     so the known side is reduced to one row per key before the join.
     """
-    word, place = F.col("word"), F.col("place")
-    without = F.overlay(word, F.lit(""), place, 1)
-    swapped = F.overlay(word, F.reverse(F.substr(word, place, F.lit(2))), place, 2)
-    every_place = F.explode(F.sequence(F.lit(1), F.length(word) + 1))
-    blanked_or_whole = _edit_key(F.when(place <= F.length(word), place).otherwise(0), without)
-    whole = F.lit(0)
-
-    filed = (
-        _of_similar_length(known, words)
-        .withColumn("place", every_place)
-        .groupBy(*scope, blanked_or_whole.alias("key"))
-        .agg(F.min("candidate").alias("candidate"), F.count("*").alias("n_candidates"))
+    on = [*scope, "key"]
+    asked = materialize(_probes(_of_similar_length(words, known)).select(*on, "word", "edit"))
+    offers = (
+        skew_join(_filings(_of_similar_length(known, words)), asked.select(*on), on, "left_semi")
+        .groupBy(*on)
+        .agg(
+            F.min("candidate").alias("candidate"),
+            F.count("*").alias("n_rows"),
+            F.count_if("starts_run").alias("n_run_starts"),
+        )
     )
-    replaced, inserted = blanked_or_whole, _edit_key(place, word)
-    probes = F.array(replaced, inserted, _edit_key(whole, without), _edit_key(whole, swapped))
-    asked = (
-        _of_similar_length(words, known)
-        .withColumn("place", every_place)
-        .select(*scope, "word", F.explode(probes).alias("key"))
-    )
-    matched = skew_join(filed, asked, [*scope, "key"], right_repeats=True).distinct()
-    distance = (F.col("key") != _edit_key(whole, word)).cast("int")
+    # Inserting a letter anywhere in a run of its kind gives the same word, so only one place counts.
+    n_rows = F.when(F.col("edit") == "insert", F.col("n_run_starts")).otherwise(F.col("n_rows"))
     return (
-        matched.groupBy(*scope, "word", distance.alias("distance"))
-        .agg(F.min("candidate").alias("candidate"), F.sum("n_candidates").alias("n_candidates"))
+        asked.join(offers, on)
+        .groupBy(*scope, "word", (F.col("edit") != "none").cast("int").alias("distance"))
+        .agg(F.min("candidate").alias("candidate"), F.sum(n_rows).alias("n_candidates"))
         .groupBy(*scope, "word")
         .agg(F.min(F.struct("distance", "candidate", "n_candidates")).alias("best"))
         .select(*scope, "word", "best.*")
@@ -94,6 +87,39 @@ def _with_deletion_keys(rows: DataFrame, column: str) -> DataFrame:
     return expanded.select(*rows.columns, key.alias("key"))
 
 
+def _filings(known: DataFrame) -> DataFrame:
+    """File each word with each character blanked and, at the place after its end, whole."""
+    blank = F.when(F.col("place") <= F.length("word"), F.col("place")).otherwise(0)
+    return _at_every_place(known).select(*known.columns, "starts_run", _edit_key(blank, F.col("without")).alias("key"))
+
+
+def _probes(words: DataFrame) -> DataFrame:
+    """List the keys under which the word itself and each distinct result of one ``edit`` would be filed."""
+    word, place, without, whole = F.col("word"), F.col("place"), F.col("without"), F.lit(0)
+    in_word = place <= F.length(word)
+    swapped = F.overlay(word, F.reverse(F.substr(word, place, F.lit(2))), place, 2)
+    keys = {
+        "none": F.when(~in_word, _edit_key(whole, word)),
+        "replace": F.when(in_word, _edit_key(place, without)),
+        "insert": _edit_key(place, word),
+        "delete": F.when(in_word & F.col("starts_run"), _edit_key(whole, without)),
+        "swap": F.when(swapped != word, _edit_key(whole, swapped)),
+    }
+    probes = _at_every_place(words).withColumns(keys).unpivot(words.columns, list(keys), "edit", "key")
+    return probes.where(F.isnotnull("key"))
+
+
+def _at_every_place(words: DataFrame) -> DataFrame:
+    """Repeat each word for every ``place`` from 1 to just after its end, with the word ``without`` that character."""
+    word, place, one = F.col("word"), F.col("place"), F.lit(1)
+    return words.withColumn("place", F.explode(F.sequence(one, F.length(word) + 1))).withColumns(
+        {
+            "without": F.overlay(word, F.lit(""), place, 1),
+            "starts_run": (place == 1) | (F.substr(word, place - 1, one) != F.substr(word, place, one)),
+        }
+    )
+
+
 def _edit_key(blank: Column, rest: Column) -> Column:
     """Name a word with a blank at a place (0 for none); long words are digested to keep keys short."""
     key = F.concat_ws(":", blank, rest)

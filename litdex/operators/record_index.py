@@ -4,6 +4,7 @@ Postings are computed inside each record's row and stay in its partition, so bui
 shuffle and a term that every book holds is no hot spot.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from litdex.functions.arrays import or_empty, term_counts, term_positions
 from litdex.functions.clauses import FIELDS
 from litdex.functions.scoring import bm25_idf, bm25_tf
 from litdex.functions.text import field_terms
-from litdex.operators.joins import skew_join
-from litdex.operators.postings import narrow_scan
+from litdex.operators.joins import narrow_scan, skew_join
+from litdex.operators.near_words import join_by_beginning
 from litdex.operators.records import SHOWN_VALUES
 from litdex.sources.scratch import materialize
 
@@ -22,30 +23,27 @@ TERM_KEY = ("field", "term")
 
 
 @dataclass(frozen=True)
-class RecordIndex:
-    """A searchable view of book records.
-
-    ``records`` holds the stored values, ``vectors`` comes from ``term_vectors``, ``postings`` from
-    ``invert`` and ``terms`` from ``term_statistics``. ``n_records`` is None where it is not known.
-    """
+class RecordIndex(ABC):
+    """A searchable view of stored ``records``; ``n_records`` is None where their number is not known."""
 
     records: DataFrame
-    vectors: DataFrame
-    postings: DataFrame
-    terms: DataFrame
-    n_records: int | None = None
-    is_saved: bool = False
+    n_records: int | None
 
-    @classmethod
-    def of(cls, records: DataFrame, n_records: int | None = None, *, positions: bool = False) -> "RecordIndex":
-        """Index stored values on the fly, for a single batch of searches."""
-        vectors = term_vectors(records, positions=positions)
-        postings = invert(vectors)
-        return cls(records, vectors, postings, term_statistics(postings), n_records)
+    @abstractmethod
+    def vocabulary(self) -> DataFrame:
+        """Return each distinct ``(field, term)``."""
 
+    @abstractmethod
+    def field_lengths(self) -> DataFrame:
+        """Return ``(field, length)`` for each field of each record."""
+
+    @abstractmethod
     def postings_near(self, wanted: DataFrame) -> DataFrame:
-        """Return postings that include all those of the fields and terms in ``wanted``."""
-        return narrow_scan(self.postings, wanted, *TERM_KEY) if self.is_saved else self.postings
+        """Return postings, as ``invert`` gives them, that include all of the fields and terms in ``wanted``."""
+
+    @abstractmethod
+    def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
+        """Join ``wanted`` to each ``term`` that starts with ``beginning``; ``tf`` adds up per ``record_id``."""
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Join the postings to ``wanted`` on ``field`` and ``term``."""
@@ -54,16 +52,64 @@ class RecordIndex:
     def look_up_weighted(self, wanted: DataFrame) -> DataFrame:
         """Like ``look_up``, with each posting's BM25 ``weight``."""
         found = materialize(skew_join(self.postings_near(wanted), wanted.select(*TERM_KEY), TERM_KEY, "left_semi"))
-        fields = (
-            self.vectors.where(F.col("length") > 0)
+        one_row_per_field = (
+            self.field_lengths()
             .groupBy("field")
-            .agg(F.count("*").alias("n_with_terms"), F.avg("length").alias("avg_length"))
+            .agg(F.count_if(F.col("length") > 0).alias("n_with_terms"), F.sum("length").alias("n_tokens"))
         )
-        terms = found.groupBy(*TERM_KEY).agg(F.count("*").alias("df")).join(F.broadcast(fields), "field")
-        matches = skew_join(found, wanted.join(terms, list(TERM_KEY)), TERM_KEY, right_repeats=True)
+        frequencies = found.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
+        rated = skew_join(found, frequencies, TERM_KEY).join(F.broadcast(one_row_per_field), "field")
         rarity = bm25_idf(F.col("n_with_terms"), F.col("df"))
-        weight = rarity * bm25_tf(F.col("tf"), F.col("length"), F.col("avg_length"))
-        return matches.withColumn("weight", weight).drop("df", "n_with_terms", "avg_length")
+        weight = rarity * bm25_tf(F.col("tf"), F.col("length"), F.col("n_tokens") / F.col("n_with_terms"))
+        return skew_join(rated.select(*found.columns, weight.alias("weight")), wanted, TERM_KEY, right_repeats=True)
+
+
+@dataclass(frozen=True)
+class SavedRecordIndex(RecordIndex):
+    """An index whose ``term_vectors``, postings and ``term_statistics`` have been written out."""
+
+    vectors: DataFrame
+    postings: DataFrame
+    terms: DataFrame
+
+    def vocabulary(self) -> DataFrame:
+        return self.terms.select(*TERM_KEY)
+
+    def field_lengths(self) -> DataFrame:
+        return self.vectors.select("field", "length")
+
+    def postings_near(self, wanted: DataFrame) -> DataFrame:
+        return narrow_scan(self.postings, wanted, TERM_KEY)
+
+    def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
+        return self.look_up(materialize(join_by_beginning(self.vocabulary(), wanted, beginning)))
+
+
+@dataclass(frozen=True)
+class ScannedRecordIndex(RecordIndex):
+    """Answers straight from the records and counts only the wanted terms, which is cheaper for one batch."""
+
+    n_records: int | None = None
+
+    def vocabulary(self) -> DataFrame:
+        return self._occurrences().select(*TERM_KEY).distinct()
+
+    def field_lengths(self) -> DataFrame:
+        return _tokenize(self.records).select("field", "length")
+
+    def postings_near(self, wanted: DataFrame) -> DataFrame:
+        return (
+            skew_join(self._occurrences(), wanted.select(*TERM_KEY), TERM_KEY, "left_semi")
+            .groupBy(*TERM_KEY, "record_id", "length")
+            .agg(F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions"))
+        )
+
+    def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
+        return join_by_beginning(self._occurrences().withColumn("tf", F.lit(1)), wanted, beginning)
+
+    def _occurrences(self) -> DataFrame:
+        placed = F.posexplode_outer("terms").alias("position", "term")
+        return _tokenize(self.records).select("field", "record_id", "length", placed).where(F.isnotnull("term"))
 
 
 def keyword_text() -> Column:
@@ -73,11 +119,8 @@ def keyword_text() -> Column:
 
 def term_vectors(records: DataFrame, *, positions: bool = True) -> DataFrame:
     """Return ``(record_id, field, length, vector)``; a vector lists each term with ``tf`` and ``positions``."""
-    texts = zip(FIELDS, (*map(F.col, SHOWN_VALUES), keyword_text()), strict=True)
-    fields = F.array(*(F.struct(F.lit(field).alias("field"), text.alias("text")) for field, text in texts))
-    tokenized = records.select("record_id", F.inline(fields)).withColumn("terms", or_empty(field_terms(F.col("text"))))
     vector = (term_positions if positions else term_counts)(F.col("terms"))
-    return tokenized.select("record_id", "field", F.size("terms").alias("length"), vector.alias("vector"))
+    return _tokenize(records).select("record_id", "field", "length", vector.alias("vector"))
 
 
 def invert(vectors: DataFrame) -> DataFrame:
@@ -105,3 +148,10 @@ def merge_term_statistics(statistics: DataFrame) -> DataFrame:
         F.min("first_record_id").alias("first_record_id"),
         F.max("last_record_id").alias("last_record_id"),
     )
+
+
+def _tokenize(records: DataFrame) -> DataFrame:
+    texts = (*map(F.col, SHOWN_VALUES), keyword_text())
+    named = records.select("record_id", *(text.alias(field) for field, text in zip(FIELDS, texts, strict=True)))
+    fields = named.unpivot("record_id", list(FIELDS), "field", "text")
+    return fields.withColumn("terms", or_empty(field_terms(F.col("text")))).withColumn("length", F.size("terms"))

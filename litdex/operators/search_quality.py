@@ -73,7 +73,7 @@ def measure_agreement(pairs: DataFrame, *scores: str, max_group_rows: int | None
     contest = ["method", "query_id", "bit", "higher_bits"]
     entrants = (
         skew_join(pairs.unpivot([*PAIR, "gain"], list(scores), "method", "value"), levels, ["query_id", "gain"])
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(max(int(top_level).bit_length() - 1, 0)))))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(max(top_level.bit_length() - 1, 0)))))
         .withColumns({"higher_bits": F.expr("shiftright(level, bit + 1)"), "better": F.bit_get("level", "bit")})
     )
     ties = (

@@ -1,43 +1,29 @@
-"""Recommend books with similar abstracts, with work that grows linearly with the number of books.
+"""Recommend books with similar abstracts. Which books are found is approximate; the similarities are exact.
 
-1. Books with the same word counts are copies. They recommend each other and search as one.
-2. Each distinct vector gets weighted min-hashes, which agree the more often the more alike two are.
-3. Vectors that agree in two adjacent min-hashes share a bucket. A bucket is sorted by the following
-   min-hashes, which splits a crowded one into runs of close kin, and neighbours in that order meet.
-4. The exact cosine of those that agree in enough min-hashes decides.
-
-Which books are found is approximate; the similarities are exact.
+Books with the same words are copies: they recommend each other and search as one vector. Hashing
+proposes pairs of vectors, and their cosine decides.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litdex.functions.arrays import or_empty, sum_of
+from litdex.functions.arrays import or_empty, sum_of, term_counts
 from litdex.functions.scoring import damped_tf, idf
+from litdex.functions.text import lower_words
 from litdex.operators.barriers import pin
-from litdex.operators.document_index import word_frequencies
 from litdex.operators.joins import skew_join
+from litdex.operators.min_hash import candidate_pairs
 from litdex.operators.ranking import top_k
-from litdex.settings import MAX_GROUP_ROWS
 from litdex.sources.scratch import materialize, materialize_measuring
 
-# At a cosine of 0.5 about a third of the min-hashes agree. Such a pair then shares a bucket and
-# passes the agreement test in about 98 of 100 cases.
-_N_HASHES = 48
-_MIN_AGREEING = 7
-_SKETCH_BITS = 6
-_SORTING_HASHES = 7
-_NEIGHBOURS = 8
-
 
 def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """Return ``(file_id, similar_file_id, similarity)``, at most ``k`` rows for each document's ``histogram``."""
-    worded = pin(documents.select("file_id", "histogram"), "histogram").where(F.size("histogram") > 0)
-    books, n_books = materialize_measuring(worded.withColumn("text_id", F.sha2(F.to_json("histogram"), 256)), F.count("*"))
-    vectors = materialize(_distinct_vectors(books, int(n_books), k))
-    similar = _measure(_candidate_pairs(vectors, int(n_books)), vectors).where(F.col("similarity") >= min_similarity)
+    """Return ``(file_id, similar_file_id, similarity)``, at most ``k`` rows for each document's ``abstract``."""
+    sorted_words = F.array_join(F.sort_array(lower_words(F.col("abstract"))), " ")
+    texts = pin(documents.select("file_id", sorted_words.alias("text")), "text").where(F.col("text") != "")
+    books, n_books = materialize_measuring(texts.withColumn("text_id", F.sha2("text", 256)), F.count("*"))
+    vectors = materialize(_distinct_vectors(books, n_books, k))
+    similar = _measure(candidate_pairs(vectors), vectors).where(F.col("similarity") >= min_similarity)
 
     both_ways = similar.select(F.expr("stack(2, a, b_copies, b, a_copies)").alias("id", "copies"), "similarity")
     others = (
@@ -56,78 +42,31 @@ def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) ->
 
 
 def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
-    """Return each distinct non-zero TF-IDF vector with its min-``hashes`` and enough ``copies`` to fill a list."""
+    """Return each distinct non-zero TF-IDF vector, with enough of its ``copies`` to fill a list."""
     texts = (
-        top_k(books, ["text_id"], ["file_id"], k + 1)
+        top_k(books.select("text_id", "file_id"), ["text_id"], ["file_id"], k + 1)
         .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list("file_id")).alias("copies"), F.any_value("histogram").alias("histogram"))
-        .withColumn("id", F.col("copies")[0])
-    )
-    words = skew_join(
-        texts.select("id", F.explode("histogram").alias("word", "tf")),
-        word_frequencies(books).select("word", "n_books"),
-        ["word"],
-    )
-    weight = F.col("weight")
-    weighted = words.withColumns(
-        {"weight": damped_tf(F.col("tf")) * idf(n_books, F.col("n_books")), "code": F.xxhash64("word")}
+        .agg(F.min("file_id").alias("id"), F.sort_array(F.collect_list("file_id")).alias("copies"))
     )
+    codes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    counts = books.select(F.col("file_id").alias("id"), F.inline(term_counts(codes)).alias("code", "tf"))
+    holders = books.select(F.explode(F.array_distinct(codes)).alias("code")).groupBy("code").count()
+    weight = (damped_tf(F.col("tf")) * idf(n_books, F.col("count"))).alias("weight")
     vectors = (
-        weighted.where(weight > 0)
+        skew_join(counts, holders.where(F.col("count") < n_books), ["code"])
+        .select("id", F.struct("code", weight).alias("entry"))
         .groupBy("id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("code", weight))).alias("vector"),
-            F.sqrt(F.sum(weight * weight)).alias("norm"),
-            F.array(*map(_min_hash, range(_N_HASHES))).alias("hashes"),
-        )
-    )
-    return texts.drop("histogram").join(vectors, "id")
-
-
-def _min_hash(seed: int) -> Column:
-    """Pick the word that wins a race in which each runs at a speed of its squared weight."""
-    uniform = f"(hash(code, {seed}) + 2147483648.5D) / 4294967296D"
-    return F.expr(f"xxhash64(min_by(code, -ln({uniform}) / (weight * weight)), {seed})")
-
-
-def _candidate_pairs(vectors: DataFrame, n_books: int) -> DataFrame:
-    """Return distinct ``(a, b)`` ids that lie side by side in some bucket and agree in enough min-hashes."""
-
-    def bit_plane(bit: int) -> Column:
-        return F.expr(f"aggregate(hashes, 0L, (plane, own) -> plane * 2 + bit_get(own, {bit}))").alias(f"plane{bit}")
-
-    hashes, band = F.col("hashes"), F.col("band")
-    sort_key = F.aggregate(
-        F.slice(hashes, band + 3, _SORTING_HASHES), F.lit(0).cast("bigint"), lambda key, own: key * 256 + F.pmod(own, 256)
-    )
-    entries = (
-        vectors.select(F.struct("id", *map(bit_plane, range(_SKETCH_BITS))).alias("own"), F.concat(hashes, hashes).alias("hashes"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_N_HASHES - 1))))
-        .select("own", F.xxhash64(hashes[band], hashes[band + 1]).alias("bucket"), sort_key.alias("sort_key"))
-    )
-    order = ("sort_key", F.xxhash64("own.id", "bucket"))
-    if n_books > MAX_GROUP_ROWS.of(vectors.sparkSession):
-        entries = entries.repartitionByRange("bucket", *order).withColumn("slice", F.spark_partition_id())
-    else:
-        entries = entries.withColumn("slice", F.lit(0))
-    following = Window.partitionBy("bucket", "slice").orderBy(*order).rowsBetween(1, _NEIGHBOURS)
-    met = entries.select("own", F.collect_list("own").over(following).alias("others"))
-    differing = reduce(
-        Column.bitwiseOR, (F.expr(f"own.plane{bit} ^ other.plane{bit}") for bit in range(_SKETCH_BITS))
-    )
-    return (
-        met.select("own", F.explode("others").alias("other"))
-        .where(_N_HASHES - F.bit_count(differing) >= _MIN_AGREEING)
-        .select(F.least("own.id", "other.id").alias("a"), F.greatest("own.id", "other.id").alias("b"))
-        .distinct()
+        .agg(F.collect_list("entry").alias("entries"), F.sqrt(F.sum(F.col("entry.weight") ** 2)).alias("norm"))
+        .select("id", "norm", F.col("entries.code").alias("codes"), F.col("entries.weight").alias("weights"))
     )
+    return vectors.join(texts, "id")
 
 
 def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the exact cosine ``similarity``, and both sides' copies, to ``(a, b)`` pairs."""
+    own = vectors.select("id", F.map_from_arrays("codes", "weights"), "norm", "copies")
     for side in ("a", "b"):
-        own = vectors.select("id", "vector", "norm", "copies").toDF(side, f"{side}_vector", f"{side}_norm", f"{side}_copies")
-        pairs = pairs.join(own, side)
+        pairs = pairs.join(own.toDF(side, f"{side}_vector", f"{side}_norm", f"{side}_copies"), side)
     products = F.map_values(F.map_zip_with("a_vector", "b_vector", lambda _, a, b: a * b))
     cosine = sum_of(products, F.zeroifnull) / (F.col("a_norm") * F.col("b_norm"))
     measured = pairs.select("a", "b", "a_copies", "b_copies", F.least(cosine, F.lit(1.0)).alias("similarity"))

@@ -13,7 +13,7 @@ from litdex.functions.text import split_terms
 from litdex.operators.joins import skew_join
 from litdex.operators.near_words import MAX_EDITS, join_by_beginning, join_within_two_edits
 from litdex.operators.ranking import rank_within
-from litdex.operators.record_index import TERM_KEY, RecordIndex
+from litdex.operators.record_index import RecordIndex
 from litdex.operators.term_search import meets_signs
 from litdex.sources.scratch import materialize, materialize_measuring
 
@@ -26,7 +26,6 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
 
     ``litdex.functions.syntax`` describes what can be typed. A part scores its terms' BM25 weights
     times its boost, a wildcard or fuzzy word only its best term's, and a group the sum of its parts.
-    The index must have been built with positions.
     """
     parsed = queries.select("query_id", F.inline(syntax_nodes(F.col("query_text"), F.col("search_field"))))
     nodes, deepest = materialize_measuring(parsed, F.max("depth"))
@@ -36,7 +35,7 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
         part_hits = materialize(part_hits)
 
     hits = part_hits.where(F.col("depth") == deepest)
-    for depth in reversed(range(1, int(deepest))):
+    for depth in reversed(range(1, deepest)):
         settled = skew_join(_settle_groups(hits), groups, ["query_id", "node"])
         hits = _as_hits(settled).unionByName(part_hits.where(F.col("depth") == depth))
         if depth % _LEVELS_PER_PLAN == 0:
@@ -51,7 +50,7 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
 def _wanted_terms(index: RecordIndex, nodes: DataFrame) -> DataFrame:
     """List the index terms that each part stands for, with ``offset`` in a phrase or edit ``distance``."""
     kind, text = F.col("kind"), F.col("text")
-    dictionary = index.terms.select(*TERM_KEY)
+    dictionary = index.vocabulary()
     typed = nodes.where(kind.isin("word", "phrase")).select("*", F.posexplode(split_terms(text)).alias("offset", "term"))
 
     wildcards = nodes.where(kind == "wildcard").withColumn("beginning", F.regexp_extract(text, r"\A[^*?]*", 0))

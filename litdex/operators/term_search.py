@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from litdex.functions.arrays import count_of
 from litdex.functions.text import split_terms, split_words, trim
 from litdex.operators.near_words import join_by_beginning, join_within_two_edits
-from litdex.operators.record_index import TERM_KEY, RecordIndex
+from litdex.operators.record_index import RecordIndex
 from litdex.sources.scratch import materialize
 
 REQUIRED = "+"
@@ -17,7 +17,7 @@ EXCLUDED = "-"
 
 
 def find_phrases(index: RecordIndex, queries: DataFrame) -> DataFrame:
-    """Find the query's terms at consecutive positions; the index must have been built with positions."""
+    """Find the query's terms at consecutive positions."""
     terms = _ask(queries, split_terms(F.col("query_text")).alias("terms"))
     wanted = terms.select(
         "query_id", "field", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
@@ -64,19 +64,18 @@ def find_required_excluded(index: RecordIndex, queries: DataFrame) -> DataFrame:
 def find_prefixes(index: RecordIndex, queries: DataFrame) -> DataFrame:
     """Find records with any term that begins with the query's text, less trailing ``*``."""
     prefixes = _ask(queries, _typed_word("*").alias("prefix")).where(F.col("prefix") != "")
-    if index.is_saved:
-        found = index.look_up(materialize(join_by_beginning(index.terms.select(*TERM_KEY), prefixes, "prefix")))
-    else:
-        found = join_by_beginning(index.postings, prefixes, "prefix")
+    found = index.look_up_beginnings(prefixes, "prefix")
     return found.groupBy("query_id", "record_id").agg(
-        F.count("*").cast("int").alias("n_terms"), F.sum("tf").alias("total_tf"), F.min("term").alias("first_term")
+        F.count_distinct("term").cast("int").alias("n_terms"),
+        F.sum("tf").alias("total_tf"),
+        F.min("term").alias("first_term"),
     )
 
 
 def find_fuzzy(index: RecordIndex, queries: DataFrame) -> DataFrame:
     """Find records with any term within two edits of the query's text, less trailing ``~``."""
     words = _ask(queries, _typed_word("~").alias("word")).where(F.col("word") != "")
-    near = materialize(join_within_two_edits(index.terms.select(*TERM_KEY), words))
+    near = materialize(join_within_two_edits(index.vocabulary(), words))
     return (
         index.look_up(near)
         .groupBy("query_id", "record_id")

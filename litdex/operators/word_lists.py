@@ -1,8 +1,9 @@
 """Hand-kept lists, such as stop words and genres, applied to rows."""
 
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import or_empty
@@ -19,6 +20,13 @@ class WordList:
     def __init__(self, entries: DataFrame):
         self.entries = entries.toDF("entry").dropna()
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """Read a one-column ``.parquet`` table, or else a text file with one entry per line."""
+        if path.rstrip("/").endswith(".parquet"):
+            return cls(spark.read.parquet(path))
+        return cls(spark.read.text(path).where("value != ''"))
+
     def flag_listed(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """Add ``flag``: whether ``column`` equals an entry."""
         if self._inline is None:

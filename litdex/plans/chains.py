@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litdex.operators.document_index import STORED_VALUES
 from litdex.operators.ranking import number_in_order
 from litdex.operators.word_lists import WordList
 from litdex.plans.extraction import write_documents, write_record_file
 from litdex.plans.indexing import build_document_index, build_record_index
-from litdex.plans.searching import run_abstract_search, run_fielded_search
-from litdex.sources.tables import read_queries, read_word_list
+from litdex.plans.searching import run_searches
+from litdex.sources.tables import read_queries
 from litdex.sources.xml_dump import Dump
 
 
@@ -25,17 +24,16 @@ def run_fielded_chain(
         texts = write_record_file(spark, dump, f"{output}/records")
         # Ids follow the texts, so neither repeats nor the order of files decide which record shows a book.
         records = number_in_order(texts.distinct(), ["record_text"], "record_id")
-        build_record_index(records, WordList(read_word_list(spark, stop_words)), index)
-    return run_fielded_search(read_queries(spark, queries), index, f"{output}/results").drop("record_id")
+        build_record_index(records, WordList.read(spark, stop_words), index)
+    return run_searches(read_queries(spark, queries), "fielded", index, f"{output}/results").drop("record_id")
 
 
 def run_abstract_chain(
     spark: SparkSession, dump: Dump, genres: str, stop_words: str, queries: str, output: str
 ) -> DataFrame:
     """Write ``documents``, ``index`` and ``results`` below ``output``, and return the results."""
-    genre_list, stop_list = (WordList(read_word_list(spark, path)) for path in (genres, stop_words))
+    genre_list, stop_list = WordList.read(spark, genres), WordList.read(spark, stop_words)
     documents = write_documents(spark, dump, genre_list, stop_list, f"{output}/documents")
-    numbered = number_in_order(documents, ["file_name", "kind"], "file_id")
     index = f"{output}/index"
-    build_document_index(numbered.select(*STORED_VALUES), index)
-    return run_abstract_search(read_queries(spark, queries), index, f"{output}/results").drop("file_id")
+    build_document_index(number_in_order(documents.drop("histogram"), ["file_name", "kind"], "file_id"), index)
+    return run_searches(read_queries(spark, queries), "abstract", index, f"{output}/results").drop("file_id")

@@ -3,12 +3,19 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from litdex.operators.document_index import ABSTRACT_FIELD, DocumentIndex, document_postings, word_frequencies
+from litdex.operators.document_index import (
+    ABSTRACT_FIELD,
+    STORED_VALUES,
+    SavedDocumentIndex,
+    document_postings,
+    field_postings,
+    occurrences,
+    word_frequencies,
+)
 from litdex.operators.record_index import (
     TERM_KEY,
-    RecordIndex,
+    SavedRecordIndex,
     invert,
     merge_term_statistics,
     term_statistics,
@@ -31,7 +38,7 @@ SKETCHES = Table("sketches")
 log = logging.getLogger(__name__)
 
 
-def build_record_index(records: DataFrame, stop_words: WordList, path: str) -> RecordIndex:
+def build_record_index(records: DataFrame, stop_words: WordList, path: str) -> SavedRecordIndex:
     """Index ``(record_id, record_text)`` rows at ``path``, in place of any earlier index."""
     with Store(records.sparkSession, path).replace() as commit:
         add_records(commit, records, stop_words)
@@ -50,35 +57,43 @@ def add_records(commit: Commit, records: DataFrame, stop_words: WordList) -> Non
     commit.write(TERMS, terms)
 
 
-def open_record_index(spark: SparkSession, path: str) -> RecordIndex:
+def open_record_index(spark: SparkSession, path: str) -> SavedRecordIndex:
     """Open the record index saved at ``path``; raise ``NothingSavedError`` if there is none."""
     saved = _saved_index(spark, path, RECORDS)
-    tables = map(saved.read, (RECORDS, VECTORS, POSTINGS, TERMS))
-    return RecordIndex(*tables, n_records=saved.notes["n_records"], is_saved=True)
+    return SavedRecordIndex(
+        records=saved.read(RECORDS),
+        n_records=saved.note("n_records"),
+        vectors=saved.read(VECTORS),
+        postings=saved.read(POSTINGS),
+        terms=saved.read(TERMS),
+    )
 
 
-def build_document_index(documents: DataFrame, path: str) -> DocumentIndex:
-    """Index documents' stored values at ``path``, with their word frequencies, in place of any earlier index."""
+def build_document_index(documents: DataFrame, path: str) -> SavedDocumentIndex:
+    """Index parsed documents at ``path``, with their word frequencies, in place of any earlier index."""
     with Store(documents.sparkSession, path).replace() as commit:
-        stored = commit.write_counting(STORED_DOCUMENTS, documents, "n_documents")
+        stored = commit.write_counting(STORED_DOCUMENTS, documents.select(*STORED_VALUES), "n_documents")
         commit.write(POSTINGS, document_postings(stored))
-        commit.write(FREQUENCIES, word_frequencies(stored))
+        commit.write(FREQUENCIES, word_frequencies(occurrences(stored)))
     log.info("Indexed %d documents at %s", commit.notes["n_documents"], path)
     return open_document_index(documents.sparkSession, path)
 
 
-def open_document_index(spark: SparkSession, path: str) -> DocumentIndex:
+def open_document_index(spark: SparkSession, path: str) -> SavedDocumentIndex:
     """Open the document index saved at ``path``; raise ``NothingSavedError`` if there is none."""
     saved = _saved_index(spark, path, FREQUENCIES)
-    tables = map(saved.read, (STORED_DOCUMENTS, POSTINGS, FREQUENCIES))
-    return DocumentIndex(*tables, n_documents=saved.notes["n_documents"], is_saved=True)
+    return SavedDocumentIndex(
+        documents=saved.read(STORED_DOCUMENTS),
+        n_documents=saved.note("n_documents"),
+        postings=saved.read(POSTINGS),
+        frequencies=saved.read(FREQUENCIES),
+    )
 
 
 def build_term_sketches(documents: DataFrame, path: str) -> DataFrame:
     """Save one bounded summary per abstract term at ``path``, and return the summaries read back."""
-    postings = document_postings(documents).where(F.col("field") == ABSTRACT_FIELD)
     with Store(documents.sparkSession, path).replace() as commit:
-        return commit.write(SKETCHES, sketch_postings(postings))
+        return commit.write(SKETCHES, sketch_postings(field_postings(documents, ABSTRACT_FIELD)))
 
 
 def _saved_index(spark: SparkSession, path: str, telltale: Table) -> Snapshot:

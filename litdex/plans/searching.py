@@ -1,28 +1,54 @@
 """Answer a batch of searches from a saved index and publish the results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litdex.operators import abstract_search, fielded_search
+from litdex.operators import abstract_search, fielded_search, syntax_search, term_search
+from litdex.operators.document_index import DocumentIndex
 from litdex.plans.indexing import open_document_index, open_record_index
 from litdex.sources.results import book_block, save_results, score_line
 
 
+@dataclass(frozen=True)
+class Mode:
+    """A kind of search: the index it needs, how it is answered and, if it is ranked, how a hit is shown."""
+
+    open_index: Callable[[SparkSession, str], Any]
+    search: Callable[[Any, DataFrame], DataFrame]
+    layout: Callable[[], Column] | None = None
+
+    def answer(self, queries: DataFrame, index_path: str) -> DataFrame:
+        """Return the hits of ``queries`` in the index saved at ``index_path``."""
+        return self.search(self.open_index(queries.sparkSession, index_path), queries)
+
+
+def _search_abstracts(index: DocumentIndex, queries: DataFrame) -> DataFrame:
+    ranked = abstract_search.search_tfidf(index, queries)
+    return ranked.select("query_id", "file_id", "file_name", "rank", "score", "title", "author")
+
+
+MODES = {
+    "fielded": Mode(open_record_index, fielded_search.search, book_block),
+    "syntax": Mode(open_record_index, syntax_search.search, score_line),
+    "phrase": Mode(open_record_index, term_search.find_phrases),
+    "boolean": Mode(open_record_index, term_search.find_required_excluded),
+    "prefix": Mode(open_record_index, term_search.find_prefixes),
+    "fuzzy": Mode(open_record_index, term_search.find_fuzzy),
+    "abstract": Mode(open_document_index, _search_abstracts, score_line),
+    "writer": Mode(open_document_index, abstract_search.search_writers),
+}
+
+
 def of_mode(queries: DataFrame, mode: str) -> DataFrame:
     """Keep the searches whose ``query_mode`` is ``mode``."""
     return queries.where(F.col("query_mode") == mode)
 
 
-def run_fielded_search(queries: DataFrame, index_path: str, output: str) -> DataFrame:
-    """Answer the ``fielded`` searches; write their hits as a table and as text blocks, and their counts."""
-    asked = of_mode(queries, "fielded")
-    hits = fielded_search.search(open_record_index(queries.sparkSession, index_path), asked)
-    return save_results(asked, hits, book_block(), output)
-
-
-def run_abstract_search(queries: DataFrame, index_path: str, output: str) -> DataFrame:
-    """Answer the ``abstract`` searches; write their hits as a table and as scored lines, and their counts."""
-    asked = of_mode(queries, "abstract")
-    ranked = abstract_search.search_tfidf(open_document_index(queries.sparkSession, index_path), asked)
-    hits = ranked.select("query_id", "file_id", "file_name", "rank", "score", "title", "author")
-    return save_results(asked, hits, score_line(), output)
+def run_searches(queries: DataFrame, mode: str, index_path: str, output: str) -> DataFrame:
+    """Answer the searches of one of the ``MODES``, publish the results at ``output`` and return the hits."""
+    asked = of_mode(queries, mode)
+    return save_results(asked, MODES[mode].answer(asked, index_path), MODES[mode].layout, output)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litdex.operators import abstract_search, document_index, search_quality, sketches
+from litdex.operators import abstract_search, search_quality, sketches
 from litdex.plans.indexing import build_document_index, build_term_sketches
-from litdex.plans.searching import run_abstract_search
+from litdex.plans.searching import run_searches
 from litdex.queries.inputs import Inputs
 from litdex.sources.scratch import scratch_path
 
@@ -13,8 +13,9 @@ from litdex.sources.scratch import scratch_path
 def abstract_search_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the document index, take each plain search's 100 best hits from it and rank them by TF-IDF."""
     inputs, index = Inputs(spark, data_dir), scratch_path(spark, "index")
-    build_document_index(document_index.stored_values(inputs.documents()), index)
-    return run_abstract_search(inputs.table("search_queries"), index, scratch_path(spark, "results")).drop("file_name")
+    build_document_index(inputs.documents(), index)
+    hits = run_searches(inputs.table("search_queries"), "abstract", index, scratch_path(spark, "results"))
+    return hits.drop("file_name")
 
 
 def abstract_search_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

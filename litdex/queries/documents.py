@@ -1,19 +1,18 @@
 """Queries on the book and writer files of ``doc_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from litdex.functions.scoring import idf
 from litdex.operators import document_index, genres, similarity, sketches
 from litdex.plans.indexing import build_document_index
+from litdex.plans.validation import check_documents
 from litdex.queries.inputs import Inputs
 from litdex.sources.document_files import unrecognised_files
 from litdex.sources.scratch import scratch_path
 
 
 def read_doc_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the files into one typed table; ``kind`` is null for those that are neither book nor writer."""
-    return Inputs(spark, data_dir).documents().drop("file_name")
+    """Parse the files into one typed table, and report those that are neither book nor writer."""
+    return check_documents(Inputs(spark, data_dir).texts("doc_files"), scratch_path(spark, "report")).drop("file_name")
 
 
 def unrecognised_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,15 +22,12 @@ def unrecognised_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index that tells which files hold each term, and list its postings."""
-    stored = document_index.stored_values(Inputs(spark, data_dir).documents())
-    return build_document_index(stored, scratch_path(spark, "index")).postings
+    return build_document_index(Inputs(spark, data_dir).documents(), scratch_path(spark, "index")).postings
 
 
 def collection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word over all abstracts, with the weight that it has in a search."""
-    inputs = Inputs(spark, data_dir)
-    frequencies = document_index.word_frequencies(document_index.stored_values(inputs.documents()))
-    return frequencies.withColumn("idf", idf(inputs.table("doc_files").count(), F.col("cf")))
+    return document_index.word_statistics(Inputs(spark, data_dir).document_index())
 
 
 def top_keywords_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +43,7 @@ def genre_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend for each book up to five others whose abstracts have a cosine similarity of 0.5 or more."""
-    return similarity.recommend(document_index.stored_values(Inputs(spark, data_dir).books()))
+    return similarity.recommend(Inputs(spark, data_dir).books())
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

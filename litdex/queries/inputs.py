@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litdex.operators import document_index, records
 from litdex.operators.catalogue import find_entities
-from litdex.operators.document_index import DocumentIndex
+from litdex.operators.document_index import STORED_VALUES, DocumentIndex, ScannedDocumentIndex
 from litdex.operators.documents import classify_pages
-from litdex.operators.record_index import RecordIndex
+from litdex.operators.record_index import RecordIndex, ScannedRecordIndex
+from litdex.operators.records import stored_values
 from litdex.operators.word_lists import WordList
 from litdex.plans.searching import of_mode
 from litdex.sources.document_files import parse_documents
@@ -64,12 +64,12 @@ class Inputs:
 
     def stored_records(self) -> DataFrame:
         """Return the book records' normalised values and keywords."""
-        return records.stored_values(self.texts("book_records"), self.stop_words())
+        return stored_values(self.texts("book_records"), self.stop_words())
 
-    def record_index(self, *, positions: bool = False) -> RecordIndex:
+    def record_index(self) -> RecordIndex:
         """Return an index for searches that go back to the records several times."""
         stored, n_records = materialize_measuring(self.stored_records(), F.count("*"))
-        return RecordIndex.of(stored, int(n_records), positions=positions)
+        return ScannedRecordIndex(stored, n_records)
 
     def documents(self) -> DataFrame:
         """Return the parsed document files."""
@@ -81,5 +81,4 @@ class Inputs:
 
     def document_index(self) -> DocumentIndex:
         """Return an index over the document files."""
-        stored, n_documents = materialize_measuring(document_index.stored_values(self.documents()), F.count("*"))
-        return DocumentIndex.of(stored, int(n_documents))
+        return ScannedDocumentIndex(self.documents().select(*STORED_VALUES), self.table("doc_files").count())

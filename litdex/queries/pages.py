@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.functions import markup, sections
+from litdex.functions.facts import CAREFUL_RULES
 from litdex.operators import catalogue, documents, extraction_quality, genres, links
 from litdex.queries.inputs import Inputs
+from litdex.sources.document_files import format_documents
 
 
 def page_first_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,14 @@ def book_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.extract_facts(_books(Inputs(spark, data_dir))).select("page_id", "title", *documents.BOOK_FACTS)
 
 
+def careful_book_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``book_fields``, but names and genres must match whole, and values are read across links."""
+    inputs = Inputs(spark, data_dir)
+    classified = documents.classify_pages(inputs.texts("dump_pages"), inputs.genres(), CAREFUL_RULES)
+    facts = documents.extract_facts(classified.where(F.col("kind") == "book"), CAREFUL_RULES)
+    return facts.select("page_id", "title", *documents.BOOK_FACTS)
+
+
 def writer_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each writer a nationality, from the birth place or else the first sentence."""
     writers = Inputs(spark, data_dir).classified_pages().where(F.col("kind") == "writer")
@@ -85,6 +95,12 @@ def book_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return worded.withColumn("n_words", F.array_size("words"))
 
 
+def document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each book and writer as the text of its document file, for export or for a person to read."""
+    inputs = Inputs(spark, data_dir)
+    return format_documents(documents.build_documents(inputs.texts("dump_pages"), inputs.genres(), inputs.stop_words()))
+
+
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which books and writers displace each other because their titles give one document name."""
     return documents.find_collisions(Inputs(spark, data_dir).classified_pages())

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litdex.operators import fielded_search as fielded
 from litdex.operators import syntax_search, term_search
-from litdex.operators.record_index import RecordIndex
+from litdex.operators.record_index import ScannedRecordIndex
 from litdex.plans.indexing import build_record_index
-from litdex.plans.searching import run_fielded_search
+from litdex.plans.searching import run_searches
 from litdex.queries.inputs import Inputs
 from litdex.sources.scratch import scratch_path
 
@@ -20,7 +20,7 @@ def fielded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the record index and answer the fielded searches from it, ranked by keyword count."""
     inputs, index = Inputs(spark, data_dir), scratch_path(spark, "index")
     build_record_index(inputs.texts("book_records"), inputs.stop_words(), index)
-    return run_fielded_search(inputs.table("search_queries"), index, scratch_path(spark, "results"))
+    return run_searches(inputs.table("search_queries"), "fielded", index, scratch_path(spark, "results"))
 
 
 def clause_search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,19 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that hold a quoted phrase word for word."""
     inputs = Inputs(spark, data_dir)
-    return term_search.find_phrases(RecordIndex.of(inputs.stored_records(), positions=True), inputs.searches("phrase"))
+    return term_search.find_phrases(ScannedRecordIndex(inputs.stored_records()), inputs.searches("phrase"))
 
 
 def required_excluded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that have every ``+word`` and no ``-word``, and count their optional words."""
     inputs = Inputs(spark, data_dir)
-    return term_search.find_required_excluded(RecordIndex.of(inputs.stored_records()), inputs.searches("boolean"))
+    return term_search.find_required_excluded(ScannedRecordIndex(inputs.stored_records()), inputs.searches("boolean"))
 
 
 def prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records with any term that begins as typed."""
     inputs = Inputs(spark, data_dir)
-    return term_search.find_prefixes(RecordIndex.of(inputs.stored_records()), inputs.searches("prefix"))
+    return term_search.find_prefixes(ScannedRecordIndex(inputs.stored_records()), inputs.searches("prefix"))
 
 
 def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_syntax_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the records for searches that mix groups, boosts, wildcards, loose phrases and fields."""
     inputs = Inputs(spark, data_dir)
-    return syntax_search.search(inputs.record_index(positions=True), inputs.searches("syntax"))
+    return syntax_search.search(inputs.record_index(), inputs.searches("syntax"))

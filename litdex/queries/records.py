@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.operators import records, vocabulary
-from litdex.operators.record_index import TERM_KEY, RecordIndex
+from litdex.operators.record_index import TERM_KEY, invert, term_statistics, term_vectors
 from litdex.plans.indexing import build_record_index
+from litdex.plans.validation import check_records
 from litdex.queries.inputs import Inputs
 from litdex.sources.record_files import incomplete_records
 from litdex.sources.scratch import materialize, scratch_path
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each record into its seven raw values; ``complete`` is false where a line is missing."""
-    return Inputs(spark, data_dir).parsed_records()
+    """Split each record into its seven raw values, and report those that are not ``complete``."""
+    return check_records(Inputs(spark, data_dir).texts("book_records"), scratch_path(spark, "report"))
 
 
 def incomplete_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,13 @@ def record_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every term of every index field with its frequencies."""
-    return RecordIndex.of(Inputs(spark, data_dir).stored_records()).terms.drop("last_record_id")
+    vectors = term_vectors(Inputs(spark, data_dir).stored_records(), positions=False)
+    return term_statistics(invert(vectors)).drop("last_record_id")
 
 
 def index_field_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size of each index field."""
-    return vocabulary.summarise_fields(RecordIndex.of(Inputs(spark, data_dir).stored_records()).vectors)
+    return vocabulary.summarise_fields(term_vectors(Inputs(spark, data_dir).stored_records(), positions=False))
 
 
 def term_completions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """Return one ``record_text`` per record of a file or folder, without the closing line."""
     chunks = spark.read.text(path, lineSep=_END_OF_RECORD)
     # The separator misses the closing line of an empty record and one that ends the file.
-    texts = F.split(F.regexp_replace("value", r"\n\$\z", ""), r"(?dm)\n?^\$\n")
-    return chunks.select(F.explode(texts).alias("record_text"))
+    closed = F.concat(F.regexp_replace("value", r"\n\$\z", ""), F.lit(_END_OF_RECORD))
+    return chunks.select(F.explode(all_matches(closed, r"(?dm)\G(.*?)\n?^\$\n", 1)).alias("record_text"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -41,19 +41,18 @@ def parse_records(records: DataFrame) -> DataFrame:
         *(_last_value(text, name).alias(name) for name in RECORD_FIELDS),
         F.regexp_count(text, F.lit(stray_line)).alias("n_stray_lines"),
     )
-    return values.withColumn("complete", F.size(missing_fields()) == 0)
-
-
-def missing_fields() -> Column:
-    """List the names of the lines that a parsed record lacks."""
-    return F.array_remove(F.array(*(F.nvl2(name, F.lit(""), F.lit(name)) for name in RECORD_FIELDS)), "")
+    return values.withColumn("complete", F.size(_missing_fields()) == 0)
 
 
 def incomplete_records(parsed: DataFrame) -> DataFrame:
     """Report ``(record_id, missing_fields, n_stray_lines)`` for the parsed records that lack a line."""
-    return parsed.where(~F.col("complete")).select(
-        "record_id", missing_fields().alias("missing_fields"), "n_stray_lines"
-    )
+    # A generator, because a filter would be pushed below the parsing and repeat it.
+    findings = F.explode(F.when(~F.col("complete"), F.array(_missing_fields())))
+    return parsed.select("record_id", findings.alias("missing_fields"), "n_stray_lines")
+
+
+def _missing_fields() -> Column:
+    return F.array_remove(F.array(*(F.nvl2(name, F.lit(""), F.lit(name)) for name in RECORD_FIELDS)), "")
 
 
 def _last_value(text: Column, name: str) -> Column:

@@ -1,5 +1,7 @@
 """Save search results: a table for programs, ranked text for people, and a count per query."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,19 @@ def count_results(queries: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def save_results(queries: DataFrame, hits: DataFrame, layout: Column, output: str) -> DataFrame:
-    """Publish ranked ``hits`` at ``output`` in place of earlier results, and return them read back.
+def save_results(queries: DataFrame, hits: DataFrame, layout: Callable[[], Column] | None, output: str) -> DataFrame:
+    """Publish ``hits`` and their counts at ``output`` in place of earlier results, and return the hits read back.
 
-    The listing's files, taken in name order, show each query's hits in rank order under a heading.
+    With a ``layout`` there is a text listing too. Its files, taken in name order, show each query's
+    hits in rank order under a heading.
     """
     with Store(hits.sparkSession, output).replace() as commit:
         saved = commit.write(HITS, hits)
-        heading = F.when(F.col("rank") == 1, F.format_string("# query %d", "query_id"))
-        listing = saved.orderBy("query_id", "rank").select(F.concat_ws("\n", heading, layout))
-        listing.write.text(commit.new_folder(LISTING))
         commit.write(COUNTS, count_results(queries, saved))
+        if layout:
+            heading = F.when(F.col("rank") == 1, F.format_string("# query %d", "query_id"))
+            listing = saved.orderBy("query_id", "rank").select(F.concat_ws("\n", heading, layout()))
+            listing.write.text(commit.new_folder(LISTING))
     return saved
 
 

@@ -31,8 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Materialize ``rows`` and compute one numeric aggregate in the same pass; null counts as 0."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and compute one integer aggregate in the same pass; null counts as 0."""
     observation = Observation()
     saved = materialize(rows.observe(observation, measure.alias("value")))
     return saved, observation.get["value"] or 0

@@ -98,7 +98,7 @@ class Commit(Snapshot):
 
     def new_folder(self, name: str) -> str:
         """Return an unused folder for output that the caller writes itself."""
-        folder = f"{name}/{_COMMIT}={self.version:010d}-{uuid4().hex[:8]}"
+        folder = f"{name}/{_folder_prefix(self.version)}-{uuid4().hex[:8]}"
         self.parts.setdefault(name, {"folders": []})["folders"].append(folder)
         return f"{self.path}/{folder}"
 
@@ -168,18 +168,26 @@ class Store:
                     commit.drop(table)
                     commit.write(table, rows)
 
-    def superseded_folders(self) -> list[str]:
-        """List the folders that the current state no longer uses, for the owner to expire."""
-        parts = self.head().parts
-        return [
-            path
-            for name, table_path in Location(self.spark, self.path).children().items()
-            for folder, path in Location(self.spark, table_path).children().items()
-            if folder.startswith(f"{_COMMIT}=")
-            and f"{name}/{folder}" not in parts.get(name, {}).get("folders", ())
+    def status(self) -> dict[str, Any]:
+        """Describe the output: its notes, its ``current`` folders, and ``superseded`` ones that may be expired."""
+        head = self.head()
+        if not head.version:
+            raise NothingSavedError(f"Nothing has been saved at {self.path}.")
+        current = [folder for part in head.parts.values() for folder in part["folders"]]
+        # A folder with a later number may belong to a job that is still running.
+        superseded = [
+            f"{name}/{folder}"
+            for name, path in Location(self.spark, self.path).children().items()
+            for folder in Location(self.spark, path).children()
+            if _folder_prefix(0) < folder < _folder_prefix(head.version + 1) and f"{name}/{folder}" not in current
         ]
+        return {"version": head.version, "notes": head.notes, "current": current, "superseded": superseded}
 
     def _publish(self, commit: Commit) -> None:
         draft = Location(self.spark, f"{self.path}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps({"version": commit.version, "parts": commit.parts, "notes": commit.notes}))
         draft.rename_to(f"{self.path}/_commits/{commit.version:010d}.json")
+
+
+def _folder_prefix(version: int) -> str:
+    return f"{_COMMIT}={version:010d}"

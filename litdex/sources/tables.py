@@ -57,10 +57,3 @@ def read_queries(spark: SparkSession, path: str) -> DataFrame:
     """Read a batch of searches from JSON lines (``.json``, ``.jsonl``) or else from Parquet."""
     reader = spark.read.schema(SCHEMAS["search_queries"])
     return reader.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else reader.parquet(path)
-
-
-def read_word_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a one-column ``.parquet`` table, or else a text file with one entry per line."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return spark.read.text(path).where("value != ''")

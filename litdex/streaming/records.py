@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from litdex.operators.fielded_search import satisfying_records
-from litdex.operators.record_index import RecordIndex
+from litdex.operators.record_index import ScannedRecordIndex
 from litdex.operators.records import stored_values
 from litdex.operators.word_lists import WordList
 from litdex.plans.indexing import add_records
@@ -23,6 +23,6 @@ def raise_alerts(records: DataFrame, output: str, stop_words: WordList, searches
     """Append to ``ALERTS`` each pair of saved fielded search and arriving record that satisfies it."""
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        commit.write(ALERTS, satisfying_records(RecordIndex.of(stored_values(batch, stop_words)), searches))
+        commit.write(ALERTS, satisfying_records(ScannedRecordIndex(stored_values(batch, stop_words)), searches))
 
     return into_store(records, output, apply_batch)

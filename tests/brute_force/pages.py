@@ -1,5 +1,6 @@
 """Sections, kinds and facts of pages."""
 
+import json
 from collections import Counter
 from functools import cache
 
@@ -180,6 +181,19 @@ def book_fields(tables):
     return pick(of_kind(read_pages(tables), "book"), "page_id title author genre publ_year num_pages")
 
 
+def careful_book_fields(tables):
+    for page in read_pages(tables):
+        if "{{Infobox book" in (page.box or "") or page.phrase in tables.genre_set():
+            whole = r"((?>(?:\[\[.*?\]\]|\{\{.*?\}\}|[^|}])*))[|}]"
+            values = Record(**{name: find(rf"\|[ \t-\r]*{name} *={whole}", page.box, 1) for name in NAMES})
+            for name in ("author", "editor"):
+                setattr(values, name, erase(getattr(values, name), r"\|[^\[\]|]*(?=\]\])", r"\[\[", r"\]\]"))
+            author = first(author_in(values), find(r"by .*?\[\[(.*?)\]\]", page.sentence, 1)) or None
+            genre = values.genre if erase(values.genre, " ") else find(r"is a (?:\[\[)?(.*?)by", page.sentence, 1)
+            year = first(year_in(values), find(YEAR, page.sentence))
+            yield page.page_id, page.title, author, erase(genre or None, r"[()\[\]]"), year, values.pages
+
+
 def writer_nationality(tables):
     return pick(of_kind(read_pages(tables), "writer"), "page_id title nationality")
 
@@ -205,6 +219,19 @@ def by_document_name(pages):
     return group(named, lambda page: (page.kind, erase(page.title, "/") + ".txt"))
 
 
+def document_texts(tables):
+    for (kind, file_name), pages in by_document_name(read_pages(tables)).items():
+        page = max(pages, key=lambda own: own.page_id)
+        title = page.title.replace("\n", " ")
+        lines = {"name": title, "nationality": page.nationality}
+        if kind == "book":
+            counts = json.dumps(histogram_of(page), sort_keys=True, separators=",:", ensure_ascii=False)
+            facts = {name: getattr(page, name) for name in ("author", "genre", "publ_year", "num_pages")}
+            lines = {"title": title, **facts, "abstract": " ".join(page.words), "histogram:": counts}
+        body = "".join(f"{name} {first(value, 'none')}\n" for name, value in lines.items())
+        yield f"{kind}s", file_name, f"{kind}\n{body}"
+
+
 def title_collisions(tables):
     for name, pages in by_document_name(read_pages(tables)).items():
         *lost, kept = sorted(page.page_id for page in pages)

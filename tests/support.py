@@ -1,8 +1,9 @@
 """Compare rows whatever their order, and change session settings for a while."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Assert that two DataFrames or lists of tuples hold the same rows; floats may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
