@@ -28,6 +28,5 @@ def learn_genre_families(books: DataFrame, path: str) -> DataFrame:
     training = examples.where(F.isnotnull("label") & ~F.col("held_out"))
     # Complement weights keep the largest family from swallowing the small ones.
     text_classifier.train(training, NaiveBayes(modelType="complement"), _N_FEATURES, path)
-    return text_classifier.publish(text_classifier.predict(examples, NaiveBayesModel, path), path).select(
-        "file_id", F.col("label").alias("family"), "held_out", F.col("predicted").alias("predicted_family"), "confidence"
-    )
+    predictions = text_classifier.publish(text_classifier.predict(examples, NaiveBayesModel, path), path)
+    return predictions.withColumnsRenamed({"label": "family", "predicted": "predicted_family"})

@@ -24,9 +24,9 @@ def learn_page_kinds(pages: DataFrame, labels: DataFrame, path: str) -> DataFram
     training = examples.where((F.col("fold") == "train") & F.isnotnull("label"))
     learner = LogisticRegression(family="multinomial", maxIter=12, regParam=0.003, standardization=False)
     text_classifier.train(training, learner, _N_FEATURES, path)
-    return text_classifier.publish(text_classifier.predict(examples, LogisticRegressionModel, path), path).select(
-        "page_id", F.col("predicted").alias("predicted_kind"), "confidence", F.col("label").alias("labelled_kind"), "fold"
-    )
+    predictions = text_classifier.publish(text_classifier.predict(examples, LogisticRegressionModel, path), path)
+    named = predictions.withColumnsRenamed({"label": "labelled_kind", "predicted": "predicted_kind"})
+    return named.select("page_id", "predicted_kind", "confidence", "labelled_kind", "fold")
 
 
 def page_cues() -> Column:

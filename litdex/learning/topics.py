@@ -38,15 +38,16 @@ def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words
         descriptions = [_heaviest(centre, list(frequencies), n_top_words) for centre in model.clusterCenters()]
 
     top_words = F.lit(descriptions).cast("array<array<string>>")
+    topics = spark.range(1, numPartitions=1).select(F.posexplode(top_words).alias("topic", "top_words"))
     with Store(spark, path).replace() as commit:
-        commit.write(TOPICS, spark.range(1, numPartitions=1).select(F.posexplode(top_words).alias("topic", "top_words")))
+        commit.write(TOPICS, topics)
     return shelved.withColumn("top_words", F.get(top_words, "topic")).drop("words", "counts", "features")
 
 
 def _vectorize(worded: DataFrame, frequencies: dict[str, int], n_books: int) -> DataFrame:
-    rarity = np.log1p(n_books / np.array(list(frequencies.values())))
+    rarity = Vectors.dense([*(np.log1p(n_books / n) for n in frequencies.values()), _FILLER_WEIGHT])
     counter = CountVectorizerModel.from_vocabulary([*frequencies, _FILLER], inputCol="words", outputCol="counts")
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense([*rarity, _FILLER_WEIGHT]), inputCol="counts", outputCol="features")
+    scaler = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
     return scaler.transform(counter.transform(worded.withColumn("words", F.array_append("words", _FILLER))))
 
 

@@ -27,7 +27,8 @@ _NEIGHBOUR_SCHEMA = "word string, rank int, related_word string, similarity doub
 def learn_word_vectors(books: DataFrame, path: str) -> DataFrame:
     """Fit skip-gram vectors to the frequent words of the distinct abstracts; save ``(word, vector)`` at ``path``."""
     spark = books.sparkSession
-    sentences = materialize(books.select("abstract").dropna().distinct().select(lower_words(F.col("abstract")).alias("words")))
+    abstracts = books.select("abstract").dropna().distinct()
+    sentences = materialize(abstracts.select(lower_words(F.col("abstract")).alias("words")))
     counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
     n_frequent, rarest = (
         counts.where(F.col("count") >= _MIN_COUNT)

@@ -9,6 +9,8 @@ from litdex.operators.documents import BOOK_FACTS, WRITER_FACTS
 from litdex.operators.joins import with_share
 from litdex.sources.scratch import materialize
 
+_STATES = ("missing", "blank", "markup", "clean")
+
 # The facts that both extractors read: report name, name in documents, name in the catalogue.
 _SHARED_FACTS = (
     ("kind", "kind", "kind"),
@@ -17,6 +19,7 @@ _SHARED_FACTS = (
     ("year", "publ_year", "pub_year"),
     ("pages", "num_pages", "pages"),
 )
+_READING = "struct<field: string, document_value: string, record_value: string>"
 
 
 def measure_coverage(facts: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def measure_coverage(facts: DataFrame) -> DataFrame:
         .groupBy("kind", "evidence", "field")
         .agg(
             F.count("*").alias("n_pages"),
-            *(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("missing", "blank", "markup", "clean")),
+            *(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in _STATES),
         )
     )
 
@@ -45,17 +48,17 @@ def compare_extractors(facts: DataFrame) -> DataFrame:
     """List the facts that the catalogue would read differently from the same pages' ``wikitext``."""
     document = F.struct(*(F.col(own).alias(field) for field, own, _ in _SHARED_FACTS))
     both = read_leads(facts.select("page_id", "wikitext", document.alias("document")))
-    readings = (
-        F.struct(F.lit(field).alias("field"), F.col(f"document.{field}").alias("one"), F.col(other).alias("other"))
-        for field, _, other in _SHARED_FACTS
+    readings = F.array(
+        *(F.struct(F.lit(field), f"document.{field}", other).cast(_READING) for field, _, other in _SHARED_FACTS)
     )
     are_books = (F.col("document.kind") == "book") & (F.col("kind") == "book")
+    differs = ~F.equal_null("document_value", "record_value")
     return (
         both.fillna("other", "kind")
-        .select("page_id", are_books.alias("are_books"), F.inline(F.array(*readings)))
-        .where((F.col("are_books") | (F.col("field") == "kind")) & ~F.equal_null("one", "other"))
-        .select("page_id", "field", _comparable("one").alias("document_value"), _comparable("other").alias("record_value"))
-        .where(~F.equal_null("document_value", "record_value"))
+        .select("page_id", are_books.alias("are_books"), F.inline(readings))
+        .where((F.col("are_books") | (F.col("field") == "kind")) & differs)
+        .select("page_id", "field", _comparable("document_value"), _comparable("record_value"))
+        .where(differs)
     )
 
 
@@ -71,4 +74,4 @@ def confusion_matrix(classified: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _comparable(name: str) -> Column:
-    return empty_to_null(trim(delete_characters(F.col(name), "()[]")))
+    return empty_to_null(trim(delete_characters(F.col(name), "()[]"))).alias(name)

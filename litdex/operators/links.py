@@ -20,7 +20,8 @@ LINK_RANK_DAMPING = 0.85
 
 def list_parameters(pages: DataFrame) -> DataFrame:
     """Return ``(page_id, param_no, infobox_type, name, value)`` for each parameter of each first infobox."""
-    parameters = _with_box(pages).select("page_id", "box.type", F.posexplode("box.parameters").alias("place", "parameter"))
+    each_parameter = F.posexplode("box.parameters").alias("place", "parameter")
+    parameters = _with_box(pages).select("page_id", "box.type", each_parameter)
     return parameters.select(
         "page_id", (F.col("place") + 1).alias("param_no"), F.col("type").alias("infobox_type"), "parameter.*"
     )
@@ -29,7 +30,7 @@ def list_parameters(pages: DataFrame) -> DataFrame:
 def follow_redirects(pages: DataFrame) -> DataFrame:
     """Return for each redirect its ``status`` (resolved, broken or loop) and the page it finally names."""
     titles = materialize(_denoted(pages, "redirect_to"))
-    chains = _redirect_chains(pages, titles)
+    chains = _follow(pages, "redirect_to", titles)
     targets = titles.where(F.isnull("redirect_to")).select(F.col("page_id").alias("end"), "title")
     resolved = F.isnotnull("title")
     outcomes = skew_join(chains, targets, ["end"], "left").select(
@@ -46,7 +47,7 @@ def follow_redirects(pages: DataFrame) -> DataFrame:
 def final_pages(pages: DataFrame) -> DataFrame:
     """Return ``(title, page_id)``: the page that a link to the title ends on once redirects are followed."""
     titles = materialize(_denoted(pages, "redirect_to"))
-    ends = _redirect_chains(pages, titles).select(F.col("node").alias("page_id"), "end")
+    ends = _follow(pages, "redirect_to", titles).select(F.col("node").alias("page_id"), "end")
     articles = titles.where(F.isnull("redirect_to")).select("title", "page_id")
     redirected = titles.join(ends, "page_id").select("title", F.col("end").alias("page_id"))
     return articles.unionByName(skew_join(redirected, articles.select("page_id"), ["page_id"], "left_semi"))
@@ -83,14 +84,11 @@ def find_birth_countries(pages: DataFrame) -> DataFrame:
             F.when(box["type"] != "country", _link(box, "subdivision_name")).alias("lies_in"),
         )
     )
-    titles = _denoted(places).select("title", F.col("page_id").alias("next"))
-    inner = places.where(F.isnotnull("lies_in")).select(F.col("page_id").alias("node"), F.col("lies_in").alias("title"))
-    climbs = follow_chains(skew_join(inner, titles, ["title"])).select(
-        F.col("node").alias("next"), "end", "hops", F.isnull("end").alias("loops")
-    )
+    titles = _denoted(places)
+    climbs = _follow(places, "lies_in", titles).withColumn("loops", F.isnull("end")).withColumnRenamed("node", "next")
     writers = places.where(F.col("type") == "writer").select("page_id", F.col("born_in").alias("title"))
-    climbed = skew_join(skew_join(writers, titles, ["title"], "left"), climbs, ["next"], "left")
-    countries = places.where(F.col("type") == "country").select(F.col("page_id").alias("end"), F.col("title").alias("country"))
+    climbed = skew_join(skew_join(writers, titles.toDF("title", "next"), ["title"], "left"), climbs, ["next"], "left")
+    countries = places.where(F.col("type") == "country").select("page_id", "title").toDF("end", "country")
     resolved = F.isnotnull("country")
     status = F.when(resolved, "resolved").when(F.isnull("title"), "no_link").when(F.col("loops"), "loop")
     return skew_join(climbed.withColumn("end", F.coalesce("end", "next")), countries, ["end"], "left").select(
@@ -105,8 +103,7 @@ def order_series(pages: DataFrame) -> DataFrame:
     """Give each book that has or is a predecessor its series' first book, its volume and the series' size."""
     boxed = _with_box(pages).where(F.col("box.type") == "book")
     books = materialize(boxed.select("page_id", "title", _link(F.col("box"), "preceded_by").alias("follows")))
-    sequels = books.where(F.isnotnull("follows")).select(F.col("page_id").alias("node"), F.col("follows").alias("title"))
-    chains = follow_chains(skew_join(sequels, _denoted(books).withColumnRenamed("page_id", "next"), ["title"]))
+    chains = _follow(books, "follows", _denoted(books))
     series = chains.where(F.isnotnull("end")).groupBy("end").agg((F.count("*") + 1).alias("series_size"))
     openers = series.withColumns({"node": F.col("end"), "hops": F.lit(0)})
     return (
@@ -160,6 +157,7 @@ def _denoted(pages: DataFrame, *keep: str) -> DataFrame:
     return pages.where(F.isnotnull("title")).groupBy("title").agg(F.max("page_id").alias("page_id"), *kept)
 
 
-def _redirect_chains(pages: DataFrame, titles: DataFrame) -> DataFrame:
-    redirects = pages.select(F.col("page_id").alias("node"), F.col("redirect_to").alias("title")).dropna()
-    return follow_chains(skew_join(redirects, titles.select("title", F.col("page_id").alias("next")), ["title"]))
+def _follow(pages: DataFrame, link: str, titles: DataFrame) -> DataFrame:
+    """Walk from page to page by the title in the column ``link``; ``titles`` comes from ``_denoted``."""
+    starts = pages.select("page_id", link).dropna().toDF("node", "title")
+    return follow_chains(skew_join(starts, titles.select("title", F.col("page_id").alias("next")), ["title"]))

@@ -54,7 +54,7 @@ def best_within_one_edit(words: DataFrame, known: DataFrame, scope: Sequence[str
     so the known side is reduced to one row per key before the join.
     """
     on = [*scope, "key"]
-    asked = materialize(_probes(_of_similar_length(words, known)).select(*on, "word", "edit"))
+    asked = materialize(_probes(_of_similar_length(words.select(*scope, "word").distinct(), known)))
     offers = (
         skew_join(_filings(_of_similar_length(known, words)), asked.select(*on), on, "left_semi")
         .groupBy(*on)

@@ -33,11 +33,6 @@ def number_in_order(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Return the number of rows in the largest group."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows: int | None = None) -> DataFrame:
     """Number all rows of each group from 1 in a bigint ``rank``; keys must not be null, nor ``order`` tie.
 

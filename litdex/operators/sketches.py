@@ -30,8 +30,10 @@ def estimate_vocabulary(books: DataFrame) -> DataFrame:
             F.hll_sketch_agg("word", _HLL_BITS).alias("sketch"),
         )
     )
+    no_books = books.sparkSession.sql("SELECT 'all' AS period, 0 AS n_books, 0 AS n_words")
     return (
         periods.withColumn("period", F.explode(F.array("period", F.lit("all"))))
+        .unionByName(no_books, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("n_books").alias("n_books"),

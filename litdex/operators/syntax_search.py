@@ -51,7 +51,8 @@ def _wanted_terms(index: RecordIndex, nodes: DataFrame) -> DataFrame:
     """List the index terms that each part stands for, with ``offset`` in a phrase or edit ``distance``."""
     kind, text = F.col("kind"), F.col("text")
     dictionary = index.vocabulary()
-    typed = nodes.where(kind.isin("word", "phrase")).select("*", F.posexplode(split_terms(text)).alias("offset", "term"))
+    each_term = F.posexplode(split_terms(text)).alias("offset", "term")
+    typed = nodes.where(kind.isin("word", "phrase")).select("*", each_term)
 
     wildcards = nodes.where(kind == "wildcard").withColumn("beginning", F.regexp_extract(text, r"\A[^*?]*", 0))
     like_pattern = F.translate(F.regexp_replace(text, r"[\\%_]", r"\\$0"), "*?", "%_")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from litdex.functions.arrays import count_of
 from litdex.functions.text import split_terms, split_words, trim
-from litdex.operators.near_words import join_by_beginning, join_within_two_edits
+from litdex.operators.near_words import join_within_two_edits
 from litdex.operators.record_index import RecordIndex
 from litdex.sources.scratch import materialize
 

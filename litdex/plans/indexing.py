@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litdex.concurrency import run_together
 from litdex.operators.document_index import (
     ABSTRACT_FIELD,
     STORED_VALUES,
@@ -49,12 +50,11 @@ def build_record_index(records: DataFrame, stop_words: WordList, path: str) -> S
 def add_records(commit: Commit, records: DataFrame, stop_words: WordList) -> None:
     """Append new records' stored values, term vectors and postings, and update their terms' statistics."""
     stored = commit.write_counting(RECORDS, stored_values(records, stop_words), "n_records")
-    vectors = commit.write(VECTORS, term_vectors(stored))
-    commit.write(POSTINGS, invert(vectors))
-    terms = term_statistics(invert(vectors))
+    postings = invert(commit.write(VECTORS, term_vectors(stored)))
+    terms = term_statistics(postings)
     if commit.has(TERMS):
         terms = merge_term_statistics(terms.unionByName(commit.read(TERMS).join(terms, list(TERM_KEY), "left_semi")))
-    commit.write(TERMS, terms)
+    run_together(commit.spark, lambda: commit.write(POSTINGS, postings), lambda: commit.write(TERMS, terms))
 
 
 def open_record_index(spark: SparkSession, path: str) -> SavedRecordIndex:
@@ -73,8 +73,11 @@ def build_document_index(documents: DataFrame, path: str) -> SavedDocumentIndex:
     """Index parsed documents at ``path``, with their word frequencies, in place of any earlier index."""
     with Store(documents.sparkSession, path).replace() as commit:
         stored = commit.write_counting(STORED_DOCUMENTS, documents.select(*STORED_VALUES), "n_documents")
-        commit.write(POSTINGS, document_postings(stored))
-        commit.write(FREQUENCIES, word_frequencies(occurrences(stored)))
+        run_together(
+            commit.spark,
+            lambda: commit.write(POSTINGS, document_postings(stored)),
+            lambda: commit.write(FREQUENCIES, word_frequencies(occurrences(stored))),
+        )
     log.info("Indexed %d documents at %s", commit.notes["n_documents"], path)
     return open_document_index(documents.sparkSession, path)
 

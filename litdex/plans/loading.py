@@ -10,6 +10,7 @@ from litdex.sources.store import Commit, Store, Table
 from litdex.sources.xml_dump import Dump, land_pages
 
 LOADED_PAGES = Table("pages", key=("page_id",))
+_LOADED_SCHEMA = "page_id bigint, revision_id bigint, title string, wikitext string, n_elements bigint"
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +42,7 @@ def load_dump(
 def read_loaded_pages(spark: SparkSession, output: str) -> DataFrame:
     """Return one row per page loaded so far, with the number of elements that it came in."""
     saved = Store(spark, output).head()
-    if saved.has(LOADED_PAGES):
-        return saved.read(LOADED_PAGES)
-    return spark.createDataFrame([], "page_id bigint, revision_id bigint, title string, wikitext string, n_elements bigint")
+    return saved.read(LOADED_PAGES) if saved.has(LOADED_PAGES) else spark.createDataFrame([], _LOADED_SCHEMA)
 
 
 def _upsert_pages(commit: Commit, pages: DataFrame) -> None:

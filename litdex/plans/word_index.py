@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from litdex.operators.documents import classify_pages, count_words, with_abstract_words
 from litdex.operators.revisions import winning_edits
 from litdex.operators.word_lists import WordList
+from litdex.sources.scratch import materialize
 from litdex.sources.store import Snapshot, Store, Table
 
 # The revision and words that stand for every page, deleted ones included.
@@ -32,9 +33,10 @@ def update_word_index(edits: DataFrame, genres: WordList, stop_words: WordList,
         replaced = standing.join(edited, "page_id", "left_semi")
         entries = commit.write(ENTRIES, _entries(edited), clear=edited)
 
-        changes = _sum_frequencies(_frequency_changes(entries, 1).unionByName(_frequency_changes(_entries(replaced), -1)))
+        gained, lost = _frequency_changes(entries, 1), _frequency_changes(_entries(replaced), -1)
+        changes = _sum_frequencies(gained.unionByName(lost))
         before = commit.read(FREQUENCIES).join(changes, "word", "left_semi")
-        after = _sum_frequencies(before.unionByName(changes))
+        after = materialize(_sum_frequencies(before.unionByName(changes)))
         commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=after.where(F.col("cf") == 0))
         commit.notes["n_books"] += _count_books(edited) - _count_books(replaced)
     return commit

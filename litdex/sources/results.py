@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.concurrency import run_together
 from litdex.sources.store import Store, Table
 
 HITS = Table("hits")
@@ -39,13 +40,17 @@ def save_results(queries: DataFrame, hits: DataFrame, layout: Callable[[], Colum
     """
     with Store(hits.sparkSession, output).replace() as commit:
         saved = commit.write(HITS, hits)
-        commit.write(COUNTS, count_results(queries, saved))
+        writes = [lambda: commit.write(COUNTS, count_results(queries, saved))]
         if layout:
-            heading = F.when(F.col("rank") == 1, F.format_string("# query %d", "query_id"))
-            listing = saved.orderBy("query_id", "rank").select(F.concat_ws("\n", heading, layout()))
-            listing.write.text(commit.new_folder(LISTING))
+            writes.append(lambda: _write_listing(saved, layout(), commit.new_folder(LISTING)))
+        run_together(commit.spark, *writes)
     return saved
 
 
+def _write_listing(hits: DataFrame, shown: Column, path: str) -> None:
+    heading = F.when(F.col("rank") == 1, F.format_string("# query %d", "query_id"))
+    hits.orderBy("query_id", "rank").select(F.concat_ws("\n", heading, shown)).write.text(path)
+
+
 def _shown(name: str) -> Column:
     return F.coalesce(name, F.lit("none"))

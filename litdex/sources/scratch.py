@@ -7,17 +7,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from litdex.sources.files import Location
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in this application's scratch folder, which goes when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{_shared_folder(spark).rstrip('/')}/litdex-{uuid4().hex}"
-        Location(spark, folder).make_temporary_folder()
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +33,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["value"] or 0
 
 
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        folder = f"{shared.rstrip('/')}/litdex-{uuid4().hex}"
+        Location(spark, folder).make_temporary_folder()
+        _application_folders[key] = folder
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -32,7 +32,8 @@ def keep_books_and_writers(edits: DataFrame, output: str, genres: WordList) -> D
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         standing = commit.read(STANDING_PAGES) if commit.has(STANDING_PAGES) else None
         facts = extract_facts(classify_pages(winning_edits(batch, standing), genres))
-        commit.write(STANDING_PAGES, facts.select("page_id", "revision_id", "kind", "title", *BOOK_FACTS, *WRITER_FACTS))
+        columns = ("page_id", "revision_id", "kind", "title", *BOOK_FACTS, *WRITER_FACTS)
+        commit.write(STANDING_PAGES, facts.select(*columns))
 
     return into_store(edits, output, apply_batch)
 

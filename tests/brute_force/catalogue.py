@@ -27,7 +27,9 @@ def books_by_author(tables):
 
 
 def lead_entities(tables):
-    return pick((page for page in read_leads(tables) if page.kind), "page_id kind title author genre pub_year pages country")
+    return pick(
+        (page for page in read_leads(tables) if page.kind), "page_id kind title author genre pub_year pages country"
+    )
 
 
 def books_with_country(tables):

@@ -30,7 +30,9 @@ def refreshed_catalogue(tables):
 
 
 def catalogue_refresh(tables):
-    old, new = ({row[:2]: row[2:] for row in rows} for rows in (books_with_country(tables), refreshed_catalogue(tables)))
+    old, new = (
+        {row[:2]: row[2:] for row in rows} for rows in (books_with_country(tables), refreshed_catalogue(tables))
+    )
     for key, values in (old | new).items():
         if old.get(key) != new.get(key):
             yield *key, "added" if key not in old else "removed" if key not in new else "changed", *values
@@ -38,7 +40,9 @@ def catalogue_refresh(tables):
 
 def index_upsert(tables):
     for page in merged(tables):
-        yield from ((word, page.page_id, n, page.revision_id) for word, n in histogram_of(read_page(page, tables)).items())
+        yield from (
+            (word, page.page_id, n, page.revision_id) for word, n in histogram_of(read_page(page, tables)).items()
+        )
 
 
 def book_field_history(tables):

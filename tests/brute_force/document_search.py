@@ -22,15 +22,24 @@ def search(books, queries):
         candidates = best_first(weigh(books, query.query_text), 100)
         scores = {file_id: books.score(file_id, query.query_text) for _, file_id in candidates}
         for rank, file_id in best_first(scores, 100):
-            yield query.query_id, file_id, rank, scores[file_id], books.books[file_id].title, books.books[file_id].author
+            book = books.books[file_id]
+            yield query.query_id, file_id, rank, scores[file_id], book.title, book.author
 
 
 def graded(tables):
     books, texts = collection(tables), {query.query_id: query.query_text for query in tables.searches("abstract")}
-    kept = [j for j in tables.search_judgments if j.grade is not None and j.query_id in texts and j.file_id in books.books]
+    kept = [
+        j for j in tables.search_judgments if j.grade is not None and j.query_id in texts and j.file_id in books.books
+    ]
     for (query_id, file_id), own in group(kept, lambda judgment: (judgment.query_id, judgment.file_id)).items():
         gain, held_out = fmean(j.grade for j in own), any(j.fold != "train" for j in own)
-        yield Record(query_id=query_id, file_id=file_id, gain=gain, held_out=held_out, score=books.score(file_id, texts[query_id]))
+        yield Record(
+            query_id=query_id,
+            file_id=file_id,
+            gain=gain,
+            held_out=held_out,
+            score=books.score(file_id, texts[query_id]),
+        )
 
 
 def agreement(pairs):
@@ -84,7 +93,8 @@ def candidate_cut_loss(tables):
         weights = weigh(books, query.query_text)
         ideal = [file_id for _, file_id in best_first({f: books.score(f, query.query_text) for f in weights}, 10)]
         n_kept = sum(file_id in ideal for _, file_id in best_first(weights, 100))
-        yield query.query_id, len(weights), len(ideal), n_kept, *((n_kept / len(ideal), ideal[0]) if ideal else (None, None))
+        recall, best = (n_kept / len(ideal), ideal[0]) if ideal else (None, None)
+        yield query.query_id, len(weights), len(ideal), n_kept, recall, best
 
 
 def search_quality_ndcg(tables):

@@ -20,7 +20,9 @@ def parse(file):
         if value and (value != "none" or column in ("title", "abstract")):
             values[column] = value
     digits = find("[0-9]+", erase(values["num_pages"], ","))
-    numbers = {"year_number": year_of(values["publ_year"]), "page_count": int(digits) if digits and len(digits) < 10 else None}
+    numbers = {
+        "year_number": year_of(values["publ_year"]), "page_count": int(digits) if digits and len(digits) < 10 else None
+    }
     return Record(file_id=file.file_id, file_name=file.file_name, kind=kind, **values, **numbers)
 
 

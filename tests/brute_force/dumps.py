@@ -71,7 +71,9 @@ def dump_load_restart(tables):
 
 
 def dump_to_documents(tables):
-    return pick(documents_of(tables), "kind file_id page_id title author genre publ_year num_pages abstract size nationality")
+    return pick(
+        documents_of(tables), "kind file_id page_id title author genre publ_year num_pages abstract size nationality"
+    )
 
 
 def dump_to_record_file(tables):

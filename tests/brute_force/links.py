@@ -45,7 +45,9 @@ def landings(tables):
 
 def credits_of(page):
     roles = {"author": "author", "authors": "author", "editor": "editor", "editors": "editor"}
-    named = {(roles[name], target) for name, value in page.pairs if name in roles for target in targets_in(value) if target}
+    named = {
+        (roles[name], target) for name, value in page.pairs if name in roles for target in targets_in(value) if target
+    }
     return named if page.type == "book" else set()
 
 
@@ -63,7 +65,9 @@ def resolve_redirects(tables):
 def book_contributors(tables):
     pages, writers = landings(tables), {row[0]: (row[0], row[2]) for row in writer_nationality(tables)}
     for page in boxed(tables):
-        yield from ((page.page_id, role, name, *writers.get(pages.get(name), (None, None))) for role, name in credits_of(page))
+        yield from (
+            (page.page_id, role, name, *writers.get(pages.get(name), (None, None))) for role, name in credits_of(page)
+        )
 
 
 def birthplace_countries(tables):
@@ -108,7 +112,9 @@ def coauthor_groups(tables):
 def page_link_rank(tables):
     pages = landings(tables)
     texts = {page.page_id: page.wikitext for page in tables.dump_pages if page.ns == 0 and page.redirect_to is None}
-    edges = {node: {pages.get(t) for t in targets_in(text) if pages.get(t) in texts} - {node} for node, text in texts.items()}
+    edges = {
+        node: {pages.get(t) for t in targets_in(text) if pages.get(t) in texts} - {node} for node, text in texts.items()
+    }
     ranks = {node: 1 / len(edges) for node in edges}
     for _ in range(20):
         dangling, inflow = sum(ranks[node] for node in edges if not edges[node]), Counter()

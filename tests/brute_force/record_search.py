@@ -65,7 +65,9 @@ def clause_search_bm25(tables):
     for query in tables.searches("fielded"):
         for clause in clauses_of(query.query_text):
             weight = bm25(tables, clause.field)
-            found = {r.record_id: sum(weight(r, term) for term in clause.terms) for r in stored(tables) if hits(r, clause)}
+            found = {
+                r.record_id: sum(weight(r, term) for term in clause.terms) for r in stored(tables) if hits(r, clause)
+            }
             for rank, record_id in enumerate(sorted(found, key=lambda own: -round(found[own], 6)), 1):
                 yield query.query_id, clause.number, record_id, rank, found[record_id]
 
@@ -74,13 +76,19 @@ def search_match_counts(tables):
     n_books = Counter(row[0] for row in fielded_search(tables))
     for query in tables.searches("fielded"):
         counts = [sum(hits(record, clause) for record in stored(tables)) for clause in clauses_of(query.query_text)]
-        reasons = {"no_clauses": not counts, "clause_without_hits": 0 in counts, "no_common_book": not n_books[query.query_id]}
+        reasons = {
+            "no_clauses": not counts, "clause_without_hits": 0 in counts, "no_common_book": not n_books[query.query_id]
+        }
         yield query.query_id, counts, n_books[query.query_id], next((r for r in reasons if reasons[r]), "found")
 
 
 def search_facets(tables):
     for query_id, results in group(fielded_search(tables), lambda row: row[0]).items():
-        facets = [(name, " ".join(words_of(row[i])) or "unknown", row[2]) for row in results for i, name in ((6, "genre"), (7, "country"))]
+        facets = [
+            (name, " ".join(words_of(row[i])) or "unknown", row[2])
+            for row in results
+            for i, name in ((6, "genre"), (7, "country"))
+        ]
         for key, rows in group(facets, lambda row: row[:2]).items():
             yield query_id, *key, len(rows), len(rows) / len(results), rows[0][2]
 
@@ -153,7 +161,9 @@ def read_parts(typed, default_field, outermost=False):
         inner = read_parts(typed, field) if text == "(" else None
         tilde, boost = typed.take_suffixes()
         if inner is not None or terms_of(text):
-            parts.append(Record(sign=sign, field=field, text=text, inner=inner, tilde=tilde, boost=float(boost[1:] or 1)))
+            parts.append(
+                Record(sign=sign, field=field, text=text, inner=inner, tilde=tilde, boost=float(boost[1:] or 1))
+            )
     return parts
 
 

@@ -33,7 +33,8 @@ def stream_books_with_country(tables):
 def stream_edit_activity(tables):
     def slot(edit):
         kind = next((kind for kind in ("book", "writer") if "{{Infobox " + kind in (edit.wikitext or "")), "other")
-        return edit.revised_at.replace(minute=0, second=0, microsecond=0), "deleted" if edit.edit_type == "delete" else kind
+        hour = edit.revised_at.replace(minute=0, second=0, microsecond=0)
+        return hour, "deleted" if edit.edit_type == "delete" else kind
 
     for key, edits in group(revisions(tables), slot).items():
         n_late = sum(edit.published_at - edit.revised_at > timedelta(hours=1) for edit in edits)
@@ -55,7 +56,8 @@ def stream_search_alerts(tables):
 def stream_search_sessions(tables):
     sessions, latest = [], {}
     for search in searches(tables):
-        if search.user_id not in latest or search.searched_at - latest[search.user_id][-1].searched_at > timedelta(minutes=30):
+        session = latest.get(search.user_id)
+        if not session or search.searched_at - session[-1].searched_at > timedelta(minutes=30):
             latest[search.user_id] = []
             sessions.append(latest[search.user_id])
         latest[search.user_id].append(search)

@@ -24,13 +24,18 @@ PEOPLE = [
     *("Bo/Rask", "BoRask", "Éda Munn", "Eda Munn", "Cy Dorn", "Cy Dorm", "Li Po", "Wes Tarn", "Wes Tarns", "Ulo Brae"),
 ]
 PLACES = ["Norland", "Southmark", "Pike Town", "Pike Shire", "Pike Vale", "Loop East", "Loop West", "Nowhere"]
-GENRES = ["sea saga", "sea novel", "saga", "salt-mill tale", "salt mill tale", "old sea saga", "ember novel", "-", "saga"]
+GENRES = [
+    "sea saga", "sea novel", "saga", "salt-mill tale", "salt mill tale", "old sea saga", "ember novel", "-", "saga"
+]
 STOP_WORDS = ["the", "of", "a", "an", "o'er", "is", "by", "the"]
 MARKUP = [
-    *"{{ }} [[ ]] { } [ ] | = == === '' ''' ''''' '''''' ' < > <br> <b> </b> <ref> </ref> <ref/> <!-- --> # ( ) . , ; :".split(),
-    *("{{cite x}}", "{{illus|a={{b}}}}", "{{Infobox", "{{Infobox book", "{{infobox book", "{{Infobox writer|", "&nbsp;"),
-    *(" is a ", " was an ", " by ", "]]by", " poet", "genre=", "genre =|", "|pages=", "num_pages = 7", "birth_place=|"),
-    *("\n", "\n\n", "\r\n", "\t", " ", "  ", NO_BREAK, LINE_SEPARATOR, NEXT_LINE, WIDE_SPACE, "\\n", "\\'", " and ", "$"),
+    *"{{ }} [[ ]] { } [ ] | = == === '' ''' ''''' '''''' '".split(),
+    *"< > <br> <b> </b> <ref> </ref> <ref/> <!-- --> # ( ) . , ; :".split(),
+    *("{{cite x}}", "{{illus|a={{b}}}}", "{{Infobox", "{{Infobox book", "{{infobox book", "{{Infobox writer|"),
+    *("&nbsp;", " is a ", " was an ", " by ", "]]by", " poet"),
+    *("genre=", "genre =|", "|pages=", "num_pages = 7", "birth_place=|"),
+    *("\n", "\n\n", "\r\n", "\t", " ", "  ", NO_BREAK, LINE_SEPARATOR, NEXT_LINE, WIDE_SPACE),
+    *("\\n", "\\'", " and ", "$"),
 ]
 DAMAGE = [
     ("<title>", "<title>a & "),
@@ -56,9 +61,9 @@ DAMAGE = [
     ("</text>", "<![CDATA[</page><page>&amp;]]>&amp;lt;&#233;</text>"),
 ]
 SYNTAX = [
-    *('"sea storm"~2', '"sea sea"~1', '"storm sea', "+(sea storm) -(salt rope)", "sea^3 storm^0.5 !tide", "s?a st*m *ber"),
-    *("+g:(saga tale)^2 +(t:sea (a: ana -vell) timber)", "strom~ harbour~1 x~0", "((((((sea))))) rope) ) -", "+() sea"),
-    *("-sea", "salt-mill +&& snake_c*", "+zzz sea", ""),
+    *('"sea storm"~2', '"sea sea"~1', '"storm sea', "+(sea storm) -(salt rope)", "sea^3 storm^0.5 !tide"),
+    *("s?a st*m *ber", "+g:(saga tale)^2 +(t:sea (a: ana -vell) timber)", "strom~ harbour~1 x~0"),
+    *("((((((sea))))) rope) ) -", "+() sea", "-sea", "salt-mill +&& snake_c*", "+zzz sea", ""),
 ]
 START = datetime(2024, 3, 1, 22, tzinfo=UTC)
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
@@ -102,7 +107,8 @@ class OddRows(random.Random):
     def box(self, kind, **values):
         gap = self.choice([" ", " ", ""])
         kept = {name: self.choices([value, ""], [9, 1])[0] for name, value in values.items() if self.random() < 0.85}
-        return "{{Infobox " + kind + "".join(f"\n|{gap}{name}{gap}={gap}{value}" for name, value in kept.items()) + "\n}}\n"
+        parameters = "".join(f"\n|{gap}{name}{gap}={gap}{value}" for name, value in kept.items())
+        return "{{Infobox " + kind + parameters + "\n}}\n"
 
     def page(self):
         kind = self.choices(["book", "writer", "place", "noise"], [5, 2, 1.5, 1])[0]
@@ -112,7 +118,11 @@ class OddRows(random.Random):
             helpers = ", ".join(f"[[Helper {self.randint(0, 70)}]]" for _ in range(self.choice([0, 0, 0, 2, 3])))
             credits = {self.choice(["author", "author", "authors", "editor"]): self.linked(PEOPLE)}
             dates = {self.choice(["pub_date", "published"]): self.choice(["1921", "May 1934", "{{date|1950}}", "soon"])}
-            facts = {"genre": genre, "pages": self.choice(["120", "1,024 pp"]), "preceded_by": self.linked([self.book_title()])}
+            facts = {
+                "genre": genre,
+                "pages": self.choice(["120", "1,024 pp"]),
+                "preceded_by": self.linked([self.book_title()]),
+            }
             box = self.box("book", **({"editors": helpers} if helpers else credits), **dates, **facts)
             says = f"is a {genre} by {self.linked(PEOPLE)} in 1899"
         elif kind == "writer":
@@ -121,7 +131,8 @@ class OddRows(random.Random):
         else:
             kind_of_place = "country" if title in PLACES[:2] else "town"
             box, says = self.box(kind_of_place, subdivision_name=self.linked(PLACES)), "lies north"
-        text = f"{box if self.random() < 0.85 else ''}'''{title}''' {says}. {self.prose()}<ref>x</ref>\n== Plot ==\n{self.linked(PEOPLE)}"
+        opening = f"{box if self.random() < 0.85 else ''}'''{title}''' {says}."
+        text = f"{opening} {self.prose()}<ref>x</ref>\n== Plot ==\n{self.linked(PEOPLE)}"
         return self.or_blank(title), self.or_blank(self.noise() if kind == "noise" else self.mangle(text))
 
     def moment(self, hours):
@@ -134,7 +145,9 @@ class OddRows(random.Random):
         return self.sample(rows + rows[::5], len(rows) + len(rows[::5]))
 
     def fielded_text(self):
-        values = {"t": WORDS, "a": PEOPLE, "g": GENRES, "c": PLACES, "kw": [*WORDS, "zzz", "sae", "harbours", "x" * 70 + "z"]}
+        values = {
+            "t": WORDS, "a": PEOPLE, "g": GENRES, "c": PLACES, "kw": [*WORDS, "zzz", "sae", "harbours", "x" * 70 + "z"]
+        }
         fields = self.choices([*values, "kw", "kw"], k=self.choice([1, 1, 2, 3]))
         clauses = (f"{field}: {' '.join(self.choices(values[field], k=self.choice([0, 1, 2, 2])))}" for field in fields)
         text = self.choice([";", ";", " ", "; ", NO_BREAK]).join(clauses)
@@ -142,10 +155,12 @@ class OddRows(random.Random):
 
     def dump_pages(self):
         for page_id in range(-3, 220):
-            yield page_id, self.choice([0] * 9 + [14]), (page := self.page())[0], None, 100 + page_id, START, None, page[1]
+            namespace, (title, text) = self.choice([0] * 9 + [14]), self.page()
+            yield page_id, namespace, title, None, 100 + page_id, START, None, text
         aliases = [f"Alias {number}" for number in range(30)]
         chains = [*zip(aliases, [*aliases[1:], "Ana Vell"]), ("Li Po", "Alias 3"), ("Self", "Self"), (None, "Alias 9")]
-        chains += [("Ulo Brae", "Ring"), ("Ring", "Ulo Brae"), ("Tail", "Ring"), ("Cy Dorm", "Lost"), ("Far", "Cy Dorm")]
+        chains += [("Ulo Brae", "Ring"), ("Ring", "Ulo Brae"), ("Tail", "Ring")]
+        chains += [("Cy Dorm", "Lost"), ("Far", "Cy Dorm")]
         for page_id, (title, target) in enumerate(chains, 2**40):
             yield page_id, 0, title, target, 1, START, 7, f"#REDIRECT [[{target}]]"
 
@@ -180,7 +195,9 @@ class OddRows(random.Random):
                 "genre": ", ".join(self.linked([*GENRES, "None", "(new)"]) for _ in range(self.randint(0, 2))),
                 "pub_year": self.choice(["1921", " 1929 ", "0003", "1950s", "none"]),
                 "pages": "none",
-                "abstract": self.prose() + self.choice(["", "", "", "", " {{a|{{b}} c}} ", " fair winds ", " " + "x" * 70 + "y"]),
+                "abstract": self.prose() + self.choice(
+                    ["", "", "", "", " {{a|{{b}} c}} ", " fair winds ", " " + "x" * 70 + "y"]
+                ),
                 "nationality": self.linked([*PLACES, "None", "St. Ives\\n"]),
             }
             lines = [f"{name}\t{self.mangle(value)}" for name, value in values.items() if self.random() < 0.93]
@@ -195,7 +212,8 @@ class OddRows(random.Random):
                 lines = ["writer", f"name {name}", f"nationality {self.choice([*PLACES, 'none'])}", "abstract sea"]
             else:
                 lines = [
-                    *("book", f"title {self.prose(2)}", f"author  {name}", f"genre {' '.join(self.choices(GENRES, k=2)).title()}"),
+                    *("book", f"title {self.prose(2)}", f"author  {name}"),
+                    f"genre {' '.join(self.choices(GENRES, k=2)).title()}",
                     f"publ_year {self.choice(['1921', ' 1955', '1955?', 'none'])}",
                     f"num_pages {self.choice(['xii + 1,024', '007', '12345678901', 'none', file_id])}",
                     f"abstract {common if self.random() < 0.33 else self.prose(40)}",
@@ -204,7 +222,9 @@ class OddRows(random.Random):
 
     def search_queries(self):
         def signed():
-            return " ".join(self.choice(["+", "-", "", ""]) + self.choice([*WORDS, ""]) for _ in range(self.randint(1, 3)))
+            return " ".join(
+                self.choice(["+", "-", "", ""]) + self.choice([*WORDS, ""]) for _ in range(self.randint(1, 3))
+            )
 
         texts = {
             "fielded": [*(self.fielded_text() for _ in range(40)), "g: saga" + ";kw: sea" * 70, "data: sea", "t:a:sea"],
@@ -213,7 +233,9 @@ class OddRows(random.Random):
             "phrase": [*(f'"{self.prose(2)}"' for _ in range(10)), '"sea sea"', "fair winds", '""', None],
             "boolean": [*(signed() for _ in range(14)), "sea sea +salt-mill", None],
             "prefix": ["S*", " stor** ", "CAFÉ*", "海*", "snake_cas*", "%*", "*", "𝒳", None],
-            "fuzzy": ["strom~", "HARBOUR~~", "x~", "cafe", "海~", "snack_case~", "asnake_cas", "x" * 69 + "y", "~", None],
+            "fuzzy": [
+                "strom~", "HARBOUR~~", "x~", "cafe", "海~", "snack_case~", "asnake_cas", "x" * 69 + "y", "~", None
+            ],
             "syntax": [*SYNTAX, None],
         }
         rows = [(mode, "kw", text) for mode, own in texts.items() for text in own]

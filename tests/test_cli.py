@@ -51,7 +51,9 @@ def test_fielded_chain(litdex, tmp_path):
 
 
 def test_abstract_chain(litdex, tmp_path):
-    litdex("abstract-chain --dump @dump.xml --genres @genres.txt --stop-words @stop.txt --queries @q.jsonl --output @out")
+    litdex(
+        "abstract-chain --dump @dump.xml --genres @genres.txt --stop-words @stop.txt --queries @q.jsonl --output @out"
+    )
     assert listing(tmp_path / "out").startswith("# query 2\nKeel by Bo Rask ---> 0.477")
 
 

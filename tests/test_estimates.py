@@ -21,8 +21,14 @@ def crowded(tmp_path_factory):
         *(" ".join(f"v{n}" for n in range(40) if draw.random() < 0.8) for _ in range(400)),
         *["the very same words"] * 400,
     ]
-    files = [(n, "books", "b.txt", f"book\nnum_pages {draw.randrange(900)}\nabstract {a}") for n, a in enumerate(abstracts)]
-    write_tables(folder, doc_files=files, search_queries=[(1, "abstract", None, "v1 v2 same"), (2, "abstract", None, "SAME v2 v1")])
+    files = [
+        (n, "books", "b.txt", f"book\nnum_pages {draw.randrange(900)}\nabstract {a}") for n, a in enumerate(abstracts)
+    ]
+    write_tables(
+        folder,
+        doc_files=files,
+        search_queries=[(1, "abstract", None, "v1 v2 same"), (2, "abstract", None, "SAME v2 v1")],
+    )
     return Tables(folder)
 
 

@@ -1,4 +1,4 @@
-"""Every query with an exact answer equals its brute-force version, on clean, odd and empty tables."""
+"""Every query with an exact answer equals its brute-force version, on odd, sample and empty tables."""
 
 import inspect
 from importlib import import_module

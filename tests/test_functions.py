@@ -36,7 +36,10 @@ def value_of(name, **options):
         (sections.first_sentence, {"x\n'''A''' is \nby J. Doe.": "'''A''' isby J.", "'''A''' goes on": None}),
         (sections.infobox, {"{{Infobox x\n|a=1}}\n'''A'''": "{{Infobox x|a=1 }", "{{Infobox}}<!---->'''": None}),
         (sections.lead_section, {"x{{Infobox a}}<b>y</b>\n== H ==": "{{Infobox a}}y==", "no heading": None}),
-        (sentence_genre, {"'''A''' is a novel by Ka Lo issued by Mu.": "novel by ka lo issued", "'''A''' is an x by": None}),
+        (
+            sentence_genre,
+            {"'''A''' is a novel by Ka Lo issued by Mu.": "novel by ka lo issued", "'''A''' is an x by": None},
+        ),
         (describes_writer, {"is a writer": False, "was a noted poetry critic": True}),
         (value_of("genre"), {"|genre=|": "", "|genre = |": " ", "|subgenre=x}": "x", "|name=x}": None}),
         (value_of("pages", anchored=True), {"|num_pages=1| pages=2}": "2"}),
@@ -76,11 +79,21 @@ def parsed_by_hand(wikitext):
     [
         (sections.first_sentence, by_hand.sentence_of, "", ["'", "'''", "'''", ".", "\n", " ", "a", NO_BREAK]),
         (sections.infobox, by_hand.infobox_of, "{{Infobox", ["}}", "}}'''", "<", ">", "<br>", "\n", " ", "a"]),
-        (sections.lead_section, by_hand.lead_of, "", ["{{Infobox", " ", "=", "=", "{{", "ill", "{{lang", "}}", "<", ">"]),
+        (
+            sections.lead_section,
+            by_hand.lead_of,
+            "",
+            ["{{Infobox", " ", "=", "=", "{{", "ill", "{{lang", "}}", "<", ">"],
+        ),
         (sections.abstract_words, by_hand.abstract_words_of, "", ["'", "'''", "'''", "==", "<", ">", "a", " "]),
         (markup.plain_text, by_hand.plain_text_of, "", ["{", "{{", "}", "}}", "[[", "]]", "|", "<ref", "/", ">", "a"]),
         (parse_infobox, parsed_by_hand, "{{Infobox", ["{", "{{", "}", "}}", "[", "[[", "]]", "|", "|", "=", "a"]),
-        (sentence_genre, by_hand.genre_phrase_of, "'''A'''", [" is a ", " is a ", " (", ")", " ", " by", "]]", "[[", "by"]),
+        (
+            sentence_genre,
+            by_hand.genre_phrase_of,
+            "'''A'''",
+            [" is a ", " is a ", " (", ")", " ", " by", "]]", "[[", "by"],
+        ),
     ],
 )
 def test_tuned_patterns_equal_the_plain_rules_on_broken_markup(spark, function, rule, start, pieces):

@@ -16,7 +16,9 @@ def test_long_chains_end_and_long_circles_do_not(spark):
     chain = [(node, node - 1) for node in range(1, 300)]
     circle_with_tail = [(node, node + 1) for node in range(1000, 1100)] + [(1100, 1036), (2000, 2000)]
     walks = follow_chains(spark.createDataFrame(chain + circle_with_tail, "node bigint, next bigint"))
-    assert_same_rows(walks, [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circle_with_tail])
+    assert_same_rows(
+        walks, [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circle_with_tail]
+    )
 
 
 def test_long_paths_are_one_component_each(spark):

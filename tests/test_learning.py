@@ -16,7 +16,7 @@ from litdex.operators.search_quality import graded_pairs, measure_agreement
 from litdex.queries import learning
 from litdex.queries.inputs import Inputs
 from litdex.sources.store import Store
-from tests.brute_force.common import Record, Tables, group, lower_words, pick
+from tests.brute_force.common import Record, group, lower_words, pick
 from tests.brute_force.document_search import agreement, graded
 from tests.brute_force.documents import collection
 from tests.odd_tables import write_tables
@@ -41,7 +41,9 @@ def test_page_kinds_are_learned_from_the_training_fold_alone(spark, sample, tmp_
     pages, labels = inputs.table("dump_pages"), inputs.table("page_labels")
     predictions = learn_page_kinds(pages, labels, str(tmp_path))
     rows = predictions.collect()
-    accuracy = fmean(row.predicted_kind == row.labelled_kind for row in rows if row.fold == "test" and row.labelled_kind)
+    accuracy = fmean(
+        row.predicted_kind == row.labelled_kind for row in rows if row.fold == "test" and row.labelled_kind
+    )
     assert len(rows) == len(sample.dump_pages) and all(0 <= row.confidence <= 1 for row in rows)
     assert accuracy >= 0.9 and math.isclose(Store(spark, str(tmp_path)).head().note("accuracy"), accuracy)
 
@@ -72,7 +74,9 @@ def test_the_learned_ranking_orders_held_out_books_no_worse_than_tfidf(spark, sa
     rows, held_out = learn_ranking(pairs, str(tmp_path)).collect(), [pair for pair in graded(sample) if pair.held_out]
     assert_same_rows(pick(rows, "query_id file_id gain"), pick(held_out, "query_id file_id gain"))
     for own in group(rows, lambda row: row.query_id).values():
-        assert [row.rank for row in sorted(own, key=lambda row: (-row.score, row.file_id))] == list(range(1, len(own) + 1))
+        assert [
+            row.rank for row in sorted(own, key=lambda row: (-row.score, row.file_id))
+        ] == list(range(1, len(own) + 1))
     assert agreement(rows) >= agreement(held_out)
     reported = Store(spark, str(tmp_path)).head().note("agreement")
     assert reported == pytest.approx({"score": agreement(rows), "tfidf": agreement(held_out)})
@@ -106,7 +110,9 @@ def test_topics_are_saved_with_their_words(spark, odd, tmp_path):
 
 
 def test_related_words_tend_to_belong_to_the_same_family(spark, sample):
-    uses = [(word, family) for f, family in families_of(sample).items() for word in collection(sample).counts[f] if family]
+    uses = [
+        (word, family) for f, family in families_of(sample).items() for word in collection(sample).counts[f] if family
+    ]
     spread = {word: Counter(family for _, family in own) for word, own in group(uses, lambda use: use[0]).items()}
     typical = {word: max(own, key=own.get) for word, own in spread.items() if max(own.values()) > 0.6 * own.total()}
     rows = learning.learn_related_words(spark, sample.folder).collect()

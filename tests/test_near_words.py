@@ -38,12 +38,13 @@ def test_two_edits(spark):
     assert_same_rows(found, [pair for pair in measured if pair[3] <= 2])
 
 
-def test_one_edit_with_repeated_known_words(spark):
+def test_one_edit_with_repeats_on_both_sides(spark):
     known, typed = list(enumerate(words(5, 400))), set(words(6, 200))
     expected = []
     for word in typed:
         equal = [number for number, other in known if other == word]
         if near := equal or [number for number, other in known if one_edit_apart(word, other)]:
             expected.append((word, int(not equal), near[0], len(near)))
-    found = best_within_one_edit(table(spark, "word", typed), spark.createDataFrame(known, ["candidate", "word"]))
+    asked = table(spark, "word", typed)
+    found = best_within_one_edit(asked.union(asked), spark.createDataFrame(known, ["candidate", "word"]))
     assert_same_rows(found, expected)

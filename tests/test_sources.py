@@ -55,7 +55,9 @@ def test_every_written_element_is_a_page_or_quarantined_with_its_text(spark, odd
 
 def test_records_survive_being_written_and_read(spark, tmp_path):
     books = [(f"$ {n}", "a\rb", "", " é\t海", "$", "x" * n, "None") for n in range(400)]
-    write_records(spark.createDataFrame([*books, ("two\nlines", *[None] * 6)], RECORD_FIELDS).coalesce(1), str(tmp_path / "r"))
+    write_records(
+        spark.createDataFrame([*books, ("two\nlines", *[None] * 6)], RECORD_FIELDS).coalesce(1), str(tmp_path / "r")
+    )
     with settings(spark, SMALL_SPLITS):
         records = parse_records(read_record_files(spark, str(tmp_path / "r")))
         assert_same_rows(records.select(*RECORD_FIELDS), [*books, ("two lines", *["none"] * 6)])
@@ -81,9 +83,14 @@ def test_documents_survive_being_rendered_and_parsed(spark):
         (2, 1, "Bo", "'''Bo''' was a Norlandic poet."),
     ]
     words = WordList(spark.createDataFrame([("the",), ("is",)]))
-    documents = build_documents(spark.createDataFrame(pages, ["page_id", "revision_id", "title", "wikitext"]), words, words)
+    documents = build_documents(
+        spark.createDataFrame(pages, ["page_id", "revision_id", "title", "wikitext"]), words, words
+    )
     files = number_in_order(format_documents(documents), ["file_name"], "file_id")
     assert_same_rows(
         parse_documents(files).select("file_name", "kind", "title", "author", "page_count", "abstract", "nationality"),
-        [("SeaSalt.txt", "book", "Sea/Salt", "Bo", 12, "sea Sea", None), ("Bo.txt", "writer", "Bo", None, None, None, "Norlandic")],
+        [
+            ("SeaSalt.txt", "book", "Sea/Salt", "Bo", 12, "sea Sea", None),
+            ("Bo.txt", "writer", "Bo", None, None, None, "Norlandic"),
+        ],
     )

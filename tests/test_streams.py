@@ -66,7 +66,9 @@ def test_hourly_activity(run, odd):
 def test_the_streamed_index_equals_the_batch_one_and_can_be_searched(run, odd, inputs):
     saved = run("book_records", partial(records.index_records, stop_words=inputs.stop_words()))
     assert_same_rows(saved.read(TERMS).drop("max_tf", "first_record_id"), by_hand.stream_record_index(odd))
-    assert_same_rows(saved.read(POSTINGS).select("field", "term", "record_id", "tf", "positions"), record_index_build(odd))
+    assert_same_rows(
+        saved.read(POSTINGS).select("field", "term", "record_id", "tf", "positions"), record_index_build(odd)
+    )
     assert_same_rows(MODES["fielded"].answer(inputs.searches("fielded"), saved.path), fielded_search(odd))
 
 
