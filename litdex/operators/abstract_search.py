@@ -9,7 +9,7 @@ from litdex.functions.snippets import best_snippet
 from litdex.functions.text import lower_words, split_terms, split_words
 from litdex.operators.barriers import pin
 from litdex.operators.document_index import ABSTRACT_FIELD, WRITER_FIELD, DocumentIndex, occurrences
-from litdex.operators.joins import skew_join
+from litdex.operators.joins import fetch, skew_join
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find writers by any part of their name, with nationality and the number of books under that name."""
     matches = index.look_up(WRITER_FIELD, _query_terms(queries))
     hits = matches.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_matched"))
-    writers = hits.join(index.documents.select("file_id", F.col("title").alias("name"), "nationality"), "file_id")
+    writers = fetch(hits, index.documents.select("file_id", F.col("title").alias("name"), "nationality"), "file_id")
     authors = pin(index.documents.select(F.col("author").alias("name")), "name")
     return skew_join(writers, authors.groupBy("name").count(), ["name"], "left").select(
         *PAIR, "name", "nationality", "n_matched", F.zeroifnull("count").alias("n_books")
@@ -68,7 +68,7 @@ def with_tfidf_score(index: DocumentIndex, queries: DataFrame, pairs: DataFrame)
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "cf"))).alias("asked"))
     )
-    books = skew_join(pairs, weighted, ["query_id"], "left").join(index.documents, "file_id")
+    books = skew_join(fetch(pairs, index.documents, "file_id"), weighted, ["query_id"], "left")
     worded = pin(books.withColumn("words", or_empty(lower_words(F.col("abstract")))), "words")
     score = sum_of(
         or_empty(F.col("asked")),

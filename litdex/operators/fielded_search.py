@@ -8,7 +8,7 @@ from litdex.functions.clauses import keyword_clauses, split_clauses
 from litdex.functions.normalise import or_unknown
 from litdex.functions.scoring import best_first
 from litdex.functions.text import empty_to_null, split_words, squeeze
-from litdex.operators.joins import skew_join, with_share
+from litdex.operators.joins import fetch, skew_join, with_share
 from litdex.operators.ranking import rank_within, top_k
 from litdex.operators.record_index import RecordIndex
 from litdex.operators.records import SHOWN_VALUES
@@ -39,7 +39,7 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
     text = F.col("query_text")
     typed_keywords = split_words(F.array_join(keyword_clauses(text)["clause_text"], " "))
     ranked_queries = queries.where(text.contains(_RANKING_CUE)).select("query_id", typed_keywords.alias("words"))
-    books = _matching_books(index, _clause_hits(index, queries)).join(index.records, "record_id")
+    books = fetch(_matching_books(index, _clause_hits(index, queries)), index.records, "record_id")
     score = sum_of(or_empty(F.col("words")), lambda word: count_of(F.col("keywords"), word)).cast("bigint")
     scored = skew_join(books, ranked_queries, ["query_id"], "left").select(
         "query_id", "record_id", score.alias("score"), *SHOWN_VALUES
@@ -56,7 +56,7 @@ def satisfying_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
         .agg(F.count_distinct("clause_no").alias("n_met"))
         .where(F.col("n_met") == F.col("n_clauses"))
     )
-    return met.join(index.records, "record_id").select("query_id", "record_id", "title", "author")
+    return index.with_book(met).select("query_id", "record_id", "title", "author")
 
 
 def rank_clauses(index: RecordIndex, queries: DataFrame, k: int = CLAUSE_RESULTS) -> DataFrame:
@@ -117,7 +117,7 @@ def _clause_hits(index: RecordIndex, queries: DataFrame) -> DataFrame:
 def _matching_books(index: RecordIndex, hits: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id)`` with the lowest hit record of each book that meets every clause."""
     return (
-        hits.join(index.records, "record_id")
+        index.with_book(hits)
         .groupBy("query_id", "n_clauses", "title", "author")
         .agg(F.min("record_id").alias("record_id"), F.count_distinct("clause_no").alias("n_met"))
         .where(F.col("n_met") == F.col("n_clauses"))

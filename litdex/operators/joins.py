@@ -1,15 +1,16 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced under hot keys and do not shuffle a large table for the sake of a few rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.operators.heavy_hitters import heaviest_values
 from litdex.settings import MAX_INLINE_VALUES
 from litdex.sources.scratch import materialize
 
 # The sketch tracks this many keys and reports the heaviest. Milder skew is left to adaptive execution.
-_TRACKED_KEYS = 10_000
+_TRACKED_KEYS = 6_000
 _MAX_HOT_KEYS = 200
 _SLICES_PER_PARTITION = 4
 
@@ -36,6 +37,31 @@ def skew_join(
     return _salted_join(left, right, on, how, right_repeats and how in ("inner", "left"))
 
 
+def fetch(hits: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Add to ``hits`` the columns of a ``table`` that has one row per value of ``on``.
+
+    Before a large table is joined the hits are written out. Their true size lets Spark broadcast
+    them if they are few, and the table is then scanned but not shuffled.
+    """
+    return (hits if fits_broadcast(table) else materialize(hits)).join(table, on)
+
+
+def prune(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, ahead of any shuffle, rows of a large ``table`` that cannot join ``wanted``.
+
+    Nothing is dropped if the table is small or the wanted keys are too many to broadcast.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = materialize(wanted.select(*on).distinct())
+    return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
+
+
+def touched_rows(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Return exactly the rows of ``table`` that share a key with ``changes``."""
+    return skew_join(table, changes.select(*on).distinct(), on, "left_semi")
+
+
 def narrow_scan(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows of a saved ``table`` that cannot join ``wanted``, in the scan itself.
 
@@ -85,8 +111,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
 def _slices_per_key(rows: DataFrame, key: Column) -> Column:
     """Return an expression for the number of slices that bring ``key`` well below a partition's load."""
-    sketch = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    heaviest, total = rows.agg(sketch, F.count("*")).first()
+    heaviest, total = heaviest_values(rows, key, _MAX_HOT_KEYS, _TRACKED_KEYS).first()
     budget = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     slices = {item: min(count, count * budget // total) for item, count in heaviest}
     hot = {item: n for item, n in slices.items() if n > 1}

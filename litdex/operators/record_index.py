@@ -14,7 +14,7 @@ from litdex.functions.arrays import or_empty, term_counts, term_positions
 from litdex.functions.clauses import FIELDS
 from litdex.functions.scoring import bm25_idf, bm25_tf
 from litdex.functions.text import field_terms
-from litdex.operators.joins import narrow_scan, skew_join
+from litdex.operators.joins import fetch, narrow_scan, skew_join
 from litdex.operators.near_words import join_by_beginning
 from litdex.operators.records import SHOWN_VALUES
 from litdex.sources.scratch import materialize
@@ -45,6 +45,10 @@ class RecordIndex(ABC):
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         """Join ``wanted`` to each ``term`` that starts with ``beginning``; ``tf`` adds up per ``record_id``."""
 
+    def with_book(self, hits: DataFrame) -> DataFrame:
+        """Add the ``title`` and ``author`` of each hit's ``record_id``."""
+        return fetch(hits, self.records.select("record_id", "title", "author"), "record_id")
+
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Join the postings to ``wanted`` on ``field`` and ``term``."""
         return skew_join(self.postings_near(wanted), wanted, TERM_KEY, right_repeats=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litdex.operators.catalogue import BOOK_VALUES, CATALOGUE_COLUMNS, read_leads
-from litdex.operators.joins import skew_join
+from litdex.operators.joins import prune, skew_join
 from litdex.operators.ranking import first_per_key, rank_with_previous
 from litdex.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def winning_edits(edits: DataFrame, standing: DataFrame | None, *keep: str) -> D
     if standing is None:
         return latest
     before = standing.select("page_id", F.col("revision_id").alias("standing_id"), *keep)
-    return _newer(latest.join(before, "page_id", "left"))
+    return _newer(latest.join(prune(before, edits, ["page_id"]), "page_id", "left"))
 
 
 def diff_catalogues(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from litdex.functions.arrays import or_empty
 from litdex.functions.normalise import or_unknown
 from litdex.functions.text import decade_of, lower_words, split_terms
 from litdex.operators.barriers import pin
+from litdex.operators.document_index import occurrences
+from litdex.operators.heavy_hitters import heaviest_values
 from litdex.operators.joins import skew_join
 from litdex.operators.word_lists import WordList
 
@@ -46,14 +48,12 @@ def estimate_vocabulary(books: DataFrame) -> DataFrame:
 def estimate_frequent_words(books: DataFrame, stop_words: WordList, one_in: int = 1_000) -> DataFrame:
     """Find in one pass every word that makes up at least one in ``one_in`` words of the abstracts.
 
-    The sketch is sized so that a count is off by less than a quarter of that threshold. Words down
+    The sketch is sized so that a count is off by at most a quarter of that threshold. Words down
     to half of it may therefore be reported too.
     """
-    words = books.select(F.explode(lower_words(F.col("abstract"))).alias("word"))
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(16 * one_in))
     heavy = (
-        words.agg(sketch.alias("heaviest"), F.count("*").alias("total_words"))
-        .select(F.inline("heaviest").alias("word", "approx_count"), "total_words")
+        heaviest_values(occurrences(books), F.col("word"), 2 * one_in, 24 * one_in)
+        .select(F.inline("heaviest").alias("word", "approx_count"), F.col("total").alias("total_words"))
         .where(F.col("approx_count") >= 0.75 * F.col("total_words") / one_in)
     )
     return stop_words.flag_listed(heavy, "word", "is_stop_word")

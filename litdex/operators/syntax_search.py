@@ -41,9 +41,8 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
         if depth % _LEVELS_PER_PLAN == 0:
             hits = materialize(hits)
 
-    found = _settle_groups(hits).join(index.records, "record_id")
-    shown = found.select("query_id", "record_id", "score", "title", "author")
-    ranked = rank_within(shown, ["query_id"], [best_first("score"), "record_id"], index.n_records)
+    found = index.with_book(_settle_groups(hits))
+    ranked = rank_within(found, ["query_id"], [best_first("score"), "record_id"], index.n_records)
     return ranked.select("query_id", "record_id", "rank", "score", "title", "author")
 
 

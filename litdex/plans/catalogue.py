@@ -12,7 +12,7 @@ from litdex.operators.catalogue import (
     read_leads,
     writers_of,
 )
-from litdex.operators.joins import skew_join
+from litdex.operators.joins import prune, touched_rows
 from litdex.operators.revisions import diff_catalogues, trace_book_history, winning_edits
 from litdex.sources.store import Store, Table
 
@@ -45,15 +45,15 @@ def refresh_catalogue(edits: DataFrame, path: str) -> DataFrame:
         replaced = old_readings.join(edited, "page_id", "left_semi")
         unedited = old_readings.join(edited, "page_id", "left_anti")
 
-        touched_names = writers_of(edited.unionByName(replaced)).select("author").distinct()
-        bystanders = skew_join(books_of(unedited), touched_names, ["author"], "left_semi")
+        bystanders = touched_rows(books_of(unedited), writers_of(edited.unionByName(replaced)), ["author"])
         books = books_of(edited).unionByName(bystanders).withColumnRenamed("page_id", "book_page_id")
-        rejoined = add_countries(books, writers_of(edited.unionByName(unedited))).select(*CATALOGUE_COLUMNS)
+        writers = prune(writers_of(edited.unionByName(unedited)), books, ["author"])
+        rejoined = add_countries(books, writers).select(*CATALOGUE_COLUMNS)
 
         edited_ids = edited.select(F.col("page_id").alias("book_page_id"))
         new_rows = commit.write(CATALOGUE, rejoined, clear=edited_ids)
-    touched_ids = edited_ids.unionByName(new_rows.select("book_page_id")).distinct()
-    return diff_catalogues(skew_join(old_catalogue, touched_ids, ["book_page_id"], "left_semi"), new_rows)
+    touched_ids = edited_ids.unionByName(new_rows.select("book_page_id"))
+    return diff_catalogues(touched_rows(old_catalogue, touched_ids, ["book_page_id"]), new_rows)
 
 
 def save_history(pages: DataFrame, edits: DataFrame, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from litdex.operators.document_index import (
     occurrences,
     word_frequencies,
 )
+from litdex.operators.joins import touched_rows
 from litdex.operators.record_index import (
     TERM_KEY,
     SavedRecordIndex,
@@ -53,7 +54,7 @@ def add_records(commit: Commit, records: DataFrame, stop_words: WordList) -> Non
     postings = invert(commit.write(VECTORS, term_vectors(stored)))
     terms = term_statistics(postings)
     if commit.has(TERMS):
-        terms = merge_term_statistics(terms.unionByName(commit.read(TERMS).join(terms, list(TERM_KEY), "left_semi")))
+        terms = merge_term_statistics(terms.unionByName(touched_rows(commit.read(TERMS), postings, TERM_KEY)))
     run_together(commit.spark, lambda: commit.write(POSTINGS, postings), lambda: commit.write(TERMS, terms))
 
 

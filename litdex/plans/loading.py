@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litdex.operators.joins import touched_rows
 from litdex.sources.files import Location
 from litdex.sources.store import Commit, Store, Table
 from litdex.sources.xml_dump import Dump, land_pages
@@ -49,8 +50,7 @@ def _upsert_pages(commit: Commit, pages: DataFrame) -> None:
     """Keep each page's greatest revision and count all the elements that it came in."""
     versions = pages.drop("revised_at").withColumn("n_elements", F.lit(1))
     if commit.has(LOADED_PAGES):
-        touched = pages.select("page_id").distinct()
-        versions = versions.unionByName(commit.read(LOADED_PAGES).join(touched, "page_id", "left_semi"))
+        versions = versions.unionByName(touched_rows(commit.read(LOADED_PAGES), pages, ["page_id"]))
     winners = versions.groupBy("page_id").agg(
         F.max(F.struct("revision_id", "wikitext", "title")).alias("winner"), F.sum("n_elements").alias("n_elements")
     )

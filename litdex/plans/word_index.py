@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.operators.documents import classify_pages, count_words, with_abstract_words
+from litdex.operators.joins import touched_rows
 from litdex.operators.revisions import winning_edits
 from litdex.operators.word_lists import WordList
 from litdex.sources.scratch import materialize
@@ -30,14 +31,13 @@ def update_word_index(edits: DataFrame, genres: WordList, stop_words: WordList,
     with Store(edits.sparkSession, path).update() as commit:
         standing = commit.read(INDEXED_PAGES)
         edited = commit.write(INDEXED_PAGES, _read_words(winning_edits(edits, standing), genres, stop_words))
-        replaced = standing.join(edited, "page_id", "left_semi")
+        replaced = touched_rows(standing, edited, ["page_id"])
         entries = commit.write(ENTRIES, _entries(edited), clear=edited)
 
         gained, lost = _frequency_changes(entries, 1), _frequency_changes(_entries(replaced), -1)
-        changes = _sum_frequencies(gained.unionByName(lost))
-        before = commit.read(FREQUENCIES).join(changes, "word", "left_semi")
-        after = materialize(_sum_frequencies(before.unionByName(changes)))
-        commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=after.where(F.col("cf") == 0))
+        changes = materialize(_sum_frequencies(gained.unionByName(lost)).where("cf != 0 OR n_books != 0"))
+        after = _sum_frequencies(changes.unionByName(touched_rows(commit.read(FREQUENCIES), changes, ["word"])))
+        commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=changes)
         commit.notes["n_books"] += _count_books(edited) - _count_books(replaced)
     return commit
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from litdex.functions.infobox import box_kind
 from litdex.operators.catalogue import add_countries, books_of, find_entities
 from litdex.operators.documents import BOOK_FACTS, WRITER_FACTS, classify_pages, extract_facts
-from litdex.operators.joins import narrow_scan, skew_join
+from litdex.operators.joins import narrow_scan, prune, touched_rows
 from litdex.operators.revisions import is_deletion, winning_edits, without_deleted_text
 from litdex.operators.word_lists import WordList
 from litdex.sources.store import Commit, Snapshot, Table
@@ -49,7 +49,7 @@ def enrich_book_revisions(edits: DataFrame, output: str, writers: DataFrame) ->
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
         books = books_of(find_entities(without_deleted_text(batch), "revision_id"))
         fresh = unseen(books.select("revision_id", "page_id", "title", "author"), commit, BOOK_REVISIONS, "revision_id")
-        enriched = add_countries(fresh, writers)
+        enriched = add_countries(fresh, prune(writers, books, ["author"]))
         commit.write(
             BOOK_REVISIONS, enriched.select("revision_id", "writer_page_id", "page_id", "title", "author", "country")
         )
@@ -73,7 +73,7 @@ def count_hourly_activity(edits: DataFrame, output: str) -> DataStreamWriter:
             (F.col("published_at") > F.col("revised_at") + F.expr(_LATE_AFTER)).alias("is_late"),
         )
         hours = commit.write(EDIT_LOG, unseen(entries, commit, EDIT_LOG, "revision_id")).select("hour").distinct()
-        touched = skew_join(narrow_scan(commit.read(EDIT_LOG), hours, ["hour"]), hours, ["hour"], "left_semi")
+        touched = touched_rows(narrow_scan(commit.read(EDIT_LOG), hours, ["hour"]), hours, ["hour"])
         counts = touched.groupBy(F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start"), "kind").agg(
             F.count("*").alias("n_edits"),
             F.count_distinct("page_id").alias("n_pages"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from litdex.operators.joins import fits_broadcast
+from litdex.operators.joins import fits_broadcast, prune
 from litdex.sources.scratch import scratch_path
 from litdex.sources.store import Commit, Snapshot, Store, Table
 
@@ -52,7 +52,7 @@ def unseen(batch: DataFrame, commit: Commit, log: Table, id_column: str) -> Data
     if not fits_broadcast(seen):
         # Ids rise with time, so their range skips most of a long log's files.
         seen = seen.where(F.col(id_column).between(*batch.agg(F.min(id_column), F.max(id_column)).first()))
-    return rows.join(seen, id_column, "left_anti")
+    return rows.join(prune(seen, batch, [id_column]), id_column, "left_anti")
 
 
 def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame, str], DataStreamWriter]) -> Snapshot:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from litdex.functions.clauses import keyword_clauses
+from litdex.operators.joins import prune
 from litdex.operators.ranking import top_k
 from litdex.sources.store import Commit, Snapshot, Table
 from litdex.streaming.runner import into_store, unseen
@@ -60,7 +61,8 @@ def count_daily_terms(searches: DataFrame, output: str) -> DataStreamWriter:
         key = list(DAILY_TERMS.key)
         counts = fresh.withColumn("term", F.explode("terms")).groupBy(*key).agg(F.count("*").alias("n_searches"))
         if commit.has(DAILY_TERMS):
-            joined = counts.join(commit.read(DAILY_TERMS).withColumnRenamed("n_searches", "before"), key, "left")
+            before = prune(commit.read(DAILY_TERMS), counts, key).withColumnRenamed("n_searches", "before")
+            joined = counts.join(before, key, "left")
             counts = joined.select(*key, (F.col("n_searches") + F.zeroifnull("before")).alias("n_searches"))
         commit.write(DAILY_TERMS, counts)
 

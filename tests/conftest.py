@@ -17,9 +17,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.log.level", "ERROR")
-        # Thousands of tiny jobs finish sooner with a roomy heap and only the quick compiler.
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # Half an hour off any UTC hour, to expose results that depend on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from litdex.operators.joins import skew_join
+from litdex.operators.joins import fetch, prune, skew_join
 from litdex.operators.ranking import rank_with_previous, rank_within, top_k
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, physical_plan, settings
 
@@ -43,6 +43,15 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(skew_join(left, right, ["key"], "left"))
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_rows(spark):
+    table = spark.range(100_000).withColumn("value", -F.col("id"))
+    few = table.groupBy((F.col("id") % 3).alias("id")).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        for joined in (fetch(few, table, "id").drop("count"), prune(table, few, ["id"])):
+            assert "Exchange hashpartitioning" not in physical_plan(joined)
+            assert_same_rows(joined, [(0, 0), (1, -1), (2, -2)])
+
+
 def test_a_sliced_ranking_equals_the_window(spark):
     rows, order = skewed(spark, 3_000).dropna().withColumn("score", F.hash("id") % 20), [F.desc("score"), "id"]
     window = Window.partitionBy("key").orderBy(*order)
