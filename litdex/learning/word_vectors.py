@@ -20,6 +20,7 @@ MAX_VOCABULARY = 50_000
 _DIMENSIONS = 32
 
 _MIN_COUNT = 10
+_ENOUGH_FOR_ONE_PASS = 1_000_000
 _WORDS_PER_PRODUCT = 512
 _NEIGHBOUR_SCHEMA = "word string, rank int, related_word string, similarity double"
 
@@ -30,11 +31,11 @@ def learn_word_vectors(books: DataFrame, path: str) -> DataFrame:
     abstracts = books.select("abstract").dropna().distinct()
     sentences = materialize(abstracts.select(lower_words(F.col("abstract")).alias("words")))
     counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    n_frequent, rarest = (
+    n_frequent, rarest, n_tokens = (
         counts.where(F.col("count") >= _MIN_COUNT)
         .orderBy(F.desc("count"))
         .limit(MAX_VOCABULARY + 1)
-        .agg(F.count("*"), F.min("count"))
+        .agg(F.count("*"), F.min("count"), F.sum("count"))
         .first()
     )
     if n_frequent:
@@ -43,7 +44,7 @@ def learn_word_vectors(books: DataFrame, path: str) -> DataFrame:
             vectorSize=_DIMENSIONS,
             minCount=rarest + 1 if n_frequent > MAX_VOCABULARY else _MIN_COUNT,
             numPartitions=spark.sparkContext.defaultParallelism,
-            maxIter=3,
+            maxIter=1 if n_tokens >= _ENOUGH_FOR_ONE_PASS else 3,
             stepSize=0.05,
             seed=1,
         )

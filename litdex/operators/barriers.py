@@ -1,4 +1,4 @@
-"""Keep the optimizer from evaluating a costly text expression more than once."""
+"""Tell the optimizer what it cannot see: that a text expression costs far more than its bytes suggest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def pin(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(
         *(name for name in rows.columns if name not in names), F.inline(F.array(F.struct(*names)))
     ).select(*rows.columns)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep rows that are about to multiply in all shuffle partitions, which Spark would merge by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

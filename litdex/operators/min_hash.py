@@ -20,7 +20,10 @@ _N_BANDS = 48
 _N_HASHES = 2 * _N_BANDS
 _MIN_AGREEING = 19
 _SORTING_HASHES = 7
-_NEIGHBOURS = 16
+_NEIGHBOURS = 6
+
+# Few enough for their words to stay in the processor's cache.
+_VECTORS_PER_CHUNK = 256
 
 # Tasks get this module's functions with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +41,8 @@ def candidate_pairs(vectors: DataFrame) -> DataFrame:
 def _bucket_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """File each vector under every band, with four bits of each min-hash as its sketch."""
     for batch in batches:
-        hashes = _min_hashes(batch)
+        chunks = range(0, batch.num_rows, _VECTORS_PER_CHUNK)
+        hashes = np.hstack([_min_hashes(batch.slice(start, _VECTORS_PER_CHUNK)) for start in chunks])
         low_bits = hashes.astype(np.uint8)
         sketch = pa.array([row.tobytes() for row in (low_bits[::2] << 4 | low_bits[1::2] & 15).T], pa.binary())
         for first in range(0, _N_HASHES, 2):

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.operators.barriers import spread
 from litdex.operators.joins import skew_join
 from litdex.sources.scratch import materialize
 
@@ -37,8 +38,8 @@ def join_within_two_edits(terms: DataFrame, words: DataFrame) -> DataFrame:
     first eight characters. That gives every word a fixed number of keys and misses no pair; the
     distance itself is measured on the whole words.
     """
-    asked = _with_deletion_keys(words, "word")
-    pairs = skew_join(_with_deletion_keys(terms, "term"), asked, ["field", "key"], right_repeats=True)
+    filed, asked = _with_deletion_keys(spread(terms, "term"), "term"), _with_deletion_keys(words, "word")
+    pairs = skew_join(filed, asked, ["field", "key"], right_repeats=True)
     measured = pairs.drop("key").distinct().withColumn("distance", F.levenshtein("word", "term", MAX_EDITS))
     return measured.where(F.col("distance") >= 0)
 
@@ -54,7 +55,8 @@ def best_within_one_edit(words: DataFrame, known: DataFrame, scope: Sequence[str
     so the known side is reduced to one row per key before the join.
     """
     on = [*scope, "key"]
-    asked = materialize(_probes(_of_similar_length(words.select(*scope, "word").distinct(), known)))
+    distinct_words = spread(words.select(*scope, "word").distinct(), "word")
+    asked = materialize(_probes(_of_similar_length(distinct_words, known)))
     offers = (
         skew_join(_filings(_of_similar_length(known, words)), asked.select(*on), on, "left_semi")
         .groupBy(*on)

@@ -1,7 +1,8 @@
 """Recommend books with similar abstracts. Which books are found is approximate; the similarities are exact.
 
 Books with the same words are copies: they recommend each other and search as one vector. Hashing
-proposes pairs of vectors, and their cosine decides.
+proposes pairs of vectors, and their cosine decides. Where very many books are alike, hashing cannot
+tell the best from the good, and their lists are improved from their neighbours' lists.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,12 @@ from litdex.operators.min_hash import candidate_pairs
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize, materialize_measuring
 
+# Lists are kept this many times longer than asked for, to have neighbours to learn from.
+_SPARE_FACTOR = 4
+
+# Improving stops when a pass replaces less than this share of the crowded books' recommendations.
+_SETTLED_SHARE = 0.01
+
 
 def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """Return ``(file_id, similar_file_id, similarity)``, at most ``k`` rows for each document's ``abstract``."""
@@ -23,11 +30,9 @@ def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) ->
     texts = pin(documents.select("file_id", sorted_words.alias("text")), "text").where(F.col("text") != "")
     books, n_books = materialize_measuring(texts.withColumn("text_id", F.sha2("text", 256)), F.count("*"))
     vectors = materialize(_distinct_vectors(books, n_books, k))
-    similar = _measure(candidate_pairs(vectors), vectors).where(F.col("similarity") >= min_similarity)
-
-    both_ways = similar.select(F.expr("stack(2, a, b_copies, b, a_copies)").alias("id", "copies"), "similarity")
+    nearest = _nearest(vectors, k, min_similarity)
     others = (
-        top_k(both_ways, ["id"], [F.desc("similarity"), "copies"], k)
+        skew_join(nearest, vectors.select(F.col("id").alias("other"), "copies"), ["other"])
         .groupBy("id")
         .agg(F.flatten(F.collect_list(_offers(F.col("similarity")))).alias("others"))
     )
@@ -62,15 +67,47 @@ def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
     return vectors.join(texts, "id")
 
 
-def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the exact cosine ``similarity``, and both sides' copies, to ``(a, b)`` pairs."""
-    own = vectors.select("id", F.map_from_arrays("codes", "weights"), "norm", "copies")
+def _nearest(vectors: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """Return ``(id, other, similarity)`` for each vector's ``k`` best others.
+
+    A vector whose list fills up is crowded and tries its neighbours' neighbours until little changes
+    (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction").
+    """
+    width, best_first = k * _SPARE_FACTOR, [F.desc("similarity"), "other"]
+    is_last, is_shown = F.col("rank") == width, F.col("rank") <= k
+    found = _measure(candidate_pairs(vectors), vectors, min_similarity)
+    lists, n_crowded = materialize_measuring(top_k(found, ["id"], best_first, width), F.count_if(is_last))
+    n_replaced = n_crowded * k
+    while n_replaced > _SETTLED_SHARE * n_crowded * k:
+        crowded = lists.join(lists.where(is_last), "id", "left_semi")
+        found = _measure(_two_steps_away(crowded, lists), vectors, min_similarity)
+        merged = found.join(lists, ["id", "other"], "left_anti").unionByName(
+            lists.drop("rank").withColumn("is_new", F.lit(False))
+        )
+        gains = F.count_if(is_shown & F.col("is_new"))
+        lists, n_replaced = materialize_measuring(top_k(merged, ["id"], best_first, width), gains)
+    return lists.where(is_shown).select("id", "other", "similarity")
+
+
+def _two_steps_away(starts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Return the distinct ``(a, b)`` pairs that two list entries connect, at least one of them new."""
+    onward = lists.select("id", "other", "is_new").toDF("other", "further", "is_new_further")
+    paths = skew_join(starts, onward, ["other"]).where("(is_new OR is_new_further) AND id != further")
+    return paths.select(F.least("id", "further").alias("a"), F.greatest("id", "further").alias("b")).distinct()
+
+
+def _measure(pairs: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Turn the ``(a, b)`` pairs whose exact cosine is high enough into a new list entry for each side."""
+    own = vectors.select("id", F.struct("codes", "weights", "norm"))
     for side in ("a", "b"):
-        pairs = pairs.join(own.toDF(side, f"{side}_vector", f"{side}_norm", f"{side}_copies"), side)
-    products = F.map_values(F.map_zip_with("a_vector", "b_vector", lambda _, a, b: a * b))
-    cosine = sum_of(products, F.zeroifnull) / (F.col("a_norm") * F.col("b_norm"))
-    measured = pairs.select("a", "b", "a_copies", "b_copies", F.least(cosine, F.lit(1.0)).alias("similarity"))
-    return pin(measured, "similarity")
+        pairs = pairs.join(own.toDF(side, f"of_{side}"), side)
+    one, other = (F.map_from_arrays(f"of_{side}.codes", f"of_{side}.weights") for side in ("a", "b"))
+    products = F.map_values(F.map_zip_with(one, other, lambda _, x, y: x * y))
+    cosine = sum_of(products, F.zeroifnull) / (F.col("of_a.norm") * F.col("of_b.norm"))
+    measured = pin(pairs.select("a", "b", F.least(cosine, F.lit(1.0)).alias("similarity")), "similarity")
+    return measured.where(F.col("similarity") >= min_similarity).select(
+        F.expr("stack(2, a, b, b, a)").alias("id", "other"), "similarity", F.lit(True).alias("is_new")
+    )
 
 
 def _offers(similarity: Column) -> Column:
