@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from litdex.functions.clauses import FIELDS
 from litdex.functions.facts import CAREFUL_RULES, DEFAULT_RULES
 from litdex.operators.ranking import number_in_order
 from litdex.operators.word_lists import WordList
 from litdex.plans import chains, extraction, indexing, loading, searching, validation
 from litdex.sources.document_files import read_document_folder
+from litdex.sources.files import Location
 from litdex.sources.record_files import read_record_files
-from litdex.sources.store import NothingSavedError, Store
+from litdex.sources.store import Store
 from litdex.sources.tables import SCHEMAS, read_queries
 from litdex.sources.xml_dump import Dump
 
@@ -35,14 +37,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("litdex").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("litdex").getOrCreate()
     try:
-        args.run(SparkSession.builder.appName("litdex").getOrCreate(), args)
-    except NothingSavedError as error:
+        _check_inputs(spark, args)
+        args.run(spark, args)
+    except FileNotFoundError as error:
         print(f"litdex: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _check_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Fail before the first stage, not after it, if a later one would miss its input."""
+    given = vars(args) | ({"dump": None} if getattr(args, "search_only", False) else {})
+    for name in ("dump", "records", "documents", "genres", "stop_words", "queries"):
+        if given.get(name) and not Location(spark, given[name]).last_match():
+            raise FileNotFoundError(f"There is nothing at {given[name]}.")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a dump's pending files into one page table."""
     loading.load_dump(spark, Dump(args.dump), args.output, max_files=args.max_files)
@@ -135,7 +147,7 @@ def _parser() -> ArgumentParser:
     search, ask = command("search", _search, "index", "queries", "output"), command("ask", _ask, "index")
     for searcher in (search, ask):
         searcher.add_argument("--mode", choices=searching.MODES, default="fielded", help="default: fielded")
-    ask.add_argument("--field", default="kw", help="the field of a one-field search; default: kw")
+    ask.add_argument("--field", choices=FIELDS, default="kw", help="the field of a one-field search; default: kw")
     ask.add_argument("--limit", type=int, default=20, help="how many results to print; default: 20")
     ask.add_argument("text", help="the search as typed")
 

@@ -1,5 +1,6 @@
 """Read values out of an infobox: a quick lookup by name, and a full parse that respects nesting."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -64,6 +65,17 @@ def box_kind(text: Column) -> Column:
     return F.when(text.contains(BOOK_BOX), "book").when(text.contains(WRITER_BOX), "writer")
 
 
+def may_hold_box(wikitext: Column) -> Column:
+    """Rule out, in one scan, the pages that no cleaning could give a book or writer infobox.
+
+    Cleaning only deletes line feeds, tags and templates, so the box's name stands whole or breaks off at one.
+    """
+    endings = [box[1:] for box in (BOOK_BOX, WRITER_BOX)]
+    whole = "|".join(map(re.escape, endings))
+    begun = "|".join(sorted({re.escape(ending[:n]) for ending in endings for n in range(len(ending))}))
+    return wikitext.rlike(rf"\{{(?:{whole}|(?:{begun})(?:[\n<]|\{{[{{\n<]))")
+
+
 def parse_infobox(wikitext: Column) -> Column:
     """Parse the first infobox into ``struct<type, parameters: array<struct<name, value>>>``.
 

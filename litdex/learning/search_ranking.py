@@ -21,6 +21,9 @@ HELD_OUT_PAIRS = Table("held_out_pairs")
 # A fit to fewer pairs would be worse than the TF-IDF score that it is meant to replace.
 _MIN_TRAINING_PAIRS = 20
 
+# Added to an abstract's length, so that one match in a very short one does not count as dense.
+_DENSITY_SMOOTHING = 10
+
 log = logging.getLogger(__name__)
 
 
@@ -45,7 +48,7 @@ def learn_ranking(pairs: DataFrame, path: str) -> DataFrame:
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Describe how a ``query_text`` meets a book's title and ``words``; their ``score`` becomes ``tfidf``."""
-    asked, counts, length = F.col("asked"), F.col("counts"), F.size("words")
+    asked, counts = F.col("asked"), F.col("counts")
     measured = pairs.withColumn("asked", or_empty(lower_words(F.col("query_text"))))
     measured = measured.withColumn("counts", F.transform(asked, lambda word: count_of(F.col("words"), word)))
     n_asked = F.greatest(F.size(asked), F.lit(1))
@@ -57,8 +60,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         n_found / n_asked,
         (n_found > 0).cast("double"),
         n_in_title / n_asked,
-        sum_of(counts, lambda count: count) / (length + 10),
-        F.log1p(length),
+        sum_of(counts, lambda count: count) / (F.size("words") + _DENSITY_SMOOTHING),
     )
     return measured.withColumn("features", array_to_vector(features)).withColumnRenamed("score", "tfidf")
 

@@ -1,5 +1,7 @@
 """Discover topics in the abstracts by spherical k-means over TF-IDF vectors."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
@@ -8,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.text import lower_words
-from litdex.learning.vocabulary import telling_words
-from litdex.sources.scratch import materialize_measuring
+from litdex.sources.scratch import materialize, materialize_measuring
 from litdex.sources.store import Store, Table
 
 TOPICS = Table("topics")
 
-_MAX_VOCABULARY = 8_192
 _ITERATIONS = 10
 
+# The model has a weight for each of at most so many words, which are neither rare nor everywhere.
+_MAX_VOCABULARY = 8_192
+_MIN_TEXTS = 4
+_MAX_SHARE = 0.15
+
 # Every book gets a trace of this non-word, because the cosine of an empty vector is undefined.
 _FILLER, _FILLER_WEIGHT = "", 1e-3
 
@@ -24,17 +29,18 @@ _FILLER, _FILLER_WEIGHT = "", 1e-3
 def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words: int = 10) -> DataFrame:
     """Replace each book's ``abstract`` by its ``topic`` and that topic's ``top_words``; save the topics at ``path``."""
     spark = books.sparkSession
-    worded = books.withColumn("words", lower_words(F.col("abstract"))).drop("abstract")
-    worded, n_books = materialize_measuring(worded, F.count("*"))
+    worded = materialize(books.withColumn("words", lower_words(F.col("abstract"))).drop("abstract"))
+    # A much copied abstract would otherwise claim several of the starting points.
+    texts, n_texts = materialize_measuring(worded.select("words").distinct(), F.count("*"))
     shelved, descriptions = worded.withColumn("topic", F.lit(0)), []
-    if n_books:
-        frequencies = telling_words(worded, n_books, _MAX_VOCABULARY)
-        vectors = _vectorize(worded, frequencies, n_books)
+    if n_texts:
+        frequencies = _telling_words(texts, n_texts)
+        vectorizer = _vectorizer(frequencies, n_texts)
         learner = KMeans(
             k=n_topics, maxIter=_ITERATIONS, distanceMeasure="cosine", initMode="random", seed=1, predictionCol="topic"
         )
-        model = learner.fit(vectors)
-        shelved = model.transform(vectors)
+        model = learner.fit(vectorizer(texts))
+        shelved = model.transform(vectorizer(worded))
         descriptions = [_heaviest(centre, list(frequencies), n_top_words) for centre in model.clusterCenters()]
 
     top_words = F.lit(descriptions).cast("array<array<string>>")
@@ -44,11 +50,24 @@ def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words
     return shelved.withColumn("top_words", F.get(top_words, "topic")).drop("words", "counts", "features")
 
 
-def _vectorize(worded: DataFrame, frequencies: dict[str, int], n_books: int) -> DataFrame:
-    rarity = Vectors.dense([*(np.log1p(n_books / n) for n in frequencies.values()), _FILLER_WEIGHT])
+def _telling_words(texts: DataFrame, n_texts: int) -> dict[str, int]:
+    """Map the commonest words that are neither rare nor everywhere to their numbers of texts.
+
+    A collection too small or too uniform to have such words gets its commonest ones instead.
+    """
+    n = F.col("count")
+    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    rated = counts.withColumn("tells", n.between(_MIN_TEXTS, _MAX_SHARE * n_texts))
+    best = rated.orderBy(F.desc("tells"), n.desc(), "word").take(_MAX_VOCABULARY)
+    return {word: count for word, count, tells in best if tells or not best[0]["tells"]}
+
+
+def _vectorizer(frequencies: dict[str, int], n_texts: int) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that adds TF-IDF ``features`` to rows with ``words``."""
+    rarity = Vectors.dense([*(np.log1p(n_texts / n) for n in frequencies.values()), _FILLER_WEIGHT])
     counter = CountVectorizerModel.from_vocabulary([*frequencies, _FILLER], inputCol="words", outputCol="counts")
     scaler = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    return scaler.transform(counter.transform(worded.withColumn("words", F.array_append("words", _FILLER))))
+    return lambda rows: scaler.transform(counter.transform(rows.withColumn("words", F.array_append("words", _FILLER))))
 
 
 def _heaviest(centre: np.ndarray, vocabulary: list[str], n: int) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.facts import DEFAULT_RULES, last_place
-from litdex.functions.infobox import Lookup, box_kind
+from litdex.functions.infobox import Lookup, box_kind, may_hold_box
 from litdex.functions.sections import content_words, lead_section
 from litdex.functions.text import trim
 from litdex.operators.barriers import pin
@@ -17,9 +17,9 @@ CATALOGUE_COLUMNS = ("book_page_id", "writer_page_id", *BOOK_VALUES, "country")
 
 
 def read_leads(pages: DataFrame, lookup: Lookup = DEFAULT_RULES.lookup) -> DataFrame:
-    """Add ``lead``, ``kind`` and the facts in the lead's infobox; ``kind`` is null unless book or writer."""
-    lead = F.col("lead")
-    leads = pages.withColumn("lead", lead_section(F.col("wikitext"))).withColumn("kind", box_kind(lead))
+    """Add ``kind``, which is null unless book or writer, and those pages' ``lead`` and the facts in it."""
+    lead, text = F.col("lead"), F.col("wikitext")
+    leads = pages.withColumn("lead", lead_section(F.when(may_hold_box(text), text))).withColumn("kind", box_kind(lead))
     is_book, is_writer = F.col("kind") == "book", F.col("kind") == "writer"
     return pin(leads, "kind", "lead").withColumns(
         {

@@ -8,10 +8,10 @@ from litdex.operators.joins import skew_join
 from litdex.sources.scratch import materialize
 
 
-def find_circles(credits: DataFrame) -> DataFrame:
+def find_circles(credited: DataFrame) -> DataFrame:
     """Turn ``(book_page_id, target)`` credits into ``(person, group_name, group_size, n_partners)``."""
     members = materialize(
-        credits.groupBy("book_page_id")
+        credited.groupBy("book_page_id")
         .agg(F.sort_array(F.collect_set("target")).alias("people"))
         .where(F.size("people") > 1)
         .groupBy("people")

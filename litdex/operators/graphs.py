@@ -12,6 +12,7 @@ from litdex.sources.scratch import materialize, materialize_measuring
 # Where the table can be broadcast, a further jump costs less than a further iteration.
 _BROADCAST_JUMPS = 3
 
+# More would save writes, but the plan grows with the square of this number.
 _FLOWS_PER_JOB = 5
 
 

@@ -14,6 +14,9 @@ _TRACKED_KEYS = 6_000
 _MAX_HOT_KEYS = 200
 _SLICES_PER_PARTITION = 4
 
+# Parquet skips pages for each value of a list this long, and only for the range of a longer one.
+_MAX_PUSHED_VALUES = 10
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -65,15 +68,17 @@ def touched_rows(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> Dat
 def narrow_scan(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows of a saved ``table`` that cannot join ``wanted``, in the scan itself.
 
-    A short list of values becomes a pushed filter, which skips the partitions and the sorted Parquet
-    pages of all other values. A long list would touch most pages anyway, so the table is read whole.
+    The wanted values become a pushed filter, which skips partitions and the pages of a sorted table.
+    Very many would touch most pages anyway, so the table is then read whole.
     """
     limit = MAX_INLINE_VALUES.of(table.sparkSession)
     keys = wanted.select(*on).dropna().take(limit + 1)
     if len(keys) > limit:
         return table
-    for column in on:
-        table = table.where(F.col(column).isin(sorted({key[column] for key in keys})))
+    for name in on:
+        column, values = F.col(name), sorted({key[name] for key in keys})
+        is_short = len(values) <= _MAX_PUSHED_VALUES
+        table = table.where(column.isin(values) if is_short else column.between(values[0], values[-1]))
     return table
 
 

@@ -55,8 +55,8 @@ def final_pages(pages: DataFrame) -> DataFrame:
 
 def credited_names(pages: DataFrame) -> DataFrame:
     """Return ``(book_page_id, role, target)`` for each link among a book's authors and editors."""
-    credits = list_parameters(pages).where((F.col("infobox_type") == "book") & F.col("name").isin(*AUTHOR_NAMES))
-    return credits.select(
+    credited = list_parameters(pages).where((F.col("infobox_type") == "book") & F.col("name").isin(*AUTHOR_NAMES))
+    return credited.select(
         F.col("page_id").alias("book_page_id"),
         F.rtrim("name", F.lit("s")).alias("role"),
         F.explode(link_targets(F.col("value"))).alias("target"),

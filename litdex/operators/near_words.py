@@ -79,6 +79,7 @@ def best_within_one_edit(words: DataFrame, known: DataFrame, scope: Sequence[str
 
 
 def _with_deletion_keys(rows: DataFrame, column: str) -> DataFrame:
+    """Repeat each row with a ``key`` for every way to cut two places; a place beyond the end cuts nothing."""
     beyond = _EDIT_KEY_LENGTH + 1
     cuts = [*combinations(range(1, beyond + 1), 2), (beyond, beyond)]
     first, second = (F.lit(list(places)) for places in zip(*cuts, strict=True))

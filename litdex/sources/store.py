@@ -43,7 +43,11 @@ class Table:
 
 @dataclass
 class Snapshot:
-    """The tables and notes of a store as of one commit; version 0 is the empty store."""
+    """The content of a store as of one commit; version 0 is the empty store.
+
+    ``parts`` maps each name to its ``folders`` and, for a table, its ``schema`` and ``layout``.
+    ``notes`` holds small figures that belong with the tables, such as row counts.
+    """
 
     spark: SparkSession
     path: str
@@ -160,8 +164,9 @@ class Store:
 
     def compact(self) -> None:
         """Rewrite each table that updates have spread over several folders as a single one."""
+        parts = self._published_head().parts
         with self.update() as commit:
-            for part in list(commit.parts.values()):
+            for part in parts.values():
                 if "layout" in part and len(part["folders"]) > 1:
                     table = Table(**part["layout"])
                     rows = commit.read(table)
@@ -170,9 +175,7 @@ class Store:
 
     def status(self) -> dict[str, Any]:
         """Describe the output: its notes, its ``current`` folders, and ``superseded`` ones that may be expired."""
-        head = self.head()
-        if not head.version:
-            raise NothingSavedError(f"Nothing has been saved at {self.path}.")
+        head = self._published_head()
         current = [folder for part in head.parts.values() for folder in part["folders"]]
         # A folder with a later number may belong to a job that is still running.
         superseded = [
@@ -183,6 +186,12 @@ class Store:
         ]
         return {"version": head.version, "notes": head.notes, "current": current, "superseded": superseded}
 
+    def _published_head(self) -> Snapshot:
+        head = self.head()
+        if not head.version:
+            raise NothingSavedError(f"Nothing has been saved at {self.path}.")
+        return head
+
     def _publish(self, commit: Commit) -> None:
         draft = Location(self.spark, f"{self.path}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps({"version": commit.version, "parts": commit.parts, "notes": commit.notes}))

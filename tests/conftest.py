@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,6 +38,37 @@ def odd(tmp_path_factory):
     return Tables(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return Tables(folder)
+
+
+@pytest.fixture(scope="session")
+def outcomes_by_test():
+    return {}
+
+
+@pytest.fixture
+def answer(spark, request, outcomes_by_test):
+    """Collect a query's rows. Tiny jobs mostly wait, so all selected cases of a test run at once."""
+
+    def rows_of(query, tables, overrides=None):
+        if request.function not in outcomes_by_test:
+            cases = [item.callspec.params for item in request.session.items if item.function is request.function]
+            with settings(spark, overrides or {}), ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+
+                def submit(own):
+                    pool = streams if own.__name__.startswith("stream_") else batches
+                    return pool.submit(lambda: own(spark, tables.folder).collect())
+
+                outcomes_by_test[request.function] = {case["query"]: submit(case["query"]) for case in cases}
+        return outcomes_by_test[request.function][query].result()
+
+    return rows_of
+
+
 @pytest.fixture(params=["small-data plans", "large-data plans"])
 def either_plan(request, spark):
     with settings(spark, LARGE_DATA_PLANS if request.param.startswith("large") else {}):

@@ -116,14 +116,14 @@ class OddRows(random.Random):
         genre = self.linked([*GENRES, "pond tale", "pond tale", "Sea", "very long winded pond tale"])
         if kind == "book":
             helpers = ", ".join(f"[[Helper {self.randint(0, 70)}]]" for _ in range(self.choice([0, 0, 0, 2, 3])))
-            credits = {self.choice(["author", "author", "authors", "editor"]): self.linked(PEOPLE)}
+            credit = {self.choice(["author", "author", "authors", "editor"]): self.linked(PEOPLE)}
             dates = {self.choice(["pub_date", "published"]): self.choice(["1921", "May 1934", "{{date|1950}}", "soon"])}
             facts = {
                 "genre": genre,
                 "pages": self.choice(["120", "1,024 pp"]),
                 "preceded_by": self.linked([self.book_title()]),
             }
-            box = self.box("book", **({"editors": helpers} if helpers else credits), **dates, **facts)
+            box = self.box("book", **({"editors": helpers} if helpers else credit), **dates, **facts)
             says = f"is a {genre} by {self.linked(PEOPLE)} in 1899"
         elif kind == "writer":
             box = self.box("writer", birth_place=self.linked(PLACES) + self.choice(["", ", [[Norland]]", ", St. Ives"]))

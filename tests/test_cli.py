@@ -77,3 +77,9 @@ def test_load_and_compact(litdex):
     litdex("load --dump @dump.xml --output @out")
     litdex("compact --output @out")
     assert json.loads(litdex("status --output @out"))["notes"] == {"loaded_files": ["dump.xml"]}
+
+
+def test_a_missing_input_is_named_before_any_work(litdex, tmp_path):
+    line = "fielded-chain --dump @dump.xml --stop-words @stop.txt --queries @typo.jsonl --output @out"
+    assert "typo.jsonl" in litdex(line, status=1)
+    assert not (tmp_path / "out").exists()

@@ -96,3 +96,9 @@ def test_similar_books(spark, tables, either_plan):
     best = {file_id: sorted(others.values())[-5:] for file_id, others in truth.items()}
     n_found = sum(row.similarity >= best[row.file_id][0] - 1e-9 for row in rows)
     assert n_found >= 0.9 * sum(map(len, best.values()))
+
+
+def test_empty_tables(spark, empty):
+    assert documents.approx_vocabulary_size(spark, empty.folder).collect() == [("all", 0, 0, 0)]
+    for query in (documents.approx_frequent_words, documents.similar_books, document_search.approx_match_counts):
+        assert query(spark, empty.folder).isEmpty()

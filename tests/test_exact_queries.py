@@ -5,9 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.brute_force.common import Tables
-from tests.odd_tables import write_tables
-from tests.support import LARGE_DATA_PLANS, assert_same_rows, settings
+from tests.support import LARGE_DATA_PLANS, assert_same_rows
 
 MODULES = "dumps pages catalogue records record_search documents document_search changes streams links".split()
 
@@ -23,24 +21,22 @@ def exact_queries():
 pytestmark = pytest.mark.parametrize(("query", "brute_force"), list(exact_queries()))
 
 
-def test_odd_rows(spark, odd, query, brute_force):
+def test_odd_rows(answer, odd, query, brute_force):
     expected = list(brute_force(odd))
     assert expected
-    assert_same_rows(query(spark, odd.folder), expected)
+    assert_same_rows(answer(query, odd), expected)
 
 
 @pytest.mark.exhaustive
-def test_odd_rows_with_large_data_plans(spark, odd, query, brute_force):
-    with settings(spark, LARGE_DATA_PLANS):
-        assert_same_rows(query(spark, odd.folder), brute_force(odd))
+def test_odd_rows_with_large_data_plans(answer, odd, query, brute_force):
+    assert_same_rows(answer(query, odd, LARGE_DATA_PLANS), brute_force(odd))
 
 
 @pytest.mark.exhaustive
-def test_sample_tables(spark, sample, query, brute_force):
-    assert_same_rows(query(spark, sample.folder), brute_force(sample))
+def test_sample_tables(answer, sample, query, brute_force):
+    assert_same_rows(answer(query, sample), brute_force(sample))
 
 
 @pytest.mark.exhaustive
-def test_empty_tables(spark, tmp_path, query, brute_force):
-    write_tables(tmp_path)
-    assert_same_rows(query(spark, str(tmp_path)), brute_force(Tables(tmp_path)))
+def test_empty_tables(answer, empty, query, brute_force):
+    assert_same_rows(answer(query, empty), brute_force(empty))

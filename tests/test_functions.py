@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from litdex.functions import arrays, markup, normalise, sections, text
 from litdex.functions.facts import CAREFUL_RULES, DEFAULT_RULES, describes_writer, sentence_genre
-from litdex.functions.infobox import Lookup, parse_infobox
+from litdex.functions.infobox import Lookup, may_hold_box, parse_infobox
 from tests.brute_force import pages as by_hand
 from tests.odd_tables import NO_BREAK, OddRows
 
@@ -117,5 +117,13 @@ def test_long_texts_without_a_match_are_rejected_without_backtracking(spark, fun
     assert time.monotonic() - began < 30
 
 
+def test_the_quick_check_lets_every_page_through_whose_lead_has_the_box(spark):
+    interruptions = ["\n", "<br>", "<b>", "{{lang}}", "{\n{ill}}", "{<b>{ill}}"]
+    name = "{{Infobox writer"
+    texts = [f"{name[:n]}{cut}{name[n:]} ==" for n in range(1, len(name)) for cut in interruptions]
+    assert all(evaluate(spark, may_hold_box, texts))
+    assert not any(evaluate(spark, may_hold_box, ["{{Infobox film\n|a={{b}}}}", "Infobox book"]))
+
+
 def test_a_huge_term_does_not_overflow_the_stack(spark):
     assert evaluate(spark, text.split_terms, ["a." * 100_000]) == [["a." * 99_999 + "a"]]

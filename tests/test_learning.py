@@ -19,7 +19,6 @@ from litdex.sources.store import Store
 from tests.brute_force.common import Record, group, lower_words, pick
 from tests.brute_force.document_search import agreement, graded
 from tests.brute_force.documents import collection
-from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 
 QUERIES = [getattr(learning, name) for name in dir(learning) if name.startswith("learn_")]
@@ -128,7 +127,6 @@ def test_nearest_words_are_the_closest_by_cosine(spark):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_odd_and_empty_tables(spark, odd, tmp_path, query):
-    write_tables(tmp_path)
-    full, empty = query(spark, odd.folder), query(spark, str(tmp_path))
-    assert full.collect() and not empty.collect() and full.dtypes == empty.dtypes
+def test_odd_and_empty_tables(spark, odd, empty, query):
+    some, none = query(spark, odd.folder), query(spark, empty.folder)
+    assert some.collect() and not none.collect() and some.dtypes == none.dtypes

@@ -46,6 +46,12 @@ def test_damage_between_pages_costs_no_neighbour(spark, tmp_path):
     assert_same_rows(quarantine.groupBy("problem").count(), problems.items())
 
 
+def test_a_page_with_very_many_escapes_is_read_whole(spark, tmp_path):
+    (tmp_path / "dump.xml").write_text(page(1).replace(">x<", f">{'&lt;b&gt; ' * 100_000}end<"))
+    pages, _ = land(spark, Dump(str(tmp_path / "dump.xml")), tmp_path / "out")
+    assert pages.first().wikitext == "<b> " * 100_000 + "end"
+
+
 def test_every_written_element_is_a_page_or_quarantined_with_its_text(spark, odd, tmp_path):
     pages, quarantine = land(spark, Inputs(spark, odd.folder).dump(), tmp_path)
     damaged = [(element.page_xml,) for element in odd.dump_xml if not by_hand.parse(element.page_xml)]
