@@ -8,7 +8,7 @@ from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.snippets import best_snippet
 from litdex.functions.text import lower_words, split_terms, split_words
 from litdex.operators.barriers import pin
-from litdex.operators.document_index import ABSTRACT_FIELD, WRITER_FIELD, DocumentIndex, occurrences
+from litdex.operators.document_index import ABSTRACT_FIELD, NAME_FIELDS, WRITER_FIELD, DocumentIndex, occurrences
 from litdex.operators.joins import fetch, skew_join
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize
@@ -36,7 +36,7 @@ def search_cosine(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) ->
 
 def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find writers by any part of their name, with nationality and the number of books under that name."""
-    matches = index.look_up(WRITER_FIELD, _query_terms(queries))
+    matches = index.look_up(_query_terms(queries), WRITER_FIELD)
     hits = matches.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_matched"))
     writers = fetch(hits, index.documents.select("file_id", F.col("title").alias("name"), "nationality"), "file_id")
     authors = pin(index.documents.select(F.col("author").alias("name")), "name")
@@ -45,6 +45,17 @@ def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     )
 
 
+def search_names(index: DocumentIndex, queries: DataFrame) -> DataFrame:
+    """Find the files whose name, title, author or writer's name has any query term, and say in which ``fields``."""
+    hits = (
+        index.look_up(_query_terms(queries), *NAME_FIELDS)
+        .groupBy(*PAIR)
+        .agg(F.sort_array(F.collect_set("field")).alias("fields"), F.size(F.collect_set("term")).alias("n_matched"))
+    )
+    files = fetch(hits, index.documents.select("file_id", "kind", "title", "author"), "file_id")
+    return files.select(*PAIR, "kind", "title", "author", "fields", "n_matched")
+
+
 def add_snippets(results: DataFrame, queries: DataFrame) -> DataFrame:
     """Show for each row of ``search_tfidf`` the stretch of the abstract that best matches the query."""
     words = queries.select("query_id", lower_words(F.col("query_text")).alias("query_words"))
@@ -55,7 +66,7 @@ def add_snippets(results: DataFrame, queries: DataFrame) -> DataFrame:
 
 def weigh_hits(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, file_id, weight)`` for books with any query term; rarer terms weigh more."""
-    matches = materialize(index.look_up(ABSTRACT_FIELD, _query_terms(queries)))
+    matches = materialize(index.look_up(_query_terms(queries), ABSTRACT_FIELD))
     weights = matches.groupBy("query_id", "term").agg(idf(index.n_documents, F.count("*")).alias("weight"))
     return skew_join(matches, weights, ["query_id", "term"]).groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
 

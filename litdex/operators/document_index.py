@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import term_counts
@@ -14,6 +14,7 @@ from litdex.operators.ranking import top_k
 
 ABSTRACT_FIELD = "abstract"
 WRITER_FIELD = "writers_name"
+NAME_FIELDS = ("file_name", "title", "author", WRITER_FIELD)
 STORED_VALUES = ("file_id", "file_name", "kind", "title", "author", "nationality", "abstract")
 
 
@@ -25,16 +26,16 @@ class DocumentIndex(ABC):
     n_documents: int
 
     @abstractmethod
-    def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
-        """Return ``(term, file_id)`` of one field, including at least each ``term`` in ``wanted``."""
+    def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        """Return ``document_postings`` of ``fields``, including at least each ``term`` in ``wanted``."""
 
     @abstractmethod
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         """Return ``word_frequencies``, including at least each ``word`` in ``wanted``."""
 
-    def look_up(self, field: str, wanted: DataFrame) -> DataFrame:
-        """Join one field's postings to ``wanted`` on ``term``."""
-        return skew_join(self.postings_near(field, wanted), wanted, ["term"], right_repeats=True)
+    def look_up(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        """Join the postings of ``fields`` to ``wanted`` on ``term``."""
+        return skew_join(self.postings_near(wanted, *fields), wanted, ["term"], right_repeats=True)
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class SavedDocumentIndex(DocumentIndex):
     postings: DataFrame
     frequencies: DataFrame
 
-    def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
-        return narrow_scan(self.postings.where(F.col("field") == field).drop("field"), wanted, ["term"])
+    def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        return narrow_scan(self.postings.where(F.col("field").isin(*fields)), wanted, ["term"])
 
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         return self.frequencies
@@ -54,24 +55,25 @@ class SavedDocumentIndex(DocumentIndex):
 class ScannedDocumentIndex(DocumentIndex):
     """Answers straight from the documents and counts only the wanted words, which is cheaper for one batch."""
 
-    def postings_near(self, field: str, wanted: DataFrame) -> DataFrame:
-        return field_postings(self.documents, field)
+    def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        return document_postings(self.documents, *fields)
 
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         return word_frequencies(skew_join(occurrences(self.documents), wanted.select("word"), ["word"], "left_semi"))
 
 
-def document_postings(documents: DataFrame) -> DataFrame:
-    """Return each distinct ``(field, term, file_id)``, without a shuffle."""
-    texts = _field_texts()
-    named = documents.select("file_id", *(text.alias(field) for field, text in texts.items()))
-    fields = named.unpivot("file_id", list(texts), "field", "text")
-    return fields.select("field", _each_term(F.col("text")), "file_id")
-
-
-def field_postings(documents: DataFrame, field: str) -> DataFrame:
-    """Return each distinct ``(term, file_id)`` of one field."""
-    return documents.select(_each_term(_field_texts()[field]), "file_id")
+def document_postings(documents: DataFrame, *fields: str) -> DataFrame:
+    """Return each distinct ``(field, term, file_id)`` of ``fields``, or of all fields, without a shuffle."""
+    texts = {
+        "file_name": F.col("file_name"),
+        "title": F.when(F.col("kind") == "book", F.col("title")),
+        "author": F.col("author"),
+        WRITER_FIELD: F.when(F.col("kind") == "writer", F.col("title")),
+        ABSTRACT_FIELD: F.col("abstract"),
+    }
+    named = documents.select("file_id", *(texts[field].alias(field) for field in fields or texts))
+    each_term = F.explode(F.array_distinct(field_terms(F.col("text"))))
+    return named.unpivot("file_id", None, "field", "text").select("field", each_term.alias("term"), "file_id")
 
 
 def occurrences(documents: DataFrame) -> DataFrame:
@@ -101,17 +103,3 @@ def top_keywords(index: DocumentIndex, k: int = 5) -> DataFrame:
     weighted = counts.withColumn("weight", damped_tf(F.col("tf")) * idf(index.n_documents, F.col("cf")))
     best = top_k(weighted, ["file_id"], [best_first("weight"), "word"], k)
     return best.select("file_id", "rank", "word", "tf", "weight")
-
-
-def _field_texts() -> dict[str, Column]:
-    return {
-        "file_name": F.col("file_name"),
-        "title": F.when(F.col("kind") == "book", F.col("title")),
-        "author": F.col("author"),
-        ABSTRACT_FIELD: F.col("abstract"),
-        WRITER_FIELD: F.when(F.col("kind") == "writer", F.col("title")),
-    }
-
-
-def _each_term(text: Column) -> Column:
-    return F.explode(F.array_distinct(field_terms(text))).alias("term")

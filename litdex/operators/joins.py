@@ -9,6 +9,9 @@ from litdex.operators.heavy_hitters import heaviest_values
 from litdex.settings import MAX_INLINE_VALUES
 from litdex.sources.scratch import materialize
 
+# Spark's size estimate ignores that exploding multiplies rows, so such a plan must fit this many times over.
+_EXPLODE_MARGIN = 64
+
 # The sketch tracks this many keys and reports the heaviest. Milder skew is left to adaptive execution.
 _TRACKED_KEYS = 6_000
 _MAX_HOT_KEYS = 200
@@ -21,7 +24,9 @@ _MAX_PUSHED_VALUES = 10
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    estimate = int(str(plan.stats().sizeInBytes()))
+    return estimate * _EXPLODE_MARGIN <= limit or (estimate <= limit and "Generate " not in plan.toString())
 
 
 def skew_join(

@@ -10,7 +10,6 @@ from litdex.operators.document_index import (
     STORED_VALUES,
     SavedDocumentIndex,
     document_postings,
-    field_postings,
     occurrences,
     word_frequencies,
 )
@@ -97,7 +96,7 @@ def open_document_index(spark: SparkSession, path: str) -> SavedDocumentIndex:
 def build_term_sketches(documents: DataFrame, path: str) -> DataFrame:
     """Save one bounded summary per abstract term at ``path``, and return the summaries read back."""
     with Store(documents.sparkSession, path).replace() as commit:
-        return commit.write(SKETCHES, sketch_postings(field_postings(documents, ABSTRACT_FIELD)))
+        return commit.write(SKETCHES, sketch_postings(document_postings(documents, ABSTRACT_FIELD)))
 
 
 def _saved_index(spark: SparkSession, path: str, telltale: Table) -> Snapshot:

@@ -40,6 +40,7 @@ MODES = {
     "fuzzy": Mode(open_record_index, term_search.find_fuzzy),
     "abstract": Mode(open_document_index, _search_abstracts, score_line),
     "writer": Mode(open_document_index, abstract_search.search_writers),
+    "names": Mode(open_document_index, abstract_search.search_names),
 }
 
 

@@ -30,6 +30,12 @@ def writer_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return abstract_search.search_writers(inputs.document_index(), inputs.searches("writer"))
 
 
+def name_mention_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen each search for a writer to every file by or named after them."""
+    inputs = Inputs(spark, data_dir)
+    return abstract_search.search_names(inputs.document_index(), inputs.searches("writer"))
+
+
 def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each of a plain search's first ten books the twelve words that match it best."""
     inputs = Inputs(spark, data_dir)

@@ -11,7 +11,7 @@ from litdex.sources.record_files import RECORD_FIELDS, parse_records
 from litdex.sources.scratch import scratch_path
 from litdex.sources.store import Store
 from litdex.sources.tables import table_path
-from litdex.sources.xml_dump import land_pages
+from litdex.sources.xml_dump import land_pages, read_quarantine
 
 
 def read_pages_xml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +20,19 @@ def read_pages_xml(spark: SparkSession, data_dir: str) -> DataFrame:
         return land_pages(commit, Inputs(spark, data_dir).dump())
 
 
+def dump_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dump's damaged elements per kind of damage, each with an example."""
+    with Store(spark, scratch_path(spark, "pages")).replace() as commit:
+        land_pages(commit, Inputs(spark, data_dir).dump())
+    by_problem = read_quarantine(commit).groupBy("problem")
+    return by_problem.agg(F.count("*").alias("n_elements"), F.min("raw_xml").alias("example"))
+
+
 def dump_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump into one row per page: half of the files first, then runs until none is pending."""
+    """Load the dump into one row per page, in three runs: half of the files, the rest, and none."""
     dump, output = Inputs(spark, data_dir).dump(), scratch_path(spark, "pages")
-    load_dump(spark, dump, output, max_files=len(pending_files(spark, dump, output)) // 2)
-    while load_dump(spark, dump, output):
-        pass
+    for max_files in (len(pending_files(spark, dump, output)) // 2, None, None):
+        load_dump(spark, dump, output, max_files=max_files)
     return read_loaded_pages(spark, output)
 
 

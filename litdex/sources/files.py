@@ -1,5 +1,7 @@
 """The few file operations that Spark's Python API lacks, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -49,13 +51,21 @@ class Location:
         if self._system.exists(target) or not self._system.rename(self._path, target):
             raise FileExistsError(path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/litdex-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,18 +1,35 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from litdex.sources.files import Location
+from litdex.sources.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in this application's scratch folder, which goes when the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    """Return an unused path that goes with the enclosing ``scratch_block``, or else when the application ends."""
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables when it ends, so that a job that never ends piles none up."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,12 +50,11 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["value"] or 0
 
 
-def _application_folder(spark: SparkSession, shared: str) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
     key = spark.sparkContext.applicationId, shared
     if key not in _application_folders:
-        folder = f"{shared.rstrip('/')}/litdex-{uuid4().hex}"
-        Location(spark, folder).make_temporary_folder()
-        _application_folders[key] = folder
+        _application_folders[key] = TemporaryFolder(spark, shared)
     return _application_folders[key]
 
 

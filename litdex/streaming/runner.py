@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from litdex.operators.joins import fits_broadcast, prune
-from litdex.sources.scratch import scratch_path
+from litdex.sources.scratch import scratch_block, scratch_path
 from litdex.sources.store import Commit, Snapshot, Store, Table
 
 
@@ -31,7 +31,7 @@ def into_store(feed: DataFrame, output: str, apply_batch: Callable[[DataFrame, C
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.head().notes.get("batch_id", -1):
-            with store.update() as commit:
+            with scratch_block(store.spark), store.update() as commit:
                 apply_batch(batch, commit)
                 commit.notes["batch_id"] = batch_id
 

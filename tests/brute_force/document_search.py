@@ -5,7 +5,7 @@ from collections import Counter
 from statistics import fmean
 
 from tests.brute_force.common import Record, group, lower_words, terms_of, words_of
-from tests.brute_force.documents import best_first, collection
+from tests.brute_force.documents import best_first, collection, doc_index_build
 
 
 def weigh(books, text):
@@ -75,6 +75,15 @@ def writer_name_search(tables):
                 yield query.query_id, d.file_id, d.title, d.nationality, len(shared), n_books[d.title]
 
 
+def name_mention_search(tables):
+    named = group((row for row in doc_index_build(tables) if row[0] != "abstract"), lambda row: row[2])
+    for query in tables.searches("writer"):
+        for d in collection(tables).documents:
+            if found := [row for row in named[d.file_id] if row[1] in terms_of(query.query_text)]:
+                fields, terms, _ = map(set, zip(*found))
+                yield query.query_id, d.file_id, d.kind, d.title, d.author, sorted(fields), len(terms)
+
+
 def search_snippets(tables):
     asked = {query.query_id: set(lower_words(query.query_text)) for query in tables.search_queries}
     for query_id, file_id, rank, *_ in abstract_search_tfidf(tables):

@@ -64,6 +64,25 @@ def read_pages_xml(tables):
     return pick(valid_pages(tables), "page_id title revision_id revised_at wikitext")
 
 
+def problem_of(xml):
+    try:
+        ElementTree.fromstring(f"<dump>{xml}</dump>")
+    except ElementTree.ParseError:
+        return "not well-formed"
+    try:
+        page = ElementTree.fromstring(xml)
+    except ElementTree.ParseError:
+        return "not a page element"
+    if page.tag != "page":
+        return "not a page element"
+    return "bad or missing id" if integer(text_in(page, "id")) is None else "no revision"
+
+
+def dump_quarantine_report(tables):
+    damaged = [element.page_xml for element in tables.dump_xml if not parse(element.page_xml)]
+    return [(problem, len(own), min(own)) for problem, own in group(damaged, problem_of).items()]
+
+
 def dump_load_restart(tables):
     for page_id, pages in group(valid_pages(tables), lambda page: page.page_id).items():
         winner = max(pages, key=lambda page: nulls_first(page.revision_id, page.wikitext, page.title))

@@ -43,6 +43,12 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(skew_join(left, right, ["key"], "left"))
 
 
+def test_a_side_that_explodes_is_measured_before_it_is_broadcast(spark):
+    right = spark.range(100).select(F.explode(F.sequence(F.col("id") * 500, F.col("id") * 500 + 499)).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert "Broadcast" not in physical_plan(skew_join(skewed(spark, 5_000), right, ["key"], "left"))
+
+
 def test_a_large_table_is_not_shuffled_for_a_few_rows(spark):
     table = spark.range(100_000).withColumn("value", -F.col("id"))
     few = table.groupBy((F.col("id") % 3).alias("id")).count()

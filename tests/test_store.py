@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from litdex.sources.scratch import materialize, scratch_path
+from litdex.sources.scratch import materialize, scratch_block, scratch_path
 from litdex.sources.store import NothingSavedError, Store, Table
 from tests.support import assert_same_rows
 
@@ -73,6 +74,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(f"{Path(shared).name}/litdex-" in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_block(spark):
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(applicationId="made-up", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
