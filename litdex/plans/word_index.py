@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litdex.concurrency import run_together
 from litdex.operators.documents import classify_pages, count_words, with_abstract_words
 from litdex.operators.joins import touched_rows
 from litdex.operators.revisions import winning_edits
 from litdex.operators.word_lists import WordList
 from litdex.sources.scratch import materialize
-from litdex.sources.store import Snapshot, Store, Table
+from litdex.sources.store import Commit, Snapshot, Store, Table
 
 # The revision and words that stand for every page, deleted ones included.
 INDEXED_PAGES = Table("pages", key=("page_id",))
@@ -32,16 +33,26 @@ def update_word_index(edits: DataFrame, genres: WordList, stop_words: WordList,
         standing = commit.read(INDEXED_PAGES)
         edited = commit.write(INDEXED_PAGES, _read_words(winning_edits(edits, standing), genres, stop_words))
         replaced = touched_rows(standing, edited, ["page_id"])
-        entries = commit.write(ENTRIES, _entries(edited), clear=edited)
-
-        gained, lost = _frequency_changes(entries, 1), _frequency_changes(_entries(replaced), -1)
-        changes = materialize(_sum_frequencies(gained.unionByName(lost)).where("cf != 0 OR n_books != 0"))
-        after = _sum_frequencies(changes.unionByName(touched_rows(commit.read(FREQUENCIES), changes, ["word"])))
-        commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=changes)
-        commit.notes["n_books"] += _count_books(edited) - _count_books(replaced)
+        run_together(
+            commit.spark,
+            lambda: commit.write(ENTRIES, _entries(edited), clear=edited),
+            lambda: _adjust_frequencies(commit, edited, replaced),
+            lambda: _adjust_book_count(commit, edited, replaced),
+        )
     return commit
 
 
+def _adjust_frequencies(commit: Commit, added: DataFrame, removed: DataFrame) -> None:
+    gained, lost = _frequency_changes(_entries(added), 1), _frequency_changes(_entries(removed), -1)
+    changes = materialize(_sum_frequencies(gained.unionByName(lost)).where("cf != 0 OR n_books != 0"))
+    after = _sum_frequencies(changes.unionByName(touched_rows(commit.read(FREQUENCIES), changes, ["word"])))
+    commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=changes)
+
+
+def _adjust_book_count(commit: Commit, added: DataFrame, removed: DataFrame) -> None:
+    commit.notes["n_books"] += _count_books(added) - _count_books(removed)
+
+
 def _read_words(pages: DataFrame, genres: WordList, stop_words: WordList) -> DataFrame:
     worded = with_abstract_words(classify_pages(pages, genres), stop_words)
     return worded.select("page_id", "revision_id", "kind", "words")

@@ -62,11 +62,10 @@ def read_elements(spark: SparkSession, dump: Dump, only: list[str] | None = None
 def parse_elements(elements: DataFrame) -> DataFrame:
     """Give each element the ``status`` ``valid`` and its page columns, or ``quarantined`` and a ``problem``."""
     raw = F.col("raw_xml")
-    # The parser stops at the end of its root, so an outer root makes it read the element to the end.
-    wrapped = F.concat(F.lit("<dump>"), delete_matches(raw, r"\A<\?xml\s.*?\?>"), F.lit("</dump>"))
     parsed = elements.withColumn(
-        "parsed", F.from_xml(wrapped, f"page array<{PAGE_SCHEMA}>, damaged string", _PARSER_OPTIONS)
+        "parsed", F.from_xml(_for_parser(raw), f"page array<{PAGE_SCHEMA}>, damaged string", _PARSER_OPTIONS)
     )
+    is_damaged = F.isnotnull("parsed.damaged") | raw.contains(chr(0xFFFE)) | raw.contains(chr(0xFFFF))
     page = F.get("parsed.page", 0)
     page_id, revision = _integer(page["id"]), page["revision"]
     is_one_page = (
@@ -77,7 +76,7 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     checked = parsed.select(
         "source_file",
         "raw_xml",
-        F.when(F.isnotnull("parsed.damaged"), "not well-formed")
+        F.when(is_damaged, "not well-formed")
         .when(~is_one_page, "not a page element")
         .when(page_id.isNull(), "bad or missing id")
         .when(revision.isNull(), "no revision")
@@ -106,6 +105,18 @@ def read_quarantine(output: Snapshot) -> DataFrame:
     return elements.where(F.col("status") == "quarantined").select("source_file", "problem", "raw_xml")
 
 
+def _for_parser(raw: Column) -> Column:
+    """Guard an element against two liberties of Spark's parser.
+
+    It stops at the end of its root, so an outer root makes it read everything. And it would take
+    ``<ID>`` for ``<id>``, so such names are doubled, except inside CDATA.
+    """
+    names = r"(?:page|title|id|revision|timestamp|text)(?=[\s/>])"
+    body = F.regexp_replace(raw, rf"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?!{names})((?i){names})", "$1$2$3$3")
+    body = F.when(raw.rlike("<[a-z]*+[A-Z]"), body).otherwise(raw)
+    return F.concat(F.lit("<dump>"), delete_matches(body, r"\A<\?xml\s.*?\?>"), F.lit("</dump>"))
+
+
 def _strip(value: Column) -> Column:
     return F.btrim(value, F.lit(_XML_SPACE))
 

@@ -47,6 +47,8 @@ DAMAGE = [
     ("</page>", "</page> <!-- fine -->\n"),
     ("</page>", "<id>77</id><title> Second\t</title></page>"),
     ("</page>", "<revision/></page>"),
+    ("</page>", "<ID>78</ID><Title>Other</Title></page>"),
+    ("</text>", chr(0xFFFE) + "</text>"),
     ("</page>", "<page><id>5</id></page></page>"),
     ("<page>", '<?xml version="1.0"?>\n<page kind="x">'),
     ("page>", "article>"),
@@ -58,7 +60,7 @@ DAMAGE = [
     ("<timestamp>", "<timestamp>soon "),
     ("Z</timestamp>", "+02:00</timestamp>"),
     ("Z</timestamp>", "</timestamp>"),
-    ("</text>", "<![CDATA[</page><page>&amp;]]>&amp;lt;&#233;</text>"),
+    ("</text>", "<![CDATA[</page><page><ID>&amp;]]>&amp;lt;&#233;</text>"),
 ]
 SYNTAX = [
     *('"sea storm"~2', '"sea sea"~1', '"storm sea', "+(sea storm) -(salt rope)", "sea^3 storm^0.5 !tide"),
