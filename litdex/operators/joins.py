@@ -1,17 +1,24 @@
 """Equi-joins that stay balanced under hot keys and do not shuffle a large table for the sake of a few rows."""
 
 from collections.abc import Sequence
+from functools import lru_cache
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.operators.heavy_hitters import heaviest_values
 from litdex.settings import MAX_INLINE_VALUES
+from litdex.sources.files import Location
 from litdex.sources.scratch import materialize
 
 # Spark's size estimate ignores that exploding multiplies rows, so such a plan must fit this many times over.
 _EXPLODE_MARGIN = 64
 
+# No broadcast row is smaller than this, and a side in more files than this is not worth counting.
+_MIN_ROW_BYTES = 8
+_MAX_FOOTERS = 1_000
+
 # The sketch tracks this many keys and reports the heaviest. Milder skew is left to adaptive execution.
 _TRACKED_KEYS = 6_000
 _MAX_HOT_KEYS = 200
@@ -22,11 +29,24 @@ _MAX_PUSHED_VALUES = 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Tell whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate counts compressed bytes, in which repeated values take next to no room. So the
+    rows that the Parquet files below the plan declare must fit as well.
+    """
+    spark = rows.sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     estimate = int(str(plan.stats().sizeInBytes()))
-    return estimate * _EXPLODE_MARGIN <= limit or (estimate <= limit and "Generate " not in plan.toString())
+    if estimate > limit or (estimate * _EXPLODE_MARGIN > limit and "Generate " in plan.toString()):
+        return False
+    files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    return len(files) <= _MAX_FOOTERS and sum(_row_count(spark, file) for file in files) * _MIN_ROW_BYTES <= limit
+
+
+@lru_cache(maxsize=4096)
+def _row_count(spark: SparkSession, file: str) -> int:
+    return Location(spark, unquote(file)).parquet_rows()
 
 
 def skew_join(
@@ -42,6 +62,8 @@ def skew_join(
         right = materialize(right)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on), how)
+    if how == "inner" and fits_broadcast(left):
+        return F.broadcast(left).join(right, list(on))
     return _salted_join(left, right, on, how, right_repeats and how in ("inner", "left"))
 
 
@@ -112,7 +134,9 @@ def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
     salted_left = salt(left, "left_slice", left_slices, "right_slice", right_slices)
     salted_right = salt(right, "right_slice", right_slices, "left_slice", left_slices)
-    joined = salted_left.join(salted_right.withColumn("matched", F.lit(True)), [*on, "left_slice", "right_slice"], how)
+    # Without a hint Spark would broadcast, by its compressed size, the side just found too large.
+    partners = salted_right.withColumn("matched", F.lit(True)).hint("merge")
+    joined = salted_left.join(partners, [*on, "left_slice", "right_slice"], how)
     if how == "left" and split_right:
         # A key that is hot on the right has partners, so one empty slice does not make a row unmatched.
         joined = joined.where(F.isnotnull("matched") | (right_slices == 1))

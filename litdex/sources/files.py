@@ -14,6 +14,21 @@ class Location:
         self._path = _hadoop_path(spark, path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """Return the path with its file system's scheme and authority."""
+        return self._system.makeQualified(self._path).toString()
+
+    def parquet_rows(self) -> int:
+        """Return the number of rows that the footer of a Parquet file declares."""
+        jvm, configuration = self._spark.sparkContext._jvm, self._system.getConf()
+        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, configuration)
+        options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def total_bytes(self) -> int:
         """Return the size of the file, or of everything below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -39,9 +54,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
