@@ -65,5 +65,20 @@ def rank_with_previous(
     return ranked.join(shifted, [*keys, "rank"], "left").select(*ranked.columns, "previous")
 
 
+def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the group up to and including each row.
+
+    Keys must not be null. A range sort cuts the groups into slices that are summed on their own,
+    and only the slices' totals meet in one place.
+    """
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+    slices = sliced.groupBy(*keys, "slice").agg(F.sum(value).alias("amount"))
+    before = F.sum("amount").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("amount")
+    so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.join(slices.select(*keys, "slice", before.alias("before")), [*keys, "slice"]).select(
+        *rows.columns, (F.col("before") + F.sum(value).over(so_far)).alias(name)
+    )
+
+
 def _fits_one_task(rows: DataFrame, n_rows: int | None) -> bool:
     return n_rows is not None and n_rows <= MAX_GROUP_ROWS.of(rows.sparkSession)

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from litdex.sources.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that goes with the enclosing ``scratch_block``, or else when the application ends."""
-    folder = _block_folder.get() or _application_folder(spark)
+    folder = _block_folder.get() or application_folder(spark)
     return f"{folder.path}/{label}-{uuid4().hex}"
 
 
@@ -50,7 +52,19 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["value"] or 0
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's jobs as each ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """Return this application's own folder within the shared one."""
     shared = _shared_folder(spark)
     key = spark.sparkContext.applicationId, shared
     if key not in _application_folders:

@@ -42,15 +42,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose texts are about to be parsed.
+    """Read a table whose texts are about to be parsed."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    Parsing costs far more than scanning, so a small table is first spread over the cores by its id.
-    A large one already has enough splits and is not shuffled.
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows read from ``path`` over the cores by their id, if they lie in a few small files.
+
+    Parsing costs far more than scanning. A large table already has enough splits and is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    size = Location(spark, table_path(data_dir, name)).total_bytes()
+    spark = rows.sparkSession
+    size = Location(spark, path).total_bytes()
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SPREAD_BELOW_BYTES else rows
+    is_narrow = size < _SPREAD_BELOW_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks, rows.columns[0]) if is_narrow else rows
 
 
 def read_queries(spark: SparkSession, path: str) -> DataFrame:
