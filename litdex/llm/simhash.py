@@ -73,7 +73,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3, max_bucket: int =
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     buckets = _buckets(distinct, max_distance, max_bucket)
     links = map_batches(buckets, "a bigint, b bigint", partial(_spanning_links, max_distance))
-    labels = connected_components(materialize(links.distinct())).toDF("fingerprint", "component")
+    labels = connected_components(materialize(links.distinct())).withColumnRenamed("node", "fingerprint")
 
     firsts = labels.join(distinct, "fingerprint").groupBy("component").agg(F.min("first_id").alias("linked_id"))
     component_ids = distinct.join(skew_join(labels, firsts, ["component"]), "fingerprint", "left").select(
