@@ -4,7 +4,7 @@ With Nyström landmarks the machine is linear in each sentence's kernel values,
 margin is a bias plus one number per word, and that number is computed once per distinct word.
 
 Labels are given for texts, which may be single sentences. All sentences of a clean text are clean,
-and of a toxic text the most toxic one is taken as toxic; the machine and that choice are improved in
+and of a toxic text at least the worst is toxic; the machine and that choice are improved in
 turn (Andrews, Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learning").
 """
 
@@ -30,11 +30,21 @@ _PUNCTUATION = string.punctuation.encode()
 _SPELT_OUT = re.compile(rb" \w \w \w(?: \w)*(?= )")
 
 _RELABELLINGS = 3
-_CLEAN_PER_PASS = 4_000
-_ERROR_COST = 1.0
+_SENTENCES_PER_PASS = 4_000
+_ERROR_COST = 0.3
 _NEWTON_STEPS = 30
 _WORDS_PER_CALL = 4_096
 
+# Beyond this margin a sentence of a toxic text is taken as toxic even if another is worse.
+_SURE = 0.5
+
+# A run of this many sentences also counts by itself, at this weight, so that a long text cannot dilute it.
+_PASSAGE_SENTENCES = 12
+_PASSAGE_WEIGHT = 0.25
+
+# Added to a length in words, so that one doubtful word in a very short text does not count as dense.
+_DENSITY_SMOOTHING = 100
+
 
 class Sentences:
     """The words of some texts, end to end, with the sentence of each word and the text of each sentence.
@@ -80,18 +90,18 @@ class SentenceMachine:
         examples = _Examples(texts, labels)
         cues, margins = examples.cues(n_landmarks // 2)
         if not len(cues):
-            prior = np.log((shares[labels].sum() + 1e-3) / (shares[~labels].sum() + 1))
-            return cls(Landmarks([b"none"]), np.zeros(1), 0.0, np.array([0, 0, 0, prior]))
+            prior = np.log((shares[labels].sum() + 1e-3) / (shares.sum() + 1))
+            return cls(Landmarks([b"none"]), np.zeros(1), 0.0, np.array([0, prior]))
         landmarks = Landmarks(examples.spell(np.concatenate([cues, examples.lookalikes(cues, n_landmarks - len(cues))])))
         kernel, whitening = examples.kernel(landmarks), landmarks.whitening()
         sentences, clean = examples.sentences, np.flatnonzero(~examples.in_toxic_text)
-        negatives = clean[:: len(clean) // _CLEAN_PER_PASS + 1]
+        negatives = clean[:: len(clean) // _SENTENCES_PER_PASS + 1]
         for _ in range(_RELABELLINGS):
-            witnesses = sentences.highest(margins)
-            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_CLEAN_PER_PASS]])
-            chosen = np.concatenate([witnesses[examples.in_toxic_text[witnesses]], negatives])
-            points = examples.sum_by_sentence(kernel, chosen, len(landmarks.words)) @ whitening.astype(np.float32)
-            plane = _separate(points, examples.in_toxic_text[chosen])
+            witnesses = np.union1d(sentences.highest(margins), np.flatnonzero(margins > _SURE))
+            positives = witnesses[examples.in_toxic_text[witnesses]]
+            positives = positives[:: len(positives) // _SENTENCES_PER_PASS + 1]
+            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
+            plane = _separate(*(examples.sum_by_sentence(kernel, own, whitening) for own in (positives, negatives)))
             weights, bias = whitening @ plane[:-1], plane[-1]
             word_scores = _weigh(kernel, weights, len(examples.vocabulary))
             margins = bias + np.add.reduceat(word_scores[examples.word_ids], sentences.starts)
@@ -167,9 +177,9 @@ class _Examples:
             parts.append(part._replace(rows=part.rows + start))
         return Sparse(*map(np.concatenate, zip(*parts, strict=True)))
 
-    def sum_by_sentence(self, kernel: Sparse, chosen: np.ndarray, width: int) -> np.ndarray:
-        """Return the kernel between the chosen sentences and the landmarks."""
-        bounds = np.searchsorted(kernel.rows, np.arange(len(self.vocabulary) + 1))
+    def sum_by_sentence(self, kernel: Sparse, chosen: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+        """Return the Nyström coordinates of the chosen sentences."""
+        bounds, width = np.searchsorted(kernel.rows, np.arange(len(self.vocabulary) + 1)), len(whitening)
         blocks = []
         for part in np.array_split(chosen, len(chosen) // 1024 + 1):
             lengths = self.sentences.lengths[part]
@@ -177,17 +187,19 @@ class _Examples:
             counts = bounds[words + 1] - bounds[words]
             entries = ranges(bounds[words], counts)
             cells = (np.arange(len(part)) * width).repeat(lengths).repeat(counts) + kernel.columns[entries]
-            blocks.append(np.bincount(cells, kernel.values[entries], len(part) * width).astype(np.float32))
-        return np.concatenate(blocks).reshape(-1, width)
+            sums = np.bincount(cells, kernel.values[entries], len(part) * width).reshape(-1, width)
+            blocks.append((sums @ whitening).astype(np.float32))
+        return np.concatenate(blocks)
 
 
 def _weigh(kernel: Sparse, weights: np.ndarray, n_words: int) -> np.ndarray:
     return np.bincount(kernel.rows, kernel.values * weights[kernel.columns], n_words)
 
 
-def _separate(points: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+def _separate(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss by Newton's method; return the plane's weights and, last, its bias."""
-    points, signs = np.pad(points, [(0, 0), (0, 1)], constant_values=1), np.where(is_positive, 1, -1).astype(np.float32)
+    points = np.pad(np.vstack([positives, negatives]), [(0, 0), (0, 1)], constant_values=1)
+    signs = np.float32([1, -1]).repeat([len(positives), len(negatives)])
     penalty = np.diag([1.0] * (points.shape[1] - 1) + [1e-3]) / (2 * _ERROR_COST)
     is_support = np.ones(len(points), bool)
     for _ in range(_NEWTON_STEPS):
@@ -200,17 +212,22 @@ def _separate(points: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Describe each text by its worst sentence, by all that stand out from clean ones, and by its length."""
-    excess = (margins + 1).clip(0)
-    worst = np.zeros(sentences.n_texts)
-    np.maximum.at(worst, sentences.text_of, excess)
-    total, n_words = (np.bincount(sentences.text_of, each, sentences.n_texts) for each in (excess**2, sentences.lengths))
-    return np.column_stack([worst, np.sqrt(total), np.sqrt(100 * total / (n_words + 100)), np.ones(sentences.n_texts)])
+    """Return how densely each text, or its worst passage, holds sentences that stand out from clean ones."""
+    excess, text_of = (margins + 1).clip(0) ** 2, sentences.text_of
+    nearby, n_nearby_words = excess.copy(), sentences.lengths.copy()
+    for gap in range(1, _PASSAGE_SENTENCES):
+        is_same_text = text_of[gap:] == text_of[:-gap]
+        nearby[gap:] += excess[:-gap] * is_same_text
+        n_nearby_words[gap:] += sentences.lengths[:-gap] * is_same_text
+    total, n_words = (np.bincount(text_of, each, sentences.n_texts) for each in (excess, sentences.lengths))
+    density = total / (n_words + _DENSITY_SMOOTHING)
+    np.maximum.at(density, text_of, _PASSAGE_WEIGHT * nearby / (n_nearby_words + _DENSITY_SMOOTHING))
+    return np.column_stack([np.sqrt(_DENSITY_SMOOTHING * density), np.ones(sentences.n_texts)])
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Fit a lightly penalised logistic regression by Newton's method."""
-    shares, penalty = shares / shares.mean(), np.diag([0.1, 0.1, 0.1, 1e-3])
+    shares, penalty = shares / shares.mean(), np.diag([0.03, 1e-3])
     slopes = np.zeros(evidence.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = sigmoid(evidence @ slopes)
