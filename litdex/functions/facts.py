@@ -6,21 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litdex.functions.infobox import Lookup
-from litdex.functions.markup import strip_punctuation
-from litdex.functions.text import delete_characters, delete_each, empty_to_null, first_match, first_year
+from litdex.functions.markup import readable_value, strip_punctuation
+from litdex.functions.text import after_first, delete_characters, delete_each, empty_to_null, first_match, first_year
 
 # "'''Name''' (aside) is a GENRE by": the first "by" after three or more words ends the genre, and
 # only without one does a "by" after two words or one.
-_BOOK_SENTENCE = (
-    r"\A'{3,5}.*?'{3,5}(?: \(.*\))? is a ((?:(?:[^ ]*+ ){2}.*? |(?:[^ ]*+ ){1,2})(?:\]\])?)by"
-)
-_WRITER_SENTENCE = "(?s)(?:was|is) an? .* (?:writer|poet|novelist)"
+_GENRE = r"((?:(?:[^ ]*+ ){2}.*? |(?:[^ ]*+ ){1,2})(?:\]\])?)by"
+_THROUGH_LAST_BY = r"(?s)\A.* (?:\]\])?by"
+
+# An aside reaches as far as it can, so if the first one leads nowhere no later one is tried.
+_SUBJECT = r"\A'{3,5}(?:(?>.*?'{3,5}(?= is a | \())(?: \(.*\))?|.*?'{3,5})"
+_WRITER_SENTENCE = "(?s)" + after_first("(?:was|is) an? ") + ".* (?:writer|poet|novelist)"
 
 
 def sentence_genre(sentence: Column) -> Column:
     """Return the lower-cased GENRE of a sentence "X is a GENRE by ...", or null for any other."""
-    phrase = F.regexp_replace(first_match(sentence, _BOOK_SENTENCE, 1), r"[\[\]]| \z", "")
-    return F.lower(phrase)
+    phrase = first_match(F.regexp_extract(sentence, _THROUGH_LAST_BY, 0), f"{_SUBJECT} is a {_GENRE}", 1)
+    return F.lower(F.regexp_replace(phrase, r"[\[\]]| \z", ""))
 
 
 def describes_writer(sentence: Column) -> Column:
@@ -53,13 +55,16 @@ class FactRules:
 
     def author(self, box: Column, sentence: Column) -> Column:
         """Return the author or editor, else the first link after "by" in the sentence."""
-        linked = first_match(sentence, r"by .*?\[\[(.*?)\]\]", 1)
+        linked = first_match(sentence, after_first("by ") + r"(?>.*?\[\[)(.*?)\]\]", 1)
+        if self.lookup.link_aware:
+            linked = readable_value(F.concat(F.lit("[["), linked, F.lit("]]")), by_target=True)
         return empty_to_null(F.coalesce(self.lookup.author(box), linked))
 
     def genre(self, box: Column, sentence: Column) -> Column:
         """Return the genre without brackets."""
         listed = self.lookup.value(box, "genre")
-        described = first_match(sentence, r"is a (?:\[\[)?(.*?)by", 1)
+        prose = readable_value(sentence) if self.lookup.link_aware else sentence
+        described = first_match(prose, after_first("is a ") + r"(?:\[\[)?(.*?)by", 1)
         genre = F.when(self._needs_sentence(listed), empty_to_null(described)).otherwise(listed)
         return delete_characters(genre, "()[]")
 

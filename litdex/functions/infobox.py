@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import bind, places
-from litdex.functions.markup import strip_comments
-from litdex.functions.text import all_matches, delete_each, delete_matches, first_match, first_year, trim
+from litdex.functions.markup import readable_value, strip_comments
+from litdex.functions.text import all_matches, delete_each, first_match, first_year, trim
 
 BOOK_BOX = "{{Infobox book"
 WRITER_BOX = "{{Infobox writer"
@@ -20,6 +20,9 @@ CATALOGUE_NAMES = (*AUTHOR_NAMES, "genre", *DATE_NAMES, "pages", "birth_place")
 
 _ONE_PERSON_NAMES = ("author", "editor")
 
+# A link, or a template with at most one further level inside.
+_WHOLE_MARKUP = r"\[\[[^\[\]]*+\]\]|\{\{(?:[^{}]++|\{\{[^{}]*+\}\})*+\}\}"
+
 # A token runs to the next delimiter. Links and templates with nothing inside cannot change the
 # depth, so it runs across them.
 _DELIMITER = r"(?:\{\{|\[\[|\}\}|\]\]|\|)"
@@ -33,7 +36,7 @@ class Lookup:
 
     By default a name also matches the end of a longer one (``pages`` finds ``num_pages``) and the
     value stops at the first ``|`` or ``}``. ``anchored`` demands the whole name, and ``link_aware``
-    reads across piped links and inner templates.
+    reads across piped links and inner templates and resolves them; a person goes by their page's title.
     """
 
     anchored: bool = False
@@ -42,13 +45,11 @@ class Lookup:
     def value(self, box: Column, name: str) -> Column:
         """Return the untrimmed value of ``name``: null if it is absent, empty if it is left empty."""
         before = r"\|\s*" if self.anchored else ""
-        inside = r"(?:\[\[.*?\]\]|\{\{.*?\}\}|[^|}])" if self.link_aware else "[^|}]"
+        inside = f"(?:{_WHOLE_MARKUP}|[^|}}])" if self.link_aware else "[^|}]"
         value = first_match(box, rf"{before}{name} *+=({inside}*+)(?=[|}}])", 1)
-        if name not in _ONE_PERSON_NAMES:
-            return value
         if self.link_aware:
-            value = delete_matches(value, r"\|[^\[\]|]*+(?=\]\])")
-        return delete_each(value, "[[", "]]")
+            return readable_value(value, by_target=name in AUTHOR_NAMES)
+        return delete_each(value, "[[", "]]") if name in _ONE_PERSON_NAMES else value
 
     def author(self, box: Column) -> Column:
         """Return the first of the author and editor values that is present."""

@@ -9,6 +9,7 @@ from litdex.functions.text import (
     delete_characters,
     delete_each,
     delete_matches,
+    delete_spans,
     first_match,
     replace_each,
     squeeze,
@@ -28,10 +29,17 @@ LAYOUT_TEMPLATES = (
     "lang",
 )
 
+# Templates that annotate a value instead of stating it, by the beginning of their names.
+_NOTE_TEMPLATES = ("cit", "efn", "refn", "sfn")
+
+# Templates within an infobox value are followed this deep.
+_VALUE_DEPTH = 2
+
 # Brackets and punctuation that are never part of a word.
 PUNCTUATION = '[]#,();.:"'
 
-_TAG = "<[^>]*+>"
+_TAG_END = "[^>]*+>"
+_TEMPLATE_END = r".*?\}\}"
 _INNERMOST_TEMPLATE = r"\{\{[^{}]*+\}\}"
 _LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 _LINK_LABEL = r"\[\[(?:[^\[\]|]*+\|)?([^\[\]]*+)\]\]"
@@ -44,27 +52,29 @@ def join_lines(wikitext: Column, separator: str = "") -> Column:
 
 def strip_comments(wikitext: Column) -> Column:
     """Delete ``<!-- comments -->``."""
-    return delete_matches(wikitext, "<!--.*?-->")
+    return delete_spans(wikitext, "<!--", ".*?-->")
 
 
 def strip_tags(wikitext: Column) -> Column:
     """Delete tags and keep what stands between them."""
-    return delete_matches(wikitext, _TAG)
+    return delete_spans(wikitext, "<", _TAG_END)
 
 
 def strip_tag_pairs(wikitext: Column) -> Column:
     """Delete each two successive tags with what stands between them, which removes footnotes."""
-    return delete_matches(wikitext, f"{_TAG}[^<]*+{_TAG}")
+    return delete_spans(wikitext, "<", f"{_TAG_END}[^<]*+<{_TAG_END}")
 
 
 def strip_templates(wikitext: Column) -> Column:
     """Delete from each ``{{`` to the next ``}}``; a nested template leaves its parent's tail."""
-    return delete_matches(wikitext, r"\{\{.*?\}\}")
+    return delete_spans(wikitext, r"\{\{", _TEMPLATE_END)
 
 
 def strip_named_templates(wikitext: Column, names: tuple[str, ...] = LAYOUT_TEMPLATES) -> Column:
     """Delete the templates whose names begin with a match of one of ``names``."""
-    stripped = delete_matches(wikitext, *(r"\{\{" + name + r".*?\}\}" for name in names))
+    stripped = wikitext
+    for name in names:
+        stripped = delete_spans(stripped, r"\{\{" + name, _TEMPLATE_END)
     return F.when(wikitext.rlike(r"\{\{(?:" + "|".join(names) + ")"), stripped).otherwise(wikitext)
 
 
@@ -96,12 +106,26 @@ def strip_punctuation(text: Column) -> Column:
 
 def plain_text(wikitext: Column) -> Column:
     """Render a page for display: no comments, footnotes, tags, templates, link or heading marks."""
-    text = delete_matches(strip_comments(wikitext), "<ref[^>]*/>", "<ref[^>]*+>.*?</ref>")
+    text = F.regexp_replace(strip_comments(wikitext), "<ref(?:[^>]*+(?<=/)>|(?<=(<ref))([^>]*+))", "$1$2")
+    text = delete_spans(text, "<ref", f"{_TAG_END}.*?</ref>")
     text = strip_nested_templates(F.regexp_replace(text, "<[^<>]*+>", " "))
     text = F.regexp_replace(text, _LINK_LABEL, "$1")
     return squeeze(delete_matches(text, "''+", "==+"))
 
 
+def readable_value(value: Column, *, by_target: bool = False) -> Column:
+    """Reduce an infobox value to its words: links to their label or target, templates to their unnamed parameters.
+
+    Citations and footnotes go, and the items of a list are separated by commas.
+    """
+    value = F.regexp_replace(value, _LINK_TARGET if by_target else _LINK_LABEL, "$1")
+    for _ in range(_VALUE_DEPTH):
+        value = delete_matches(value, rf"\{{\{{\s*+(?i:{'|'.join(_NOTE_TEMPLATES)})[^{{}}]*+\}}\}}")
+        value = F.regexp_replace(value, r"\{\{(?i:lang\|[^|{}]*+|ill)\|([^|{}]*+)[^{}]*+\}\}", "$1")
+    value = delete_matches(value, r"\|[^|{}=]*+=[^|{}]*+", r"\{\{[^|{}]*+\|?[\s*]*+", r"[{}]++|\[\[|\]\]")
+    return F.regexp_replace(value, r" ?[|*][\s|*]*+", ", ")
+
+
 def link_targets(wikitext: Column) -> Column:
     """List the distinct titles that the text links to, without section or label."""
     return F.array_distinct(F.transform(all_matches(wikitext, _LINK_TARGET, 1), lambda title: trim(title)))

@@ -7,24 +7,35 @@ one scan instead of by backtracking over every bold run.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from litdex.functions.arrays import or_empty
+from litdex.functions.arrays import bind, or_empty
 from litdex.functions.markup import (
     PUNCTUATION,
     join_lines,
+    plain_text,
     strip_named_templates,
     strip_punctuation,
     strip_tag_pairs,
     strip_tags,
     strip_templates,
 )
-from litdex.functions.text import NOT_SPACE, delete_characters, first_match, replace_each, split_words
+from litdex.functions.text import (
+    NOT_SPACE,
+    after_first,
+    delete_characters,
+    delete_matches,
+    first_match,
+    replace_each,
+    split_words,
+    trim,
+)
 
 _BOLD_NAME = "'{3,5}(?>.*?'{3,5})"
+_HEADING = r"\A(={2,6})[^=]++\1\z"
 
 
 def first_sentence(wikitext: Column) -> Column:
     """Return the defining sentence, from the first bold name to the next full stop, on one line."""
-    lines = F.regexp_extract(wikitext, r"'''(?=[^\n]*?''')[^.]*+\.[^\n]*", 0)
+    lines = F.regexp_extract(wikitext, r"'''(?=[^\n]*?''')[^.]*+(?:\.[^\n]*)?", 0)
     one_line = F.regexp_replace(lines, rf"\A([^\n]*{NOT_SPACE})[^\n]*|\n", "$1")
     return first_match(one_line, rf"\A{_BOLD_NAME}[^.]*+\.")
 
@@ -34,7 +45,7 @@ def infobox(wikitext: Column) -> Column:
 
     It ends in `` }`` so that its last value is closed like all others.
     """
-    box = first_match(join_lines(wikitext), r"(\{\{Infobox.*?)\}\} *+'''", 1)
+    box = first_match(join_lines(wikitext), after_first(r"(?=\{\{Infobox)") + r"(.*?)\}\} *+'''", 1)
     return F.concat(strip_tag_pairs(box), F.lit(" }"))
 
 
@@ -48,7 +59,7 @@ def lead_section(wikitext: Column, line_separator: str = "") -> Column:
 
 def abstract_section(wikitext: Column) -> Column:
     """Return the text between the first bold name and the next heading."""
-    return first_match(wikitext, rf"\A(?>.*?(?=''')){_BOLD_NAME}(.*?)==", 1)
+    return first_match(wikitext, after_first("(?=''')") + f"{_BOLD_NAME}(.*?)==", 1)
 
 
 def abstract_words(wikitext: Column) -> Column:
@@ -59,5 +70,33 @@ def abstract_words(wikitext: Column) -> Column:
 
 def content_words(wikitext: Column) -> Column:
     """List the lead's words after the infobox, without punctuation; null if there is no such text."""
-    content = first_match(lead_section(wikitext, " "), r"\}\}(.*?)==", 1)
+    content = first_match(lead_section(wikitext, " "), after_first(r"\}\}") + "(.*?)==", 1)
     return split_words(delete_characters(content, PUNCTUATION + "'"))
+
+
+def plot(wikitext: Column) -> Column:
+    """Return the readable text under the first heading "Plot" or "Plot ...", subsections included; else null."""
+
+    def heading(line: Column) -> Column:
+        return F.when(line.contains("=="), F.regexp_extract(trim(line), _HEADING, 0)).otherwise("")
+
+    def is_plot(own: Column) -> Column:
+        return F.concat(F.lower(trim(own, "=")), F.lit(" ")).startswith("plot ")
+
+    def level(own: Column) -> Column:
+        return F.length(own) - F.length(F.ltrim(own, F.lit("=")))
+
+    def from_plot_on(lines: Column) -> Column:
+        start = F.array_position(F.transform(lines, lambda line: is_plot(heading(line))), True)
+        return bind(start, lambda number: F.when(number > 0, F.slice(lines, number, F.size(lines))))
+
+    def own_lines(lines: Column) -> Column:
+        def length(levels: Column) -> Column:
+            ends = F.transform(levels, lambda own, place: (place > 0) & own.between(1, levels[0]))
+            return F.array_position(F.array_append(ends, True), True) - 2
+
+        return F.slice(lines, 2, bind(F.transform(F.transform(lines, heading), level), length))
+
+    lines = F.when(wikitext.rlike("(?i)plot"), F.split(wikitext, "\n"))
+    section = F.array_join(bind(bind(lines, from_plot_on), own_lines), "\n")
+    return plain_text(delete_matches(section, r"\[\[Category:[^\[\]]*+\]\]"))

@@ -57,6 +57,14 @@ def delete_matches(text: Column, *patterns: str) -> Column:
     return text
 
 
+def delete_spans(text: Column, opening: str, rest: str) -> Column:
+    """Delete each match of ``opening`` with its ``rest``, which must be lacking for all later ones if it is for one.
+
+    The first opening without a rest ends the search, so a text full of them is scanned only once.
+    """
+    return F.regexp_replace(text, f"(?s){opening}(?:{rest}|(?<=({opening}))(.*))", "$1$2")
+
+
 def delete_characters(text: Column, characters: str) -> Column:
     """Delete every character listed in ``characters``."""
     return delete_matches(text, f"[{re.escape(characters)}]+")
@@ -69,7 +77,13 @@ def all_matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def first_match(text: Column, pattern: str, group: int = 0) -> Column:
     """Return ``group`` of the first match. Null means no match, so an empty group stays distinguishable."""
-    return F.get(all_matches(text, pattern, group), 0)
+    # Taking the rest of the text along leaves nothing to search for further matches.
+    return F.get(all_matches(text, f"({pattern}).*", group + 1), 0)
+
+
+def after_first(pattern: str) -> str:
+    """Return a pattern that commits to the first match of ``pattern``, so that no failure makes it try later ones."""
+    return rf"\A(?>.*?{pattern})"
 
 
 def split_words(text: Column) -> Column:

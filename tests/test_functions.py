@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from litdex.functions import arrays, markup, normalise, sections, text
 from litdex.functions.facts import CAREFUL_RULES, DEFAULT_RULES, describes_writer, sentence_genre
 from litdex.functions.infobox import Lookup, may_hold_box, parse_infobox
+from litdex.queries.pages import careful_book_fields
 from tests.brute_force import pages as by_hand
+from tests.columns import with_columns_of
 from tests.odd_tables import NO_BREAK, OddRows
 
 
@@ -46,6 +48,20 @@ def value_of(name, **options):
         (value_of("author"), {"|author=[[A|B]]}": "A"}),
         (value_of("author", link_aware=True), {"|author=[[A|B]] and [[C]]}": "A and C"}),
         (DEFAULT_RULES.lookup.year, {"|pub_date={{date|1999}}}": "{{date"}),
+        (
+            CAREFUL_RULES.lookup.author,
+            {
+                "|authors={{Unbulleted list|[[A (poet)|A]]|[[B#Life]]}}|x=1}": "A (poet), B",
+                "|editors={{plainlist|* [[A]]* B}} }": "A, B ",
+                "|author={{ill|A|de}}{{efn|or {{lang|fr|B}}}}}": "A",
+                "|author={{nowrap|{{lang|fr|A}}|style=x}}}": "A",
+                "|author=[[A}": "A",
+            },
+        ),
+        (
+            lambda box: CAREFUL_RULES.genre(box, F.lit("'''X''' is a [[saga (genre)|saga]] by Y.")),
+            {"|genre=[[Sea tale (genre)|sea tale]], [[fable]]{{citation needed}}}": "sea tale, fable", "|a=1}": "saga "},
+        ),
         (CAREFUL_RULES.lookup.year, {"|pub_date={{date|1999}}}": "1999"}),
         (normalise.normalise_author, {" [[Bo Rask]] (poet) and X": "Bo Rask", " ": "unknown", "none": "none"}),
         (normalise.normalise_genre, {"[[Saga]], [[tale]]\\n": " saga   tale ", "None": "unknown"}),
@@ -92,7 +108,7 @@ def parsed_by_hand(wikitext):
             sentence_genre,
             by_hand.genre_phrase_of,
             "'''A'''",
-            [" is a ", " is a ", " (", ")", " ", " by", "]]", "[[", "by"],
+            [" is a ", " is a ", " (", ")", " ", " by", "]]", "[[", "by", "'''"],
         ),
     ],
 )
@@ -117,6 +133,32 @@ def test_long_texts_without_a_match_are_rejected_without_backtracking(spark, fun
     assert time.monotonic() - began < 30
 
 
+@pytest.mark.parametrize(
+    "piece", ["{{", "{{lang", "<!--", "<ref>", "<ref ", "<", "{{Infobox", "is a ", "by [[", "''' is a ", "''' (", "}}"]
+)
+def test_a_megabyte_of_unclosed_markup_takes_linear_time(spark, piece):
+    def everything(value):
+        no_box = F.lit(None).cast("string")
+        strippers = markup.strip_templates, markup.strip_named_templates, markup.strip_comments, markup.strip_tags
+        readers = (
+            *(markup.strip_tag_pairs, markup.plain_text, sentence_genre, describes_writer, normalise.normalise_author),
+            *(sections.first_sentence, sections.infobox, sections.lead_section, sections.content_words),
+        )
+        facts = [read(no_box, value) for rules in (DEFAULT_RULES, CAREFUL_RULES) for read in (rules.author, rules.genre)]
+        return F.struct(F.array(*(strip(value) for strip in strippers)), *(read(value) for read in readers), *facts)
+
+    value, began = "'''A''' by " + piece * (1_000_000 // len(piece)), time.monotonic()
+    ((stripped, *_),) = evaluate(spark, everything, [value])
+    assert stripped == [value, value, value, value.replace("<ref>", "")]
+    assert time.monotonic() - began < 30
+
+
+def test_careful_facts_hold_no_markup(spark, sample):
+    facts = with_columns_of(careful_book_fields, careful_book_fields(spark, sample.folder))
+    assert facts.where("author IS NOT NULL").count() > 0.9 * facts.count()
+    assert facts.where(F.concat_ws(" ", "author", "genre").rlike(r"[{}|]|\[\[|\]\]")).isEmpty()
+
+
 def test_the_quick_check_lets_every_page_through_whose_lead_has_the_box(spark):
     interruptions = ["\n", "<br>", "<b>", "{{lang}}", "{\n{ill}}", "{<b>{ill}}"]
     name = "{{Infobox writer"
