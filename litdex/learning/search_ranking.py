@@ -18,8 +18,10 @@ from litdex.sources.store import Snapshot, Store, Table
 
 HELD_OUT_PAIRS = Table("held_out_pairs")
 
-# A fit to fewer pairs would be worse than the TF-IDF score that it is meant to replace.
-_MIN_TRAINING_PAIRS = 20
+# The model corrects a share of the TF-IDF score. That share and the penalty on the correction are halved
+# at this many training pairs, so few pairs change the order little and many decide it alone.
+_PRIOR_PAIRS = 20
+_MIN_PENALTY = 0.02
 
 # Added to an abstract's length, so that one match in a very short one does not count as dense.
 _DENSITY_SMOOTHING = 10
@@ -35,9 +37,11 @@ def learn_ranking(pairs: DataFrame, path: str) -> DataFrame:
     described = with_features(pairs).select(*PAIR, "gain", "held_out", "tfidf", "features")
     examples, n_training = materialize_measuring(described, F.count_if(~F.col("held_out")))
     with Store(pairs.sparkSession, path).replace() as commit:
-        if n_training >= _MIN_TRAINING_PAIRS:
-            learner = LinearRegression(labelCol="gain", predictionCol="score", regParam=0.02, solver="normal")
-            learner.fit(examples.where(~F.col("held_out"))).save(commit.new_folder(MODEL))
+        commit.notes["tfidf_share"] = doubt = _PRIOR_PAIRS / (_PRIOR_PAIRS + n_training)
+        if n_training:
+            training = examples.where(~F.col("held_out")).withColumn("label", F.col("gain") - doubt * F.col("tfidf"))
+            learner = LinearRegression(predictionCol="correction", regParam=_MIN_PENALTY + doubt, solver="normal")
+            learner.fit(training).save(commit.new_folder(MODEL))
         scored = score_pairs(examples.where("held_out"), commit).select(*PAIR, "gain", "tfidf", "score")
         scored = commit.write_counting(HELD_OUT_PAIRS, scored, "n_held_out")
         n_held_out = commit.notes["n_held_out"]
@@ -66,7 +70,9 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def score_pairs(described: DataFrame, saved: Snapshot) -> DataFrame:
-    """Add the saved model's ``score`` to rows of ``with_features``; without a model it is ``tfidf``."""
+    """Add the saved model's ``score`` to rows of ``with_features``; if there was nothing to learn from, ``tfidf``."""
     if MODEL not in saved.parts:
         return described.withColumn("score", F.col("tfidf"))
-    return LinearRegressionModel.load(saved.folder(MODEL)).transform(described)
+    corrected = LinearRegressionModel.load(saved.folder(MODEL)).transform(described)
+    score = saved.note("tfidf_share") * F.col("tfidf") + F.col("correction")
+    return corrected.withColumn("score", score).drop("correction")

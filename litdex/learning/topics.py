@@ -1,76 +1,67 @@
-"""Discover topics in the abstracts by spherical k-means over TF-IDF vectors."""
+"""Discover topics in the abstracts by spherical k-means over hashed TF-IDF vectors, in which every word counts."""
 
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.text import lower_words
+from litdex.operators.joins import skew_join
+from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize, materialize_measuring
 from litdex.sources.store import Store, Table
 
 TOPICS = Table("topics")
 
 _ITERATIONS = 10
+_FEATURES = 1 << 16
 
-# The model has a weight for each of at most so many words, which are neither rare nor everywhere.
-_MAX_VOCABULARY = 8_192
+# Words that are rare or everywhere get a trace of their weight, enough to place a book that has no others.
 _MIN_TEXTS = 4
 _MAX_SHARE = 0.15
-
-# Every book gets a trace of this non-word, because the cosine of an empty vector is undefined.
-_FILLER, _FILLER_WEIGHT = "", 1e-3
+_TRACE = 1e-2
 
 
 def shelve_by_topic(books: DataFrame, path: str, n_topics: int = 12, n_top_words: int = 10) -> DataFrame:
-    """Replace each book's ``abstract`` by its ``topic`` and that topic's ``top_words``; save the topics at ``path``."""
-    spark = books.sparkSession
+    """Replace the ``abstract`` of each book that has words by its ``topic`` and that topic's ``top_words``.
+
+    The topics are saved at ``path``.
+    """
     worded = materialize(books.withColumn("words", lower_words(F.col("abstract"))).drop("abstract"))
+    worded = worded.where(F.size("words") > 0)
     # A much copied abstract would otherwise claim several of the starting points.
     texts, n_texts = materialize_measuring(worded.select("words").distinct(), F.count("*"))
-    shelved, descriptions = worded.withColumn("topic", F.lit(0)), []
+    shelved = worded.withColumn("topic", F.lit(0))
     if n_texts:
-        frequencies = _telling_words(texts, n_texts)
-        vectorizer = _vectorizer(frequencies, n_texts)
+        vectorizer = _vectorizer(texts, n_texts)
         learner = KMeans(
             k=n_topics, maxIter=_ITERATIONS, distanceMeasure="cosine", initMode="random", seed=1, predictionCol="topic"
         )
-        model = learner.fit(vectorizer(texts))
-        shelved = model.transform(vectorizer(worded))
-        descriptions = [_heaviest(centre, list(frequencies), n_top_words) for centre in model.clusterCenters()]
-
-    top_words = F.lit(descriptions).cast("array<array<string>>")
-    topics = spark.range(1, numPartitions=1).select(F.posexplode(top_words).alias("topic", "top_words"))
-    with Store(spark, path).replace() as commit:
-        commit.write(TOPICS, topics)
-    return shelved.withColumn("top_words", F.get(top_words, "topic")).drop("words", "counts", "features")
-
+        shelved = materialize(learner.fit(vectorizer(texts)).transform(vectorizer(worded)).drop("counts", "features"))
+    with Store(books.sparkSession, path).replace() as commit:
+        topics = commit.write(TOPICS, _describe(shelved, n_top_words))
+    return skew_join(shelved.drop("words"), topics, ["topic"])
 
-def _telling_words(texts: DataFrame, n_texts: int) -> dict[str, int]:
-    """Map the commonest words that are neither rare nor everywhere to their numbers of texts.
 
-    A collection too small or too uniform to have such words gets its commonest ones instead.
-    """
-    n = F.col("count")
-    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    rated = counts.withColumn("tells", n.between(_MIN_TEXTS, _MAX_SHARE * n_texts))
-    best = rated.orderBy(F.desc("tells"), n.desc(), "word").take(_MAX_VOCABULARY)
-    return {word: count for word, count, tells in best if tells or not best[0]["tells"]}
-
-
-def _vectorizer(frequencies: dict[str, int], n_texts: int) -> Callable[[DataFrame], DataFrame]:
+def _vectorizer(texts: DataFrame, n_texts: int) -> Callable[[DataFrame], DataFrame]:
     """Return a function that adds TF-IDF ``features`` to rows with ``words``."""
-    rarity = Vectors.dense([*(np.log1p(n_texts / n) for n in frequencies.values()), _FILLER_WEIGHT])
-    counter = CountVectorizerModel.from_vocabulary([*frequencies, _FILLER], inputCol="words", outputCol="counts")
-    scaler = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    return lambda rows: scaler.transform(counter.transform(rows.withColumn("words", F.array_append("words", _FILLER))))
-
-
-def _heaviest(centre: np.ndarray, vocabulary: list[str], n: int) -> list[str]:
-    weights = centre[: len(vocabulary)]
-    order = np.argsort(-weights, kind="stable")[:n]
-    return [vocabulary[place] for place in order if weights[place] > 0] or vocabulary[:1]
+    counter = HashingTF(numFeatures=_FEATURES, inputCol="words", outputCol="counts")
+    holders = counter.transform(texts).agg(Summarizer.numNonZeros(F.col("counts"))).first()[0].toArray()
+    is_telling = (holders >= _MIN_TEXTS) & (holders <= _MAX_SHARE * n_texts)
+    weights = np.log1p(n_texts / holders.clip(1)) * np.where(is_telling, 1, _TRACE)
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    return lambda rows: scaler.transform(counter.transform(rows))
+
+
+def _describe(shelved: DataFrame, n_words: int) -> DataFrame:
+    """List for each topic the words that many of its books hold, and few books of other topics."""
+    words = shelved.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    held = materialize(words.groupBy("topic", "word").count())
+    rated = skew_join(held, held.groupBy("word").agg(F.sum("count").alias("total")), ["word"])
+    best = top_k(rated, ["topic"], [F.desc(F.col("count") ** 3 / F.col("total") ** 2), "word"], n_words)
+    return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words"))

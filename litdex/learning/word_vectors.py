@@ -1,95 +1,108 @@
-"""Learn word vectors from the abstracts and find each frequent word's nearest words."""
+"""Learn word vectors from the abstracts by latent semantic analysis, and find each word's nearest words.
 
-from collections.abc import Iterator
+The vectors span the leading singular directions of the TF-IDF matrix of texts and words, found by
+power iteration from a random start (Halko, Martinsson and Tropp, "Finding structure with
+randomness"). They are a table throughout, so the vocabulary has no limit.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.functions.arrays import term_counts
+from litdex.functions.scoring import damped_tf
 from litdex.functions.text import lower_words
-from litdex.sources.scratch import materialize
+from litdex.operators.buckets import BLOCK_ROWS, best_in_buckets
+from litdex.operators.joins import skew_join
+from litdex.sources.scratch import materialize, materialize_measuring
 from litdex.sources.store import Store, Table
 
 WORD_VECTORS = Table("word_vectors")
 
-# Together these bound the model that every task holds: 50,000 vectors of 32 floats are 6.4 MB.
-MAX_VOCABULARY = 50_000
 _DIMENSIONS = 32
-
+_ITERATIONS = 3
 _MIN_COUNT = 10
-_ENOUGH_FOR_ONE_PASS = 1_000_000
-_WORDS_PER_PRODUCT = 512
-_NEIGHBOUR_SCHEMA = "word string, rank int, related_word string, similarity double"
+_HASH_TABLES = 16
 
 
 def learn_word_vectors(books: DataFrame, path: str) -> DataFrame:
-    """Fit skip-gram vectors to the frequent words of the distinct abstracts; save ``(word, vector)`` at ``path``."""
-    spark = books.sparkSession
-    abstracts = books.select("abstract").dropna().distinct()
-    sentences = materialize(abstracts.select(lower_words(F.col("abstract")).alias("words")))
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    n_frequent, rarest, n_tokens = (
-        counts.where(F.col("count") >= _MIN_COUNT)
-        .orderBy(F.desc("count"))
-        .limit(MAX_VOCABULARY + 1)
-        .agg(F.count("*"), F.min("count"), F.sum("count"))
-        .first()
-    )
-    if n_frequent:
-        learner = Word2Vec(
-            inputCol="words",
-            vectorSize=_DIMENSIONS,
-            minCount=rarest + 1 if n_frequent > MAX_VOCABULARY else _MIN_COUNT,
-            numPartitions=spark.sparkContext.defaultParallelism,
-            maxIter=1 if n_tokens >= _ENOUGH_FOR_ONE_PASS else 3,
-            stepSize=0.05,
-            seed=1,
-        )
-        vectors = learner.fit(sentences).getVectors().withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-    else:
-        vectors = spark.createDataFrame([], "word string, vector array<float>")
-    with Store(spark, path).replace() as commit:
-        return commit.write(WORD_VECTORS, vectors)
+    """Save at ``path`` a ``(word, vector)`` for every word that the abstracts hold ten times or more."""
+    entries = materialize(_weighted_entries(books))
+    start = f"transform(sequence(1, {_DIMENSIONS}), axis -> signum(xxhash64(word, axis))) AS vector"
+    words = entries.select("word").distinct().selectExpr("word", start)
+    for _ in range(_ITERATIONS):
+        words = _orthonormal(materialize(_multiply(entries, _multiply(entries, words, "word", "text"), "text", "word")))
+    with Store(books.sparkSession, path).replace() as commit:
+        return commit.write(WORD_VECTORS, words.withColumn("vector", F.col("vector").cast("array<float>")))
 
 
 def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
     """Return ``(word, rank, related_word, similarity)``: each word's ``k`` nearest others by cosine.
 
-    The mean vector, which all words share, is taken out first. Each task multiplies its words by
-    the broadcast model and keeps only the best, so no pairs are shuffled.
+    The mean vector, which all words share, is taken out first. Words are compared in buckets of a
+    few hundred, cut by random hyperplanes, so among many words a true neighbour may be missed.
     """
-    model = vectors.orderBy("word").limit(MAX_VOCABULARY + 1).toArrow()
-    if model.num_rows > MAX_VOCABULARY:
-        raise ValueError(f"At most {MAX_VOCABULARY} word vectors can be compared.")
-    k = min(k, model.num_rows - 1)
-    if k < 1:
-        return vectors.sparkSession.createDataFrame([], _NEIGHBOUR_SCHEMA)
-    matrix = np.stack(model["vector"].to_numpy())
-    matrix -= matrix.mean(axis=0)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
-    shared = vectors.sparkSession.sparkContext.broadcast((model["word"].to_pylist(), matrix))
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, unit = shared.value
-        place_of, names = {word: place for place, word in enumerate(words)}, pa.array(words)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _WORDS_PER_PRODUCT):
-                own = np.array([place_of[word] for word in batch["word"].slice(start, _WORDS_PER_PRODUCT).to_pylist()])
-                lines = np.arange(len(own))[:, None]
-                cosines = unit[own] @ unit.T
-                cosines[lines, own[:, None]] = -np.inf
-                best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-                best = best[lines, np.argsort(-cosines[lines, best], axis=1)]
-                yield pa.record_batch(
-                    {
-                        "word": names.take(own.repeat(k)),
-                        "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(own)),
-                        "related_word": names.take(best.ravel()),
-                        "similarity": cosines[lines, best].ravel().astype(np.float64).clip(-1, 1),
-                    }
-                )
-
-    return vectors.select("word").mapInArrow(neighbours, _NEIGHBOUR_SCHEMA)
+    axes = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*")).collect()
+    mean = np.array([average for _, average, _ in sorted(axes)] or [0.0])
+    n_bits = math.ceil(math.log2(max(axes[0][2] / BLOCK_ROWS, 1))) if axes else 0
+    planes = np.random.default_rng(1).normal(size=(_HASH_TABLES if n_bits else 0, len(mean), n_bits))
+    sides = (F.xxhash64(F.lit(table), F.transform(_times(own), lambda x: x > 0)) for table, own in enumerate(planes))
+    # A bucket of arbitrary words makes sure that even an outlier has enough to compare with.
+    arbitrary = F.pmod(F.xxhash64("word"), 2**n_bits)
+
+    centred = vectors.withColumn("vector", F.zip_with("vector", F.lit(mean), lambda value, shared: value - shared))
+    filed = materialize(
+        centred.withColumns({"id": F.monotonically_increasing_id(), "buckets": F.array(arbitrary, *sides)})
+    )
+    names = filed.select("id", "word")
+    best = best_in_buckets(filed, _cosines, k).join(names, "id")
+    named = skew_join(materialize(best), names.toDF("other", "related_word"), ["other"])
+    return named.select("word", "rank", "related_word", "similarity")
+
+
+def _weighted_entries(books: DataFrame) -> DataFrame:
+    """Return the matrix as ``(text, word, weight)``. Copies make a word frequent, but are a single text."""
+    copies = books.select("abstract").dropna().groupBy("abstract").count()
+    texts, n_texts = materialize_measuring(copies.withColumn("text", F.monotonically_increasing_id()), F.count("*"))
+    worded = texts.withColumn("counts", term_counts(lower_words(F.col("abstract"))))
+    counts = materialize(
+        worded.select("text", "count", F.size("counts").alias("n_words"), F.inline_outer("counts").alias("word", "tf"))
+    )
+    words = counts.groupBy("word").agg(F.sum(F.col("tf") * F.col("count")).alias("cf"), F.count("*").alias("df"))
+    weight = damped_tf(F.col("tf")) * F.log1p(n_texts / F.col("df")) / F.sqrt("n_words")
+    frequent = skew_join(counts, words.where(F.col("cf") >= _MIN_COUNT), ["word"])
+    return frequent.select("text", "word", weight.alias("weight"))
+
+
+def _multiply(entries: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
+    """Give each ``target`` the weighted sum of the vectors of its ``source`` entries."""
+    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(_DIMENSIONS))
+    return skew_join(entries, vectors, [source]).groupBy(target).agg(F.expr(f"array({sums})").alias("vector"))
+
+
+def _orthonormal(words: DataFrame) -> DataFrame:
+    """Make the dimensions orthogonal and of length one, or they would all turn towards the strongest."""
+    products = (f"sum(col * vector[{axis}])" for axis in range(_DIMENSIONS))
+    gram = np.zeros((_DIMENSIONS, _DIMENSIONS))
+    for axis, *sums in words.select("vector", F.posexplode("vector")).groupBy("pos").agg(*map(F.expr, products)).collect():
+        gram[axis] = sums
+    strengths, directions = np.linalg.eigh(gram)
+    scales = np.where(strengths > 1e-10 * strengths.max(), strengths, np.inf) ** -0.5
+    return words.withColumn("vector", _times(directions * scales @ directions.T))
+
+
+def _times(matrix: np.ndarray) -> Column:
+    """Return the product of the column ``vector`` and a small matrix."""
+    columns = F.from_json(F.lit(str(matrix.T.tolist())), "array<array<double>>")
+    return F.transform(
+        columns, lambda own: F.aggregate(F.zip_with(own, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    )
+
+
+def _cosines(vectors: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
+    return (unit[left] @ unit[right].T).clip(-1, 1)

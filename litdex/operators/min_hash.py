@@ -1,57 +1,60 @@
-"""Find pairs of sparse vectors that are probably similar, by locality-sensitive hashing.
+"""Locality-sensitive hashing for sparse vectors, and their cosines within a bucket.
 
 Each vector gets weighted min-hashes, which agree the more often the more alike two vectors are.
-Vectors that agree in both hashes of a band share a bucket. A range sort orders every bucket by
-further min-hashes, which splits a crowded one into runs of close kin and spreads it over tasks, and
-vectors meet their neighbours in that order. The work is therefore linear in the number of vectors.
+Vectors that agree in both hashes of a band share a bucket.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# At a cosine of 0.5 about a third of the min-hashes agree, so such a pair shares a bucket and
-# passes the agreement test in 99 of 100 cases.
+from litdex.shipping import ship_package
+
+# At a cosine of 0.5 about a third of the min-hashes agree, so such a pair shares a bucket in over 99 of 100 cases.
 _N_BANDS = 48
-_N_HASHES = 2 * _N_BANDS
-_MIN_AGREEING = 19
-_SORTING_HASHES = 7
-_NEIGHBOURS = 6
 
 # Few enough for their words to stay in the processor's cache.
 _VECTORS_PER_CHUNK = 256
+_WORDS_PER_PRODUCT = 4_096
+
+# A vector travels to its buckets as the bytes of these records.
+_ENTRY = np.dtype([("code", "<u4"), ("weight", "<f4")])
+
+
+def file_in_buckets(vectors: DataFrame) -> DataFrame:
+    """Turn unit vectors ``(id, codes, weights)``, with 64-bit word codes, into ``(id, vector, buckets)``."""
+    ship_package(vectors.sparkSession)
+    return vectors.select("id", "codes", "weights").mapInArrow(_file, "id bigint, vector binary, buckets array<bigint>")
 
-# Tasks get this module's functions with their code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def packed_cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Compare two sets of filed vectors in single precision, over the words that both sets have."""
+    packed = vectors.to_pylist()
+    entries = np.frombuffer(b"".join(packed), _ENTRY)
+    owners = np.arange(len(packed)).repeat([len(own) // _ENTRY.itemsize for own in packed])
+    _, words, n_holders = np.unique(entries["code"], return_inverse=True, return_counts=True)
+    is_shared = n_holders > 1
+    columns, n_columns = np.where(is_shared, is_shared.cumsum() - 1, -1)[words], is_shared.sum()
 
-def candidate_pairs(vectors: DataFrame) -> DataFrame:
-    """Turn ``(id, codes, weights)`` rows, with 64-bit word codes, into distinct ``(a, b)`` ids with a < b."""
-    entries = vectors.select("id", "codes", "weights").mapInArrow(
-        _bucket_entries, "id bigint, bucket bigint, sort_key bigint, sketch binary"
-    )
-    in_order = entries.orderBy("bucket", "sort_key", "sketch", "id")
-    return in_order.mapInArrow(_agreeing_neighbours, "a bigint, b bigint").distinct()
+    cosines = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, n_columns, _WORDS_PER_PRODUCT):
+        dense = np.zeros((len(packed), min(n_columns - first, _WORDS_PER_PRODUCT)), np.float32)
+        is_inside = (columns >= first) & (columns < first + _WORDS_PER_PRODUCT)
+        dense[owners[is_inside], columns[is_inside] - first] = entries["weight"][is_inside]
+        cosines += dense[left] @ dense[right].T
+    return cosines
 
 
-def _bucket_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """File each vector under every band, with four bits of each min-hash as its sketch."""
+def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         chunks = range(0, batch.num_rows, _VECTORS_PER_CHUNK)
         hashes = np.hstack([_min_hashes(batch.slice(start, _VECTORS_PER_CHUNK)) for start in chunks])
-        low_bits = hashes.astype(np.uint8)
-        sketch = pa.array([row.tobytes() for row in (low_bits[::2] << 4 | low_bits[1::2] & 15).T], pa.binary())
-        for first in range(0, _N_HASHES, 2):
-            bucket = _scramble(hashes[first]) ^ hashes[first + 1]
-            sort_key = np.zeros(batch.num_rows, np.int64)
-            for further in range(first + 2, first + 2 + _SORTING_HASHES):
-                sort_key = sort_key << 8 | low_bits[further % _N_HASHES]
-            columns = {"id": batch["id"], "bucket": bucket.view(np.int64), "sort_key": sort_key, "sketch": sketch}
-            yield pa.record_batch(columns)
+        buckets = (_scramble(hashes[::2]) ^ hashes[1::2]).view(np.int64).T
+        entries = np.rec.fromarrays([batch[name].flatten().to_numpy() for name in ("codes", "weights")]).astype(_ENTRY)
+        vectors = np.split(np.asarray(entries), batch["codes"].value_lengths().to_numpy().cumsum()[:-1])
+        yield pa.record_batch({"id": batch["id"], "vector": [own.tobytes() for own in vectors], "buckets": list(buckets)})
 
 
 def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
@@ -60,8 +63,8 @@ def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     codes = batch["codes"].flatten().to_numpy().view(np.uint64)
     slowness = batch["weights"].flatten().to_numpy() ** -2
-    hashes = np.empty((_N_HASHES, batch.num_rows), np.uint64)
-    for seed in range(_N_HASHES):
+    hashes = np.empty((2 * _N_BANDS, batch.num_rows), np.uint64)
+    for seed in range(len(hashes)):
         drawn = _scramble(codes + np.uint64(seed))
         times = -np.log(((drawn >> 32) + 0.5) / 2**32) * slowness
         wins = times == np.minimum.reduceat(times, starts).repeat(lengths)
@@ -74,19 +77,3 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31
-
-
-def _agreeing_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each entry with the next ones of its bucket whose sketches agree enough."""
-    tail = []
-    for batch in batches:
-        rows = pa.concat_batches([*tail, batch])
-        tail = [rows[-_NEIGHBOURS:]]
-        ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pandas()), np.uint8).reshape(-1, _N_BANDS)
-        for gap in range(1, _NEIGHBOURS + 1):
-            left = np.flatnonzero(buckets[:-gap] == buckets[gap:])
-            differing = sketches[left] ^ sketches[left + gap]
-            left = left[(differing < 16).sum(axis=1) + (differing & 15 == 0).sum(axis=1) >= _MIN_AGREEING]
-            one, other = ids[left], ids[left + gap]
-            yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other)})

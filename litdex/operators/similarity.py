@@ -1,8 +1,7 @@
 """Recommend books with similar abstracts. Which books are found is approximate; the similarities are exact.
 
 Books with the same words are copies: they recommend each other and search as one vector. Hashing
-proposes pairs of vectors, and their cosine decides. Where very many books are alike, hashing cannot
-tell the best from the good, and their lists are improved from their neighbours' lists.
+files the vectors in buckets, where each meets all others; the best that it finds are measured exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +11,14 @@ from litdex.functions.arrays import or_empty, sum_of, term_counts
 from litdex.functions.scoring import damped_tf, idf
 from litdex.functions.text import lower_words
 from litdex.operators.barriers import pin
+from litdex.operators.buckets import best_in_buckets
 from litdex.operators.joins import skew_join
-from litdex.operators.min_hash import candidate_pairs
+from litdex.operators.min_hash import file_in_buckets, packed_cosines
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize, materialize_measuring
 
-# Lists are kept this many times longer than asked for, to have neighbours to learn from.
-_SPARE_FACTOR = 4
-
-# Improving stops when a pass replaces less than this share of the crowded books' recommendations.
-_SETTLED_SHARE = 0.01
+# More than a cosine in single precision can be off.
+_ROUNDING = 1e-4
 
 
 def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
@@ -47,7 +44,7 @@ def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) ->
 
 
 def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
-    """Return each distinct non-zero TF-IDF vector, with enough of its ``copies`` to fill a list."""
+    """Return each distinct non-zero TF-IDF vector at length one, with enough of its ``copies`` to fill a list."""
     texts = (
         top_k(books.select("text_id", "file_id"), ["text_id"], ["file_id"], k + 1)
         .groupBy("text_id")
@@ -62,52 +59,20 @@ def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
         .select("id", F.struct("code", weight).alias("entry"))
         .groupBy("id")
         .agg(F.collect_list("entry").alias("entries"), F.sqrt(F.sum(F.col("entry.weight") ** 2)).alias("norm"))
-        .select("id", "norm", F.col("entries.code").alias("codes"), F.col("entries.weight").alias("weights"))
+        .selectExpr("id", "entries.code AS codes", "transform(entries.weight, weight -> weight / norm) AS weights")
     )
     return vectors.join(texts, "id")
 
 
 def _nearest(vectors: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """Return ``(id, other, similarity)`` for each vector's ``k`` best others.
-
-    A vector whose list fills up is crowded and tries its neighbours' neighbours until little changes
-    (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction").
-    """
-    width, best_first = k * _SPARE_FACTOR, [F.desc("similarity"), "other"]
-    is_last, is_shown = F.col("rank") == width, F.col("rank") <= k
-    found = _measure(candidate_pairs(vectors), vectors, min_similarity)
-    lists, n_crowded = materialize_measuring(top_k(found, ["id"], best_first, width), F.count_if(is_last))
-    n_replaced = n_crowded * k
-    while n_replaced > _SETTLED_SHARE * n_crowded * k:
-        crowded = lists.join(lists.where(is_last), "id", "left_semi")
-        found = _measure(_two_steps_away(crowded, lists), vectors, min_similarity)
-        merged = found.join(lists, ["id", "other"], "left_anti").unionByName(
-            lists.drop("rank").withColumn("is_new", F.lit(False))
-        )
-        gains = F.count_if(is_shown & F.col("is_new"))
-        lists, n_replaced = materialize_measuring(top_k(merged, ["id"], best_first, width), gains)
-    return lists.where(is_shown).select("id", "other", "similarity")
-
-
-def _two_steps_away(starts: DataFrame, lists: DataFrame) -> DataFrame:
-    """Return the distinct ``(a, b)`` pairs that two list entries connect, at least one of them new."""
-    onward = lists.select("id", "other", "is_new").toDF("other", "further", "is_new_further")
-    paths = skew_join(starts, onward, ["other"]).where("(is_new OR is_new_further) AND id != further")
-    return paths.select(F.least("id", "further").alias("a"), F.greatest("id", "further").alias("b")).distinct()
-
-
-def _measure(pairs: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Turn the ``(a, b)`` pairs whose exact cosine is high enough into a new list entry for each side."""
-    own = vectors.select("id", F.struct("codes", "weights", "norm"))
-    for side in ("a", "b"):
-        pairs = pairs.join(own.toDF(side, f"of_{side}"), side)
-    one, other = (F.map_from_arrays(f"of_{side}.codes", f"of_{side}.weights") for side in ("a", "b"))
-    products = F.map_values(F.map_zip_with(one, other, lambda _, x, y: x * y))
-    cosine = sum_of(products, F.zeroifnull) / (F.col("of_a.norm") * F.col("of_b.norm"))
-    measured = pin(pairs.select("a", "b", F.least(cosine, F.lit(1.0)).alias("similarity")), "similarity")
-    return measured.where(F.col("similarity") >= min_similarity).select(
-        F.expr("stack(2, a, b, b, a)").alias("id", "other"), "similarity", F.lit(True).alias("is_new")
-    )
+    """Return a saved table of ``(id, other, similarity)`` for each vector's ``k`` best others."""
+    found = best_in_buckets(materialize(file_in_buckets(vectors)), packed_cosines, k, min_similarity - _ROUNDING)
+    entries = vectors.select("id", F.arrays_zip("codes", "weights"))
+    pairs = skew_join(materialize(found.select("id", "other")), entries.toDF("other", "theirs"), ["other"])
+    products = F.map_zip_with(F.map_from_entries("own"), F.map_from_entries("theirs"), lambda _, x, y: x * y)
+    cosine = F.round(sum_of(F.map_values(products), F.zeroifnull), 12)
+    measured = pairs.join(entries.toDF("id", "own"), "id").select("id", "other", cosine.alias("similarity"))
+    return materialize(measured).where(F.col("similarity") >= min_similarity)
 
 
 def _offers(similarity: Column) -> Column:

@@ -4,11 +4,15 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from litdex.operators import buckets
+from litdex.operators.similarity import recommend
 from litdex.queries import document_search, documents
 from tests.brute_force.common import Tables, group, lower_words, terms_of
 from tests.brute_force.documents import collection, cosines
+from tests.columns import with_columns_of
 from tests.odd_tables import write_tables
 
 
@@ -98,7 +102,21 @@ def test_similar_books(spark, tables, either_plan):
     assert n_found >= 0.9 * sum(map(len, best.values()))
 
 
+@pytest.mark.parametrize("n_books", [4_000, pytest.param(16_000, marks=pytest.mark.exhaustive)])
+def test_similar_books_where_all_books_share_a_few_words(spark, n_books, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 4)
+    held = np.random.default_rng(1).random((n_books, 120)).argsort(axis=1) < 40
+    books = [(number, " ".join(f"w{word}" for word in np.flatnonzero(own))) for number, own in enumerate(held)]
+    rows = recommend(spark.createDataFrame(books, ["file_id", "abstract"])).collect()
+
+    vectors = held * np.log10(n_books / held.sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.array([np.sort(vectors @ own)[-6:-1] for own in vectors])
+    assert sum(row.similarity >= best[row.file_id, 0] - 1e-9 for row in rows) >= 0.98 * (best >= 0.5).sum()
+
+
 def test_empty_tables(spark, empty):
     assert documents.approx_vocabulary_size(spark, empty.folder).collect() == [("all", 0, 0, 0)]
-    for query in (documents.approx_frequent_words, documents.similar_books, document_search.approx_match_counts):
-        assert query(spark, empty.folder).isEmpty()
+    others = documents.approx_frequent_words, documents.approx_page_count_quantiles, documents.similar_books
+    for query in (*others, document_search.approx_match_counts):
+        assert with_columns_of(query, query(spark, empty.folder)).isEmpty()

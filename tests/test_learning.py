@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from litdex.learning.book_genre import learn_genre_families
 from litdex.learning.page_kind import learn_page_kinds
 from litdex.learning.search_ranking import learn_ranking
-from litdex.learning.topics import TOPICS, shelve_by_topic
-from litdex.learning.word_vectors import nearest_words
+from litdex.learning.topics import TOPICS, _vectorizer, shelve_by_topic
+from litdex.learning.word_vectors import learn_word_vectors, nearest_words
 from litdex.operators.search_quality import graded_pairs, measure_agreement
 from litdex.queries import learning
 from litdex.queries.inputs import Inputs
@@ -19,6 +19,7 @@ from litdex.sources.store import Store
 from tests.brute_force.common import Record, group, lower_words, pick
 from tests.brute_force.document_search import agreement, graded
 from tests.brute_force.documents import collection
+from tests.columns import with_columns_of
 from tests.support import assert_same_rows
 
 QUERIES = [getattr(learning, name) for name in dir(learning) if name.startswith("learn_")]
@@ -84,6 +85,22 @@ def test_the_learned_ranking_orders_held_out_books_no_worse_than_tfidf(spark, sa
     assert_same_rows(learn_ranking(spoiled, str(tmp_path)).drop("gain", "rank"), pick(rows, "query_id file_id score"))
 
 
+@pytest.mark.parametrize("n_training", [1, 19])
+def test_a_ranking_model_is_saved_however_few_the_training_pairs(spark, tmp_path, n_training):
+    pairs = spark.range(30).selectExpr(
+        "1 AS query_id",
+        "id AS file_id",
+        "double(id % 4) AS gain",
+        f"id >= {n_training} AS held_out",
+        "id % 4 / 3 AS score",
+        "'sea' AS query_text",
+        "'' AS title",
+        "array_repeat('sea', int(id % 4)) AS words",
+    )
+    assert agreement(learn_ranking(pairs, str(tmp_path)).collect()) == 1
+    assert "model" in Store(spark, str(tmp_path)).head().parts
+
+
 def test_agreement_from_rank_sums_equals_comparing_all_pairs(spark, either_plan):
     pairs = [Record(query_id=n % 3, file_id=n, gain=n * 7 % 11 / 4, score=float(n * 5 % 13)) for n in range(200)]
     measured = measure_agreement(spark.createDataFrame([vars(pair) for pair in pairs]), "score", max_group_rows=200)
@@ -108,6 +125,24 @@ def test_topics_are_saved_with_their_words(spark, odd, tmp_path):
         assert 1 <= len(set(words)) == len(words) <= 10 and set(words) <= set(collection(odd).cf)
 
 
+def test_topic_vectors_keep_words_that_very_many_others_outnumber(spark):
+    # Made-up books: 400 hold 9,000 common words between them, and two sets of six share one rarer word each.
+    common = [" ".join(f"w{n}" for n in range(number % 10, 9_000, 10)) + f" own{number}" for number in range(400)]
+    rare = [f"{word} own{word}{number}" for word in ("salt", "ember") for number in range(6)]
+    books = spark.createDataFrame(enumerate(rare + common), ["file_id", "abstract"])
+    texts = books.select(F.split("abstract", " ").alias("words"), "file_id")
+    vectors = _vectorizer(texts, 412)(texts).where("file_id IN (0, 1, 6)").orderBy("file_id").collect()
+    salt, more_salt, ember = (row.features for row in vectors)
+    assert salt.dot(more_salt) > 0.99 * salt.dot(salt) and salt.dot(ember) == 0
+
+
+def test_every_one_of_very_many_frequent_words_gets_neighbours(spark, tmp_path):
+    text = "array_join(transform(sequence(0, 16), n -> concat('w', id % 3000, '_', n)), ' ') AS abstract"
+    related = nearest_words(learn_word_vectors(spark.range(30_000).selectExpr(text), str(tmp_path)))
+    is_from_same_text = F.substring_index("word", "_", 1) == F.substring_index("related_word", "_", 1)
+    assert related.agg(F.count_distinct("word"), F.count_if(is_from_same_text)).first() == (51_000, 5 * 51_000)
+
+
 def test_related_words_tend_to_belong_to_the_same_family(spark, sample):
     uses = [
         (word, family) for f, family in families_of(sample).items() for word in collection(sample).counts[f] if family
@@ -128,5 +163,5 @@ def test_nearest_words_are_the_closest_by_cosine(spark):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_odd_and_empty_tables(spark, odd, empty, query):
-    some, none = query(spark, odd.folder), query(spark, empty.folder)
+    some, none = with_columns_of(query, query(spark, odd.folder)), query(spark, empty.folder)
     assert some.collect() and not none.collect() and some.dtypes == none.dtypes
