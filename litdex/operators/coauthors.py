@@ -30,21 +30,28 @@ def find_circles(credited: DataFrame) -> DataFrame:
 def _count_partners(members: DataFrame) -> DataFrame:
     """Count each person's distinct partners.
 
-    A person's largest team is counted by its size. Only the partners from their other teams are
-    listed, so an anthology with thousands of contributors does not turn into millions of pairs.
+    People in exactly the same teams are peers: they are counted once, and count as one heavy partner.
+    Their largest team is counted by its size, and only the partners from their other teams are listed.
+    So neither an anthology with thousands of contributors nor its editions turn into millions of pairs.
     """
-    largest = (
-        members.groupBy("person")
-        .agg(F.max(F.struct("team_size", "team")).alias("largest"))
-        .select("person", F.col("largest.team").alias("main_team"), F.col("largest.team_size").alias("main_size"))
+    # Sums of independent hashes tell sets of teams apart without listing a prolific author's.
+    digests = (F.sum(F.xxhash64(F.lit(seed), "team").cast("decimal(38)")) for seed in range(2))
+    people = materialize(
+        members.groupBy("person").agg(
+            F.array(*digests).alias("peers"), F.max(F.struct("team_size", "team")).alias("largest")
+        )
     )
-    rosters = members.select("team", F.col("person").alias("partner"))
-    elsewhere = skew_join(members, largest, ["person"]).where(F.col("team") != F.col("main_team"))
-    met = skew_join(elsewhere.select("person", "main_team", "team"), rosters, ["team"], right_repeats=True)
+    peers = materialize(people.groupBy("peers", "largest").agg(F.min("person").alias("person"), F.count("*").alias("n")))
+    seats = materialize(skew_join(members.select("team", "person"), peers, ["person"]))
+
+    rosters = seats.select("team", F.col("person").alias("partner"), "n")
+    elsewhere = seats.selectExpr("person", "team", "largest.team AS main_team").where("team != main_team")
+    met = skew_join(elsewhere, rosters, ["team"], right_repeats=True).drop("team").distinct()
     further = (
-        skew_join(met, rosters.toDF("main_team", "partner"), ["main_team", "partner"], "left_anti")
+        skew_join(met, rosters.toDF("main_team", "partner", "n").drop("n"), ["main_team", "partner"], "left_anti")
         .groupBy("person")
-        .agg(F.count_distinct("partner").alias("n_further"))
+        .agg(F.sum("n").alias("n_further"))
     )
-    n_partners = F.col("main_size") - 1 + F.zeroifnull("n_further")
-    return largest.join(further, "person", "left").select("person", n_partners.alias("n_partners"))
+    n_partners = F.col("largest.team_size") - 1 + F.zeroifnull("n_further")
+    counted = peers.join(further, "person", "left").select("peers", n_partners.alias("n_partners"))
+    return skew_join(people, counted, ["peers"]).select("person", "n_partners")

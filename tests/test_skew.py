@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from litdex.operators.joins import fetch, prune, skew_join
-from litdex.operators.ranking import rank_with_previous, rank_within, top_k
+from litdex.operators import coauthors
+from litdex.operators.joins import fetch, fits_broadcast, prune, skew_join
+from litdex.operators.ranking import rank_with_previous, rank_within, running_total, top_k
+from litdex.sources.scratch import materialize
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, physical_plan, settings
 
 
@@ -43,6 +45,11 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(skew_join(left, right, ["key"], "left"))
 
 
+def test_a_side_of_many_rows_is_not_broadcast_however_well_it_compresses(spark):
+    right = materialize(spark.range(20_000_000, numPartitions=4).selectExpr("id DIV 1000000 AS key"))
+    assert not fits_broadcast(right) and fits_broadcast(materialize(right.distinct()))
+
+
 def test_a_side_that_explodes_is_measured_before_it_is_broadcast(spark):
     right = spark.range(100).select(F.explode(F.sequence(F.col("id") * 500, F.col("id") * 500 + 499)).alias("key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
@@ -66,6 +73,27 @@ def test_a_sliced_ranking_equals_the_window(spark):
         assert_same_rows(rank_with_previous(rows, ["key"], order, F.col("id")), expected)
 
 
+def test_a_running_total_equals_the_window(spark):
+    rows = skewed(spark, 3_000).dropna()
+    expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
+    with settings(spark, LARGE_DATA_PLANS):
+        assert_same_rows(running_total(rows, ["key"], ["id"], "id", "total"), expected)
+
+
+def test_two_editions_of_an_anthology_are_not_expanded_into_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted_join(*arguments, **options):
+        joined = skew_join(*arguments, **options)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(coauthors, "skew_join", counted_join)
+    credits = spark.range(4_001).selectExpr("id % 2 AS book_page_id", "string(id DIV 2) AS target")
+    assert_same_rows(coauthors.find_circles(credits).groupBy("n_partners").count(), [(2_000, 2_001)])
+    assert max(sizes) <= 4_001
+
+
 def test_a_sliced_ranking_spreads_a_single_group(spark):
     with settings(spark, LARGE_DATA_PLANS):
         ranked = rank_within(spark.range(8_000).withColumn("key", F.lit(0)), ["key"], [F.desc("id")])
