@@ -13,17 +13,15 @@ from litdex.functions.facts import CAREFUL_RULES, DEFAULT_RULES
 from litdex.operators.ranking import number_in_order
 from litdex.operators.word_lists import WordList
 from litdex.plans import chains, extraction, indexing, loading, searching, validation
-from litdex.sources.document_files import read_document_folder
 from litdex.sources.files import Location
 from litdex.sources.record_files import read_record_files
 from litdex.sources.store import Store
 from litdex.sources.tables import SCHEMAS, read_queries
-from litdex.sources.xml_dump import Dump
 
 _LOCATIONS = {
     "dump": "an XML dump file, or a folder of them",
-    "records": "a record file, or a folder of them",
-    "documents": "a folder with one text file per book or writer",
+    "records": "the output of extract-records, a record file, or a folder of them",
+    "documents": "the output of extract-documents, or a folder with one text file per book or writer",
     "genres": "the genre list: a text file with one phrase per line, or a .parquet table",
     "stop-words": "the stop words: a text file with one word per line, or a .parquet table",
     "queries": "a batch of searches, as JSON lines (.jsonl) or Parquet",
@@ -57,18 +55,18 @@ def _check_inputs(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a dump's pending files into one page table."""
-    loading.load_dump(spark, Dump(args.dump), args.output, max_files=args.max_files)
+    loading.load_dump(spark, args.dump, args.output, max_files=args.max_files)
 
 
 def _extract_documents(spark: SparkSession, args: Namespace) -> None:
     """Write one document per book and writer of a dump."""
     genres, stop_words = WordList.read(spark, args.genres), WordList.read(spark, args.stop_words)
-    extraction.write_documents(spark, Dump(args.dump), genres, stop_words, args.output, args.rules)
+    extraction.write_documents(spark, args.dump, genres, stop_words, args.output, args.rules)
 
 
 def _extract_records(spark: SparkSession, args: Namespace) -> None:
     """Write a dump's books, with their authors' countries, as a record file."""
-    extraction.write_record_file(spark, Dump(args.dump), args.output, args.rules)
+    extraction.write_record_file(spark, args.dump, args.output, args.rules)
 
 
 def _index_records(spark: SparkSession, args: Namespace) -> None:
@@ -79,9 +77,8 @@ def _index_records(spark: SparkSession, args: Namespace) -> None:
 
 
 def _index_documents(spark: SparkSession, args: Namespace) -> None:
-    """Build the abstract and writer index from document files."""
-    files = number_in_order(read_document_folder(spark, args.documents), ["file_name", "folder"], "file_id")
-    indexing.build_document_index(validation.check_documents(files, f"{args.index}/_report"), args.index)
+    """Build the abstract and writer index from exported documents or from document files."""
+    indexing.index_saved_documents(spark, args.documents, args.index)
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
@@ -99,12 +96,12 @@ def _ask(spark: SparkSession, args: Namespace) -> None:
 def _fielded_chain(spark: SparkSession, args: Namespace) -> None:
     """Go from a dump through record file and index to the answers of the fielded searches."""
     locations = args.stop_words, args.queries, args.output
-    chains.run_fielded_chain(spark, Dump(args.dump), *locations, search_only=args.search_only)
+    chains.run_fielded_chain(spark, args.dump, *locations, search_only=args.search_only)
 
 
 def _abstract_chain(spark: SparkSession, args: Namespace) -> None:
     """Go from a dump through documents and index to the answers of the plain searches."""
-    chains.run_abstract_chain(spark, Dump(args.dump), args.genres, args.stop_words, args.queries, args.output)
+    chains.run_abstract_chain(spark, args.dump, args.genres, args.stop_words, args.queries, args.output)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:

@@ -1,95 +1,107 @@
-"""Read a search that mixes operators into a flat list of nodes, ready to be joined to an index.
+"""Read a search that mixes operators into a flat list of parts, ready to be joined to an index.
 
-A search is a list of parts. A part is a word, a ``wild*ca?d``, a ``fuzzy~`` or ``fuzzy~1`` word, a
-``"phrase"`` or ``"loose phrase"~3``, or a ``(group of parts)``. It may start with ``+`` (required),
-``-`` or ``!`` (excluded) and ``field:``, and may end with a boost such as ``^2.5``. Nothing is an
-error: open quotes and groups close at the end, and a stray ``)`` is ignored.
+A part is a word, a ``wild*ca?d``, a ``fuzzy~`` or ``fuzzy~1`` word, a ``"phrase"`` or ``"loose
+phrase"~3``, or a ``(group of parts)``. It may start with ``+`` (required) or ``-`` (excluded) and
+``field:``, and may end with a boost such as ``^2.5``. Nothing is an error: open quotes and groups
+close at the end, a stray ``)`` is ignored, and a fuzzy word allows two edits at most.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import bind
-from litdex.functions.clauses import FIELDS
 from litdex.functions.text import SPACE, all_matches, split_terms
 
 ROOT = 0
+MAX_EDITS = 2
 
 _TOKEN = (
-    rf"([+!-]?)(?:({'|'.join(FIELDS)}):{SPACE}*)?"
-    rf'([()]|"[^"]*"?|[^()"^~{SPACE}]+)'
-    r"(~\d{0,9})?(?:\^(\d{1,9}(?:\.\d+)?))?"
+    rf"([+-]?)(?:([a-z_]++):{SPACE}*+)?"
+    rf'([()]|"[^"]*+"?|[^()"^~{SPACE}]++)'
+    r"(~[0-9]{0,9})?(?:\^([0-9]{1,9}(?:\.[0-9]+)?))?"
 )
 
 
-def syntax_nodes(query_text: Column, default_field: Column) -> Column:
-    """Return one struct per part of the search.
+def syntax_parts(query_text: Column, default_field: Column) -> Column:
+    """Return one struct per part of the search, numbered from 1 by ``part_no``.
 
-    ``node`` numbers the parts and ``parent`` names the enclosing group, ``ROOT`` at ``depth`` 1.
-    ``kind`` is group, word, wildcard, fuzzy or phrase; ``reach`` is the number after ``~``;
-    ``n_required`` counts the required parts that have the same parent.
+    ``parent_no`` names the enclosing group, ``ROOT`` at ``depth`` 1. ``role`` is required, excluded or
+    optional, and ``kind`` group, phrase, wildcard, fuzzy or word. ``terms`` holds the index terms of a
+    word or phrase and otherwise the text as typed. ``slack`` is the number after ``~``. A part
+    ``is_unwanted`` if it or a group around it is excluded.
     """
-    tokens = F.transform(all_matches(F.lower(query_text), _TOKEN), _read_token)
+    tokens = F.transform(all_matches(F.lower(query_text), _TOKEN), lambda token: _read_token(token))
     return bind(_nest(tokens, default_field), _finish)
 
 
-def _read_token(token: Column, place: Column) -> Column:
-    sign, field, text, tilde, boost = (F.regexp_extract(token, _TOKEN, group) for group in range(1, 6))
-    kind = (
-        F.when(text == "(", "group")
-        .when(text == ")", "end")
-        .when(F.size(split_terms(text)) == 0, "nothing")
-        .when(text.startswith('"'), "phrase")
-        .when(text.rlike("[*?]"), "wildcard")
-        .when(tilde != "", "fuzzy")
-        .otherwise("word")
+def _read_token(token: Column) -> Column:
+    sign, field, body, tilde, boost = (F.regexp_extract(token, _TOKEN, group) for group in range(1, 6))
+    number = F.substr(tilde, F.lit(2)).try_cast("int")
+
+    def meaning(kind: str, terms: Column, slack: Column | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), terms.alias("terms"), F.lit(slack).cast("int").alias("slack"))
+
+    nothing = F.array().cast("array<string>")
+    meant = (
+        F.when(body == "(", meaning("group", nothing))
+        .when(body == ")", meaning("end", nothing))
+        .when(body.startswith('"'), meaning("phrase", split_terms(body), F.zeroifnull(number)))
+        .when(body.rlike("[*?]"), meaning("wildcard", F.array(body)))
+        .when(tilde != "", meaning("fuzzy", F.array(body), F.least(number, F.lit(MAX_EDITS))))
+        .otherwise(meaning("word", split_terms(body)))
     )
     return F.struct(
-        (place + 1).alias("node"),
-        kind.alias("kind"),
-        F.translate(sign, "!", "-").alias("sign"),
+        meant.alias("meant"),
+        F.when(sign == "+", "required").when(sign == "-", "excluded").otherwise("optional").alias("role"),
         F.when(field != "", field).alias("field"),
-        text.alias("text"),
-        F.substr(tilde, F.lit(2)).try_cast("int").alias("reach"),
         F.coalesce(boost.try_cast("double"), F.lit(1.0)).alias("boost"),
     )
 
 
 def _nest(tokens: Column, default_field: Column) -> Column:
-    """Give each token the ``parent``, ``depth`` and ``field`` of the innermost group open before it."""
-
-    def step(stacks: Column, token: Column) -> Column:
-        stack = F.element_at(stacks, -1)
-        field = F.coalesce(token["field"], F.element_at(stack, -1)["field"])
-        opened = F.array_append(stack, F.struct(token["node"].alias("node"), field.alias("field")))
-        closed = F.slice(stack, 1, F.greatest(F.size(stack) - 1, F.lit(1)))
-        after = F.when(token["kind"] == "group", opened).when(token["kind"] == "end", closed).otherwise(stack)
-        return F.array_append(stacks, after)
-
-    def place(token: Column, stack: Column) -> Column:
-        group = F.element_at(stack, -1)
-        return (
-            token.withField("parent", group["node"])
-            .withField("depth", F.size(stack))
-            .withField("field", F.coalesce(token["field"], group["field"]))
+    """Number each token and place it in the innermost group that is open before it."""
+
+    def context(number: Column, field: Column, is_unwanted: Column) -> Column:
+        return F.struct(number.alias("number"), field.alias("field"), is_unwanted.alias("is_unwanted"))
+
+    def state(n_parts: Column, groups: Column) -> Column:
+        return F.struct(n_parts.alias("n_parts"), groups.alias("groups"))
+
+    def own_context(token: Column, before: Column) -> Column:
+        group = F.element_at(before["groups"], -1)
+        is_unwanted = group["is_unwanted"] | (token["role"] == "excluded")
+        return context(before["n_parts"] + 1, F.coalesce(token["field"], group["field"]), is_unwanted)
+
+    def step(states: Column, token: Column) -> Column:
+        before, kind = F.element_at(states, -1), token["meant"]["kind"]
+        n_parts, groups = before["n_parts"], before["groups"]
+        closed = state(n_parts, F.slice(groups, 1, F.greatest(F.size(groups) - 1, F.lit(1))))
+        opened = F.when(kind == "group", F.array_append(groups, own_context(token, before))).otherwise(groups)
+        return F.array_append(states, F.when(kind == "end", closed).otherwise(state(n_parts + 1, opened)))
+
+    def place(token: Column, before: Column) -> Column:
+        own = own_context(token, before)
+        return F.struct(
+            own["number"].alias("part_no"),
+            F.element_at(before["groups"], -1)["number"].alias("parent_no"),
+            token["role"].alias("role"),
+            own["field"].alias("field"),
+            *(token["meant"][name].alias(name) for name in ("kind", "terms", "slack")),
+            token["boost"].alias("boost"),
+            F.size(before["groups"]).alias("depth"),
+            own["is_unwanted"].alias("is_unwanted"),
         )
 
-    root = F.array(F.array(F.struct(F.lit(ROOT).alias("node"), default_field.alias("field"))))
-    return bind(tokens, lambda own: F.array_compact(F.zip_with(own, F.aggregate(own, root, step), place)))
+    start = F.array(state(F.lit(0), F.array(context(F.lit(ROOT), default_field, F.lit(False)))))
+    return bind(tokens, lambda own: F.zip_with(own, F.slice(F.aggregate(own, start, step), 1, F.size(own)), place))
 
 
 def _finish(tokens: Column) -> Column:
-    """Drop the tokens that are no parts; a group takes the boost typed after its closing bracket."""
+    """Drop the closing brackets; a group takes the boost typed after its own."""
 
-    def is_part(token: Column) -> Column:
-        return ~token["kind"].isin("end", "nothing")
-
-    def complete(part: Column) -> Column:
-        ends = F.filter(tokens, lambda token: (token["kind"] == "end") & (token["parent"] == part["node"]))
-        required = F.filter(
-            tokens, lambda token: is_part(token) & (token["parent"] == part["parent"]) & (token["sign"] == "+")
-        )
-        boost = F.coalesce(F.get(ends, 0)["boost"], part["boost"])
-        return part.withField("boost", boost).withField("n_required", F.size(required))
+    def boosted(part: Column) -> Column:
+        ends = F.filter(tokens, lambda token: (token["kind"] == "end") & (token["parent_no"] == part["part_no"]))
+        boost = F.when(part["kind"] == "group", F.coalesce(F.get(ends, 0)["boost"], F.lit(1.0)))
+        return part.withField("boost", boost.otherwise(part["boost"]))
 
-    return F.transform(F.filter(tokens, is_part), complete)
+    return F.transform(F.filter(tokens, lambda token: token["kind"] != "end"), boosted)

@@ -8,8 +8,15 @@ from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.snippets import best_snippet
 from litdex.functions.text import lower_words, split_terms, split_words
 from litdex.operators.barriers import pin
-from litdex.operators.document_index import ABSTRACT_FIELD, NAME_FIELDS, WRITER_FIELD, DocumentIndex, occurrences
-from litdex.operators.joins import fetch, skew_join
+from litdex.operators.document_index import (
+    ABSTRACT_FIELD,
+    NAME_FIELDS,
+    STORED_VALUES,
+    WRITER_FIELD,
+    DocumentIndex,
+    occurrences,
+)
+from litdex.operators.joins import skew_join
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize
 
@@ -38,7 +45,7 @@ def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find writers by any part of their name, with nationality and the number of books under that name."""
     matches = index.look_up(_query_terms(queries), WRITER_FIELD)
     hits = matches.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_matched"))
-    writers = fetch(hits, index.documents.select("file_id", F.col("title").alias("name"), "nationality"), "file_id")
+    writers = index.with_stored(hits, "title", "nationality").withColumnRenamed("title", "name")
     authors = pin(index.documents.select(F.col("author").alias("name")), "name")
     return skew_join(writers, authors.groupBy("name").count(), ["name"], "left").select(
         *PAIR, "name", "nationality", "n_matched", F.zeroifnull("count").alias("n_books")
@@ -52,7 +59,7 @@ def search_names(index: DocumentIndex, queries: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_set("field")).alias("fields"), F.size(F.collect_set("term")).alias("n_matched"))
     )
-    files = fetch(hits, index.documents.select("file_id", "kind", "title", "author"), "file_id")
+    files = index.with_stored(hits, "kind", "title", "author")
     return files.select(*PAIR, "kind", "title", "author", "fields", "n_matched")
 
 
@@ -66,9 +73,8 @@ def add_snippets(results: DataFrame, queries: DataFrame) -> DataFrame:
 
 def weigh_hits(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, file_id, weight)`` for books with any query term; rarer terms weigh more."""
-    matches = materialize(index.look_up(_query_terms(queries), ABSTRACT_FIELD))
-    weights = matches.groupBy("query_id", "term").agg(idf(index.n_documents, F.count("*")).alias("weight"))
-    return skew_join(matches, weights, ["query_id", "term"]).groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
+    matches = index.look_up_counted(_query_terms(queries), ABSTRACT_FIELD)
+    return matches.groupBy(*PAIR).agg(F.sum(idf(index.n_documents, F.col("df"))).alias("weight"))
 
 
 def with_tfidf_score(index: DocumentIndex, queries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def with_tfidf_score(index: DocumentIndex, queries: DataFrame, pairs: DataFrame)
         .groupBy("query_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "cf"))).alias("asked"))
     )
-    books = skew_join(fetch(pairs, index.documents, "file_id"), weighted, ["query_id"], "left")
+    books = skew_join(index.with_stored(pairs, *STORED_VALUES[1:]), weighted, ["query_id"], "left")
     worded = pin(books.withColumn("words", or_empty(lower_words(F.col("abstract")))), "words")
     score = sum_of(
         or_empty(F.col("asked")),

@@ -1,6 +1,7 @@
 """The index over book and writer documents: which files hold a term, and how common each word is."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from litdex.functions.arrays import term_counts
 from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.text import field_terms, lower_words
-from litdex.operators.joins import narrow_scan, skew_join
+from litdex.operators.joins import fetch, fetch_saved, skew_join, touched_rows
 from litdex.operators.ranking import top_k
+from litdex.sources.scratch import materialize
 
 ABSTRACT_FIELD = "abstract"
 WRITER_FIELD = "writers_name"
@@ -25,6 +27,10 @@ class DocumentIndex(ABC):
     documents: DataFrame
     n_documents: int
 
+    @abstractmethod
+    def vocabulary(self) -> DataFrame:
+        """Return each distinct ``(field, term)``."""
+
     @abstractmethod
     def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
         """Return ``document_postings`` of ``fields``, including at least each ``term`` in ``wanted``."""
@@ -33,33 +39,64 @@ class DocumentIndex(ABC):
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         """Return ``word_frequencies``, including at least each ``word`` in ``wanted``."""
 
+    @abstractmethod
+    def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        """Like ``look_up``, with ``df``: the number of files that hold the term in that field."""
+
     def look_up(self, wanted: DataFrame, *fields: str) -> DataFrame:
-        """Join the postings of ``fields`` to ``wanted`` on ``term``."""
-        return skew_join(self.postings_near(wanted, *fields), wanted, ["term"], right_repeats=True)
+        """Join the postings of ``fields`` to ``wanted`` on ``term``, and on ``field`` if it has one."""
+        return skew_join(self.postings_near(wanted, *fields), wanted, _shared_key(wanted), right_repeats=True)
+
+    def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
+        """Add the named stored values of each hit's ``file_id``."""
+        return fetch(hits, self.documents.select("file_id", *names), "file_id")
 
 
 @dataclass(frozen=True)
 class SavedDocumentIndex(DocumentIndex):
-    """An index whose ``document_postings`` and ``word_frequencies`` have been written out."""
+    """An index whose ``document_postings``, ``document_frequencies`` and ``word_frequencies`` have been written out.
+
+    The readers return all rows of their table, or given some wanted rows those near them.
+    """
 
-    postings: DataFrame
-    frequencies: DataFrame
+    read_documents: Callable[..., DataFrame]
+    read_postings: Callable[..., DataFrame]
+    read_terms: Callable[..., DataFrame]
+    read_frequencies: Callable[..., DataFrame]
+
+    def vocabulary(self) -> DataFrame:
+        return self.read_terms().drop("df")
 
     def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
-        return narrow_scan(self.postings.where(F.col("field").isin(*fields)), wanted, ["term"])
+        return self.read_postings(wanted).where(F.col("field").isin(*fields))
 
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
-        return self.frequencies
+        return self.read_frequencies(wanted)
+
+    def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        terms = self.read_terms(wanted).where(F.col("field").isin(*fields))
+        return self.look_up(materialize(skew_join(terms, wanted, _shared_key(wanted), right_repeats=True)), *fields)
+
+    def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
+        return fetch_saved(hits, self.documents.select("file_id", *names), "file_id", self.read_documents)
 
 
 class ScannedDocumentIndex(DocumentIndex):
     """Answers straight from the documents and counts only the wanted words, which is cheaper for one batch."""
 
+    def vocabulary(self) -> DataFrame:
+        return document_postings(self.documents).drop("file_id").distinct()
+
     def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
         return document_postings(self.documents, *fields)
 
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
-        return word_frequencies(skew_join(occurrences(self.documents), wanted.select("word"), ["word"], "left_semi"))
+        return word_frequencies(touched_rows(occurrences(self.documents), wanted, ["word"]))
+
+    def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
+        found = materialize(touched_rows(self.postings_near(wanted, *fields), wanted, _shared_key(wanted)))
+        counted = skew_join(found, document_frequencies(found), ["field", "term"])
+        return skew_join(counted, wanted, _shared_key(wanted), right_repeats=True)
 
 
 def document_postings(documents: DataFrame, *fields: str) -> DataFrame:
@@ -76,6 +113,11 @@ def document_postings(documents: DataFrame, *fields: str) -> DataFrame:
     return named.unpivot("file_id", None, "field", "text").select("field", each_term.alias("term"), "file_id")
 
 
+def document_frequencies(postings: DataFrame) -> DataFrame:
+    """Count postings into ``(field, term, df)``."""
+    return postings.groupBy("field", "term").agg(F.count("*").alias("df"))
+
+
 def occurrences(documents: DataFrame) -> DataFrame:
     """Return ``(file_id, word)`` for every lower-cased word of every abstract, repeats included."""
     return documents.select("file_id", F.explode(lower_words(F.col("abstract"))).alias("word"))
@@ -99,7 +141,12 @@ def word_statistics(index: DocumentIndex) -> DataFrame:
 
 def top_keywords(index: DocumentIndex, k: int = 5) -> DataFrame:
     """Return the ``k`` words of highest TF-IDF ``weight`` in each book."""
-    counts = skew_join(word_counts(index.documents), word_frequencies(occurrences(index.documents)), ["word"])
+    counts = materialize(word_counts(index.documents))
+    counts = skew_join(counts, counts.groupBy("word").agg(F.sum("tf").alias("cf")), ["word"])
     weighted = counts.withColumn("weight", damped_tf(F.col("tf")) * idf(index.n_documents, F.col("cf")))
     best = top_k(weighted, ["file_id"], [best_first("weight"), "word"], k)
     return best.select("file_id", "rank", "word", "tf", "weight")
+
+
+def _shared_key(wanted: DataFrame) -> list[str]:
+    return [name for name in ("field", "term") if name in wanted.columns]

@@ -11,6 +11,7 @@ from litdex.functions.arrays import histogram, term_counts
 from litdex.functions.facts import DEFAULT_RULES, FactRules, describes_writer, document_name, sentence_genre
 from litdex.functions.infobox import BOOK_BOX, CATALOGUE_NAMES, WRITER_BOX, Lookup
 from litdex.operators.barriers import pin
+from litdex.operators.joins import skew_join
 from litdex.operators.ranking import first_per_key
 from litdex.operators.word_lists import WordList
 from litdex.sources.document_files import MISSING
@@ -89,11 +90,9 @@ def build_documents(
 
     A fact of the document's own kind that was not found reads ``none``.
     """
-    entries = _named_entries(classify_pages(pages, genres, rules))
-    latest = [F.desc("page_id"), F.desc("revision_id"), F.desc("wikitext"), F.desc("title")]
-    winners = first_per_key(entries, ["kind", "file_name"], latest)
+    entries = _named_entries(classify_pages(_flag_contested(pages), genres, rules))
     is_book = F.col("kind") == "book"
-    return with_abstract_words(extract_facts(winners, rules), stop_words).select(
+    extracted = with_abstract_words(extract_facts(entries, rules), stop_words).select(
         "kind",
         "file_name",
         "page_id",
@@ -102,7 +101,11 @@ def build_documents(
         F.when(is_book, F.array_join("words", " ")).alias("abstract"),
         F.when(is_book, histogram(_lowered("words"))).alias("histogram"),
         *(F.when(~is_book, F.coalesce(name, F.lit(MISSING))).alias(name) for name in WRITER_FACTS),
+        "revision_id",
+        F.when(F.col("is_contested"), F.col("wikitext")).alias("wikitext"),
     )
+    latest = [F.desc("page_id"), F.desc("revision_id"), F.desc("wikitext"), F.desc("title")]
+    return first_per_key(extracted, ["kind", "file_name"], latest).drop("revision_id", "wikitext")
 
 
 def find_collisions(classified: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def find_collisions(classified: DataFrame) -> DataFrame:
             F.count("*").alias("n_pages"),
             F.max("page_id").alias("kept_page_id"),
             F.collect_list("page_id").alias("page_ids"),
-            F.size(F.collect_set("title")).cast("bigint").alias("n_titles"),
+            F.count_distinct("title").alias("n_titles"),
         )
     )
     lost = F.sort_array(F.array_remove("page_ids", F.col("kept_page_id")))
@@ -123,6 +126,13 @@ def find_collisions(classified: DataFrame) -> DataFrame:
     )
 
 
+def _flag_contested(pages: DataFrame) -> DataFrame:
+    """Mark the revisions that come with differing texts. Only these need their text to decide which wins."""
+    keyed, digest = pages.withColumn("revision", F.struct("page_id", "revision_id")), F.xxhash64("wikitext")
+    revisions = keyed.groupBy("revision").agg((F.min(digest) != F.max(digest)).alias("is_contested"))
+    return skew_join(keyed, revisions.where("is_contested"), ["revision"], "left")
+
+
 def _named_entries(classified: DataFrame) -> DataFrame:
     entries = classified.where((F.col("kind") != "other") & F.isnotnull("title"))
     return entries.withColumn("file_name", document_name(F.col("title")))

@@ -8,10 +8,11 @@ from litdex.functions.clauses import keyword_clauses, split_clauses
 from litdex.functions.normalise import or_unknown
 from litdex.functions.scoring import best_first
 from litdex.functions.text import empty_to_null, split_words, squeeze
-from litdex.operators.joins import fetch, skew_join, with_share
+from litdex.operators.joins import skew_join, with_share
 from litdex.operators.ranking import rank_within, top_k
 from litdex.operators.record_index import RecordIndex
 from litdex.operators.records import SHOWN_VALUES
+from litdex.operators.syntax_search import match_records
 from litdex.sources.scratch import materialize
 
 # How many of its most relevant records a single-field search returns.
@@ -20,6 +21,7 @@ CLAUSE_RESULTS = 100_000
 # A search is ranked by its keywords when it has them after another clause, typed like this.
 _RANKING_CUE = ";kw"
 
+_CLAUSE = ("query_id", "n_clauses", "clause_no")
 _FACETS = ("genre", "country")
 
 
@@ -36,16 +38,18 @@ def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
     A book is shown by its lowest record with a hit, and ranked by how often that record has the
     query's keywords, then by title and author.
     """
-    text = F.col("query_text")
-    typed_keywords = split_words(F.array_join(keyword_clauses(text)["clause_text"], " "))
-    ranked_queries = queries.where(text.contains(_RANKING_CUE)).select("query_id", typed_keywords.alias("words"))
-    books = fetch(_matching_books(index, _clause_hits(index, queries)), index.records, "record_id")
-    score = sum_of(or_empty(F.col("words")), lambda word: count_of(F.col("keywords"), word)).cast("bigint")
-    scored = skew_join(books, ranked_queries, ["query_id"], "left").select(
-        "query_id", "record_id", score.alias("score"), *SHOWN_VALUES
+    return _rank_books(index, queries, _clause_hits(index, queries))
+
+
+def search_with_operators(index: RecordIndex, queries: DataFrame) -> DataFrame:
+    """Like ``search``, but each clause may hold all that ``litdex.functions.syntax`` describes.
+
+    Operators act on one record at a time, so a clause that only excludes hits nothing.
+    """
+    clauses = clauses_of(queries).select(
+        F.struct(*_CLAUSE).alias("query_id"), F.col("clause_text").alias("query_text"), F.col("field").alias("search_field")
     )
-    ranked = rank_within(scored, ["query_id"], [F.desc("score"), "title", "author"], index.n_records)
-    return ranked.select("query_id", "record_id", "rank", "score", *SHOWN_VALUES)
+    return _rank_books(index, queries, match_records(index, clauses, weighted=False).select("query_id.*", "record_id"))
 
 
 def satisfying_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
@@ -109,17 +113,30 @@ def count_facets(results: DataFrame) -> DataFrame:
 
 
 def _clause_hits(index: RecordIndex, queries: DataFrame) -> DataFrame:
-    clause = ("query_id", "n_clauses", "clause_no")
-    wanted = clauses_of(queries).select(*clause, "field", F.explode(F.array_distinct("terms")).alias("term"))
-    return index.look_up(wanted).select(*clause, "record_id")
+    wanted = clauses_of(queries).select(*_CLAUSE, "field", F.explode(F.array_distinct("terms")).alias("term"))
+    return index.look_up(wanted).select(*_CLAUSE, "record_id")
 
 
 def _matching_books(index: RecordIndex, hits: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id)`` with the lowest hit record of each book that meets every clause."""
+    records = hits.groupBy("query_id", "n_clauses", "record_id").agg(F.sort_array(F.collect_set("clause_no")).alias("met"))
     return (
-        index.with_book(hits)
+        index.with_book(records)
         .groupBy("query_id", "n_clauses", "title", "author")
-        .agg(F.min("record_id").alias("record_id"), F.count_distinct("clause_no").alias("n_met"))
-        .where(F.col("n_met") == F.col("n_clauses"))
+        .agg(F.min("record_id").alias("record_id"), F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
+        .where(F.size("met") == F.col("n_clauses"))
         .select("query_id", "record_id")
     )
+
+
+def _rank_books(index: RecordIndex, queries: DataFrame, hits: DataFrame) -> DataFrame:
+    text = F.col("query_text")
+    typed_keywords = split_words(F.array_join(keyword_clauses(text)["clause_text"], " "))
+    ranked_queries = queries.where(text.contains(_RANKING_CUE)).select("query_id", typed_keywords.alias("words"))
+    books = index.with_stored(_matching_books(index, hits), *SHOWN_VALUES, "keywords")
+    score = sum_of(or_empty(F.col("words")), lambda word: count_of(F.col("keywords"), word)).cast("bigint")
+    scored = skew_join(books, ranked_queries, ["query_id"], "left").select(
+        "query_id", "record_id", score.alias("score"), *SHOWN_VALUES
+    )
+    ranked = rank_within(scored, ["query_id"], [F.desc("score"), "title", "author"], index.n_records)
+    return ranked.select("query_id", "record_id", "rank", "score", *SHOWN_VALUES)

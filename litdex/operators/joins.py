@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced under hot keys and do not shuffle a large table for the sake of a few rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from urllib.parse import unquote
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.operators.heavy_hitters import heaviest_values
-from litdex.settings import MAX_INLINE_VALUES
 from litdex.sources.files import Location
 from litdex.sources.scratch import materialize
 
@@ -19,14 +18,10 @@ _EXPLODE_MARGIN = 64
 _MIN_ROW_BYTES = 8
 _MAX_FOOTERS = 1_000
 
-# The sketch tracks this many keys and reports the heaviest. Milder skew is left to adaptive execution.
+# The sketch that finds hot keys tracks this many. Milder skew is left to adaptive execution.
 _TRACKED_KEYS = 6_000
-_MAX_HOT_KEYS = 200
 _SLICES_PER_PARTITION = 4
 
-# Parquet skips pages for each value of a list this long, and only for the range of a longer one.
-_MAX_PUSHED_VALUES = 10
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -76,6 +71,14 @@ def fetch(hits: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return (hits if fits_broadcast(table) else materialize(hits)).join(table, on)
 
 
+def fetch_saved(hits: DataFrame, table: DataFrame, on: str, read_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like ``fetch``, but of a large table only the rows that ``read_near`` returns for the hits are scanned."""
+    if fits_broadcast(table):
+        return hits.join(table, on)
+    hits = materialize(hits)
+    return hits.join(read_near(hits).select(*table.columns), on)
+
+
 def prune(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, ahead of any shuffle, rows of a large ``table`` that cannot join ``wanted``.
 
@@ -92,23 +95,6 @@ def touched_rows(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> Dat
     return skew_join(table, changes.select(*on).distinct(), on, "left_semi")
 
 
-def narrow_scan(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop rows of a saved ``table`` that cannot join ``wanted``, in the scan itself.
-
-    The wanted values become a pushed filter, which skips partitions and the pages of a sorted table.
-    Very many would touch most pages anyway, so the table is then read whole.
-    """
-    limit = MAX_INLINE_VALUES.of(table.sparkSession)
-    keys = wanted.select(*on).dropna().take(limit + 1)
-    if len(keys) > limit:
-        return table
-    for name in on:
-        column, values = F.col(name), sorted({key[name] for key in keys})
-        is_short = len(values) <= _MAX_PUSHED_VALUES
-        table = table.where(column.isin(values) if is_short else column.between(values[0], values[-1]))
-    return table
-
-
 def with_share(counts: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each row's share of its group's total ``count``; null keys form a group of their own."""
     keyed = counts.withColumn("group", F.struct(*within))
@@ -125,10 +111,10 @@ def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     right_slices = _slices_per_key(right, key) if split_right else F.lit(1)
 
     def salt(side: DataFrame, own: str, own_slices: Column, other: str, other_slices: Column) -> DataFrame:
-        # Hashing the row instead of drawing at random gives a retried task the same slices.
-        return side.select(
-            "*",
-            F.pmod(F.hash(*side.columns), own_slices).alias(own),
+        # A hash gives a retried task the same slices; with the task's number in it, equal rows spread too.
+        return side.withColumn("origin", F.spark_partition_id()).select(
+            *side.columns,
+            F.pmod(F.hash(*side.columns, F.col("origin")), own_slices).alias(own),
             F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(other),
         )
 
@@ -145,11 +131,13 @@ def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
 
 def _slices_per_key(rows: DataFrame, key: Column) -> Column:
     """Return an expression for the number of slices that bring ``key`` well below a partition's load."""
-    heaviest, total = heaviest_values(rows, key, _MAX_HOT_KEYS, _TRACKED_KEYS).first()
     budget = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    # No more keys than this can be heavy enough for two slices each.
+    n_hot = budget // 2
+    heaviest, total = heaviest_values(rows, key, n_hot, max(_TRACKED_KEYS, 3 * n_hot)).first()
     slices = {item: min(count, count * budget // total) for item, count in heaviest}
     hot = {item: n for item, n in slices.items() if n > 1}
     if not hot:
         return F.lit(1)
-    lookup = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    lookup = F.expr(f"map({', '.join(f'{item}L, {n}' for item, n in hot.items())})")
     return F.when(key.isin(list(hot)), lookup[key]).otherwise(1)

@@ -126,7 +126,7 @@ def rank_articles(pages: DataFrame) -> DataFrame:
     landing = skew_join(final_pages(pages).toDF("title", "node"), ids, ["node"], "left_semi")
     links = articles.select(F.col("page_id").alias("source"), F.explode(link_targets(F.col("wikitext"))).alias("title"))
     outgoing = (
-        skew_join(links, landing, ["title"])
+        skew_join(materialize(links), landing, ["title"])
         .where(F.col("source") != F.col("node"))
         .groupBy("source")
         .agg(F.collect_set("node").alias("targets"))

@@ -6,14 +6,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.functions.syntax import MAX_EDITS
 from litdex.operators.barriers import spread
-from litdex.operators.joins import skew_join
+from litdex.operators.joins import skew_join, touched_rows
 from litdex.sources.scratch import materialize
 
 # Terms are filed under their first 0, 1, 2, 4 and 8 characters.
 _STEM_LENGTHS = (0, 1, 2, 4, 8)
 
-MAX_EDITS = 2
 _EDIT_KEY_LENGTH = 8
 
 
@@ -58,7 +58,7 @@ def best_within_one_edit(words: DataFrame, known: DataFrame, scope: Sequence[str
     distinct_words = spread(words.select(*scope, "word").distinct(), "word")
     asked = materialize(_probes(_of_similar_length(distinct_words, known)))
     offers = (
-        skew_join(_filings(_of_similar_length(known, words)), asked.select(*on), on, "left_semi")
+        touched_rows(_filings(_of_similar_length(known, words)), asked, on)
         .groupBy(*on)
         .agg(
             F.min("candidate").alias("candidate"),

@@ -1,10 +1,10 @@
 """The fielded index over book records, as tables.
 
-Postings are computed inside each record's row and stay in its partition, so building them needs no
-shuffle and a term that every book holds is no hot spot.
+Postings are computed inside each record's row, so a term that every book holds is no hot spot.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from litdex.functions.arrays import or_empty, term_counts, term_positions
 from litdex.functions.clauses import FIELDS
 from litdex.functions.scoring import bm25_idf, bm25_tf
 from litdex.functions.text import field_terms
-from litdex.operators.joins import fetch, narrow_scan, skew_join
+from litdex.operators.joins import fetch, fetch_saved, skew_join, touched_rows
 from litdex.operators.near_words import join_by_beginning
 from litdex.operators.records import SHOWN_VALUES
 from litdex.sources.scratch import materialize
@@ -45,9 +45,13 @@ class RecordIndex(ABC):
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         """Join ``wanted`` to each ``term`` that starts with ``beginning``; ``tf`` adds up per ``record_id``."""
 
+    def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
+        """Add the named stored values of each hit's ``record_id``."""
+        return fetch(hits, self.records.select("record_id", *names), "record_id")
+
     def with_book(self, hits: DataFrame) -> DataFrame:
         """Add the ``title`` and ``author`` of each hit's ``record_id``."""
-        return fetch(hits, self.records.select("record_id", "title", "author"), "record_id")
+        return self.with_stored(hits, "title", "author")
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Join the postings to ``wanted`` on ``field`` and ``term``."""
@@ -55,7 +59,7 @@ class RecordIndex(ABC):
 
     def look_up_weighted(self, wanted: DataFrame) -> DataFrame:
         """Like ``look_up``, with each posting's BM25 ``weight``."""
-        found = materialize(skew_join(self.postings_near(wanted), wanted.select(*TERM_KEY), TERM_KEY, "left_semi"))
+        found = materialize(touched_rows(self.postings_near(wanted), wanted, TERM_KEY))
         one_row_per_field = (
             self.field_lengths()
             .groupBy("field")
@@ -70,11 +74,18 @@ class RecordIndex(ABC):
 
 @dataclass(frozen=True)
 class SavedRecordIndex(RecordIndex):
-    """An index whose ``term_vectors``, postings and ``term_statistics`` have been written out."""
+    """An index whose ``term_vectors``, postings and ``term_statistics`` have been written out.
+
+    The two readers return all rows of their table, or given some wanted rows those near them.
+    """
 
     vectors: DataFrame
-    postings: DataFrame
     terms: DataFrame
+    read_records: Callable[..., DataFrame]
+    read_postings: Callable[..., DataFrame]
+
+    def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
+        return fetch_saved(hits, self.records.select("record_id", *names), "record_id", self.read_records)
 
     def vocabulary(self) -> DataFrame:
         return self.terms.select(*TERM_KEY)
@@ -83,7 +94,7 @@ class SavedRecordIndex(RecordIndex):
         return self.vectors.select("field", "length")
 
     def postings_near(self, wanted: DataFrame) -> DataFrame:
-        return narrow_scan(self.postings, wanted, TERM_KEY)
+        return self.read_postings(wanted)
 
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         return self.look_up(materialize(join_by_beginning(self.vocabulary(), wanted, beginning)))
@@ -103,7 +114,7 @@ class ScannedRecordIndex(RecordIndex):
 
     def postings_near(self, wanted: DataFrame) -> DataFrame:
         return (
-            skew_join(self._occurrences(), wanted.select(*TERM_KEY), TERM_KEY, "left_semi")
+            touched_rows(self._occurrences(), wanted, TERM_KEY)
             .groupBy(*TERM_KEY, "record_id", "length")
             .agg(F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions"))
         )

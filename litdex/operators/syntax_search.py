@@ -1,83 +1,106 @@
 """Ranked search with groups, boosts, wildcards, fuzzy words, loose phrases and fields in one text.
 
+``litdex.functions.syntax`` describes what can be typed. A word is met by any of its terms, and a word
+or phrase without terms is ignored. A group, like the whole search, is met by all its required parts,
+no excluded one and at least one part. Words and phrases score the weights of their terms, wildcards
+and fuzzy words 1, and groups the sum of their parts; each is multiplied by its boost.
+
 All parts of all queries are looked up in one join; groups are then settled from the innermost
 outwards, with one aggregation per level of nesting.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litdex.functions.scoring import best_first
-from litdex.functions.syntax import syntax_nodes
-from litdex.functions.text import split_terms
+from litdex.functions.scoring import best_first, idf
+from litdex.functions.syntax import syntax_parts
+from litdex.operators.abstract_search import PAIR, RESULTS, best_by, with_tfidf_score
+from litdex.operators.document_index import ABSTRACT_FIELD, NAME_FIELDS, DocumentIndex
 from litdex.operators.joins import skew_join
-from litdex.operators.near_words import MAX_EDITS, join_by_beginning, join_within_two_edits
-from litdex.operators.ranking import rank_within
+from litdex.operators.near_words import join_by_beginning, join_within_two_edits
+from litdex.operators.ranking import rank_within, top_k
 from litdex.operators.record_index import RecordIndex
-from litdex.operators.term_search import meets_signs
 from litdex.sources.scratch import materialize, materialize_measuring
 
-_PLACE_IN_GROUP = ("query_id", "parent", "depth", "sign", "n_required")
+_PLACE_IN_GROUP = ("query_id", "parent_no", "depth", "role", "n_required")
 _LEVELS_PER_PLAN = 4
 
 
-def search(index: RecordIndex, queries: DataFrame) -> DataFrame:
-    """Return ``(query_id, record_id, rank, score, title, author)`` for every record that matches.
+def search_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
+    """Return ``(query_id, record_id, rank, score, title, author)`` for every record that matches, ranked by BM25."""
+    found = index.with_book(match_records(index, queries, weighted=True))
+    ranked = rank_within(found, ["query_id"], [best_first("score"), "record_id"], index.n_records)
+    return ranked.select("query_id", "record_id", "rank", "score", "title", "author")
 
-    ``litdex.functions.syntax`` describes what can be typed. A part scores its terms' BM25 weights
-    times its boost, a wildcard or fuzzy word only its best term's, and a group the sum of its parts.
-    """
-    parsed = queries.select("query_id", F.inline(syntax_nodes(F.col("query_text"), F.col("search_field"))))
-    nodes, deepest = materialize_measuring(parsed, F.max("depth"))
-    groups = nodes.where(F.col("kind") == "group")
-    part_hits = _hit_parts(index, nodes)
-    if deepest > 1:
-        part_hits = materialize(part_hits)
 
-    hits = part_hits.where(F.col("depth") == deepest)
-    for depth in reversed(range(1, deepest)):
-        settled = skew_join(_settle_groups(hits), groups, ["query_id", "node"])
-        hits = _as_hits(settled).unionByName(part_hits.where(F.col("depth") == depth))
-        if depth % _LEVELS_PER_PLAN == 0:
-            hits = materialize(hits)
+def match_records(index: RecordIndex, queries: DataFrame, *, weighted: bool) -> DataFrame:
+    """Return ``(query_id, record_id, score)`` for every record that matches; terms weigh their BM25, or else 1."""
+    parts, deepest = _read_parts(queries)
+    wanted = _wanted_terms(parts, index.vocabulary())
+    postings = index.look_up_weighted(wanted) if weighted else index.look_up(wanted).withColumn("weight", F.lit(1.0))
+    hits = _score_parts(postings, "record_id", F.struct("offset", "positions"))
+    hits = hits.where((F.col("kind") != "phrase") | _within_reach(F.col("found"), F.col("slack")))
+    return _settle(hits, parts, deepest, "record_id")
 
-    found = index.with_book(_settle_groups(hits))
-    ranked = rank_within(found, ["query_id"], [best_first("score"), "record_id"], index.n_records)
-    return ranked.select("query_id", "record_id", "rank", "score", "title", "author")
 
+def search_documents(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) -> DataFrame:
+    """Take each query's ``k`` matching files of greatest ``weight``, and rank them by the TF-IDF of their abstracts.
+
+    Parts without a field search the abstract, and terms weigh their IDF. The index has no positions,
+    so a phrase needs its terms anywhere in the field. ``n_hits`` counts all files that match.
+    """
+    parts, deepest = _read_parts(queries.withColumn("search_field", F.lit(ABSTRACT_FIELD)))
+    postings = index.look_up_counted(_wanted_terms(parts, index.vocabulary()), ABSTRACT_FIELD, *NAME_FIELDS)
+    hits = _score_parts(postings.withColumn("weight", idf(index.n_documents, F.col("df"))), "file_id", F.col("offset"))
+    matches = materialize(_settle(hits, parts, deepest, "file_id").withColumnRenamed("score", "weight"))
+    totals = matches.groupBy("query_id").agg(F.count("*").alias("n_hits"))
+
+    asked = parts.where(_is_typed() & (F.col("field") == ABSTRACT_FIELD) & ~F.col("is_unwanted"))
+    words = F.sort_array(F.flatten(F.collect_list("terms")))
+    texts = materialize(asked.groupBy("query_id").agg(F.array_join(words, " ").alias("query_text")))
+    scored = with_tfidf_score(index, texts, best_by(matches, "weight", k).drop("rank").join(totals, "query_id"))
+    ranked = top_k(scored, ["query_id"], [best_first("score"), best_first("weight"), "file_id"], k)
+    return ranked.select(*PAIR, "rank", "score", "weight", "n_hits", "kind", "title", "author")
 
-def _wanted_terms(index: RecordIndex, nodes: DataFrame) -> DataFrame:
-    """List the index terms that each part stands for, with ``offset`` in a phrase or edit ``distance``."""
-    kind, text = F.col("kind"), F.col("text")
-    dictionary = index.vocabulary()
-    each_term = F.posexplode(split_terms(text)).alias("offset", "term")
-    typed = nodes.where(kind.isin("word", "phrase")).select("*", each_term)
 
-    wildcards = nodes.where(kind == "wildcard").withColumn("beginning", F.regexp_extract(text, r"\A[^*?]*", 0))
-    like_pattern = F.translate(F.regexp_replace(text, r"[\\%_]", r"\\$0"), "*?", "%_")
-    expanded = join_by_beginning(dictionary, wildcards, "beginning").where(F.like("term", like_pattern))
+def _is_typed() -> Column:
+    """Tell whether a part stands for its own terms, not for those that resemble it."""
+    return F.col("kind").isin("word", "phrase")
 
-    near = join_within_two_edits(dictionary, nodes.where(kind == "fuzzy").withColumn("word", text))
-    near = near.where(F.col("distance") <= F.coalesce("reach", F.lit(MAX_EDITS)))
-    inexact = expanded.drop("beginning").unionByName(near.drop("word"), allowMissingColumns=True)
-    return materialize(typed.unionByName(inexact, allowMissingColumns=True))
 
+def _read_parts(queries: DataFrame) -> tuple[DataFrame, int]:
+    """Return the parts that count, each with the ``n_required`` of its group, and their greatest depth."""
+    parts = queries.select("query_id", F.inline_outer(syntax_parts(F.col("query_text"), F.col("search_field"))))
+    n_required = F.count_if(F.col("role") == "required").over(Window.partitionBy("query_id", "parent_no"))
+    counted = parts.where(~_is_typed() | (F.size("terms") > 0)).withColumn("n_required", n_required)
+    return materialize_measuring(counted, F.max("depth"))
 
-def _hit_parts(index: RecordIndex, nodes: DataFrame) -> DataFrame:
-    """Return one scored row per record and part, other than a group, that the record has."""
+
+def _wanted_terms(parts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """List the index terms that each part stands for, with their ``offset`` among its ``n_terms``."""
     kind = F.col("kind")
-    weight = F.col("weight") / (1 + F.zeroifnull("distance"))
-    scored = (
-        index.look_up_weighted(_wanted_terms(index, nodes))
-        .groupBy(*_PLACE_IN_GROUP, "node", "kind", "text", "reach", "boost", "record_id")
+    asked = parts.select("*", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "word"))
+    asked = asked.drop("terms")
+
+    wildcards = asked.where(kind == "wildcard").withColumn("beginning", F.regexp_extract("word", r"\A[^*?]*", 0))
+    like_pattern = F.translate(F.regexp_replace("word", r"[\\%_]", r"\\$0"), "*?", "%_")
+    expanded = join_by_beginning(vocabulary, wildcards, "beginning").where(F.like("term", like_pattern))
+    near = join_within_two_edits(vocabulary, asked.where(kind == "fuzzy")).where("distance <= slack")
+    typed = asked.where(_is_typed()).withColumn("term", F.col("word"))
+    return materialize(typed.unionByName(expanded.drop("beginning")).unionByName(near.drop("distance")).drop("word"))
+
+
+def _score_parts(postings: DataFrame, item: str, trace: Column) -> DataFrame:
+    """Return one scored row per item and part that it has; ``found`` lists the ``trace`` of a phrase's terms."""
+    is_phrase = F.col("kind") == "phrase"
+    return (
+        postings.groupBy(*_PLACE_IN_GROUP, "part_no", "kind", "n_terms", "slack", "boost", item)
         .agg(
-            F.when(kind.isin("word", "phrase"), F.sum(weight)).otherwise(F.max(weight)).alias("score"),
-            F.sort_array(F.collect_list(F.when(kind == "phrase", F.struct("offset", "positions")))).alias("terms"),
+            F.when(_is_typed(), F.sum("weight")).otherwise(1.0).alias("score"),
+            F.sort_array(F.collect_list(F.when(is_phrase, trace))).alias("found"),
         )
+        .where(~is_phrase | (F.size("found") == F.col("n_terms")))
     )
-    has_all_terms = F.size("terms") == F.size(split_terms(F.col("text")))
-    is_phrase = has_all_terms & _within_reach(F.col("terms"), F.zeroifnull("reach"))
-    return _as_hits(scored.where((kind != "phrase") | is_phrase))
 
 
 def _within_reach(terms: Column, reach: Column) -> Column:
@@ -94,15 +117,28 @@ def _within_reach(terms: Column, reach: Column) -> Column:
     return F.exists(terms, lambda term: F.exists(term["positions"], lambda position: fits(position - term["offset"])))
 
 
-def _settle_groups(hits: DataFrame) -> DataFrame:
-    """Return ``(query_id, node, record_id, score)`` for the groups that their parts' hits satisfy."""
-    return (
-        hits.groupBy("query_id", "parent", "n_required", "record_id")
-        .agg(meets_signs(F.col("sign")).alias("meets"), F.sum("score").alias("score"))
-        .where("meets")
-        .select("query_id", F.col("parent").alias("node"), "record_id", "score")
-    )
+def _settle(scored: DataFrame, parts: DataFrame, deepest: int, item: str) -> DataFrame:
+    """Combine the scored parts, group by group, into ``(query_id, item, score)``."""
 
+    def as_hits(rows: DataFrame) -> DataFrame:
+        return rows.select(*_PLACE_IN_GROUP, item, (F.col("score") * F.col("boost")).alias("score"))
 
-def _as_hits(scored: DataFrame) -> DataFrame:
-    return scored.select(*_PLACE_IN_GROUP, "record_id", (F.col("score") * F.col("boost")).alias("score"))
+    def met_groups(hits: DataFrame) -> DataFrame:
+        role = F.col("role")
+        is_met = (F.count_if(role == "required") == F.col("n_required")) & ~F.bool_or(role == "excluded")
+        return (
+            hits.groupBy("query_id", "parent_no", "n_required", item)
+            .agg(is_met.alias("is_met"), F.sum("score").alias("score"))
+            .where("is_met")
+            .select("query_id", F.col("parent_no").alias("part_no"), item, "score")
+        )
+
+    groups = parts.where(F.col("kind") == "group")
+    part_hits = materialize(as_hits(scored)) if deepest > 1 else as_hits(scored)
+    hits = part_hits.where(F.col("depth") == deepest)
+    for depth in reversed(range(1, deepest)):
+        settled = skew_join(met_groups(hits), groups, ["query_id", "part_no"])
+        hits = as_hits(settled).unionByName(part_hits.where(F.col("depth") == depth))
+        if depth % _LEVELS_PER_PLAN == 0:
+            hits = materialize(hits)
+    return met_groups(hits).drop("part_no")

@@ -8,11 +8,10 @@ from litdex.plans.extraction import write_documents, write_record_file
 from litdex.plans.indexing import build_document_index, build_record_index
 from litdex.plans.searching import run_searches
 from litdex.sources.tables import read_queries
-from litdex.sources.xml_dump import Dump
 
 
 def run_fielded_chain(
-    spark: SparkSession, dump: Dump, stop_words: str, queries: str, output: str, *, search_only: bool = False
+    spark: SparkSession, dump: str, stop_words: str, queries: str, output: str, *, search_only: bool = False
 ) -> DataFrame:
     """Write ``records``, ``index`` and ``results`` below ``output``, and return the results.
 
@@ -29,7 +28,7 @@ def run_fielded_chain(
 
 
 def run_abstract_chain(
-    spark: SparkSession, dump: Dump, genres: str, stop_words: str, queries: str, output: str
+    spark: SparkSession, dump: str, genres: str, stop_words: str, queries: str, output: str
 ) -> DataFrame:
     """Write ``documents``, ``index`` and ``results`` below ``output``, and return the results."""
     genre_list, stop_list = WordList.read(spark, genres), WordList.read(spark, stop_words)

@@ -6,18 +6,17 @@ from litdex.functions.facts import DEFAULT_RULES, FactRules
 from litdex.operators.catalogue import as_records, enrich_books, find_entities
 from litdex.operators.documents import build_documents
 from litdex.operators.word_lists import WordList
-from litdex.sources.record_files import read_record_files, write_records
+from litdex.sources.record_files import RECORD_FILE, read_record_files, write_records
 from litdex.sources.scratch import materialize
-from litdex.sources.store import Store, Table
-from litdex.sources.xml_dump import Dump, land_pages
+from litdex.sources.store import NothingSavedError, Store, Table, find_export
+from litdex.sources.xml_dump import land_pages
 
 DOCUMENTS = Table("documents", partition_by=("kind",))
-RECORD_FILE = "record_file"
 
 
 def write_documents(
     spark: SparkSession,
-    dump: Dump,
+    dump: str,
     genres: WordList,
     stop_words: WordList,
     output: str,
@@ -32,7 +31,15 @@ def write_documents(
         return commit.write(DOCUMENTS, build_documents(land_pages(commit, dump), genres, stop_words, rules))
 
 
-def write_record_file(spark: SparkSession, dump: Dump, output: str, rules: FactRules = DEFAULT_RULES) -> DataFrame:
+def read_documents(spark: SparkSession, output: str) -> DataFrame:
+    """Return the documents of the latest run of ``write_documents``, given its output or its ``documents`` folder."""
+    export = find_export(spark, output, DOCUMENTS.name)
+    if not export:
+        raise NothingSavedError(f"No documents have been exported to {output}.")
+    return export.read(DOCUMENTS)
+
+
+def write_record_file(spark: SparkSession, dump: str, output: str, rules: FactRules = DEFAULT_RULES) -> DataFrame:
     """Write one record per book and matching writer of the dump, and return each ``record_text`` read back.
 
     Invalid elements are quarantined beside the records, and the whole replaces the output of any
@@ -41,4 +48,4 @@ def write_record_file(spark: SparkSession, dump: Dump, output: str, rules: FactR
     with Store(spark, output).replace() as commit:
         entities = materialize(find_entities(land_pages(commit, dump), "lead", lookup=rules.lookup))
         write_records(as_records(enrich_books(entities, "lead")), commit.new_folder(RECORD_FILE))
-    return read_record_files(spark, commit.folder(RECORD_FILE))
+    return read_record_files(spark, output)

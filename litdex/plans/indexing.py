@@ -1,6 +1,7 @@
 """Build, save and open the two search indexes and the summaries for hit estimates."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,13 @@ from litdex.operators.document_index import (
     ABSTRACT_FIELD,
     STORED_VALUES,
     SavedDocumentIndex,
+    document_frequencies,
     document_postings,
     occurrences,
     word_frequencies,
 )
 from litdex.operators.joins import touched_rows
+from litdex.operators.ranking import number_in_order
 from litdex.operators.record_index import (
     TERM_KEY,
     SavedRecordIndex,
@@ -25,15 +28,19 @@ from litdex.operators.record_index import (
 from litdex.operators.records import stored_values
 from litdex.operators.sketches import sketch_postings
 from litdex.operators.word_lists import WordList
-from litdex.sources.store import Commit, NothingSavedError, Snapshot, Store, Table
+from litdex.plans.extraction import DOCUMENTS
+from litdex.plans.validation import check_documents
+from litdex.sources.document_files import as_parsed, read_document_folder
+from litdex.sources.store import Commit, NothingSavedError, Snapshot, Store, Table, find_export
 
-RECORDS = Table("records")
+RECORDS = Table("records", bucket_by=("record_id",))
 VECTORS = Table("vectors")
-POSTINGS = Table("postings", partition_by=("field",), sort_by=("term",))
-TERMS = Table("terms", key=TERM_KEY)
+POSTINGS = Table("postings", partition_by=("field",), sort_by=("term",), bucket_by=("term",))
+TERMS = Table.keyed("terms", "term", "field")
 
-STORED_DOCUMENTS = Table("documents")
-FREQUENCIES = Table("frequencies")
+STORED_DOCUMENTS = Table("documents", bucket_by=("file_id",))
+DOCUMENT_TERMS = Table("terms", sort_by=("term",), bucket_by=("term",))
+FREQUENCIES = Table("frequencies", sort_by=("word",), bucket_by=("word",))
 SKETCHES = Table("sketches")
 
 log = logging.getLogger(__name__)
@@ -53,7 +60,7 @@ def add_records(commit: Commit, records: DataFrame, stop_words: WordList) -> Non
     postings = invert(commit.write(VECTORS, term_vectors(stored)))
     terms = term_statistics(postings)
     if commit.has(TERMS):
-        terms = merge_term_statistics(terms.unionByName(touched_rows(commit.read(TERMS), postings, TERM_KEY)))
+        terms = merge_term_statistics(terms.unionByName(touched_rows(commit.read(TERMS, postings), postings, TERM_KEY)))
     run_together(commit.spark, lambda: commit.write(POSTINGS, postings), lambda: commit.write(TERMS, terms))
 
 
@@ -64,8 +71,9 @@ def open_record_index(spark: SparkSession, path: str) -> SavedRecordIndex:
         records=saved.read(RECORDS),
         n_records=saved.note("n_records"),
         vectors=saved.read(VECTORS),
-        postings=saved.read(POSTINGS),
         terms=saved.read(TERMS),
+        read_records=partial(saved.read, RECORDS),
+        read_postings=partial(saved.read, POSTINGS),
     )
 
 
@@ -75,21 +83,33 @@ def build_document_index(documents: DataFrame, path: str) -> SavedDocumentIndex:
         stored = commit.write_counting(STORED_DOCUMENTS, documents.select(*STORED_VALUES), "n_documents")
         run_together(
             commit.spark,
-            lambda: commit.write(POSTINGS, document_postings(stored)),
+            lambda: commit.write(DOCUMENT_TERMS, document_frequencies(commit.write(POSTINGS, document_postings(stored)))),
             lambda: commit.write(FREQUENCIES, word_frequencies(occurrences(stored))),
         )
     log.info("Indexed %d documents at %s", commit.notes["n_documents"], path)
     return open_document_index(documents.sparkSession, path)
 
 
+def index_saved_documents(spark: SparkSession, location: str, path: str) -> SavedDocumentIndex:
+    """Index at ``path`` the documents at ``location``: an export of ``write_documents``, or one text file each."""
+    if export := find_export(spark, location, DOCUMENTS.name):
+        documents = number_in_order(as_parsed(export.read(DOCUMENTS)), ["file_name", "kind"], "file_id")
+    else:
+        files = number_in_order(read_document_folder(spark, location), ["file_name", "folder"], "file_id")
+        documents = check_documents(files, f"{path}/_report")
+    return build_document_index(documents, path)
+
+
 def open_document_index(spark: SparkSession, path: str) -> SavedDocumentIndex:
     """Open the document index saved at ``path``; raise ``NothingSavedError`` if there is none."""
     saved = _saved_index(spark, path, FREQUENCIES)
     return SavedDocumentIndex(
         documents=saved.read(STORED_DOCUMENTS),
         n_documents=saved.note("n_documents"),
-        postings=saved.read(POSTINGS),
-        frequencies=saved.read(FREQUENCIES),
+        read_documents=partial(saved.read, STORED_DOCUMENTS),
+        read_postings=partial(saved.read, POSTINGS),
+        read_terms=partial(saved.read, DOCUMENT_TERMS),
+        read_frequencies=partial(saved.read, FREQUENCIES),
     )
 
 

@@ -1,29 +1,35 @@
 """Load a dump of many files into one page table, in steps that survive a stop."""
 
 import logging
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.operators.joins import touched_rows
 from litdex.sources.files import Location
 from litdex.sources.store import Commit, Store, Table
-from litdex.sources.xml_dump import Dump, land_pages
+from litdex.sources.xml_dump import land_pages
 
-LOADED_PAGES = Table("pages", key=("page_id",))
+LOADED_PAGES = Table.keyed("pages", "page_id")
+LOADED_FILES = Table("loaded_files")
 _LOADED_SCHEMA = "page_id bigint, revision_id bigint, title string, wikitext string, n_elements bigint"
 
 log = logging.getLogger(__name__)
 
 
-def pending_files(spark: SparkSession, dump: Dump, output: str) -> dict[str, str]:
+def pending_files(spark: SparkSession, dump: str, output: str) -> dict[str, str]:
     """Map the names of the dump's files that ``output`` has not loaded yet to their paths."""
-    loaded = set(Store(spark, output).head().notes.get("loaded_files", ()))
-    return {name: path for name, path in Location(spark, dump.path).children().items() if name not in loaded}
+    files, saved = Location(spark, dump).children(), Store(spark, output).head()
+    if not saved.has(LOADED_FILES):
+        return files
+    pending = _file_names(spark, files).join(saved.read(LOADED_FILES), "name", "left_anti")
+    return {name: files[name] for (name,) in sorted(pending.collect())}
 
 
 def load_dump(
-    spark: SparkSession, dump: Dump, output: str, *, max_files: int | None = None, files_per_step: int = 256
+    spark: SparkSession, dump: str, output: str, *, max_files: int | None = None, files_per_step: int = 256
 ) -> int:
     """Upsert the pages of up to ``max_files`` pending files, and return how many files were loaded.
 
@@ -34,8 +40,8 @@ def load_dump(
     for start in range(0, len(pending), files_per_step):
         files = dict(pending[start : start + files_per_step])
         with Store(spark, output).update() as commit:
-            _upsert_pages(commit, land_pages(commit, dump, list(files.values())))
-            commit.notes.setdefault("loaded_files", []).extend(files)
+            _upsert_pages(commit, land_pages(commit, list(files.values())))
+            commit.write_counting(LOADED_FILES, _file_names(spark, files).coalesce(1), "n_loaded_files")
         log.info("Loaded %d of %d pending dump files into %s", start + len(files), len(pending), output)
     return len(pending)
 
@@ -46,11 +52,15 @@ def read_loaded_pages(spark: SparkSession, output: str) -> DataFrame:
     return saved.read(LOADED_PAGES) if saved.has(LOADED_PAGES) else spark.createDataFrame([], _LOADED_SCHEMA)
 
 
+def _file_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"name": pa.array(list(names), pa.string())}))
+
+
 def _upsert_pages(commit: Commit, pages: DataFrame) -> None:
     """Keep each page's greatest revision and count all the elements that it came in."""
     versions = pages.drop("revised_at").withColumn("n_elements", F.lit(1))
     if commit.has(LOADED_PAGES):
-        versions = versions.unionByName(touched_rows(commit.read(LOADED_PAGES), pages, ["page_id"]))
+        versions = versions.unionByName(touched_rows(commit.read(LOADED_PAGES, pages), pages, ["page_id"]))
     winners = versions.groupBy("page_id").agg(
         F.max(F.struct("revision_id", "wikitext", "title")).alias("winner"), F.sum("n_elements").alias("n_elements")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from litdex.operators.revisions import is_deletion, winning_edits
 from litdex.sources.store import Store, Table
 
-PAGES = Table("pages", key=("page_id",))
+PAGES = Table.keyed("pages", "page_id")
 
 _REVISION = ("page_id", "revision_id", "revised_at", "title", "wikitext")
 
@@ -23,7 +23,7 @@ def merge_edits(edits: DataFrame, path: str) -> None:
     Only the changed pages are written. A deleted page leaves a marked row that outranks late edits.
     """
     with Store(edits.sparkSession, path).update() as commit:
-        winners = winning_edits(edits, commit.read(PAGES), "origin")
+        winners = winning_edits(edits, commit.read(PAGES, edits), "origin")
         origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
         commit.write(PAGES, winners.select(*_REVISION, origin.alias("origin"), is_deletion().alias("deleted")))
 

@@ -15,11 +15,15 @@ from litdex.sources.results import book_block, save_results, score_line
 
 @dataclass(frozen=True)
 class Mode:
-    """A kind of search: the index it needs, how it is answered and, if it is ranked, how a hit is shown."""
+    """A kind of search: the index it needs, how it is answered and, if it is ranked, how a hit is shown.
+
+    It answers the searches of a batch that bear its own name as their mode, or else ``typed_as``.
+    """
 
     open_index: Callable[[SparkSession, str], Any]
     search: Callable[[Any, DataFrame], DataFrame]
     layout: Callable[[], Column] | None = None
+    typed_as: str | None = None
 
     def answer(self, queries: DataFrame, index_path: str) -> DataFrame:
         """Return the hits of ``queries`` in the index saved at ``index_path``."""
@@ -33,12 +37,14 @@ def _search_abstracts(index: DocumentIndex, queries: DataFrame) -> DataFrame:
 
 MODES = {
     "fielded": Mode(open_record_index, fielded_search.search, book_block),
-    "syntax": Mode(open_record_index, syntax_search.search, score_line),
+    "operators": Mode(open_record_index, fielded_search.search_with_operators, book_block, typed_as="fielded"),
+    "syntax": Mode(open_record_index, syntax_search.search_records, score_line),
     "phrase": Mode(open_record_index, term_search.find_phrases),
     "boolean": Mode(open_record_index, term_search.find_required_excluded),
     "prefix": Mode(open_record_index, term_search.find_prefixes),
     "fuzzy": Mode(open_record_index, term_search.find_fuzzy),
     "abstract": Mode(open_document_index, _search_abstracts, score_line),
+    "document": Mode(open_document_index, syntax_search.search_documents, score_line),
     "writer": Mode(open_document_index, abstract_search.search_writers),
     "names": Mode(open_document_index, abstract_search.search_names),
 }
@@ -51,5 +57,5 @@ def of_mode(queries: DataFrame, mode: str) -> DataFrame:
 
 def run_searches(queries: DataFrame, mode: str, index_path: str, output: str) -> DataFrame:
     """Answer the searches of one of the ``MODES``, publish the results at ``output`` and return the hits."""
-    asked = of_mode(queries, mode)
+    asked = of_mode(queries, MODES[mode].typed_as or mode)
     return save_results(asked, MODES[mode].answer(asked, index_path), MODES[mode].layout, output)

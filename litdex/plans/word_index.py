@@ -12,9 +12,9 @@ from litdex.sources.scratch import materialize
 from litdex.sources.store import Commit, Snapshot, Store, Table
 
 # The revision and words that stand for every page, deleted ones included.
-INDEXED_PAGES = Table("pages", key=("page_id",))
+INDEXED_PAGES = Table.keyed("pages", "page_id")
 ENTRIES = Table("entries", key=("page_id",), sort_by=("word",))
-FREQUENCIES = Table("frequencies", key=("word",))
+FREQUENCIES = Table.keyed("frequencies", "word")
 
 
 def build_word_index(pages: DataFrame, genres: WordList, stop_words: WordList, path: str) -> Snapshot:
@@ -30,7 +30,7 @@ def build_word_index(pages: DataFrame, genres: WordList, stop_words: WordList, p
 def update_word_index(edits: DataFrame, genres: WordList, stop_words: WordList, path: str) -> Snapshot:
     """Replace the entries of the pages that the feed changes, and adjust the statistics by the difference."""
     with Store(edits.sparkSession, path).update() as commit:
-        standing = commit.read(INDEXED_PAGES)
+        standing = commit.read(INDEXED_PAGES, edits)
         edited = commit.write(INDEXED_PAGES, _read_words(winning_edits(edits, standing), genres, stop_words))
         replaced = touched_rows(standing, edited, ["page_id"])
         run_together(
@@ -45,7 +45,7 @@ def update_word_index(edits: DataFrame, genres: WordList, stop_words: WordList,
 def _adjust_frequencies(commit: Commit, added: DataFrame, removed: DataFrame) -> None:
     gained, lost = _frequency_changes(_entries(added), 1), _frequency_changes(_entries(removed), -1)
     changes = materialize(_sum_frequencies(gained.unionByName(lost)).where("cf != 0 OR n_books != 0"))
-    after = _sum_frequencies(changes.unionByName(touched_rows(commit.read(FREQUENCIES), changes, ["word"])))
+    after = _sum_frequencies(changes.unionByName(touched_rows(commit.read(FREQUENCIES, changes), changes, ["word"])))
     commit.write(FREQUENCIES, after.where(F.col("cf") > 0), clear=changes)
 
 

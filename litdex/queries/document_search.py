@@ -1,4 +1,4 @@
-"""Queries that answer the batch in ``search_queries`` from the document files, and rate the answers."""
+"""Queries that answer the batches of searches from the document files, and rate the answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ def abstract_search_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.drop("file_name")
 
 
+def document_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the document index, answer the searches with fields and operators, and rank the 100 best files of each."""
+    inputs, index = Inputs(spark, data_dir), scratch_path(spark, "index")
+    build_document_index(inputs.documents(), index)
+    return run_searches(inputs.table("operator_queries"), "document", index, scratch_path(spark, "results"))
+
+
 def abstract_search_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all books for each plain search by cosine-normalised TF-IDF, and keep the best 100."""
     inputs = Inputs(spark, data_dir)

@@ -22,7 +22,7 @@ def unrecognised_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the index that tells which files hold each term, and list its postings."""
-    return build_document_index(Inputs(spark, data_dir).documents(), scratch_path(spark, "index")).postings
+    return build_document_index(Inputs(spark, data_dir).documents(), scratch_path(spark, "index")).read_postings()
 
 
 def collection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

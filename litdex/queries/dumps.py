@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from litdex.plans.chains import run_abstract_chain, run_fielded_chain
 from litdex.plans.extraction import write_documents, write_record_file
+from litdex.plans.indexing import index_saved_documents
 from litdex.plans.loading import load_dump, pending_files, read_loaded_pages
 from litdex.queries.inputs import Inputs
 from litdex.sources.record_files import RECORD_FIELDS, parse_records
@@ -44,6 +45,14 @@ def dump_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.withColumnRenamed("histogram", "histogram_size")
 
 
+def dump_to_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the dump's documents, index that export in a run of its own, and list the postings with their titles."""
+    inputs, export = Inputs(spark, data_dir), scratch_path(spark, "export")
+    write_documents(spark, inputs.dump(), inputs.genres(), inputs.stop_words(), export)
+    index = index_saved_documents(spark, export, scratch_path(spark, "index"))
+    return index.read_postings().join(index.documents, "file_id").select("field", "term", "kind", "file_name", "title")
+
+
 def dump_to_record_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dump's books with their authors' countries as a record file, and list its records."""
     texts = write_record_file(spark, Inputs(spark, data_dir).dump(), scratch_path(spark, "records"))

@@ -16,7 +16,7 @@ from litdex.sources.document_files import parse_documents
 from litdex.sources.record_files import parse_records
 from litdex.sources.scratch import materialize_measuring, scratch_path
 from litdex.sources.tables import read_table, read_text_table
-from litdex.sources.xml_dump import Dump, write_dump
+from litdex.sources.xml_elements import write_dump
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Inputs:
         """Return the batch's searches of one mode."""
         return of_mode(self.table("search_queries"), mode)
 
-    def dump(self) -> Dump:
+    def dump(self) -> str:
         """Lay the ``dump_xml`` elements out as dump files in the scratch folder."""
         return write_dump(self.texts("dump_xml"), scratch_path(self.spark, "dump"))
 

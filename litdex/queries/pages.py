@@ -83,6 +83,12 @@ def book_abstract_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return worded.select("page_id", "words", F.array_size("words").alias("n_words"))
 
 
+def book_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each book the readable text of its plot section, with its number of words."""
+    plots = _books(Inputs(spark, data_dir)).select("page_id", "title", sections.plot(F.col("wikitext")).alias("plot"))
+    return plots.withColumn("n_words", F.regexp_count("plot", F.lit("[^ ]+")))
+
+
 def book_word_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lower-cased word in each book's abstract."""
     return documents.count_words(book_abstract_words(spark, data_dir), "page_id")

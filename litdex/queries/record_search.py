@@ -1,12 +1,14 @@
-"""Queries that answer the batch in ``search_queries`` from the book records."""
+"""Queries that answer the batches of searches from the book records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from litdex.functions.syntax import syntax_parts
 from litdex.operators import fielded_search as fielded
 from litdex.operators import syntax_search, term_search
 from litdex.operators.record_index import ScannedRecordIndex
 from litdex.plans.indexing import build_record_index
-from litdex.plans.searching import run_searches
+from litdex.plans.searching import of_mode, run_searches
 from litdex.queries.inputs import Inputs
 from litdex.sources.scratch import scratch_path
 
@@ -18,9 +20,12 @@ def split_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fielded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the record index and answer the fielded searches from it, ranked by keyword count."""
-    inputs, index = Inputs(spark, data_dir), scratch_path(spark, "index")
-    build_record_index(inputs.texts("book_records"), inputs.stop_words(), index)
-    return run_searches(inputs.table("search_queries"), "fielded", index, scratch_path(spark, "results"))
+    return _index_and_search(Inputs(spark, data_dir), "search_queries", "fielded")
+
+
+def book_operator_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the record index and answer the fielded searches whose clauses hold operators, with one result per book."""
+    return _index_and_search(Inputs(spark, data_dir), "operator_queries", "operators")
 
 
 def clause_search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +73,21 @@ def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_syntax_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the records for searches that mix groups, boosts, wildcards, loose phrases and fields."""
     inputs = Inputs(spark, data_dir)
-    return syntax_search.search(inputs.record_index(), inputs.searches("syntax"))
+    return syntax_search.search_records(inputs.record_index(), inputs.searches("syntax"))
+
+
+def syntax_query_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each search with operators is read: its groups, phrases and words, with field, role and boost."""
+    inputs = Inputs(spark, data_dir)
+    first, second = (
+        of_mode(inputs.table(name), "syntax").withColumn("source", F.lit(name))
+        for name in ("search_queries", "operator_queries")
+    )
+    parts = F.inline(syntax_parts(F.col("query_text"), F.col("search_field")))
+    return first.unionByName(second).select("source", "query_id", parts).drop("depth", "is_unwanted")
+
+
+def _index_and_search(inputs: Inputs, batch: str, mode: str) -> DataFrame:
+    index = scratch_path(inputs.spark, "index")
+    build_record_index(inputs.texts("book_records"), inputs.stop_words(), index)
+    return run_searches(inputs.table(batch), mode, index, scratch_path(inputs.spark, "results"))

@@ -47,7 +47,7 @@ def record_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the positional index of title, author, genre, country and keywords, and list its postings."""
     inputs = Inputs(spark, data_dir)
     index = build_record_index(inputs.texts("book_records"), inputs.stop_words(), scratch_path(spark, "index"))
-    return index.postings.select(*TERM_KEY, "record_id", "tf", "positions")
+    return index.read_postings().select(*TERM_KEY, "record_id", "tf", "positions")
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

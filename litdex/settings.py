@@ -22,3 +22,6 @@ MAX_GROUP_ROWS = Limit("spark.litdex.maxGroupRows", 250_000)
 
 # A list with more values than this is joined instead of being written into the plan.
 MAX_INLINE_VALUES = Limit("spark.litdex.maxInlineValues", 2_000)
+
+# A saved table that is looked up by key is partitioned into hash buckets of about this size.
+BUCKET_BYTES = Limit("spark.litdex.bucketBytes", 128 << 20)

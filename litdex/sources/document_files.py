@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litdex.functions.text import NOT_SPACE, SPACE, first_match, first_number, replace_each, year_number
+from litdex.functions.text import (
+    NOT_SPACE,
+    SPACE,
+    empty_to_null,
+    first_match,
+    first_number,
+    replace_each,
+    trim,
+    year_number,
+)
 
 MISSING = "none"
 
@@ -45,6 +54,13 @@ def parse_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def as_parsed(exported: DataFrame) -> DataFrame:
+    """Give extracted documents the values that their files would be read as: trimmed, and null where missing."""
+    texts = {name: empty_to_null(trim(F.col(name))) for name in ("title", "abstract", "author", "nationality")}
+    facts = {name: F.nullif(texts[name], F.lit(MISSING)) for name in ("author", "nationality")}
+    return exported.select("file_name", "kind", *(value.alias(name) for name, value in (texts | facts).items()))
+
+
 def unrecognised_files(documents: DataFrame) -> DataFrame:
     """Report ``(file_id, file_name)`` of the parsed files that are neither book nor writer."""
     return documents.where(F.isnull("kind")).select("file_id", "file_name")

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.functions.text import all_matches, replace_each
+from litdex.sources.store import find_export
 
 # The names of a record's lines, in the order they are written.
 RECORD_FIELDS = ("title", "author", "genre", "pub_year", "pages", "abstract", "nationality")
 
+# The name under which a job exports its records.
+RECORD_FILE = "record_file"
+
 _END_OF_RECORD = "\n$\n"
 
 
@@ -21,8 +25,12 @@ def write_records(books: DataFrame, path: str) -> None:
 
 
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """Return one ``record_text`` per record of a file or folder, without the closing line."""
-    chunks = spark.read.text(path, lineSep=_END_OF_RECORD)
+    """Return one ``record_text`` per record of a file or folder, without the closing line.
+
+    Of a job's export only the records of its latest run are read.
+    """
+    export = find_export(spark, path, RECORD_FILE)
+    chunks = spark.read.text(export.folder(RECORD_FILE) if export else path, lineSep=_END_OF_RECORD)
     # The separator misses the closing line of an empty record and one that ends the file.
     closed = F.concat(F.regexp_replace("value", r"\n\$\z", ""), F.lit(_END_OF_RECORD))
     return chunks.select(F.explode(all_matches(closed, r"(?dm)\G(.*?)\n?^\$\n", 1)).alias("record_text"))

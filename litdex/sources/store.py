@@ -7,20 +7,32 @@ One job at a time may write to a store.
 """
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from litdex.settings import BUCKET_BYTES
 from litdex.sources.files import Location
+from litdex.sources.pruning import BUCKET, bucket_of, holds_keys
 
 _COMMIT = "commit"
 _TOMBSTONE = "is_tombstone"
+_MAX_BUCKETS = 16_384
+
+# Beyond this many folders an update merges a table's newest ones, as far back as each is at most
+# _TIER_RATIO times the size of those after it. A row is thus rewritten a logarithmic number of times.
+_MAX_FOLDERS = 4
+_TIER_RATIO = 4
+
+# A table without a key merges only to avoid small files, so it leaves folders of this size alone.
+_SETTLED_BYTES = 1 << 30
 
 
 class NothingSavedError(FileNotFoundError):
@@ -32,21 +44,28 @@ class Table:
     """The name and layout of a saved table.
 
     Without a ``key`` each write appends. With one, a write replaces all earlier rows that share a
-    key with the written ones, so an update costs as much as the change and not as the table.
+    key with the written ones, so an update costs as much as the change and not as the table. Rows
+    are looked up by ``bucket_by``, part of the key if there is one; a large table is partitioned by its hash.
     """
 
     name: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+
+    @classmethod
+    def keyed(cls, name: str, looked_up_by: str, *rest_of_key: str) -> "Table":
+        """Describe a table with a key, bucketed and sorted by the key's first column."""
+        return cls(name, key=(looked_up_by, *rest_of_key), sort_by=(looked_up_by,), bucket_by=(looked_up_by,))
 
 
 @dataclass
 class Snapshot:
     """The content of a store as of one commit; version 0 is the empty store.
 
-    ``parts`` maps each name to its ``folders`` and, for a table, its ``schema`` and ``layout``.
-    ``notes`` holds small figures that belong with the tables, such as row counts.
+    ``parts`` maps each name to its ``folders`` and, for a table, its ``schema``, ``layout`` and the
+    ``bucket_counts`` in use. ``notes`` holds small figures that belong with the tables, such as row counts.
     """
 
     spark: SparkSession
@@ -69,27 +88,39 @@ class Snapshot:
         """Return the folder of the newest write under ``name``, such as a text export or a model."""
         return f"{self.path}/{self._part(name)['folders'][-1]}"
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table's current rows."""
-        folders = self._part(table.name)["folders"]
-        rows = self._scan(table, folders)
-        if table.key and len(folders) > 1:
-            changed = self._scan(table, folders[1:]).groupBy(*table.key).agg(F.max(_COMMIT).alias("newest"))
-            rows = rows.join(changed, list(table.key), "left")
-            rows = rows.where(F.col(_COMMIT) == F.coalesce("newest", _COMMIT))
-        return self._live(table, rows)
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Return the table's current rows; with ``near``, skip most that do not share its ``bucket_by`` values."""
+        part, wanted = self._part(table.name), None
+        if near is not None:
+            schema = StructType.fromJson(part["schema"])
+            names = [*table.bucket_by, *(name for name in table.partition_by if name in near.columns)]
+            keys = near.select(*(F.col(name).cast(schema[name].dataType) for name in names))
+            wanted = holds_keys(keys, table.bucket_by, part.get("bucket_counts", ()))
+        return self._live(table, self._newest(table, part["folders"], wanted))
 
     def _part(self, name: str) -> dict[str, Any]:
         if name not in self.parts:
             raise NothingSavedError(f"No '{name}' has been saved at {self.path}.")
         return self.parts[name]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(self.parts[table.name]["schema"]).add(_COMMIT, "string")
         if table.key:
             schema.add(_TOMBSTONE, "boolean")
+        if table.bucket_by:
+            schema.add(BUCKET, "integer")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows if wanted is None else rows.where(wanted)
+
+    def _newest(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
+        """Return the rows and tombstones of ``folders`` that no later one of them replaces."""
+        rows = self._scan(table, folders, wanted)
+        if table.key and len(folders) > 1:
+            changed = self._scan(table, folders[1:], wanted).groupBy(*table.key).agg(F.max(_COMMIT).alias("newest"))
+            rows = rows.join(changed, list(table.key), "left")
+            rows = rows.where(F.col(_COMMIT) == F.coalesce("newest", _COMMIT))
+        return rows.drop("newest", _COMMIT)
 
     def _live(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.key:
@@ -106,22 +137,18 @@ class Commit(Snapshot):
         self.parts.setdefault(name, {"folders": []})["folders"].append(folder)
         return f"{self.path}/{folder}"
 
-    def drop(self, table: Table) -> None:
-        """Leave the table out of this commit, so that the next write starts it afresh."""
-        self.parts.pop(table.name, None)
-
     def write(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and return just those rows, read back.
 
         The keys in ``clear`` lose their earlier rows even if ``rows`` has no new ones for them.
         """
         schema = rows.schema.jsonValue()
+        # A first write is about as large as its inputs. Later ones get their buckets when they are merged.
+        n_bytes = _input_bytes(rows) if table.bucket_by and not self.has(table) else 0
         if clear is not None:
             tombstones = clear.select(*table.key, F.lit(True).alias(_TOMBSTONE))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.parquet(self.new_folder(table.name), partitionBy=list(table.partition_by))
+        self._write_folder(table, rows, n_bytes)
         part = self.parts[table.name]
         part.update(schema=schema, layout=asdict(table))
         return self._live(table, self._scan(table, part["folders"][-1:]))
@@ -130,9 +157,48 @@ class Commit(Snapshot):
         """Like ``write``, and add the number of rows written to the note ``note``."""
         observation = Observation()
         written = self.write(table, rows.observe(observation, F.count("*").alias("n_rows")))
-        self.notes[note] = self.notes.get(note, 0) + observation.get["n_rows"]
+        # Ahead of the shuffle into buckets, a task that is run again would be counted twice.
+        is_shuffled = max(self.parts[table.name].get("bucket_counts", [1])) > 1
+        self.notes[note] = self.notes.get(note, 0) + (written.count() if is_shuffled else observation.get["n_rows"])
         return written
 
+    def merge_folders(self, *, entirely: bool) -> None:
+        """Merge each table's folders into one, or else only the newest of tables that have too many."""
+        for part in self.parts.values():
+            if "layout" in part and len(part["folders"]) > (1 if entirely else _MAX_FOLDERS):
+                table, folders = Table(**part["layout"]), part["folders"]
+                n_merged, n_bytes = self._newest_tier(table, entirely)
+                if n_merged > 1:
+                    rows = self._newest(table, folders[-n_merged:])
+                    rows = self._live(table, rows) if n_merged == len(folders) else rows
+                    del folders[-n_merged:]
+                    self._write_folder(table, rows.coalesce(n_bytes // BUCKET_BYTES.of(self.spark) + 1), n_bytes)
+
+    def _newest_tier(self, table: Table, entirely: bool) -> tuple[int, int]:
+        """Return the number and the bytes of the newest folders that are worth merging."""
+        n_folders = n_bytes = 0
+        for folder in reversed(self.parts[table.name]["folders"]):
+            size = Location(self.spark, f"{self.path}/{folder}").total_bytes()
+            is_settled = size > _SETTLED_BYTES and not table.key
+            if not entirely and (is_settled or (n_folders and size > _TIER_RATIO * n_bytes)):
+                break
+            n_folders, n_bytes = n_folders + 1, n_bytes + size
+        return n_folders, n_bytes
+
+    def _write_folder(self, table: Table, rows: DataFrame, n_bytes: int) -> None:
+        path, partitions = self.new_folder(table.name), list(table.partition_by)
+        if table.bucket_by:
+            n_buckets = min(2 ** math.ceil(math.log2(max(n_bytes / BUCKET_BYTES.of(self.spark), 1))), _MAX_BUCKETS)
+            part = self.parts[table.name]
+            part["bucket_counts"] = sorted({n_buckets, *part.get("bucket_counts", ())})
+            partitions.append(BUCKET)
+            rows = rows.withColumn(BUCKET, bucket_of(table.bucket_by, n_buckets))
+            # Unlike a repartition, this lets Spark spread a hot bucket over several tasks.
+            rows = rows.hint("rebalance", *partitions) if n_buckets > 1 else rows
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+        rows.write.parquet(path, partitionBy=partitions)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -160,18 +226,14 @@ class Store:
         head = self.head()
         commit = Commit(self.spark, self.path, head.version + 1, head.parts, head.notes)
         yield commit
+        commit.merge_folders(entirely=False)
         self._publish(commit)
 
     def compact(self) -> None:
         """Rewrite each table that updates have spread over several folders as a single one."""
-        parts = self._published_head().parts
+        self._published_head()
         with self.update() as commit:
-            for part in parts.values():
-                if "layout" in part and len(part["folders"]) > 1:
-                    table = Table(**part["layout"])
-                    rows = commit.read(table)
-                    commit.drop(table)
-                    commit.write(table, rows)
+            commit.merge_folders(entirely=True)
 
     def status(self) -> dict[str, Any]:
         """Describe the output: its notes, its ``current`` folders, and ``superseded`` ones that may be expired."""
@@ -198,5 +260,18 @@ class Store:
         draft.rename_to(f"{self.path}/_commits/{commit.version:010d}.json")
 
 
+def find_export(spark: SparkSession, path: str, name: str) -> Snapshot | None:
+    """Return the store that has published ``name``, if ``path`` is that store or its folder of that name."""
+    heads = (Store(spark, root).head() for root in (path, path.rstrip("/").removesuffix(f"/{name}")))
+    return next((head for head in heads if name in head.parts), None)
+
+
 def _folder_prefix(version: int) -> str:
     return f"{_COMMIT}={version:010d}"
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Return the size of the largest table that ``rows`` are computed from, among those whose size Spark knows."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return max((size for size in sizes if size < 1 << 62), default=0)

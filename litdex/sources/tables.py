@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litdex.sources.files import Location
 
+_SEARCHES = "query_id bigint, query_mode string, search_field string, query_text string"
+
 SCHEMAS = {
     "dump_pages": (
         "page_id bigint, ns int, title string, redirect_to string, revision_id bigint, "
@@ -16,7 +18,7 @@ SCHEMAS = {
     ),
     "book_records": "record_id bigint, record_text string",
     "doc_files": "file_id bigint, folder string, file_name string, file_text string",
-    "search_queries": "query_id bigint, query_mode string, search_field string, query_text string",
+    "search_queries": _SEARCHES,
     "search_log": (
         "search_id bigint, user_id bigint, searched_at timestamp, logged_at timestamp, query_text string"
     ),
@@ -24,6 +26,7 @@ SCHEMAS = {
     "search_judgments": "judgment_id bigint, query_id bigint, file_id bigint, grade int, fold string",
     "stop_words": "word string",
     "genre_list": "phrase string",
+    "operator_queries": _SEARCHES,
 }
 
 # Below this size a table may have too few row groups to keep every core busy.

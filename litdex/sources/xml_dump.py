@@ -1,25 +1,16 @@
-"""Read and write XML dumps of ``<page>`` elements.
+"""Parse the ``<page>`` elements of an XML dump, each on its own, so that a damaged one never costs its neighbours."""
 
-Files are cut into elements by the splittable text source and each element is parsed on its own,
-so one damaged element never costs its neighbours.
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.text import delete_matches, empty_to_null, first_match
 from litdex.sources.store import Commit, Snapshot, Table
+from litdex.sources.xml_elements import DOCTYPE, FILLER, PROLOG, XML_SPACE, read_elements
 
 PAGE_SCHEMA = "struct<title: string, id: string, revision: struct<id: string, timestamp: string, text: string>>"
 PAGE_COLUMNS = ("page_id", "title", "revision_id", "revised_at", "wikitext")
 ELEMENTS = Table("elements", partition_by=("status",))
 
-_END_OF_ELEMENT = "\n<?litdex end-of-element?>\n"
-_XML_SPACE = " \t\r\n"
-_FILLER = rf"(?:[{_XML_SPACE}]++|<!--.*?-->|<\?.*?\?>)*+"
-_FILE_FRAME = rf"(?s)\A{_FILLER}(?:<mediawiki\b[^>]*>\s*(?:<siteinfo>.*</siteinfo>)?)?\s*(?:</mediawiki>)?\s*\z"
 _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
     "excludeAttribute": "true",
@@ -27,38 +18,6 @@ _PARSER_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Dump:
-    """A dump file, or a folder of them, plain or compressed.
-
-    Elements are found by their ``<page>`` tags unless the files close each with a ``separator``.
-    """
-
-    path: str
-    separator: str | None = None
-
-
-def write_dump(elements: DataFrame, path: str) -> Dump:
-    """Lay ``(dump_file, page_xml)`` rows out as a dump, with one folder of parts per dump file.
-
-    A processing instruction closes each element, so its bounds survive whatever its tags look like.
-    """
-    rows = elements.select("dump_file", "page_xml")
-    rows.write.partitionBy("dump_file").text(path, lineSep=_END_OF_ELEMENT)
-    return Dump(path, _END_OF_ELEMENT)
-
-
-def read_elements(spark: SparkSession, dump: Dump, only: list[str] | None = None) -> DataFrame:
-    """Return ``(source_file, raw_xml)`` for each element of the dump, or of ``only`` these files."""
-    chunks = spark.read.text(only or dump.path, lineSep=dump.separator or "<page>", recursiveFileLookup=True)
-    source_file, chunk = F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    if dump.separator:
-        return chunks.select(source_file, chunk.alias("raw_xml"))
-    pieces = F.explode(F.split(F.concat(F.lit("<page>"), chunk), "(?<=</page>)"))
-    elements = chunks.where(~chunk.rlike(_FILE_FRAME)).select(source_file, pieces.alias("raw_xml"))
-    return elements.where(~F.col("raw_xml").rlike(_FILE_FRAME))
-
-
 def parse_elements(elements: DataFrame) -> DataFrame:
     """Give each element the ``status`` ``valid`` and its page columns, or ``quarantined`` and a ``problem``."""
     raw = F.col("raw_xml")
@@ -70,8 +29,8 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     page_id, revision = _integer(page["id"]), page["revision"]
     is_one_page = (
         F.array_size("parsed.page").eqNullSafe(1)
-        & raw.rlike(rf"(?s)\A{_FILLER}<page[\s>]")
-        & raw.rlike(rf"(?s)</page\s*>{_FILLER}\z")
+        & raw.rlike(rf"(?s)\A{PROLOG}<page[\s>]")
+        & raw.rlike(rf"(?s)</page\s*>{FILLER}\z")
     )
     checked = parsed.select(
         "source_file",
@@ -93,9 +52,9 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def land_pages(commit: Commit, dump: Dump, only: list[str] | None = None) -> DataFrame:
-    """Parse the dump in one pass, save its pages and its quarantine in ``commit``, and return the pages."""
-    elements = commit.write(ELEMENTS, parse_elements(read_elements(commit.spark, dump, only)))
+def land_pages(commit: Commit, dump: str | list[str]) -> DataFrame:
+    """Parse the dump's files, save its pages and its quarantine in ``commit``, and return the pages."""
+    elements = commit.write(ELEMENTS, parse_elements(read_elements(commit.spark, dump)))
     return elements.where(F.col("status") == "valid").select(*PAGE_COLUMNS)
 
 
@@ -109,16 +68,18 @@ def _for_parser(raw: Column) -> Column:
     """Guard an element against two liberties of Spark's parser.
 
     It stops at the end of its root, so an outer root makes it read everything. And it would take
-    ``<ID>`` for ``<id>``, so such names are doubled, except inside CDATA.
+    ``<ID>`` for ``<id>``, so such names are doubled, except inside CDATA. A document type is
+    dropped unread, so no entity is ever fetched.
     """
     names = r"(?:page|title|id|revision|timestamp|text)(?=[\s/>])"
-    body = F.regexp_replace(raw, rf"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?!{names})((?i){names})", "$1$2$3$3")
+    body = F.regexp_replace(raw, rf"(?s)(<!\[CDATA\[.*?(?:\]\]>|\z))|(</?)(?!{names})((?i){names})", "$1$2$3$3")
     body = F.when(raw.rlike("<[a-z]*+[A-Z]"), body).otherwise(raw)
-    return F.concat(F.lit("<dump>"), delete_matches(body, r"\A<\?xml\s.*?\?>"), F.lit("</dump>"))
+    bare = F.regexp_replace(delete_matches(body, r"\A<\?xml\s.*?\?>"), rf"(?s)\A({FILLER}){DOCTYPE}", "$1")
+    return F.concat(F.lit("<dump>"), F.when(raw.startswith("<page"), body).otherwise(bare), F.lit("</dump>"))
 
 
 def _strip(value: Column) -> Column:
-    return F.btrim(value, F.lit(_XML_SPACE))
+    return F.btrim(value, F.lit(XML_SPACE))
 
 
 def _text(value: Column) -> Column:

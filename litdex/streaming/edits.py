@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from litdex.functions.infobox import box_kind
 from litdex.operators.catalogue import add_countries, books_of, find_entities
 from litdex.operators.documents import BOOK_FACTS, WRITER_FACTS, classify_pages, extract_facts
-from litdex.operators.joins import narrow_scan, prune, touched_rows
+from litdex.operators.joins import prune, touched_rows
 from litdex.operators.revisions import is_deletion, winning_edits, without_deleted_text
 from litdex.operators.word_lists import WordList
+from litdex.sources.pruning import holds_keys
 from litdex.sources.store import Commit, Snapshot, Table
 from litdex.streaming.runner import into_store, unseen
 
-STANDING_PAGES = Table("pages", key=("page_id",))
+STANDING_PAGES = Table.keyed("pages", "page_id")
 BOOK_REVISIONS = Table("book_revisions")
 EDIT_LOG = Table("edit_log", sort_by=("hour",))
 HOURLY_ACTIVITY = Table("hourly_activity", key=("hour_start",))
@@ -30,7 +31,7 @@ def keep_books_and_writers(edits: DataFrame, output: str, genres: WordList) -> D
     """
 
     def apply_batch(batch: DataFrame, commit: Commit) -> None:
-        standing = commit.read(STANDING_PAGES) if commit.has(STANDING_PAGES) else None
+        standing = commit.read(STANDING_PAGES, batch) if commit.has(STANDING_PAGES) else None
         facts = extract_facts(classify_pages(winning_edits(batch, standing), genres))
         columns = ("page_id", "revision_id", "kind", "title", *BOOK_FACTS, *WRITER_FACTS)
         commit.write(STANDING_PAGES, facts.select(*columns))
@@ -73,7 +74,7 @@ def count_hourly_activity(edits: DataFrame, output: str) -> DataStreamWriter:
             (F.col("published_at") > F.col("revised_at") + F.expr(_LATE_AFTER)).alias("is_late"),
         )
         hours = commit.write(EDIT_LOG, unseen(entries, commit, EDIT_LOG, "revision_id")).select("hour").distinct()
-        touched = touched_rows(narrow_scan(commit.read(EDIT_LOG), hours, ["hour"]), hours, ["hour"])
+        touched = touched_rows(commit.read(EDIT_LOG).where(holds_keys(hours)), hours, ["hour"])
         counts = touched.groupBy(F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start"), "kind").agg(
             F.count("*").alias("n_edits"),
             F.count_distinct("page_id").alias("n_pages"),

@@ -11,8 +11,8 @@ from litdex.sources.store import Commit, Snapshot, Table
 from litdex.streaming.runner import into_store, unseen
 
 SEARCH_LOG = Table("search_log")
-SESSIONS = Table("sessions", key=("user_id", "session_start"))
-DAILY_TERMS = Table("daily_terms", key=("day", "term"))
+SESSIONS = Table.keyed("sessions", "user_id", "session_start")
+DAILY_TERMS = Table.keyed("daily_terms", "day", "term")
 
 SESSION_GAP_SECONDS = 30 * 60
 _DAY_SECONDS = 24 * 3600
@@ -29,7 +29,7 @@ def keep_sessions(searches: DataFrame, output: str, gap_seconds: int = SESSION_G
         fresh = commit.write(SEARCH_LOG, unseen(known, commit, SEARCH_LOG, "search_id"))
         stretches, reopened = _stretches(fresh, gap_seconds), None
         if commit.has(SESSIONS):
-            reopened = _sessions_near(commit.read(SESSIONS), fresh, gap_seconds)
+            reopened = _sessions_near(commit.read(SESSIONS, fresh), fresh, gap_seconds)
             stretches = stretches.unionByName(reopened.drop("session_start"))
         commit.write(SESSIONS, _fuse(stretches, gap_seconds), clear=reopened)
 
@@ -61,7 +61,7 @@ def count_daily_terms(searches: DataFrame, output: str) -> DataStreamWriter:
         key = list(DAILY_TERMS.key)
         counts = fresh.withColumn("term", F.explode("terms")).groupBy(*key).agg(F.count("*").alias("n_searches"))
         if commit.has(DAILY_TERMS):
-            before = prune(commit.read(DAILY_TERMS), counts, key).withColumnRenamed("n_searches", "before")
+            before = prune(commit.read(DAILY_TERMS, fresh), counts, key).withColumnRenamed("n_searches", "before")
             joined = counts.join(before, key, "left")
             counts = joined.select(*key, (F.col("n_searches") + F.zeroifnull("before")).alias("n_searches"))
         commit.write(DAILY_TERMS, counts)

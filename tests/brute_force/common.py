@@ -1,6 +1,7 @@
 """Small text and grouping helpers."""
 
 from collections import defaultdict
+from functools import cache
 from types import SimpleNamespace as Record
 
 import pyarrow.parquet as pq
@@ -26,8 +27,8 @@ class Tables:
     def genre_set(self):
         return {row.phrase for row in self.genre_list}
 
-    def searches(self, mode):
-        return [query for query in self.search_queries if query.query_mode == mode]
+    def searches(self, mode, batch="search_queries"):
+        return [query for query in getattr(self, batch) if query.query_mode == mode]
 
 
 def find(pattern, text, group=0):
@@ -80,6 +81,7 @@ def pick(rows, names):
     return [tuple(getattr(row, name) for name in names.split()) for row in rows]
 
 
+@cache
 def levenshtein(a, b):
     line = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

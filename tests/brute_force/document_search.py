@@ -1,11 +1,12 @@
 """Plain searches that try every book."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 from tests.brute_force.common import Record, group, lower_words, terms_of, words_of
 from tests.brute_force.documents import best_first, collection, doc_index_build
+from tests.brute_force.record_search import parse, score_group
 
 
 def weigh(books, text):
@@ -57,6 +58,32 @@ def abstract_search_tfidf(tables):
     return search(collection(tables), tables.searches("abstract"))
 
 
+def document_field_search(tables):
+    books, postings = collection(tables), list(doc_index_build(tables))
+    df = Counter(row[:2] for row in postings)
+    fields = defaultdict(lambda: defaultdict(list))
+    for field, term, file_id in postings:
+        fields[file_id][field].append(term)
+
+    def rarity(*field_and_term):
+        return math.log10(len(books.documents) / df[field_and_term])
+
+    def words_in(parts):
+        wanted = [part for part in parts if part.role != "excluded"]
+        typed = [part.terms for part in wanted if part.kind in ("word", "phrase") and part.field == "abstract"]
+        return " ".join([*map(" ".join, typed), *(words_in(part.inner) for part in wanted)])
+
+    for query in tables.searches("document", "operator_queries"):
+        parts = parse(query.query_text, "abstract")
+        weights = {f: w for f in fields if (w := score_group(parts, fields[f], rarity, in_order=False)) is not None}
+        scores = {f: books.score(f, words_in(parts)) if f in books.books else 0 for _, f in best_first(weights, 100)}
+        found = [d for d in books.documents if d.file_id in scores]
+        found.sort(key=lambda d: (-round(scores[d.file_id], 6), -round(weights[d.file_id], 6), d.file_id))
+        for rank, d in enumerate(found, 1):
+            numbers = float(scores[d.file_id]), float(weights[d.file_id]), len(weights)
+            yield query.query_id, d.file_id, rank, *numbers, d.kind, d.title, d.author
+
+
 def abstract_search_cosine(tables):
     books = collection(tables)
     for query in tables.searches("abstract"):

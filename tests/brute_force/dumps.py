@@ -6,7 +6,7 @@ from xml.etree import ElementTree
 
 from tests.brute_force import document_search, record_search
 from tests.brute_force.catalogue import match
-from tests.brute_force.common import Record, find, first, group, nulls_first, pick
+from tests.brute_force.common import Record, find, first, group, nulls_first, pick, terms_of, trim
 from tests.brute_force.documents import Collection
 from tests.brute_force.pages import by_document_name, histogram_of, read_lead, read_page
 from tests.brute_force.records import LINES, store
@@ -95,6 +95,15 @@ def dump_to_documents(tables):
     )
 
 
+def dump_to_doc_index(tables):
+    for d in documents_of(tables):
+        texts = {"writers_name": d.title}
+        if d.kind == "book":
+            texts = {"title": d.title, "author": None if trim(d.author) == "none" else d.author, "abstract": d.abstract}
+        for field, text in (texts | {"file_name": d.file_id}).items():
+            yield from ((field, term, d.kind, d.file_id, trim(d.title) or None) for term in set(terms_of(text)))
+
+
 def dump_to_record_file(tables):
     for b in match([read_lead(page) for page in valid_pages(tables)]):
         values = b.title, b.author, b.genre, b.pub_year, b.pages, b.lead, "None" if b.writer_id is None else b.country

@@ -181,17 +181,19 @@ def book_fields(tables):
     return pick(of_kind(read_pages(tables), "book"), "page_id title author genre publ_year num_pages")
 
 
-def careful_book_fields(tables):
-    for page in read_pages(tables):
-        if "{{Infobox book" in (page.box or "") or page.phrase in tables.genre_set():
-            whole = r"((?>(?:\[\[.*?\]\]|\{\{.*?\}\}|[^|}])*))[|}]"
-            values = Record(**{name: find(rf"\|[ \t-\r]*{name} *={whole}", page.box, 1) for name in NAMES})
-            for name in ("author", "editor"):
-                setattr(values, name, erase(getattr(values, name), r"\|[^\[\]|]*(?=\]\])", r"\[\[", r"\]\]"))
-            author = first(author_in(values), find(r"by .*?\[\[(.*?)\]\]", page.sentence, 1)) or None
-            genre = values.genre if erase(values.genre, " ") else find(r"is a (?:\[\[)?(.*?)by", page.sentence, 1)
-            year = first(year_in(values), find(YEAR, page.sentence))
-            yield page.page_id, page.title, author, erase(genre or None, r"[()\[\]]"), year, values.pages
+def book_plots(tables):
+    for page in of_kind(read_pages(tables), "book"):
+        level, lines = None, []
+        for line in page.wikitext.split("\n"):
+            heading = regex.fullmatch(r"(={2,6})([^=]+)\1", trim(line))
+            if level and heading and len(heading[1]) <= level:
+                break
+            if level:
+                lines.append(line)
+            elif heading and find(r"\Aplot( |\Z)", trim(heading[2]).lower()):
+                level = len(heading[1])
+        plot = level and plain_text_of(erase("\n".join(lines), r"\[\[Category:[^\[\]]*\]\]"))
+        yield page.page_id, page.title, plot, level and len(words_of(plot))
 
 
 def writer_nationality(tables):

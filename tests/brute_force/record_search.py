@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from fnmatch import fnmatchcase
 from functools import cache
-from itertools import product
+from itertools import count, product
 
 from tests.brute_force.common import Record, find, group, levenshtein, nulls_first, terms_of, trim, words_of
 from tests.brute_force.records import FIELDS, books_of, clauses_of, stored
@@ -14,7 +14,7 @@ def hits(record, clause):
     return any(term in record.counts[clause.field] for term in clause.terms)
 
 
-def search(records, queries):
+def search(records, queries, hits=hits):
     books = books_of(records)
     for query in queries:
         clauses, found = clauses_of(query.query_text), []
@@ -31,7 +31,7 @@ def search(records, queries):
 @cache
 def bm25(tables, field):
     counts = [record.counts[field] for record in stored(tables) if record.terms[field]]
-    df, n_tokens = Counter(term for count in counts for term in count), sum(count.total() for count in counts)
+    df, n_tokens = Counter(term for own in counts for term in own), sum(own.total() for own in counts)
 
     def weight(record, term):
         tf, relative_length = record.counts[field][term], len(record.terms[field]) * len(counts) / n_tokens
@@ -61,6 +61,15 @@ def fielded_search(tables):
     return list(search(stored(tables), tables.searches("fielded")))
 
 
+def book_operator_search(tables):
+    parsed = cache(parse)
+
+    def meets(record, clause):
+        return score_group(parsed(clause.text, clause.field), record.terms, lambda *_: 1) is not None
+
+    return search(stored(tables), tables.searches("fielded", "operator_queries"), meets)
+
+
 def clause_search_bm25(tables):
     for query in tables.searches("fielded"):
         for clause in clauses_of(query.query_text):
@@ -119,20 +128,35 @@ def prefix_search(tables):
 
 
 def fuzzy_search(tables):
-    distance = cache(levenshtein)
     for query_id, text, fields in each_field(tables, "fuzzy"):
         word = trim(text).lower().rstrip("~")
         for record_id, terms in fields:
-            if word and (near := sorted({(distance(word, t), t) for t in terms if distance(word, t) <= 2})):
+            if word and (near := sorted({(levenshtein(word, t), t) for t in terms if levenshtein(word, t) <= 2})):
                 yield query_id, record_id, near[0][1], near[0][0], len(near)
 
 
 def full_syntax_search(tables):
+    def score(parts, record):
+        return score_group(parts, record.terms, lambda field, term: bm25(tables, field)(record, term))
+
     for query in tables.searches("syntax"):
-        parts = read_parts(Typed((query.query_text or "").lower()), query.search_field, outermost=True)
-        found = [(score, r) for r in stored(tables) if (score := score_group(parts, r, tables)) is not None]
-        for rank, (score, record) in enumerate(sorted(found, key=lambda hit: -round(hit[0], 6)), 1):
-            yield query.query_id, record.record_id, rank, score, record.title, record.author
+        parts = parse(query.query_text, query.search_field)
+        found = [(own, record) for record in stored(tables) if (own := score(parts, record)) is not None]
+        for rank, (own, record) in enumerate(sorted(found, key=lambda hit: -round(hit[0], 6)), 1):
+            yield query.query_id, record.record_id, rank, own, record.title, record.author
+
+
+def syntax_query_parts(tables):
+    def flatten(parts, parent_no, numbers):
+        for part in parts:
+            number = next(numbers)
+            yield number, parent_no, part.role, part.field, part.kind, part.terms, part.slack, part.boost
+            yield from flatten(part.inner, number, numbers)
+
+    for source in ("search_queries", "operator_queries"):
+        for query in tables.searches("syntax", source):
+            for row in flatten(parse(query.query_text, query.search_field), 0, count(1)):
+                yield source, query.query_id, *row
 
 
 class Typed:
@@ -146,50 +170,61 @@ class Typed:
         self.rest = self.rest[len(taken) :]
         return taken
 
-    def take_suffixes(self):
-        return self.take(r"~\d*"), self.take(r"\^\d+(\.\d+)?")
+
+def parse(text, field):
+    return read_parts(Typed((text or "").lower()), field, outermost=True)[0]
 
 
 def read_parts(typed, default_field, outermost=False):
+    """Return the parts up to the closing bracket, and the boost after it."""
     parts = []
     while typed.take(r"[\s^~]*") or typed.rest:
-        sign = typed.take(r"[+!-](?![\s^~]|\Z)").replace("!", "-")
-        field = typed.take(r"(t|a|g|c|kw):\s*(?![\s^~]|\Z)").split(":")[0] or default_field
+        role = {"+": "required", "-": "excluded", "": "optional"}[typed.take(r"[+-](?![\s^~]|\Z)")]
+        field = typed.take(r"[a-z_]+:\s*(?![\s^~]|\Z)").split(":")[0] or default_field
         text = typed.take(r'[()]|"[^"]*"?|[^()"^~\s]+')
+        tilde, boost = typed.take(r"~\d*"), float(typed.take(r"\^\d+(\.\d+)?")[1:] or 1)
+        part = Record(role=role, field=field, kind="word", terms=terms_of(text), slack=None, boost=boost, inner=[])
         if text == ")" and not outermost:
-            break
-        inner = read_parts(typed, field) if text == "(" else None
-        tilde, boost = typed.take_suffixes()
-        if inner is not None or terms_of(text):
-            parts.append(
-                Record(sign=sign, field=field, text=text, inner=inner, tilde=tilde, boost=float(boost[1:] or 1))
-            )
-    return parts
-
-
-def score_group(parts, record, tables):
-    scores = [(part, score_part(part, record, tables)) for part in parts]
-    if any(part.sign == ("+" if score is None else "-") for part, score in scores):
+            return parts, boost
+        if text == "(":
+            part.kind, (part.inner, part.boost) = "group", read_parts(typed, field)
+        elif text.startswith('"'):
+            part.kind, part.slack = "phrase", int(tilde[1:] or 0)
+        elif find("[*?]", text):
+            part.kind, part.terms = "wildcard", [text]
+        elif tilde:
+            part.kind, part.terms, part.slack = "fuzzy", [text], min(int(tilde[1:] or 2), 2)
+        if text not in ("", ")"):
+            parts.append(part)
+    return parts, 1.0
+
+
+def score_group(parts, fields, weight, in_order=True):
+    counted = [part for part in parts if part.terms or part.kind == "group"]
+    scores = [(part, score_part(part, fields, weight, in_order)) for part in counted]
+    if any(part.role == ("required" if score is None else "excluded") for part, score in scores):
         return None
     met = [part.boost * score for part, score in scores if score is not None]
     return sum(met) if met else None
 
 
-def score_part(part, record, tables):
-    if part.inner is not None:
-        return score_group(part.inner, record, tables)
-    if part.field not in FIELDS:
+def score_part(part, fields, weight, in_order):
+    terms = fields.get(part.field, [])
+    if part.kind == "group":
+        return score_group(part.inner, fields, weight, in_order)
+    if part.kind == "wildcard":
+        return any(fnmatchcase(term, part.terms[0]) for term in terms) or None
+    if part.kind == "fuzzy":
+        return any(levenshtein(part.terms[0], term) <= part.slack for term in terms) or None
+    held = [term for term in part.terms if term in terms]
+    if not held or (part.kind == "phrase" and (held != part.terms or (in_order and not is_in_order(part, terms)))):
         return None
-    terms, weight, typed = record.terms[part.field], bm25(tables, part.field), terms_of(part.text)
-    if part.text.startswith('"'):
-        for places in product(*([p for p, own in enumerate(terms) if own == term] for term in typed)):
-            shifts = [place - offset for offset, place in enumerate(places)]
-            if len(set(places)) == len(places) and max(shifts) - min(shifts) <= int(part.tilde[1:] or 0):
-                return sum(weight(record, term) for term in typed)
-        return None
-    if find("[*?]", part.text):
-        return max((weight(record, term) for term in terms if fnmatchcase(term, part.text)), default=None)
-    if part.tilde:
-        near = {term: d for term in terms if (d := levenshtein(part.text, term)) <= min(int(part.tilde[1:] or 2), 2)}
-        return max((weight(record, term) / (1 + d) for term, d in near.items()), default=None)
-    return sum(weight(record, term) for term in typed) if set(typed) & set(terms) else None
+    return sum(weight(part.field, term) for term in held)
+
+
+def is_in_order(phrase, terms):
+    for places in product(*([place for place, own in enumerate(terms) if own == term] for term in phrase.terms)):
+        shifts = [place - offset for offset, place in enumerate(places)]
+        if len(set(places)) == len(places) and max(shifts) - min(shifts) <= phrase.slack:
+            return True
+    return False

@@ -5,15 +5,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.brute_force.common import Tables
+from tests.columns import with_columns_of
 from tests.odd_tables import OddRows, write_tables
 from tests.support import LARGE_DATA_PLANS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -28,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -52,7 +57,7 @@ def outcomes_by_test():
 
 @pytest.fixture
 def answer(spark, request, outcomes_by_test):
-    """Collect a query's rows. Tiny jobs mostly wait, so all selected cases of a test run at once."""
+    """Check a query's columns and collect its rows. Tiny jobs mostly wait, so all selected cases of a test run at once."""
 
     def rows_of(query, tables, overrides=None):
         if request.function not in outcomes_by_test:
@@ -61,7 +66,7 @@ def answer(spark, request, outcomes_by_test):
 
                 def submit(own):
                     pool = streams if own.__name__.startswith("stream_") else batches
-                    return pool.submit(lambda: own(spark, tables.folder).collect())
+                    return pool.submit(lambda: with_columns_of(own, own(spark, tables.folder)).collect())
 
                 outcomes_by_test[request.function] = {case["query"]: submit(case["query"]) for case in cases}
         return outcomes_by_test[request.function][query].result()

@@ -51,6 +51,10 @@ DAMAGE = [
     ("</text>", chr(0xFFFE) + "</text>"),
     ("</page>", "<page><id>5</id></page></page>"),
     ("<page>", '<?xml version="1.0"?>\n<page kind="x">'),
+    ("<page>", '<!DOCTYPE page SYSTEM "absent.dtd" [<!ELEMENT id (#PCDATA)>]><page>'),
+    ("<page>", '<page\nkind="x">'),
+    ("</text>", "<!-- never closed</text>"),
+    ("<ns>", "<pages/><!-- </page> --><ns>"),
     ("page>", "article>"),
     ("revision>", "version>"),
     ("<ns>0</ns><id>", "<id>x"),
@@ -63,9 +67,16 @@ DAMAGE = [
     ("</text>", "<![CDATA[</page><page><ID>&amp;]]>&amp;lt;&#233;</text>"),
 ]
 SYNTAX = [
-    *('"sea storm"~2', '"sea sea"~1', '"storm sea', "+(sea storm) -(salt rope)", "sea^3 storm^0.5 !tide"),
+    *('"sea storm"~2', '"sea sea"~1', '"storm sea', "+(sea storm) -(salt rope)", "sea^3 storm^0.5 -tide"),
     *("s?a st*m *ber", "+g:(saga tale)^2 +(t:sea (a: ana -vell) timber)", "strom~ harbour~1 x~0"),
     *("((((((sea))))) rope) ) -", "+() sea", "-sea", "salt-mill +&& snake_c*", "+zzz sea", ""),
+    *("(^2 sea)^3 (tide", "isbn:sea storm~7", "+* -sea", '+"" + t:', "+sea^0 -(a:ana (tide))", '"sea sea"~ st*~1'),
+]
+PLOTS = [
+    f"== Plots ==\nno\n{NO_BREAK}=== PLOT summary ===\r\na [[Category:X]]\n==== Part ====\nb\n=== Next ===\nc",
+    "==Plot===\nno\n==Plot==\n==Plot==\nsecond",
+    "======= Plot =======\nx == Plot ==",
+    "== Plot ==",
 ]
 START = datetime(2024, 3, 1, 22, tzinfo=UTC)
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
@@ -165,6 +176,8 @@ class OddRows(random.Random):
         chains += [("Cy Dorm", "Lost"), ("Far", "Cy Dorm")]
         for page_id, (title, target) in enumerate(chains, 2**40):
             yield page_id, 0, title, target, 1, START, 7, f"#REDIRECT [[{target}]]"
+        for page_id, sections in enumerate(PLOTS, 2**41):
+            yield page_id, 0, "Plotted", None, 1, START, 7, "{{Infobox book}}'''Plotted'''.\n" + sections
 
     def dump_xml(self):
         elements = []
@@ -244,6 +257,19 @@ class OddRows(random.Random):
         rows += [(mode, field, "sea") for mode in texts for field in ("g", "KW", None)]
         return [(query_id, *row) for query_id, row in enumerate(rows)]
 
+    def operator_queries(self):
+        documents = [
+            *("title:sea author:vell", "+author:ana +sea -storm", "file_name:an* writers_name:rask^2", '"storm sea"'),
+            *("+title:(sea storm) -author:(bo li)", "author:vel~1 s?a sea sea", "-(sea (tide)) salt-mill", "genre:saga"),
+        ]
+        texts = {
+            "document": [*documents, *SYNTAX[:8], None],
+            "fielded": [*(f"g: saga tale -old;kw: {text}" for text in SYNTAX), "a: ana;kw: sea storm", "g: -saga", None],
+            "syntax": [*(self.noise(6) for _ in range(30)), None],
+        }
+        rows = [(mode, "kw" if mode == "syntax" else None, text) for mode, own in texts.items() for text in own]
+        return [(query_id, *row) for query_id, row in enumerate(rows)]
+
     def search_log(self):
         moments = [self.moment(60) for _ in range(300)]
         users = self.choices([None, 1, 2, 3], [1, 6, 2, 1], k=300)

@@ -39,6 +39,12 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+def files_read(rows):
+    """Count the files that the plan's scans are left with after pruning."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(scans.apply(number).selectedPartitions().totalNumberOfFiles() for number in range(scans.size()))
+
+
 def assert_same_rows(actual, expected):
     """Assert that two DataFrames or lists of tuples hold the same rows; floats may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

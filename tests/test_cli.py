@@ -59,8 +59,9 @@ def test_abstract_chain(litdex, tmp_path):
 
 def test_record_file_step_by_step(litdex):
     litdex("extract-records --dump @dump.xml --output @out --careful")
-    folder = next(own for own in json.loads(litdex("status --output @out"))["current"] if "record_file" in own)
-    litdex(f"index-records --records @out/{folder} --stop-words @stop.txt --index @index")
+    litdex("index-records --records @out --stop-words @stop.txt --index @index")
+    printed = litdex("ask --index @index --mode operators g:saga;kw:+sto*(-calm)-calm")
+    assert "Salt Road" in printed and "Keel" not in printed
     printed = litdex("ask --index @index --mode fuzzy --field a vel~")
     assert "|vell " in printed and "rask" not in printed
 
@@ -73,10 +74,17 @@ def test_document_files_step_by_step(litdex, tmp_path):
     assert listing(tmp_path) == "# query 2\nKeel by Bo Rask ---> 0.0\n"
 
 
+def test_exported_documents_are_indexed_in_a_run_of_their_own(litdex):
+    litdex("extract-documents --dump @dump.xml --genres @genres.txt --stop-words @stop.txt --output @out")
+    litdex("index-documents --documents @out --index @index")
+    printed = litdex("ask --index @index --mode document author:ra*")
+    assert "Keel" in printed and "Salt Road" not in printed
+
+
 def test_load_and_compact(litdex):
     litdex("load --dump @dump.xml --output @out")
     litdex("compact --output @out")
-    assert json.loads(litdex("status --output @out"))["notes"] == {"loaded_files": ["dump.xml"]}
+    assert json.loads(litdex("status --output @out"))["notes"] == {"n_loaded_files": 1}
 
 
 def test_a_missing_input_is_named_before_any_work(litdex, tmp_path):

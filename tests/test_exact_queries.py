@@ -9,34 +9,46 @@ from tests.support import LARGE_DATA_PLANS, assert_same_rows
 
 MODULES = "dumps pages catalogue records record_search documents document_search changes streams links".split()
 
+# The whole jobs and the commonest extractions, whose large-data plans are always tested.
+CORE = """
+page_classify book_fields book_word_histogram writer_nationality books_with_country collection_frequency
+dump_to_documents dump_to_record_file record_index_build doc_index_build fielded_search abstract_search_tfidf
+document_field_search coauthor_groups stream_catalogue_upsert
+""".split()
+
 
 def exact_queries():
     for module_name in MODULES:
         module = import_module(f"litdex.queries.{module_name}")
         for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith(("_", "approx_", "similar_")):
-                yield pytest.param(query, getattr(import_module(f"tests.brute_force.{module_name}"), name), id=name)
+            if query.__module__ == module.__name__ and not name.startswith(("_", "approx_", "similar_", "careful_")):
+                yield name, query, getattr(import_module(f"tests.brute_force.{module_name}"), name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "brute_force"), list(exact_queries()))
+def every_query(others=()):
+    cases = [pytest.param(*pair, id=name, marks=() if name in CORE else others) for name, *pair in exact_queries()]
+    return pytest.mark.parametrize(("query", "brute_force"), cases)
 
 
+@every_query()
 def test_odd_rows(answer, odd, query, brute_force):
     expected = list(brute_force(odd))
     assert expected
     assert_same_rows(answer(query, odd), expected)
 
 
-@pytest.mark.exhaustive
+@every_query(others=pytest.mark.exhaustive)
 def test_odd_rows_with_large_data_plans(answer, odd, query, brute_force):
     assert_same_rows(answer(query, odd, LARGE_DATA_PLANS), brute_force(odd))
 
 
 @pytest.mark.exhaustive
+@every_query()
 def test_sample_tables(answer, sample, query, brute_force):
     assert_same_rows(answer(query, sample), brute_force(sample))
 
 
 @pytest.mark.exhaustive
+@every_query()
 def test_empty_tables(answer, empty, query, brute_force):
     assert_same_rows(answer(query, empty), brute_force(empty))

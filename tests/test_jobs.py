@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from litdex.operators.fielded_search import rank_clauses
 from litdex.plans import catalogue, chains, extraction, indexing, loading, page_table, searching, validation, word_index
 from litdex.queries.inputs import Inputs
+from litdex.settings import BUCKET_BYTES
 from litdex.sources import results
+from litdex.sources.record_files import read_record_files
 from litdex.sources.store import NothingSavedError, Store
 from litdex.sources.tables import table_path
-from litdex.sources.xml_dump import Dump, read_quarantine, write_dump
+from litdex.sources.xml_dump import read_quarantine
+from litdex.sources.xml_elements import write_dump
 from tests.brute_force import changes, document_search, dumps, pages, record_search, records
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, files_read, physical_plan, settings
 
 
 @pytest.fixture
@@ -53,12 +56,21 @@ def test_a_second_run_leaves_only_its_own_documents(spark, odd, inputs, output,
     extraction.write_documents(spark, inputs.dump(), *lists, output)
     saved = Store(spark, output).head()
     expected = [(d.file_id, d.kind, d.page_id) for d in dumps.documents_of(odd)]
-    assert_same_rows(saved.read(extraction.DOCUMENTS).select("file_name", "kind", "page_id"), expected)
+    for location in (output, f"{output}/documents"):
+        assert_same_rows(extraction.read_documents(spark, location).select("file_name", "kind", "page_id"), expected)
     books = spark.read.parquet(saved.folder("documents") + "/kind=book")
     histograms = {d.file_id: pages.histogram_of(d) for d in dumps.documents_of(odd) if d.kind == "book"}
     assert dict(books.select("file_name", "histogram").collect()) == histograms
 
 
+def test_a_second_run_leaves_only_its_own_records(spark, odd, inputs, output):
+    dump = inputs.dump()
+    for _ in range(2):
+        extraction.write_record_file(spark, dump, output)
+    for location in (output, f"{output}/record_file/"):
+        assert read_record_files(spark, location).count() == len(list(dumps.dump_to_record_file(odd)))
+
+
 def test_a_load_that_crashes_neither_loses_nor_doubles_anything(spark, odd, inputs, output, monkeypatch):
     def crash(*_):
         raise InterruptedError
@@ -76,9 +88,9 @@ def test_a_load_that_crashes_neither_loses_nor_doubles_anything(spark, odd, inpu
 def test_a_search_only_run_needs_the_index_but_not_the_dump(spark, odd, inputs, output):
     locations = table_path(odd.folder, "stop_words"), table_path(odd.folder, "search_queries"), output
     with pytest.raises(NothingSavedError, match="build it before searching"):
-        chains.run_fielded_chain(spark, Dump("absent"), *locations, search_only=True)
+        chains.run_fielded_chain(spark, "absent", *locations, search_only=True)
     full = chains.run_fielded_chain(spark, inputs.dump(), *locations)
-    assert_same_rows(chains.run_fielded_chain(spark, Dump("absent"), *locations, search_only=True), full)
+    assert_same_rows(chains.run_fielded_chain(spark, "absent", *locations, search_only=True), full)
     assert Store(spark, f"{output}/index").head().version == 1
 
 
@@ -111,6 +123,22 @@ def test_a_lookup_reads_only_its_field_and_terms(spark, indexes):
     assert "EqualTo(term,saga)" in plan and " = g)" in plan.split("PartitionFilters")[1]
 
 
+def test_a_large_index_is_read_only_in_the_buckets_of_the_wanted_keys(spark, sample, output, either_plan):
+    with settings(spark, {BUCKET_BYTES.key: "2000"}):
+        index = indexing.build_document_index(Inputs(spark, sample.folder).documents(), output)
+    readers = {
+        index.read_postings: "term",
+        index.read_terms: "term",
+        index.read_frequencies: "word",
+        index.read_documents: "file_id",
+    }
+    for read, key in readers.items():
+        wanted = spark.createDataFrame(read().select(key).distinct().orderBy(F.hash(key)).take(12))
+        assert_same_rows(read(wanted).join(wanted, key), read().join(wanted, key))
+        assert files_read(read(wanted)) <= files_read(read()) / 4
+    assert index.n_documents == len(sample.doc_files)
+
+
 def test_fielded_results_are_listed_in_rank_order_and_counted(spark, odd, inputs, indexes, output):
     searching.run_searches(inputs.table("search_queries"), "fielded", f"{indexes}/records", output)
     hits = record_search.fielded_search(odd)

@@ -2,6 +2,9 @@
 
 import bz2
 
+import pytest
+from pyspark.sql import functions as F
+
 from litdex.operators.documents import build_documents
 from litdex.operators.ranking import number_in_order
 from litdex.operators.word_lists import WordList
@@ -9,9 +12,10 @@ from litdex.queries.inputs import Inputs
 from litdex.sources.document_files import format_documents, parse_documents, read_document_folder
 from litdex.sources.record_files import RECORD_FIELDS, parse_records, read_record_files, write_records
 from litdex.sources.store import Store
-from litdex.sources.xml_dump import Dump, land_pages, read_quarantine
+from litdex.sources.xml_dump import land_pages, read_quarantine
+from litdex.sources.xml_elements import read_elements
 from tests.brute_force import dumps as by_hand
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 HEADER = '<?xml version="1.0"?>\n<mediawiki version="0.11">\n  <siteinfo>\n<name>Test</name>\n</siteinfo>\n  '
 FOOTER = "\n</mediawiki>\n"
@@ -32,7 +36,7 @@ def test_a_dump_file_is_read_alike_however_it_is_split(spark, sample, tmp_path):
     elements = [element.page_xml for element in sample.dump_xml]
     (tmp_path / "dump.xml").write_bytes((HEADER + "\n  ".join(elements) + FOOTER).encode())
     with settings(spark, SMALL_SPLITS):
-        pages, quarantine = land(spark, Dump(str(tmp_path / "dump.xml")), tmp_path / "out")
+        pages, quarantine = land(spark, str(tmp_path / "dump.xml"), tmp_path / "out")
     assert_same_rows(pages, by_hand.read_pages_xml(sample))
     assert sorted(row.raw_xml for row in quarantine.collect()) == sorted(e for e in elements if not by_hand.parse(e))
 
@@ -40,15 +44,49 @@ def test_a_dump_file_is_read_alike_however_it_is_split(spark, sample, tmp_path):
 def test_damage_between_pages_costs_no_neighbour(spark, tmp_path):
     elements = [page(1), "<page><id>2</id><revis", page(3), "stray text", page(4), page("x"), "<page><id>5</id></page>"]
     (tmp_path / "dump.xml.bz2").write_bytes(bz2.compress((HEADER + "\n".join([*elements, "<page><id>"])).encode()))
-    pages, quarantine = land(spark, Dump(str(tmp_path / "dump.xml.bz2")), tmp_path / "out")
+    pages, quarantine = land(spark, str(tmp_path / "dump.xml.bz2"), tmp_path / "out")
     assert_same_rows(pages.select("page_id"), [(1,), (3,), (4,)])
     problems = {"not well-formed": 2, "not a page element": 1, "bad or missing id": 1, "no revision": 1}
     assert_same_rows(quarantine.groupBy("problem").count(), problems.items())
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "97"])
+def test_only_true_page_tags_separate_elements(spark, tmp_path, split_bytes):
+    quoted = f"<!-- {page(90)}{page(91)} --> <page>"
+    elements = [
+        page(1).replace("<page>", '<page a="1">'),
+        "<page><id>2</id><revis",
+        page(3).replace("<page>", '<page\na="1">'),
+        page(4).replace(">x<", f"><![CDATA[{quoted}]]><"),
+        page(5).replace("<id>", "<!-- </page> <page> --><pages/><?note <page ?><id>"),
+        page(6).replace(">x<", "><!-- never closed<"),
+        page(7),
+        "<!DOCTYPE page>" + page(8).replace("<id>", "<!-- closed --><id>"),
+        f"<!-- {page(92)}\n{page(93)} -->",
+        page(9).replace(">x<", "><![CDATA[never closed<"),
+        page(10),
+    ]
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump/odd.xml").write_text(HEADER + "\n".join(elements) + FOOTER)
+    (tmp_path / "dump/plain.xml").write_text(page(11) + page(12))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        pages, quarantine = land(spark, str(tmp_path / "dump"), tmp_path / "out")
+    expected = [(page_id, quoted if page_id == 4 else "x") for page_id in (1, 3, 4, 5, 7, 8, 10, 11, 12)]
+    assert_same_rows(pages.select("page_id", "wikitext"), expected)
+    assert_same_rows(quarantine.select("raw_xml"), zip([elements[1], elements[5], elements[9]]))
+
+
+def test_a_file_whose_pages_all_have_attributes_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "dump.xml").write_text("".join(page(n).replace("<page>", '<page a="1">') for n in range(2_000)))
+    with settings(spark, SMALL_SPLITS):
+        elements = read_elements(spark, str(tmp_path / "dump.xml"))
+        sizes = [row["count"] for row in elements.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 400 and "Exchange" not in physical_plan(elements)
+
+
 def test_a_page_with_very_many_escapes_is_read_whole(spark, tmp_path):
     (tmp_path / "dump.xml").write_text(page(1).replace(">x<", f">{'&lt;b&gt; ' * 100_000}end<"))
-    pages, _ = land(spark, Dump(str(tmp_path / "dump.xml")), tmp_path / "out")
+    pages, _ = land(spark, str(tmp_path / "dump.xml"), tmp_path / "out")
     assert pages.first().wikitext == "<b> " * 100_000 + "end"
 
 

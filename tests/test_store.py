@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from litdex.settings import BUCKET_BYTES
 from litdex.sources.scratch import materialize, scratch_block, scratch_path
 from litdex.sources.store import NothingSavedError, Store, Table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_read, settings
 
 LOG = Table("log", partition_by=("value",))
 KEYED = Table("keyed", key=("id",), sort_by=("value",))
@@ -37,6 +38,23 @@ def test_updates_append_or_replace_by_key_and_compaction_changes_nothing(spark,
     assert (len(store.status()["current"]), len(store.status()["superseded"])) == (2, 4)
 
 
+def test_thirty_updates_do_not_add_to_the_files_that_one_reads(spark, store):
+    table, expected, n_files = Table.keyed("keyed", "id"), {key: "first" for key in range(30_000)}, []
+    with settings(spark, {BUCKET_BYTES.key: "40000"}):
+        with store.replace() as commit:
+            commit.write(table, spark.range(30_000).selectExpr("id", "'first' AS value"))
+        base = store.status()["current"]
+        for number in range(30):
+            changed, deleted = (spark.sql(f"SELECT {key}L AS id, '{number}' AS value") for key in (number % 7, number))
+            with store.update() as commit:
+                n_files.append(files_read(commit.read(table, changed)))
+                commit.write(table, changed, clear=deleted)
+            del expected[number]
+            expected[number % 7] = str(number)
+    assert max(n_files[10:]) <= max(n_files[:10]) + 2 and store.status()["current"][:1] == base
+    assert_same_rows(store.head().read(table), expected.items())
+
+
 def test_a_replacement_hides_earlier_output_but_leaves_its_readers_alone(spark, store):
     with store.replace() as commit:
         earlier = commit.write_counting(LOG, rows(spark, (1, "a")), "n_rows")
@@ -68,9 +86,7 @@ def test_reading_what_was_never_saved_fails_clearly(store):
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared is None:
-        pytest.skip("the session names no checkpoint folder")
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert all(f"{Path(shared).name}/litdex-" in file for file in materialize(spark.range(3)).inputFiles())
 
 
