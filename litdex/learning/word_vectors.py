@@ -6,6 +6,7 @@ randomness"). They are a table throughout, so the vocabulary has no limit.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,16 @@ def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
     mean = np.array([average for _, average, _ in sorted(axes)] or [0.0])
     n_bits = math.ceil(math.log2(max(axes[0][2] / BLOCK_ROWS, 1))) if axes else 0
     planes = np.random.default_rng(1).normal(size=(_HASH_TABLES if n_bits else 0, len(mean), n_bits))
-    sides = (F.xxhash64(F.lit(table), F.transform(_times(own), lambda x: x > 0)) for table, own in enumerate(planes))
+
+    def sides(matrix: np.ndarray) -> np.ndarray:
+        return ((matrix @ planes > 0) @ (1 << np.arange(n_bits))).T + (np.arange(1, len(planes) + 1) << n_bits)
+
     # A bucket of arbitrary words makes sure that even an outlier has enough to compare with.
     arbitrary = F.pmod(F.xxhash64("word"), 2**n_bits)
 
     centred = vectors.withColumn("vector", F.zip_with("vector", F.lit(mean), lambda value, shared: value - shared))
-    filed = materialize(
-        centred.withColumns({"id": F.monotonically_increasing_id(), "buckets": F.array(arbitrary, *sides)})
-    )
+    buckets = F.array_append(_map_vectors(sides, "bigint"), arbitrary)
+    filed = materialize(centred.withColumn("buckets", buckets).withColumn("id", F.monotonically_increasing_id()))
     names = filed.select("id", "word")
     best = best_in_buckets(filed, _cosines, k).join(names, "id")
     named = skew_join(materialize(best), names.toDF("other", "related_word"), ["other"])
@@ -85,21 +88,24 @@ def _multiply(entries: DataFrame, vectors: DataFrame, source: str, target: str)
 
 def _orthonormal(words: DataFrame) -> DataFrame:
     """Make the dimensions orthogonal and of length one, or they would all turn towards the strongest."""
-    products = (f"sum(col * vector[{axis}])" for axis in range(_DIMENSIONS))
+    products = (F.expr(f"sum(col * vector[{axis}])") for axis in range(_DIMENSIONS))
     gram = np.zeros((_DIMENSIONS, _DIMENSIONS))
-    for axis, *sums in words.select("vector", F.posexplode("vector")).groupBy("pos").agg(*map(F.expr, products)).collect():
+    for axis, *sums in words.select("vector", F.posexplode("vector")).groupBy("pos").agg(*products).collect():
         gram[axis] = sums
     strengths, directions = np.linalg.eigh(gram)
     scales = np.where(strengths > 1e-10 * strengths.max(), strengths, np.inf) ** -0.5
-    return words.withColumn("vector", _times(directions * scales @ directions.T))
+    whitening = directions * scales @ directions.T
+    return materialize(words.withColumn("vector", _map_vectors(lambda matrix: matrix @ whitening, "double")))
 
 
-def _times(matrix: np.ndarray) -> Column:
-    """Return the product of the column ``vector`` and a small matrix."""
-    columns = F.from_json(F.lit(str(matrix.T.tolist())), "array<array<double>>")
-    return F.transform(
-        columns, lambda own: F.aggregate(F.zip_with(own, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    )
+def _map_vectors(function: Callable[[np.ndarray], np.ndarray], item_type: str) -> Column:
+    """Apply a function of matrices to the column ``vector``, batch by batch."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        result = function(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+        return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+
+    return F.arrow_udf(apply, f"array<{item_type}>")("vector")
 
 
 def _cosines(vectors: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

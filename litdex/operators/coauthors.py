@@ -41,7 +41,8 @@ def _count_partners(members: DataFrame) -> DataFrame:
             F.array(*digests).alias("peers"), F.max(F.struct("team_size", "team")).alias("largest")
         )
     )
-    peers = materialize(people.groupBy("peers", "largest").agg(F.min("person").alias("person"), F.count("*").alias("n")))
+    by_teams = people.groupBy("peers", "largest")
+    peers = materialize(by_teams.agg(F.min("person").alias("person"), F.count("*").alias("n")))
     seats = materialize(skew_join(members.select("team", "person"), peers, ["person"]))
 
     rosters = seats.select("team", F.col("person").alias("partner"), "n")

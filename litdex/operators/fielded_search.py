@@ -46,10 +46,9 @@ def search_with_operators(index: RecordIndex, queries: DataFrame) -> DataFrame:
 
     Operators act on one record at a time, so a clause that only excludes hits nothing.
     """
-    clauses = clauses_of(queries).select(
-        F.struct(*_CLAUSE).alias("query_id"), F.col("clause_text").alias("query_text"), F.col("field").alias("search_field")
-    )
-    return _rank_books(index, queries, match_records(index, clauses, weighted=False).select("query_id.*", "record_id"))
+    clauses = clauses_of(queries).select(F.struct(*_CLAUSE), "clause_text", "field")
+    hits = match_records(index, clauses.toDF("query_id", "query_text", "search_field"), weighted=False)
+    return _rank_books(index, queries, hits.select("query_id.*", "record_id"))
 
 
 def satisfying_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
@@ -119,9 +118,9 @@ def _clause_hits(index: RecordIndex, queries: DataFrame) -> DataFrame:
 
 def _matching_books(index: RecordIndex, hits: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id)`` with the lowest hit record of each book that meets every clause."""
-    records = hits.groupBy("query_id", "n_clauses", "record_id").agg(F.sort_array(F.collect_set("clause_no")).alias("met"))
+    met = F.sort_array(F.collect_set("clause_no")).alias("met")
     return (
-        index.with_book(records)
+        index.with_book(hits.groupBy("query_id", "n_clauses", "record_id").agg(met))
         .groupBy("query_id", "n_clauses", "title", "author")
         .agg(F.min("record_id").alias("record_id"), F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
         .where(F.size("met") == F.col("n_clauses"))

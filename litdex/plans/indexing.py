@@ -81,9 +81,10 @@ def build_document_index(documents: DataFrame, path: str) -> SavedDocumentIndex:
     """Index parsed documents at ``path``, with their word frequencies, in place of any earlier index."""
     with Store(documents.sparkSession, path).replace() as commit:
         stored = commit.write_counting(STORED_DOCUMENTS, documents.select(*STORED_VALUES), "n_documents")
+        postings = document_postings(stored)
         run_together(
             commit.spark,
-            lambda: commit.write(DOCUMENT_TERMS, document_frequencies(commit.write(POSTINGS, document_postings(stored)))),
+            lambda: commit.write(DOCUMENT_TERMS, document_frequencies(commit.write(POSTINGS, postings))),
             lambda: commit.write(FREQUENCIES, word_frequencies(occurrences(stored))),
         )
     log.info("Indexed %d documents at %s", commit.notes["n_documents"], path)

@@ -27,7 +27,7 @@ _SECTIONS = {"<![CDATA[": "]]>", "<!--": "-->", "<?": "?>"}
 _SECTION = "|".join(rf"{re.escape(opener)}.*?(?:{re.escape(closer)}|\z)" for opener, closer in _SECTIONS.items())
 _THROUGH_END_TAG = rf"\A(?:[^<]++|{_SECTION}|<(?!/page\s*+>))*+(?:</page\s*+>)?"
 _FILE_FRAME = (
-    rf"(?s)\A﻿?{PROLOG}(?:<mediawiki\b[^>]*+>{FILLER}(?:<siteinfo>.*</siteinfo>{FILLER})?)?"
+    rf"(?s)\A\ufeff?{PROLOG}(?:<mediawiki\b[^>]*+>{FILLER}(?:<siteinfo>.*</siteinfo>{FILLER})?)?"
     rf"(?:</mediawiki\s*+>{FILLER})?\z"
 )
 _ENVELOPE = '<page litdex-base64="'

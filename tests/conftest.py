@@ -57,7 +57,7 @@ def outcomes_by_test():
 
 @pytest.fixture
 def answer(spark, request, outcomes_by_test):
-    """Check a query's columns and collect its rows. Tiny jobs mostly wait, so all selected cases of a test run at once."""
+    """Check a query's columns and collect its rows. Tiny jobs mostly wait, so a test's cases all run at once."""
 
     def rows_of(query, tables, overrides=None):
         if request.function not in outcomes_by_test:

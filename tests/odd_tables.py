@@ -260,11 +260,12 @@ class OddRows(random.Random):
     def operator_queries(self):
         documents = [
             *("title:sea author:vell", "+author:ana +sea -storm", "file_name:an* writers_name:rask^2", '"storm sea"'),
-            *("+title:(sea storm) -author:(bo li)", "author:vel~1 s?a sea sea", "-(sea (tide)) salt-mill", "genre:saga"),
+            *("+title:(sea storm) -author:(bo li)", "author:vel~1 s?a sea sea", "-(sea (tide)) salt-mill"),
+            "genre:saga",
         ]
         texts = {
             "document": [*documents, *SYNTAX[:8], None],
-            "fielded": [*(f"g: saga tale -old;kw: {text}" for text in SYNTAX), "a: ana;kw: sea storm", "g: -saga", None],
+            "fielded": [*(f"g: saga tale -old;kw: {text}" for text in SYNTAX), "a: ana;kw: sea x", "g: -saga", None],
             "syntax": [*(self.noise(6) for _ in range(30)), None],
         }
         rows = [(mode, "kw" if mode == "syntax" else None, text) for mode, own in texts.items() for text in own]

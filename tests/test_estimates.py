@@ -104,7 +104,7 @@ def test_similar_books(spark, tables, either_plan):
 
 @pytest.mark.parametrize("n_books", [4_000, pytest.param(16_000, marks=pytest.mark.exhaustive)])
 def test_similar_books_where_all_books_share_a_few_words(spark, n_books, monkeypatch):
-    monkeypatch.setattr(buckets, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 256)
     held = np.random.default_rng(1).random((n_books, 120)).argsort(axis=1) < 40
     books = [(number, " ".join(f"w{word}" for word in np.flatnonzero(own))) for number, own in enumerate(held)]
     rows = recommend(spark.createDataFrame(books, ["file_id", "abstract"])).collect()

@@ -60,7 +60,7 @@ def value_of(name, **options):
         ),
         (
             lambda box: CAREFUL_RULES.genre(box, F.lit("'''X''' is a [[saga (genre)|saga]] by Y.")),
-            {"|genre=[[Sea tale (genre)|sea tale]], [[fable]]{{citation needed}}}": "sea tale, fable", "|a=1}": "saga "},
+            {"|genre=[[Tale (genre)|tale]], [[fable]]{{citation needed}}}": "tale, fable", "|a=1}": "saga "},
         ),
         (CAREFUL_RULES.lookup.year, {"|pub_date={{date|1999}}}": "1999"}),
         (normalise.normalise_author, {" [[Bo Rask]] (poet) and X": "Bo Rask", " ": "unknown", "none": "none"}),
@@ -144,7 +144,7 @@ def test_a_megabyte_of_unclosed_markup_takes_linear_time(spark, piece):
             *(markup.strip_tag_pairs, markup.plain_text, sentence_genre, describes_writer, normalise.normalise_author),
             *(sections.first_sentence, sections.infobox, sections.lead_section, sections.content_words),
         )
-        facts = [read(no_box, value) for rules in (DEFAULT_RULES, CAREFUL_RULES) for read in (rules.author, rules.genre)]
+        facts = [read(no_box, value) for own in (DEFAULT_RULES, CAREFUL_RULES) for read in (own.author, own.genre)]
         return F.struct(F.array(*(strip(value) for strip in strippers)), *(read(value) for read in readers), *facts)
 
     value, began = "'''A''' by " + piece * (1_000_000 // len(piece)), time.monotonic()
