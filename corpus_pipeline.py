@@ -20,8 +20,9 @@ from litdex.sources.scratch import materialize, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents and drop all that the model rejects."""
-    return drop_toxic(docs, fit_toxicity(docs, inputs.read(spark, data_dir, "labels")))
+    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects."""
+    machine = fit_toxicity(inputs.read(spark, data_dir, "documents"), inputs.read(spark, data_dir, "labels"))
+    return drop_toxic(docs, machine)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
