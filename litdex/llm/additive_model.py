@@ -39,7 +39,8 @@ class AdditiveModel:
     def fit(cls, features: np.ndarray, labels: np.ndarray, n_pairs: int = 8) -> "AdditiveModel":
         """Learn from rows in random order with labels 0 and 1. Unless both occur, the model is their smoothed share."""
         n_ones = labels.sum()
-        model = cls([_bin_edges(column) for column in features.T], np.log((n_ones + 1) / (len(labels) - n_ones + 1)), {})
+        intercept = np.log((n_ones + 1) / (len(labels) - n_ones + 1))
+        model = cls([_bin_edges(column) for column in features.T], intercept, {})
         if 0 < n_ones < len(labels):
             bins, numbers = model._bins(features), range(features.shape[1])
             model._boost([(number,) for number in numbers], bins, labels)
@@ -110,9 +111,8 @@ def _cells(term: Term, bins: np.ndarray) -> np.ndarray:
 def _fit_tree(term: Term, cells: np.ndarray, labels: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, float]:
     """Return the Newton step of a shallow tree, spread over the term's table, and the loss that it saves."""
     shape = (_BINS,) if len(term) == 1 else (_PAIR_BINS, _PAIR_BINS)
-    gradient, hessian = (
-        np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in (labels - chance, chance * (1 - chance))
-    )
+    derivatives = labels - chance, chance * (1 - chance)
+    gradient, hessian = (np.bincount(cells, each, np.prod(shape)).reshape(shape) for each in derivatives)
     leaves = _grow(gradient, hessian, _TREE_DEPTH)
     return leaves, (leaves * gradient).sum() / 2
 

@@ -38,7 +38,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
         utf8("text").alias("content"),
         F.struct("*").dropFields(*_RESULTS).alias("others"),
     )
-    with_lists = skew_join(keyed, _boilerplate_by_host(keyed.dropna(subset="host"), max_ratio, min_pages), ["host"], "left")
+    lists = _boilerplate_by_host(keyed.dropna(subset="host"), max_ratio, min_pages)
+    with_lists = skew_join(keyed, lists, ["host"], "left")
     inputs = F.col("content"), _line_keys(), F.col("boilerplate")
     cleaned = add_columns(with_lists, "text string, n_lines bigint, n_dropped bigint", _drop_lines, *inputs)
     return cleaned.select("others.*", *_RESULTS)
@@ -51,7 +52,10 @@ def _line_keys() -> Column:
 
 
 def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Return each host's list of line keys. However large the host, it is below its mean page over ``max_ratio``."""
+    """Return each host's list of line keys.
+
+    However many pages a host has, its list is shorter than its mean page divided by ``max_ratio``.
+    """
     holders = pages.select("host", F.explode(F.array_distinct(_line_keys())).alias("line")).groupBy("host", "line")
     repeated = holders.count().where(F.col("count") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("n_pages"))

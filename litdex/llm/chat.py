@@ -92,7 +92,8 @@ class ChatTemplate:
             return rf"(?s)\A(?:{re.escape(self.begin)})?" + "(.*?)".join(map(re.escape, markers)) + r"\z"
 
         def turn(role: Column, pattern: str, group: int) -> Column:
-            return F.struct(role.alias("role"), self.unescape(F.regexp_extract(formatted, pattern, group)).alias("text"))
+            text = self.unescape(F.regexp_extract(formatted, pattern, group))
+            return F.struct(role.alias("role"), text.alias("text"))
 
         other = between(*self.other_role)
         parsed = turn(self.unescape(F.regexp_extract(formatted, other, 1)), other, 2)

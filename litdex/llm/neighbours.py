@@ -11,7 +11,7 @@ vector counts. A short vector is padded with zeros. Other columns are ignored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,8 +59,7 @@ class VectorIndex:
             sphere, centroids = geometry.value
             return [(sphere.place_candidates(sphere.matrix(embeddings)) @ centroids.T).argmax(axis=1)]
 
-        filed = add_columns(_distinct(usable), "list_id int", nearest_list, F.col("embedding"), slab_size=_VALUES_PER_SLAB)
-        rows = materialize(filed)
+        rows = materialize(_from_embeddings(_distinct(usable), "list_id int", nearest_list))
         sizes = dict(rows.groupBy("list_id").count().collect())
         return cls(rows, geometry, np.array([sizes.get(number, 0) for number in range(len(centroids))]))
 
@@ -147,7 +146,7 @@ class VectorIndex:
             is_probed = np.logical_or.reduceat(closeness >= reach[:, None], pack_starts, axis=1)
             return [reach, as_lists(np.nonzero(is_probed)[1].astype(np.int32), is_probed.sum(axis=1))]
 
-        return add_columns(queries, "reach float, packs array<int>", route, F.col("embedding"), slab_size=_VALUES_PER_SLAB)
+        return _from_embeddings(queries, "reach float, packs array<int>", route)
 
     def _brute_force(self, sample: pa.Table, k: int, exclude_own: bool) -> DataFrame:
         """Return the true neighbours of a bounded sample of queries, with their lists, from one pass over all rows."""
@@ -181,6 +180,10 @@ def _distinct(usable: DataFrame) -> DataFrame:
     return first_per_key(usable.drop("length"), ["vec_id"], ["embedding"])
 
 
+def _from_embeddings(rows: DataFrame, schema: str, compute: Callable[[pa.Array], list]) -> DataFrame:
+    return add_columns(rows, schema, compute, F.col("embedding"), slab_size=_VALUES_PER_SLAB)
+
+
 def _sample(queries: DataFrame, size: int, seed: int) -> pa.Table:
     usable = _distinct(_usable(queries))
     return bounded_sample(usable, "vec_id", size, usable.count(), seed).toArrow().sort_by("vec_id")

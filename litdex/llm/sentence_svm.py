@@ -92,7 +92,7 @@ class SentenceMachine:
         if not len(cues):
             prior = np.log((shares[labels].sum() + 1e-3) / (shares.sum() + 1))
             return cls(Landmarks([b"none"]), np.zeros(1), 0.0, np.array([0, prior]))
-        landmarks = Landmarks(examples.spell(np.concatenate([cues, examples.lookalikes(cues, n_landmarks - len(cues))])))
+        landmarks = Landmarks(examples.spell(np.append(cues, examples.lookalikes(cues, n_landmarks - len(cues)))))
         kernel, whitening = examples.kernel(landmarks), landmarks.whitening()
         sentences, clean = examples.sentences, np.flatnonzero(~examples.in_toxic_text)
         negatives = clean[:: len(clean) // _SENTENCES_PER_PASS + 1]

@@ -120,7 +120,8 @@ def _file_by_ring(rows: DataFrame, max_distance: int, segment_bits: int) -> Data
     ]
 
     def pack(places: range) -> str:
-        segments = (f"shiftright(code, order[{place}] * {segment_bits}) & {(1 << segment_bits) - 1}" for place in places)
+        mask = (1 << segment_bits) - 1
+        segments = (f"shiftright(code, order[{place}] * {segment_bits}) & {mask}" for place in places)
         return " | ".join(f"shiftleft({segment}, {n * segment_bits})" for n, segment in enumerate(segments))
 
     listed = ", ".join(f"array{tuple(order)}" for order in orders)

@@ -10,7 +10,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two WORDS",
-    "no break and separator \x1c control \x00 nul",
+    "no\u00a0break and\u2028separator \x1c control \x00 nul",
     "Éclair ÉCLAIR straße 漢字 😀 İstanbul",
     "  padded\r\n\r\nlines\x0b\x0cend  ",
 ]

@@ -59,7 +59,7 @@ def test_hosts(spark):
 
 def test_visible_text(spark):
     texts = {
-        '<!DOCTYPE html><title>T</title><SCRIPT>a="</p>"</SCRIPT><P class=x>a <b>b</b>\n c<br/>1 < 2': "T\na b c\n1 < 2",
+        '<!DOCTYPE><title>T</title><SCRIPT>a="</p>"</SCRIPT><P class=x>a <b>b</b>\n c<br/>1 < 2': "T\na b c\n1 < 2",
         "<li>&copy; &lt;p&gt;<!-- <p>no --></li><pre>x</pre><style>never closed<p>y": "© <p>\nx",
         "<a " * 100_000 + "<!--" * 100_000: "<a " * 99_999 + "<a",
         None: "",

@@ -47,7 +47,7 @@ def test_another_template_changes_layout_loss_and_rules(spark):
     template = replace(
         INSTRUCTION_TEMPLATE,
         begin="",
-        formats={role: TurnFormat(f"<|{role}|>", "<|end|>", role == "tool", role == "tool") for role in ("user", "tool")},
+        formats={"user": TurnFormat("<|user|>", "<|end|>"), "tool": TurnFormat("<|tool|>", "<|end|>", True, True)},
         other_role=("<|role|>", "<|says|>", "<|end|>"),
         control_strings=("<|",),
         transitions={None: ("user",), "user": ("tool",)},
@@ -62,9 +62,10 @@ def test_another_template_changes_layout_loss_and_rules(spark):
 
 def test_any_text_comes_back_and_none_forges_a_marker(spark):
     rng, controls = seeded(), INSTRUCTION_TEMPLATE.control_strings
-    pieces = [*controls, *"\\\\[]<>/s$\n  ", "INST", "$0"]
+    pieces = [*controls, *"\\\\[]<>/s$\n\u2028 ", "INST", "$0"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(400)]
-    rows = [(n // 5, n % 5, rng.choice(["user", "assistant", "system", texts[-n]]), text) for n, text in enumerate(texts)]
+    roles = [rng.choice([*INSTRUCTION_TEMPLATE.formats, text]) for text in reversed(texts)]
+    rows = [(*divmod(number, 5), roles[number], text) for number, text in enumerate(texts)]
     formatted = format_turns(spark.createDataFrame(rows, TURNS))
     assert_same_rows(restore_turns(formatted).selectExpr("conv_id", "position - 1", "role", "text"), rows)
     for turn in formatted.collect():

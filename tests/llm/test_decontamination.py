@@ -30,21 +30,23 @@ def test_findings_match_a_plain_search(spark, max_automaton_bytes):
     rng = seeded()
 
     def text(n_words):
-        return "".join(rng.choice(["a", "A", "ab", "é", "É", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        words = rng.choices(["a", "A", "ab", "é", "É", "7"], k=n_words)
+        return "".join(word + rng.choice([" ", ", ", "_", "\n"]) for word in words)
 
     items = [(number * 3, text(rng.randint(3, 9))) for number in range(14)]
     items += [items[0], (3, "two words"), (None, "one"), (50, None), (51, "?!"), (52, "漢字")]
     rows = [*enumerate([*ODD_TEXTS, text(5_000), *(text(rng.randint(0, 40)) for _ in range(80))]), (None, "ONE")]
     rows.append(rows[12])
     table = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "n_hit", "spans", "item_ids")
-    found = find_contamination(table, spark.createDataFrame(items, BENCHMARK), 4, max_automaton_bytes=max_automaton_bytes)
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    found = find_contamination(table, benchmark, 4, max_automaton_bytes=max_automaton_bytes)
     expected = [(doc_id, *findings(own, items, 4)) for doc_id, own in rows]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 Déjà vu:  WHO wrote -- it?\nNobody. Ann Véll!"
-    items = spark.createDataFrame([("q1", "Who wrote it?", "ann véll")], "item_id string, question string, answer string")
+    items = spark.createDataFrame([("q1", "Who wrote it?", "ann véll")], ["item_id", "question", "answer"])
     found = find_contamination(documents(spark, [text]), items, item_texts=["question", "answer"])
     (row,) = found.collect()
     assert [text[span.start : span.end] for span in row.spans] == ["WHO wrote -- it", "Ann Véll"]

@@ -20,8 +20,8 @@ def spread_out(rng):
 
 
 def clustered_with_unequal_lengths(rng):
-    centres = rng.normal(size=(30, 48))
-    return (centres[rng.integers(30, size=3_000)] + 0.3 * rng.normal(size=(3_000, 48))) * rng.uniform(0.5, 2, (3_000, 1))
+    centres = rng.normal(size=(30, 48))[rng.integers(30, size=3_000)]
+    return (centres + 0.3 * rng.normal(size=(3_000, 48))) * rng.uniform(0.5, 2, (3_000, 1))
 
 
 @pytest.mark.parametrize("draw", [spread_out, clustered_with_unequal_lengths])
@@ -46,7 +46,8 @@ def test_a_crowded_list_is_cut_up_and_ties_go_to_the_smaller_id(spark):
     matrix = np.random.default_rng(2).normal(size=(600, 20))
     matrix[::3] = 3 * matrix[0]
     table = table_of(spark, matrix)
-    found = VectorIndex.build(table).search(table.where("vec_id % 3 = 0"), 4, 1, vectors_per_task=50, queries_per_task=70)
+    queries = table.where("vec_id % 3 = 0")
+    found = VectorIndex.build(table).search(queries, 4, 1, vectors_per_task=50, queries_per_task=70)
     expected = [
         (query, rank, other)
         for query in range(0, 600, 3)
@@ -57,7 +58,8 @@ def test_a_crowded_list_is_cut_up_and_ties_go_to_the_smaller_id(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [4.0]), (None, [9.0, 9.0]), *enumerate(unusable, 4)]
+    rows = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-2.0, 1.0]), (3, [4.0]), (None, [9.0, 9.0])]
+    rows += enumerate(unusable, 4)
     table = with_clashes(spark.createDataFrame(rows, VECTORS), "length", "score", "list_id", "rank")
     expected = [(1, 1, 3, 4.0), (1, 2, 2, -2.0), (2, 1, 1, -2.0), (2, 2, 3, -8.0), (3, 1, 1, 4.0), (3, 2, 2, -8.0)]
     assert_same_rows(VectorIndex.build(table).search(table, 5, 1), expected)

@@ -45,7 +45,8 @@ def test_held_out_accuracy(spark, sample, query, label, fold, accuracy):
     labels = {own.doc_id: getattr(own, label) for own in sample.labels}
     assert sorted(row.doc_id for row in rows) == sorted(document.doc_id for document in sample.documents)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % fold[0] == fold[1]) for row in rows)
-    assert fmean(row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels) >= accuracy
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert fmean(row.predicted == labels[row.doc_id] for row in held_out) >= accuracy
 
 
 def write_corpus(spark, folder, documents=(), labels=(), benchmark=()):

@@ -18,7 +18,7 @@ from litdex.llm.tokenizer import Encoder
 from tests import support
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, seeded, with_clashes
 
-PIECES = [*" \n\t\x1c\x85\xa0 ᠎  　", *"aZé漢😀07.!'", "'s", "'ll", "  ", "word", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000", *"aZé漢😀07.!'", "'s", "'ll", "  ", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

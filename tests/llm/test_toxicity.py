@@ -51,7 +51,8 @@ def test_the_kernel_matches_its_definition():
 
     words = ["dimwit", "dimmwit", "dxixmwit", "crétin", "cretin", "a", "aaaaaaa", "twit"]
     vectors = list(map(vector, words))
-    expected = np.array([[sum(one[key] * other.get(key, 0) for key in one) for other in vectors] for one in vectors]) ** 3
+    cosines = [[sum(one[key] * other.get(key, 0) for key in one) for other in vectors] for one in vectors]
+    expected = np.array(cosines) ** 3
     encoded, found = [word.encode() for word in words], np.zeros_like(expected)
     rows, columns, values = Landmarks(encoded).kernel(encoded)
     found[rows, columns] = values
