@@ -49,7 +49,7 @@ def _check_inputs(spark: SparkSession, args: Namespace) -> None:
     """Fail before the first stage, not after it, if a later one would miss its input."""
     given = vars(args) | ({"dump": None} if getattr(args, "search_only", False) else {})
     for name in ("dump", "records", "documents", "genres", "stop_words", "queries"):
-        if given.get(name) and not Location(spark, given[name]).last_match():
+        if given.get(name) and not Location(spark, given[name]).has_matches():
             raise FileNotFoundError(f"There is nothing at {given[name]}.")
 
 

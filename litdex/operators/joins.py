@@ -18,8 +18,9 @@ _EXPLODE_MARGIN = 64
 _MIN_ROW_BYTES = 8
 _MAX_FOOTERS = 1_000
 
-# The sketch that finds hot keys tracks this many. Milder skew is left to adaptive execution.
-_TRACKED_KEYS = 6_000
+# The sketch that finds hot keys then miscounts a key by less than half a slice; Spark allows it a million items.
+_TRACKED_PER_SLICE = 16
+_MAX_TRACKED_KEYS = 1_000_000
 _SLICES_PER_PARTITION = 4
 
 
@@ -133,8 +134,8 @@ def _slices_per_key(rows: DataFrame, key: Column) -> Column:
     """Return an expression for the number of slices that bring ``key`` well below a partition's load."""
     budget = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     # No more keys than this can be heavy enough for two slices each.
-    n_hot = budget // 2
-    heaviest, total = heaviest_values(rows, key, n_hot, max(_TRACKED_KEYS, 3 * n_hot)).first()
+    n_hot = min(budget // 2, _MAX_TRACKED_KEYS)
+    heaviest, total = heaviest_values(rows, key, n_hot, min(_TRACKED_PER_SLICE * budget, _MAX_TRACKED_KEYS)).first()
     slices = {item: min(count, count * budget // total) for item, count in heaviest}
     hot = {item: n for item, n in slices.items() if n > 1}
     if not hot:

@@ -39,10 +39,13 @@ class Location:
         named = {path.getName(): path.toString() for path in paths}
         return {name: named[name] for name in sorted(named) if not name.startswith(("_", "."))}
 
-    def last_match(self) -> str | None:
-        """Treat the path as a glob and return the match that sorts last."""
-        matches = self._system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
+    def has_matches(self) -> bool:
+        """Treat the path as a glob and tell whether anything matches it."""
+        return bool(self._system.globStatus(self._path))
 
     def read_text(self) -> str:
         """Return the content of a small UTF-8 file."""

@@ -213,8 +213,12 @@ class Store:
 
     def head(self) -> Snapshot:
         """Return the newest published state."""
-        manifest = Location(self.spark, f"{self.path}/_commits/*.json").last_match()
-        state = json.loads(Location(self.spark, manifest).read_text()) if manifest else {}
+        # Versions are consecutive, so doubling and halving finds the last without listing them all.
+        version, step = 0, 1
+        while step:
+            is_published = Location(self.spark, self._manifest(version + step)).exists()
+            version, step = (version + step, 2 * step) if is_published else (version, step // 2)
+        state = json.loads(Location(self.spark, self._manifest(version)).read_text()) if version else {}
         return Snapshot(self.spark, self.path, **state)
 
     @contextmanager
@@ -261,7 +265,10 @@ class Store:
     def _publish(self, commit: Commit) -> None:
         draft = Location(self.spark, f"{self.path}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps({"version": commit.version, "parts": commit.parts, "notes": commit.notes}))
-        draft.rename_to(f"{self.path}/_commits/{commit.version:010d}.json")
+        draft.rename_to(self._manifest(commit.version))
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
 
 
 def find_export(spark: SparkSession, path: str, name: str) -> Snapshot | None:
