@@ -87,6 +87,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and lengths of the runs of neighbours that are equal in all ``columns``."""
+    n_rows = len(columns[0])
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.flatnonzero(np.append(n_rows > 0, changes))
+    return starts, np.diff(starts, append=n_rows)
+
+
 class Memo:
     """A function of byte strings that is computed once per distinct string and remembered within a budget.
 

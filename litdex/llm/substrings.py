@@ -2,11 +2,11 @@
 
 1. Each text is cut into non-overlapping blocks of half a window, the anchors. The first occurrence
    of any window holds a whole one.
-2. Every rolling run of that length probes the anchors. Probes travel as packed records of a few
-   bytes, and one that a slab of text repeats travels once, so a common passage is no hot key.
+2. Every rolling run of that length probes the anchors. A probe that a slab of text repeats is sent
+   once, so a common passage is no hot key.
 3. Both ends of a hit are extended, left and right, to all windows that hold them. Extending each
    probe against each anchor would take the square of a passage's copies; instead equal extensions
-   meet by their 128-bit digest, and the earliest is the original.
+   meet by a digest of over 96 bits, and the earliest is the original.
 4. The other extensions chain into maximal repeats, which are cut from the text.
 
 A false hit only costs an extension, so probes can do with short fingerprints.
@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress, pairwise
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from litdex.llm.batches import add_columns, as_lists, map_batches, private_name, ranges, slabs, utf8
+from litdex.llm.batches import add_columns, as_lists, map_batches, ranges, runs, slabs, utf8
+from litdex.llm.exchange import PACKS, Exchange
 from litdex.sources.scratch import materialize, releasing_shuffles
 
-_PROBE = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("place", "<i4"), ("role", "u1")])
-_ANCHOR, _KNOWN_HIT = np.uint8(1), np.uint8(2)
+_PROBE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i4"), ("is_anchor", "?"), ("is_hit", "?")])
+_PLACE = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i4"), ("version", "<i4")])
+_EXTENSION = np.dtype([*_PLACE.descr, ("digest", "<u8")])
 
-_HITS = "doc_id bigint, places array<int>"
+_PLACES = "doc_id bigint, versions array<int>, places array<int>"
 _RESULT = "text string, n_words bigint, n_removed bigint, repeats array<struct<first_word: bigint, end_word: bigint>>"
 
-# The probes of this much text, about a million, are matched together.
-_TEXT_BYTES_PER_BUCKET = 6 << 20
+# The probes of at most this much text, about a million, are matched together.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
 
 # The multiplier of Fibonacci hashing.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -56,41 +58,100 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    shape, others = _Shape(window, (window + 1) // 2), private_name("others")
+    results = "text", "n_words", "n_removed", "repeats"
     texts = documents.select(
-        F.col("doc_id").cast("bigint"), utf8("text").alias("content"), F.struct("*").dropFields("text").alias(others)
+        F.col("doc_id").cast("bigint"),
+        utf8("text").alias("content"),
+        F.struct("*").dropFields(*results).alias("others"),
     ).withColumn("version", F.hash("content"))
+    n_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    n_buckets = max(n_bytes / _TEXT_BYTES_PER_BUCKET, 2 * documents.sparkSession.sparkContext.defaultParallelism)
+    search = _Search(window, block=(window + 1) // 2, bucket_bits=math.ceil(math.log2(n_buckets)))
 
     with releasing_shuffles(documents.sparkSession):
-        hits = materialize(_find_hits(texts.select("doc_id", "content").dropna(), shape))
-        extensions = map_batches(
-            texts.drop(others).join(hits, "doc_id"),
-            "high bigint, low bigint, doc_id bigint, version int, start int",
-            partial(_extend_hits, shape),
-        )
-        originals = materialize(
-            extensions.groupBy("high", "low")
-            .agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
-            .groupBy("first.doc_id")
-            .agg(F.collect_list(F.struct("first.version", "first.start")).alias("originals"))
-        )
+        hits = materialize(search.find_hits(texts.select("doc_id", "content").dropna()))
+        originals = materialize(search.find_originals(texts.drop("others").join(hits, "doc_id")))
     judged = texts.join(hits, "doc_id", "left").join(originals, "doc_id", "left")
-    inputs = map(F.col, ("content", "version", "places", "originals.version", "originals.start"))
-    cut = add_columns(judged, _RESULT, partial(_cut_repeats, shape), *inputs)
-    results, name = ["text", "n_words", "n_removed", "repeats"], private_name("results")
-    return cut.select(f"{others}.*", F.struct(*results).alias(name)).drop(*results).select("*", f"{name}.*").drop(name)
+    inputs = map(F.col, ("content", "version", "hits", "versions", "places"))
+    return add_columns(judged, _RESULT, search.cut_repeats, *inputs).select("others.*", *results)
 
 
 @dataclass(frozen=True)
-class _Shape:
-    """The numbers of words in a window and in a block."""
+class _Search:
+    """The steps of the search, for given numbers of words in a window and in a block."""
 
     window: int
     block: int
-
-    def windows_around(self, places: np.ndarray, n_words: int) -> np.ndarray:
-        """Return, ascending, the starts of a text's windows that hold a whole block starting at one of ``places``."""
-        return np.flatnonzero(_covered(places + self.block - self.window, places + 1, n_words - self.window + 1))
+    bucket_bits: int
+
+    def find_hits(self, texts: DataFrame) -> DataFrame:
+        """Return ``(doc_id, hits)``: the starts of all probes that match an anchor, and of those anchors."""
+        probes = Exchange(_PROBE, self.bucket_bits, key_bits=32, combine=_delegate)
+        hits = probes.deliver(map_batches(texts, PACKS, partial(self._probe, probes)), PACKS, self._match)
+        return self._homeward.deliver(hits, _PLACES, _list_by_document).selectExpr("doc_id", "places AS hits")
+
+    def find_originals(self, texts: DataFrame) -> DataFrame:
+        """Return by document the ``versions`` and ``places`` of the windows around hits that nothing precedes."""
+        extensions = Exchange(_EXTENSION, self.bucket_bits, key_bits=32, combine=_earliest)
+        originals = extensions.deliver(map_batches(texts, PACKS, partial(self._extend, extensions)), PACKS, self._elect)
+        return self._homeward.deliver(originals, _PLACES, _list_by_document)
+
+    def cut_repeats(self, texts: pa.Array, versions: pa.Array, *lists: pa.ListArray) -> list[tuple]:
+        """Remove the windows around hits that are no originals; return the columns of the result."""
+        return list(zip(*map(self._cut, texts.to_pylist(), versions.to_pylist(), *map(_arrays, lists)), strict=True))
+
+    @property
+    def _homeward(self) -> Exchange:
+        return Exchange(_PLACE, self.bucket_bits, key_bits=0)
+
+    def _send_home(self, records: np.ndarray, *names: str) -> dict:
+        fields = {name: records[name] for name in ("doc_id", *names)}
+        return self._homeward.pack(key=_home(records["doc_id"]), **fields)
+
+    def _probe(self, probes: Exchange, batch: pa.RecordBatch) -> Iterator[dict]:
+        for slab in slabs(batch["content"]):
+            words = _Words(batch["content"][slab])
+            n_probes = (words.counts - self.block + 1).clip(0)
+            places = ranges(np.zeros_like(n_probes), n_probes)
+            yield probes.pack(
+                key=words.run_hashes(ranges(words.firsts, n_probes), self.block, lane=0),
+                doc_id=batch["doc_id"][slab].to_numpy().repeat(n_probes),
+                place=places,
+                is_anchor=places % self.block == 0,
+            )
+
+    def _match(self, probes: np.ndarray) -> dict:
+        by_key, is_hit = np.argsort(probes["key"]), probes["is_hit"].copy()
+        starts, lengths = runs(probes["key"][by_key])
+        is_hit[by_key] |= ((lengths > 1) & np.logical_or.reduceat(probes["is_anchor"][by_key], starts)).repeat(lengths)
+        return self._send_home(probes[is_hit], "place")
+
+    def _extend(self, extensions: Exchange, batch: pa.RecordBatch) -> Iterator[dict]:
+        for slab in slabs(batch["content"]):
+            rows, words = batch[slab], _Words(batch["content"][slab])
+            starts = list(map(self._windows_around, _arrays(rows["hits"]), words.counts))
+            row_of, places = np.arange(len(rows)).repeat([len(own) for own in starts]), np.concatenate(starts)
+            owners = {name: rows[name].to_numpy()[row_of] for name in ("doc_id", "version")}
+            key, digest = (words.run_hashes(words.firsts[row_of] + places, self.window, lane) for lane in (0, 1))
+            yield extensions.pack(key=key, digest=digest, place=places, **owners)
+
+    def _elect(self, extensions: np.ndarray) -> dict:
+        return self._send_home(_earliest(extensions), "place", "version")
+
+    def _windows_around(self, hits: np.ndarray, n_words: int) -> np.ndarray:
+        """Return, ascending, the starts of a text's windows that hold a whole block starting at one of ``hits``."""
+        return np.flatnonzero(_covered(hits + self.block - self.window, hits + 1, n_words - self.window + 1))
+
+    def _cut(self, text: bytes, version: int, hits: np.ndarray, versions: np.ndarray, originals: np.ndarray) -> tuple:
+        n_words = len(text.split())
+        repeated = np.setdiff1d(self._windows_around(hits, n_words), originals[versions == version], assume_unique=True)
+        if not len(repeated):
+            return text.decode(errors="replace"), n_words, 0, []
+        is_removed = _covered(repeated, repeated + self.window, n_words)
+        indent = text[: len(text) - len(text.lstrip())]
+        kept = indent + b"".join(compress(_WORD_AND_GAP.findall(text), (~is_removed).tolist()))
+        repeats = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).reshape(-1, 2)
+        return kept.decode(errors="replace"), n_words, is_removed.sum(), list(map(tuple, repeats.tolist()))
 
 
 class _Words:
@@ -121,105 +182,39 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the starts and lengths of the runs of equal neighbours."""
-    starts = np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))
-    return starts, np.diff(starts, append=len(ordered))
+def _home(doc_ids: np.ndarray) -> np.ndarray:
+    """Return the key under which the places of a document are gathered."""
+    return doc_ids.astype(np.uint64) * _SCATTER
 
 
-def _find_hits(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """Return ``(doc_id, places)``: the starts of all probes that match an anchor, and of those anchors."""
-    n_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), 2 * n_tasks)
-    packs = map_batches(texts, "bucket bigint, probes binary", partial(_pack_probes, shape, n_buckets))
-    hits = packs.groupBy("bucket").applyInArrow(_match_probes, _HITS)
-    return hits.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-
-
-def _pack_probes(shape: _Shape, n_buckets: int, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Yield the probes of each slab as one value per bucket, byte plane by byte plane so that they compress."""
-    for slab in slabs(batch["content"]):
-        words = _Words(batch["content"][slab])
-        n_probes = (words.counts - shape.block + 1).clip(0)
-        probes = np.zeros(n_probes.sum(), _PROBE)
-        probes["doc_id"] = batch["doc_id"][slab].to_numpy().repeat(n_probes)
-        probes["place"] = ranges(np.zeros_like(n_probes), n_probes)
-        hashes = words.run_hashes(ranges(words.firsts, n_probes), shape.block, 0)
-        probes["fingerprint"] = hashes.astype(np.uint32)
-
-        by_hash = np.argsort(hashes)
-        starts, lengths = _runs(hashes[by_hash])
-        delegates = by_hash[starts]
-        probes["role"][by_hash] = (lengths > 1).repeat(lengths) * _KNOWN_HIT
-        probes["role"][delegates] |= np.maximum.reduceat(probes["place"][by_hash] % shape.block == 0, starts) * _ANCHOR
-        # One delegate probes for all its repeats in the slab. They count as hits, and go by their document.
-        keys = probes["doc_id"].astype(np.uint64) * _SCATTER
-        keys[delegates] = hashes[delegates]
-        routes = (keys >> 32).astype(np.int64) % n_buckets
-
-        by_route = np.argsort(routes.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        starts, _ = _runs(routes[by_route])
-        planes = probes[by_route].view(np.uint8).reshape(-1, _PROBE.itemsize)
-        packed = [planes[start:end].T.tobytes() for start, end in pairwise([*starts, len(probes)])]
-        yield {"bucket": routes[by_route[starts]], "probes": packed}
-
-
-def _match_probes(packs: pa.Table) -> pa.Table:
-    """Return the places, by document, whose fingerprint is shared and held by an anchor."""
-    planes = [np.frombuffer(pack.as_buffer(), np.uint8).reshape(_PROBE.itemsize, -1) for pack in packs["probes"]]
-    probes = np.ascontiguousarray(np.hstack(planes).T).view(_PROBE).ravel()
-    in_order = np.argsort(probes["fingerprint"])
-    starts, lengths = _runs(probes["fingerprint"][in_order])
-    roles = probes["role"][in_order]
-    is_matched = (lengths > 1) & (np.maximum.reduceat(roles & _ANCHOR, starts) > 0)
-    hits = probes[in_order[is_matched.repeat(lengths) | (roles & _KNOWN_HIT > 0)]]
-    hits = hits[np.argsort(hits["doc_id"])]
-    starts, lengths = _runs(hits["doc_id"])
-    return pa.table({"doc_id": hits["doc_id"][starts], "places": as_lists(hits["place"].copy(), lengths)})
-
-
-def _extend_hits(shape: _Shape, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Yield the digest and place of the windows around all hits; of those that a slab repeats, the earliest."""
-    for slab in slabs(batch["content"]):
-        rows = batch[slab].sort_by([("doc_id", "ascending"), ("version", "ascending")])
-        words = _Words(rows["content"])
-        starts = [shape.windows_around(*own) for own in zip(_arrays(rows["places"]), words.counts, strict=True)]
-        row_of, starts = np.arange(len(rows)).repeat([len(own) for own in starts]), np.concatenate(starts)
-        high, low = (words.run_hashes(words.firsts[row_of] + starts, shape.window, lane) for lane in (0, 1))
-        _, firsts, group = np.unique(high, return_index=True, return_inverse=True)
-        sent = np.concatenate([firsts, np.flatnonzero(low != low[firsts][group])])
-        yield {
-            "high": high[sent].view(np.int64),
-            "low": low[sent].view(np.int64),
-            "doc_id": rows["doc_id"].take(row_of[sent]),
-            "version": rows["version"].take(row_of[sent]),
-            "start": starts[sent],
-        }
+def _delegate(probes: np.ndarray) -> np.ndarray:
+    """Let one of the probes with the same key stand for all. They are hits whatever it finds, so the others go home."""
+    by_key = np.argsort(probes["key"])
+    starts, lengths = runs(probes["key"][by_key])
+    probes["is_anchor"][by_key[starts]] = np.logical_or.reduceat(probes["is_anchor"][by_key], starts)
+    probes["is_hit"][by_key[(lengths > 1).repeat(lengths)]] = True
+    others = np.delete(by_key, starts)
+    probes["key"][others] = _home(probes["doc_id"][others])
+    return probes
+
+
+def _earliest(extensions: np.ndarray) -> np.ndarray:
+    """Keep the extensions that no equal one precedes in the corpus."""
+    order = np.lexsort([extensions[name] for name in ("place", "version", "doc_id", "key", "digest")])
+    starts, _ = runs(extensions["key"][order], extensions["digest"][order])
+    return extensions[np.sort(order[starts])]
+
+
+def _list_by_document(places: np.ndarray) -> dict:
+    order = np.lexsort([places["place"], places["doc_id"]])
+    starts, lengths = runs(places["doc_id"][order])
+    return {
+        "doc_id": places["doc_id"][order[starts]],
+        "versions": as_lists(places["version"][order], lengths),
+        "places": as_lists(places["place"][order], lengths),
+    }
 
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
     """Return each list as a NumPy array; null is empty."""
     return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())[:-1])
-
-
-def _cut_repeats(shape: _Shape, texts: pa.Array, versions: pa.Array, *lists: pa.ListArray) -> list[tuple]:
-    cut = map(partial(_cut_text, shape), texts.to_pylist(), versions.to_pylist(), *map(_arrays, lists))
-    return list(zip(*cut, strict=True))
-
-
-def _cut_text(
-    shape: _Shape, text: bytes, version: int, hits: np.ndarray, versions: np.ndarray, originals: np.ndarray
-) -> tuple:
-    """Remove the windows around ``hits`` that are not originals; return the values of the result's columns."""
-    n_words = len(text.split())
-    repeated = hits
-    if len(hits):
-        repeated = np.setdiff1d(shape.windows_around(hits, n_words), originals[versions == version], assume_unique=True)
-    if not len(repeated):
-        return text.decode(errors="replace"), n_words, 0, []
-    is_removed = _covered(repeated, repeated + shape.window, n_words)
-    indent = text[: len(text) - len(text.lstrip())]
-    kept = indent + b"".join(compress(_WORD_AND_GAP.findall(text), (~is_removed).tolist()))
-    repeats = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).reshape(-1, 2)
-    return kept.decode(errors="replace"), n_words, is_removed.sum(), list(map(tuple, repeats.tolist()))
