@@ -19,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from litdex.llm.additive_model import sigmoid
-from litdex.llm.batches import Memo, ranges
+from litdex.llm.batches import Memo, ranges, runs, slabs
 from litdex.llm.string_kernel import Landmarks, Sparse
 
-# A longer sentence is read as several.
+# A longer sentence or word is read as several.
 _SENTENCE_WORDS = 24
+_WORD_BYTES = 256
 
 _UNIFY = bytes.maketrans(b"!?\t\v\f\r", b"..    ")
 _PUNCTUATION = string.punctuation.encode()
@@ -33,7 +34,10 @@ _RELABELLINGS = 3
 _SENTENCES_PER_PASS = 4_000
 _ERROR_COST = 0.3
 _NEWTON_STEPS = 30
-_WORDS_PER_CALL = 4_096
+_BYTES_PER_CALL = 32 << 10
+
+# Words that begin alike for one of these lengths may be forms of one insult.
+_STEM_BYTES = range(4, 9)
 
 # Beyond this margin a sentence of a toxic text is taken as toxic even if another is worse.
 _SURE = 0.5
@@ -53,7 +57,7 @@ class Sentences:
     """
 
     def __init__(self, texts: Sequence[bytes]):
-        pieces = pc.split_pattern(pa.array(map(_normalise, texts), pa.binary()), " ")
+        pieces = _split_words(list(map(_normalise, texts)))
         is_break = pc.equal(pieces.values, b"\n").to_numpy(zero_copy_only=False)
         places = np.flatnonzero(~is_break & (pc.binary_length(pieces.values).to_numpy() > 0))
         firsts = np.flatnonzero(np.diff(np.cumsum(is_break, dtype=np.int32)[places], prepend=-1))
@@ -75,6 +79,13 @@ def _normalise(text: bytes) -> bytes:
     return _SPELT_OUT.sub(lambda letters: b" " + letters[0].replace(b" ", b""), spaced)
 
 
+def _split_words(texts: list[bytes]) -> pa.ListArray:
+    pieces = pc.split_pattern(pa.array(texts, pa.binary()), " ")
+    if (pc.binary_length(pieces.values).to_numpy() > _WORD_BYTES).any():
+        return _split_words([re.sub(rb"\S{%d}(?=\S)" % _WORD_BYTES, rb"\g<0> ", text) for text in texts])
+    return pieces
+
+
 @dataclass
 class SentenceMachine:
     """The ``weights`` of the landmarks, the ``bias`` of a sentence, and the ``calibration`` of a text's margins."""
@@ -105,14 +116,14 @@ class SentenceMachine:
             weights, bias = whitening @ plane[:-1], plane[-1]
             word_scores = _weigh(kernel, weights, len(examples.vocabulary))
             margins = bias + np.add.reduceat(word_scores[examples.word_ids], sentences.starts)
-        return cls(landmarks, weights, bias, _calibrate(_evidence(sentences, margins), labels, shares))
+        return cls(landmarks, weights, bias, _calibrate(_evidence(sentences, margins, bias), labels, shares))
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """Return the probability that each text is toxic; 0 if it has no words."""
         sentences = Sentences(texts)
         margins = self.bias + np.add.reduceat(self._word_scores(sentences.words).to_numpy(), sentences.starts)
         has_words = np.bincount(sentences.text_of, minlength=len(texts)) > 0
-        return sigmoid(_evidence(sentences, margins) @ self.calibration) * has_words
+        return sigmoid(_evidence(sentences, margins, self.bias) @ self.calibration) * has_words
 
     @cached_property
     def _word_scores(self) -> Memo:
@@ -130,11 +141,9 @@ class _Examples:
         coded = self.sentences.words.dictionary_encode()
         self.vocabulary, self.word_ids = coded.dictionary, coded.indices.to_numpy()
         self.in_toxic_text = labels[self.sentences.text_of]
-        pairs = np.sort(self.sentences.text_of.repeat(self.sentences.lengths) << 32 | self.word_ids)
-        pairs = pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]
-        holders, words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        self._toxic_pairs = holders[labels[holders]], words[labels[holders]]
-        self._n_clean = np.bincount(words[~labels[holders]], minlength=len(self.vocabulary))
+        text_of_word = self.sentences.text_of.repeat(self.sentences.lengths)
+        self._holders, self._held = _distinct_pairs(text_of_word, self.word_ids)
+        self._n_clean = np.bincount(self._held[~labels[self._holders]], minlength=len(self.vocabulary))
 
     def spell(self, word_ids: np.ndarray) -> list[bytes]:
         """Return the words with these numbers."""
@@ -143,13 +152,17 @@ class _Examples:
     def cues(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Return words that mark toxic texts, and for each sentence the strength of its best one.
 
+        A word that no clean text has may borrow the evidence of others with its stem, which helps when labels are few.
         A text counts half as much for each cue that it already has, so many copies of one text cannot fill the list.
         """
-        holders, words = self._toxic_pairs
-        n_toxic = np.bincount(words, minlength=len(self.vocabulary))
-        expected = (self._n_clean + 1) * (len(words) + 1) / (self._n_clean.sum() + 1)
-        lift = np.log((n_toxic + 1) / (expected + 1)) - 1
-        holders, words = holders[lift[words] > 0], words[lift[words] > 0]
+        lift = self._lift(np.arange(len(self.vocabulary)))
+        lengths = pc.binary_length(self.vocabulary).to_numpy()
+        for n_bytes in _STEM_BYTES:
+            stems = pc.binary_slice(self.vocabulary, 0, n_bytes).dictionary_encode().indices.to_numpy()
+            shared = self._lift(np.where(lengths > n_bytes, stems + 1, 0))
+            lift = np.where((lengths > n_bytes) & (self._n_clean == 0), np.maximum(lift, shared), lift)
+        is_telling = self.labels[self._holders] & (lift[self._held] > 0)
+        holders, words = self._holders[is_telling], self._held[is_telling]
         candidates, words = np.unique(words, return_inverse=True)
         worth, need, chosen = lift[candidates], np.ones(len(self.labels)), []
         for _ in range(min(limit, len(candidates))):
@@ -172,9 +185,9 @@ class _Examples:
     def kernel(self, landmarks: Landmarks) -> Sparse:
         """Return the kernel between the whole vocabulary and the landmarks."""
         parts = []
-        for start in range(0, len(self.vocabulary), _WORDS_PER_CALL):
-            part = landmarks.kernel(self.vocabulary.slice(start, _WORDS_PER_CALL).to_pylist())
-            parts.append(part._replace(rows=part.rows + start))
+        for slab in slabs(self.vocabulary, _BYTES_PER_CALL):
+            part = landmarks.kernel(self.vocabulary[slab].to_pylist())
+            parts.append(part._replace(rows=part.rows + slab.start))
         return Sparse(*map(np.concatenate, zip(*parts, strict=True)))
 
     def sum_by_sentence(self, kernel: Sparse, chosen: np.ndarray, whitening: np.ndarray) -> np.ndarray:
@@ -191,6 +204,19 @@ class _Examples:
             blocks.append((sums @ whitening).astype(np.float32))
         return np.concatenate(blocks)
 
+    def _lift(self, families: np.ndarray) -> np.ndarray:
+        """Return for each word the log of how many more toxic texts hold its family than chance explains, less 1."""
+        holders, held = _distinct_pairs(self._holders, families[self._held])
+        n_toxic, n_all = (np.bincount(held, weights, len(families) + 1) for weights in (self.labels[holders], None))
+        expected = (n_all - n_toxic + 1) * (n_toxic.sum() + 1) / (n_all.sum() - n_toxic.sum() + 1)
+        return (np.log((n_toxic + 1) / (expected + 1)) - 1)[families]
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[runs(pairs)[0]]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
 
 def _weigh(kernel: Sparse, weights: np.ndarray, n_words: int) -> np.ndarray:
     return np.bincount(kernel.rows, kernel.values * weights[kernel.columns], n_words)
@@ -211,9 +237,9 @@ def _separate(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
     return plane
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+def _evidence(sentences: Sentences, margins: np.ndarray, bias: float) -> np.ndarray:
     """Return how densely each text, or its worst passage, holds sentences that stand out from clean ones."""
-    excess, text_of = (margins + 1).clip(0) ** 2, sentences.text_of
+    excess, text_of = (margins - max(bias, -1)).clip(0) ** 2, sentences.text_of
     nearby, n_nearby_words = excess.copy(), sentences.lengths.copy()
     for gap in range(1, _PASSAGE_SENTENCES):
         is_same_text = text_of[gap:] == text_of[:-gap]

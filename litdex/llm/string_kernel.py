@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from litdex.llm.batches import ranges
+from litdex.llm.batches import ranges, runs
 
 _DECAY = 0.6
 _MAX_SKIPS = 2
@@ -78,7 +78,7 @@ def _subsequences(words: Sequence[bytes]) -> Sparse:
         entries.append((owners[starts] << 32 | codes) << 2 | np.uint64(first + second))
     entries = np.sort(np.concatenate(entries))
     keys = entries >> 2
-    firsts = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+    firsts, _ = runs(keys)
     weights = np.add.reduceat((_DECAY ** np.arange(_MAX_SKIPS + 1))[entries & 3], firsts)
     rows = (keys[firsts] >> 32).astype(np.int64)
     return Sparse(rows, keys[firsts].astype(np.uint32), weights / np.sqrt(np.bincount(rows, weights**2))[rows])

@@ -76,7 +76,7 @@ def test_the_end_of_a_very_long_text_counts(spark, machine):
 
 
 def test_only_toxic_rows_go_and_nothing_is_shuffled(spark, machine):
-    table = with_clashes(documents(spark, ["Vozu dimwit anel.", *ODD_TEXTS, *ODD_TEXTS]), "score")
+    table = with_clashes(documents(spark, ["Vozu dimwit anel.", "é" * 1_000_000, *ODD_TEXTS * 2]), "score")
     kept = drop_toxic(table, machine)
     assert_same_rows(kept, table.where("doc_id > 0"))
     assert "Exchange" not in physical_plan(kept)
