@@ -30,7 +30,7 @@ from litdex.sources.scratch import materialize, materialize_measuring
 _SEED = 42
 _SEGMENTS = 8
 _KEY_SEGMENTS = 4
-_CHAIN_LENGTH = 5
+_CHAIN_LENGTH = 7
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
