@@ -73,6 +73,7 @@ class Snapshot:
     version: int = 0
     parts: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def has(self, table: Table) -> bool:
         """Tell whether the table has been written."""
@@ -104,14 +105,16 @@ class Snapshot:
         return self.parts[name]
 
     def _scan(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
-        schema = StructType.fromJson(self.parts[table.name]["schema"]).add(_COMMIT, "string")
-        if table.key:
-            schema.add(_TOMBSTONE, "boolean")
-        if table.bucket_by:
-            schema.add(BUCKET, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if wanted is None else rows.where(wanted)
+        # Listing many buckets takes time, and a folder never changes, so each scan is set up once.
+        if (key := tuple(folders)) not in self._scans:
+            schema = StructType.fromJson(self.parts[table.name]["schema"]).add(_COMMIT, "string")
+            if table.key:
+                schema.add(_TOMBSTONE, "boolean")
+            if table.bucket_by:
+                schema.add(BUCKET, "integer")
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
+            self._scans[key] = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self._scans[key] if wanted is None else self._scans[key].where(wanted)
 
     def _newest(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
         """Return the rows and tombstones of ``folders`` that no later one of them replaces."""

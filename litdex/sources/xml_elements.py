@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litdex.functions.text import all_matches
-from litdex.sources.scratch import materialize, materialize_measuring
+from litdex.sources.scratch import materialize
 
 XML_SPACE = " \t\r\n"
 FILLER = rf"(?:[{XML_SPACE}]++|<!--.*?-->|<\?.*?\?>)*+"
@@ -58,12 +58,12 @@ def read_elements(spark: SparkSession, dump: str | list[str]) -> DataFrame:
         F.col("value").alias("chunk"),
     )
     chunk = F.col("chunk")
-    doubts = chunks.where(~chunk.rlike(_FILE_FRAME) & _is_longer_name(chunk) | _left_open(chunk).isNotNull())
-    doubtful, n_doubts = materialize_measuring(doubts.select("source_file"), F.count("*"))
-    if n_doubts:
-        placed = chunks.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
-        rejoined = _rejoin(materialize(placed.join(doubtful.distinct(), "source_file", "left_semi")))
-        chunks = chunks.drop("block").join(doubtful.distinct(), "source_file", "left_anti").unionByName(rejoined)
+    doubts = chunks.where(_left_open(chunk).isNotNull() | (_is_longer_name(chunk) & ~chunk.rlike(_FILE_FRAME)))
+    # These are no more names than Spark has listed to plan the scan.
+    if files := [file for (file,) in doubts.select("source_file").distinct().collect()]:
+        is_doubtful = F.col("source_file").isin(files)
+        placed = chunks.where(is_doubtful).withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+        chunks = chunks.where(~is_doubtful).drop("block").unionByName(_rejoin(materialize(placed)))
 
     raw = F.col("raw_xml")
     pieces = all_matches(F.concat(F.lit(_START), F.rtrim(chunk, F.lit(XML_SPACE))), f"{_THROUGH_END_TAG}|.+")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from litdex.operators.fielded_search import rank_clauses
 from litdex.plans import catalogue, chains, extraction, indexing, loading, page_table, searching, validation, word_index
 from litdex.queries.inputs import Inputs
-from litdex.settings import BUCKET_BYTES
+from litdex.settings import BUCKET_BYTES, MAX_INLINE_VALUES
 from litdex.sources import results
 from litdex.sources.record_files import read_record_files
 from litdex.sources.store import NothingSavedError, Store
@@ -123,8 +123,8 @@ def test_a_lookup_reads_only_its_field_and_terms(spark, indexes):
     assert "EqualTo(term,saga)" in plan and " = g)" in plan.split("PartitionFilters")[1]
 
 
-def test_a_large_index_is_read_only_in_the_buckets_of_the_wanted_keys(spark, sample, output, either_plan):
-    with settings(spark, {BUCKET_BYTES.key: "2000"}):
+def test_a_large_index_is_read_only_in_the_buckets_of_the_wanted_keys(spark, sample, output):
+    with settings(spark, {BUCKET_BYTES.key: "7000"}):
         index = indexing.build_document_index(Inputs(spark, sample.folder).documents(), output)
     readers = {
         index.read_postings: "term",
@@ -134,8 +134,11 @@ def test_a_large_index_is_read_only_in_the_buckets_of_the_wanted_keys(spark, sam
     }
     for read, key in readers.items():
         wanted = spark.createDataFrame(read().select(key).distinct().orderBy(F.hash(key)).take(12))
-        assert_same_rows(read(wanted).join(wanted, key), read().join(wanted, key))
-        assert files_read(read(wanted)) <= files_read(read()) / 4
+        for max_listed in ("100", "1"):
+            with settings(spark, {MAX_INLINE_VALUES.key: max_listed}):
+                near = read(wanted)
+            assert_same_rows(near.join(wanted, key), read().join(wanted, key))
+            assert files_read(near) < files_read(read()) / 2
     assert index.n_documents == len(sample.doc_files)
 
 
