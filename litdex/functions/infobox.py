@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from litdex.functions.arrays import bind, places
 from litdex.functions.markup import readable_value, strip_comments
-from litdex.functions.text import all_matches, delete_each, first_match, first_year, trim
+from litdex.functions.text import all_matches, delete_each, empty_to_null, first_match, first_year, trim
 
 BOOK_BOX = "{{Infobox book"
 WRITER_BOX = "{{Infobox writer"
@@ -46,7 +46,9 @@ class Lookup:
         """Return the untrimmed value of ``name``: null if it is absent, empty if it is left empty."""
         before = r"\|\s*" if self.anchored else ""
         inside = f"(?:{_WHOLE_MARKUP}|[^|}}])" if self.link_aware else "[^|}]"
-        value = first_match(box, rf"{before}{name} *+=({inside}*+)(?=[|}}])", 1)
+        # A value that is never closed ends the search too; the sign tells it from an empty one.
+        signed = first_match(box, rf"{before}{name} *+(?:(={inside}*+)(?=[|}}])|=)", 1)
+        value = F.substr(empty_to_null(signed), F.lit(2))
         if self.link_aware:
             return readable_value(value, by_target=name in AUTHOR_NAMES)
         return delete_each(value, "[[", "]]") if name in _ONE_PERSON_NAMES else value

@@ -124,8 +124,9 @@ def test_tuned_patterns_equal_the_plain_rules_on_broken_markup(spark, function,
         (sections.abstract_section, "'''a''' " * 20_000),
         (sentence_genre, "'''A''' is a " + "word " * 50_000),
         (parse_infobox, "{{Infobox book|a=" + "word " * 50_000),
+        (value_of("genre"), "genre=" * 200_000),
     ],
-    ids=["no heading", "no author", "unclosed box"],
+    ids=["no heading", "no author", "unclosed box", "unclosed value"],
 )
 def test_long_texts_without_a_match_are_rejected_without_backtracking(spark, function, value):
     began = time.monotonic()
