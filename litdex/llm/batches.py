@@ -101,7 +101,7 @@ class Memo:
     When the budget is used up the later half is forgotten, since common strings tend to come early.
     """
 
-    _KEYS_PER_CALL = 4_096
+    _BYTES_PER_CALL = 32 << 10
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, max_key_bytes: int = 24 << 20):
         self._compute, self._max_key_bytes = compute, max_key_bytes
@@ -116,9 +116,11 @@ class Memo:
         fresh = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._keys) + np.arange(len(fresh))
 
-        calls = (fresh.slice(start, self._KEYS_PER_CALL) for start in range(0, len(fresh), self._KEYS_PER_CALL))
+        calls = (fresh[slab] for slab in slabs(fresh, self._BYTES_PER_CALL))
         all_values = pa.concat_arrays([self._values, *map(self._compute, calls)])
         all_keys = pa.concat_arrays([self._keys, fresh])
         n_kept = len(all_keys) // 2 if all_keys.nbytes > self._max_key_bytes else len(all_keys)
         self._keys, self._values = all_keys[:n_kept], all_values[:n_kept]
+        # Each call asks for slightly larger arrays, so the pool could not use the freed ones again.
+        pa.default_memory_pool().release_unused()
         return all_values.take(slots).take(coded.indices)

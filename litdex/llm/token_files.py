@@ -23,9 +23,6 @@ from litdex.sources.files import Location
 _SHARD_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _MANIFEST_SCHEMA = "shard int, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint, start bigint"
 
-# Large enough for most words of a slab to repeat within it.
-_SLAB_BYTES = 6 << 20
-
 
 def write_tokens(
     documents: DataFrame,
@@ -55,7 +52,7 @@ def write_tokens(
         "compression": "zstd",
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
-        "orc.rows.between.memory.checks": min(rows_per_index, 1_000),
+        "orc.rows.between.memory.checks": 1_000,
         "orc.row.index.stride": rows_per_index,
         "orc.bloom.filter.columns": "doc_id",
     }
@@ -105,7 +102,7 @@ def _encode(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, n_written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-        for rows in (batch[slab] for batch in batches for slab in slabs(batch["content"], _SLAB_BYTES)):
+        for rows in (batch[slab] for batch in batches for slab in slabs(batch["content"])):
             ids = shared.value.encode(rows["content"], end_id)
             bounds = n_written + ids.offsets.to_numpy().astype("int64")
             n_written = bounds[-1]

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from litdex.llm.batches import Memo
+from litdex.llm.batches import Memo, slabs
 
 _IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 64
+_BYTES_PER_CALL = 256 << 10
 
 # The pattern always splits where the rank of a byte exceeds that of the one before; other bytes have none.
 _RANKED_BYTES = (string.ascii_letters + string.digits, string.punctuation, " \n")
@@ -43,7 +43,7 @@ class Encoder:
             pieces, text_ends = _cut(texts.to_pylist(), self._added_tokens)
             encoded = self._remembered(pieces)
         else:
-            calls = (texts.slice(start, _TEXTS_PER_CALL) for start in range(0, len(texts), _TEXTS_PER_CALL))
+            calls = (texts[slab] for slab in slabs(texts, _BYTES_PER_CALL))
             encoded, text_ends = pa.concat_arrays(list(map(self._ask_library, calls))), np.arange(len(texts)) + 1
         ends = encoded.offsets.to_numpy()[text_ends]
         offsets = np.concatenate([[0], ends]) + np.arange(len(texts) + 1)
