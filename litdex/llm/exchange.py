@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from litdex.llm.batches import arrow_schema, map_batches, runs
 
-PACKS = "bucket bigint, pack binary"
+PACKS = "bucket int, pack binary"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ class Exchange:
         def handle_bucket(bucket: pa.Table) -> pa.Table:
             return pa.table(handle(self._unpack(bucket["pack"])), schema=layout)
 
-        return packs.groupBy("bucket").applyInArrow(handle_bucket, schema)
+        # Dealt in turn, few buckets load the tasks more evenly than by their hash.
+        return packs.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(handle_bucket, schema)
 
     def _hop(self, bits: int, batch: pa.RecordBatch) -> Iterator[dict]:
         yield self._deal(self._unpack(batch["pack"]), bits)
@@ -64,10 +65,10 @@ class Exchange:
         buckets = (records["key"] >> np.uint64(64 - bits)).astype(np.min_scalar_type(1 << bits))
         order = np.argsort(buckets, kind="stable")
         starts, _ = runs(buckets[order])
-        planes = records.view(np.uint8).reshape(-1, self.record.itemsize)[order]
-        packs = [planes[start:end].T.tobytes() for start, end in pairwise([*starts, len(records)])]
-        return {"bucket": buckets[order[starts]].astype(np.int64), "pack": packs}
+        planes = records.view(np.uint8).reshape(-1, self.record.itemsize).take(order, axis=0)
+        packs = [planes[start:end].T.copy().tobytes() for start, end in pairwise([*starts, len(records)])]
+        return {"bucket": buckets[order[starts]].astype(np.int32), "pack": packs}
 
     def _unpack(self, packs: pa.Array) -> np.ndarray:
         planes = (np.frombuffer(pack.as_buffer(), np.uint8).reshape(self.record.itemsize, -1) for pack in packs)
-        return np.frombuffer(bytearray().join(own.T.tobytes() for own in planes), self.record)
+        return np.concatenate([own.T.copy() for own in planes]).view(self.record).ravel()

@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -121,15 +121,14 @@ class _Search:
             )
 
     def _match(self, probes: np.ndarray) -> dict:
-        by_key, is_hit = np.argsort(probes["key"]), probes["is_hit"].copy()
-        starts, lengths = runs(probes["key"][by_key])
-        is_hit[by_key] |= ((lengths > 1) & np.logical_or.reduceat(probes["is_anchor"][by_key], starts)).repeat(lengths)
-        return self._send_home(probes[is_hit], "place")
+        members, starts, lengths = _shared_keys(probes)
+        probes["is_hit"][members] |= np.logical_or.reduceat(probes["is_anchor"][members], starts).repeat(lengths)
+        return self._send_home(probes.compress(probes["is_hit"]), "place")
 
     def _extend(self, extensions: Exchange, batch: pa.RecordBatch) -> Iterator[dict]:
         for slab in slabs(batch["content"]):
             rows, words = batch[slab], _Words(batch["content"][slab])
-            starts = list(map(self._windows_around, _arrays(rows["hits"]), words.counts))
+            starts = list(map(np.flatnonzero, map(self._windows_around, _arrays(rows["hits"]), words.counts)))
             row_of, places = np.arange(len(rows)).repeat([len(own) for own in starts]), np.concatenate(starts)
             owners = {name: rows[name].to_numpy()[row_of] for name in ("doc_id", "version")}
             key, digest = (words.run_hashes(words.firsts[row_of] + places, self.window, lane) for lane in (0, 1))
@@ -139,12 +138,15 @@ class _Search:
         return self._send_home(_earliest(extensions), "place", "version")
 
     def _windows_around(self, hits: np.ndarray, n_words: int) -> np.ndarray:
-        """Return, ascending, the starts of a text's windows that hold a whole block starting at one of ``hits``."""
-        return np.flatnonzero(_covered(hits + self.block - self.window, hits + 1, n_words - self.window + 1))
+        """Tell for each window of a text whether it holds a whole block that starts at one of ``hits``."""
+        return _covered(hits + self.block - self.window, hits + 1, n_words - self.window + 1)
 
     def _cut(self, text: bytes, version: int, hits: np.ndarray, versions: np.ndarray, originals: np.ndarray) -> tuple:
-        n_words = len(text.split())
-        repeated = np.setdiff1d(self._windows_around(hits, n_words), originals[versions == version], assume_unique=True)
+        n_words, repeated = len(text.split()), hits
+        if len(hits):
+            is_repeated = self._windows_around(hits, n_words)
+            is_repeated[originals[(versions == version) & (originals < len(is_repeated))]] = False
+            repeated = np.flatnonzero(is_repeated)
         if not len(repeated):
             return text.decode(errors="replace"), n_words, 0, []
         is_removed = _covered(repeated, repeated + self.window, n_words)
@@ -155,30 +157,33 @@ class _Search:
 
 
 class _Words:
-    """The words of some texts, end to end, each as two independent 64-bit hashes."""
+    """The words of some texts, end to end, each as two lanes of a 128-bit hash."""
 
     def __init__(self, texts: pa.Array):
-        words = [text.split() for text in texts.to_pylist()]
-        self.counts = np.array([len(own) for own in words])
+        digests = [b"".join(map(xxh3_128_digest, text.split())) for text in texts.to_pylist()]
+        self.counts = np.array([len(own) // 16 for own in digests])
         self.firsts = np.cumsum(self.counts) - self.counts
-        digests = b"".join(map(xxh3_128_digest, chain.from_iterable(words)))
-        self._lanes = np.frombuffer(digests, np.uint64).reshape(-1, 2).T.copy()
+        self._lanes = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
 
     def run_hashes(self, starts: np.ndarray, length: int, lane: int) -> np.ndarray:
-        """Hash the ``length`` words from each of ``starts``, which count through all texts."""
-        words = self._lanes[lane]
-        hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-        for shift in range(length):
-            hashes += words[shift : shift + len(hashes)]
-            hashes *= _SCATTER
-            hashes ^= hashes >> 32
+        """Hash the ``length`` words from each of ``starts``, which count through all texts; lanes are independent."""
+        hashes, width = self._lanes[lane], 1
+        while shift := min(width, length - width):
+            hashes = _scramble(_scramble(hashes[:-shift]) + hashes[shift:])
+            width += shift
         return hashes[starts]
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    values = values * _SCATTER
+    values ^= values >> 32
+    return values
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Tell for each number below ``size`` whether one of the half-open ranges holds it."""
     size = max(size, 0)
-    opened, closed = (np.bincount(edges.clip(0, size), minlength=size + 1) for edges in (starts, ends))
+    opened, closed = (np.bincount(np.minimum(np.maximum(at, 0), size), minlength=size + 1) for at in (starts, ends))
     return np.cumsum(opened - closed)[:size] > 0
 
 
@@ -187,13 +192,21 @@ def _home(doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids.astype(np.uint64) * _SCATTER
 
 
+def _shared_keys(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the indexes of the probes that share a key, grouped by it, and the starts and lengths of the groups."""
+    keys = probes["key"].copy()
+    by_key = np.argsort(keys)
+    _, lengths = runs(keys[by_key])
+    members = by_key[(lengths > 1).repeat(lengths)]
+    return members, *runs(keys[members])
+
+
 def _delegate(probes: np.ndarray) -> np.ndarray:
     """Let one of the probes with the same key stand for all. They are hits whatever it finds, so the others go home."""
-    by_key = np.argsort(probes["key"])
-    starts, lengths = runs(probes["key"][by_key])
-    probes["is_anchor"][by_key[starts]] = np.logical_or.reduceat(probes["is_anchor"][by_key], starts)
-    probes["is_hit"][by_key[(lengths > 1).repeat(lengths)]] = True
-    others = np.delete(by_key, starts)
+    members, starts, _ = _shared_keys(probes)
+    probes["is_anchor"][members[starts]] = np.logical_or.reduceat(probes["is_anchor"][members], starts)
+    probes["is_hit"][members] = True
+    others = np.delete(members, starts)
     probes["key"][others] = _home(probes["doc_id"][others])
     return probes
 
@@ -202,7 +215,7 @@ def _earliest(extensions: np.ndarray) -> np.ndarray:
     """Keep the extensions that no equal one precedes in the corpus."""
     order = np.lexsort([extensions[name] for name in ("place", "version", "doc_id", "key", "digest")])
     starts, _ = runs(extensions["key"][order], extensions["digest"][order])
-    return extensions[np.sort(order[starts])]
+    return extensions.take(np.sort(order[starts]))
 
 
 def _list_by_document(places: np.ndarray) -> dict:

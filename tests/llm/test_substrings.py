@@ -7,7 +7,7 @@ from litdex.llm.batches import map_batches
 from litdex.llm.exchange import PACKS, Exchange
 from litdex.llm.substrings import remove_repeats
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, seeded, with_clashes, words
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 # One document per batch, so that no repeat can be settled within a slab.
 APART = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
@@ -84,3 +84,4 @@ def test_records_reach_their_buckets_in_several_hops(spark):
 
     buckets = exchange.deliver(map_batches(spark.range(640), PACKS, send), "ids array<bigint>", receive)
     assert_same_rows(buckets, [(list(range(first, 640, 32)),) for first in range(32)])
+    assert physical_plan(buckets.select("*")).count("Exchange") == 3
