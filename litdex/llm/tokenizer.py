@@ -9,6 +9,7 @@ import json
 import os
 import string
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from litdex.llm.batches import Memo, slabs
 _IDS = pa.list_(pa.int32())
 _BYTES_PER_CALL = 256 << 10
 
+# How byte-level vocabularies spell a space.
+_SPACE_IN_VOCABULARY = "Ġ"
+
 # The pattern always splits where the rank of a byte exceeds that of the one before; other bytes have none.
 _RANKED_BYTES = (string.ascii_letters + string.digits, string.punctuation, " \n")
 _SPACE_RANK = len(_RANKED_BYTES)
@@ -60,7 +64,23 @@ class Encoder:
 
     @cached_property
     def _remembered(self) -> Memo:
-        return Memo(self._ask_library, _IDS)
+        return Memo(self._encode_pieces, _IDS)
+
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        opens[[number for token, number in vocabulary.items() if token.startswith(_SPACE_IN_VOCABULARY)]] = True
+        return opens
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Encode the plain words as one text, which halves the library's time, and part the ids at their spaces."""
+        spelt = pieces.to_pylist()
+        is_word = np.array([piece[:1] == b" " and piece[1:].decode(errors="replace").isalpha() for piece in spelt])
+        ids = self._ask_library(pa.array([b"".join(compress(spelt, is_word))])).values
+        starts = np.append(np.flatnonzero(self._opens_word[ids.to_numpy()]), len(ids)).astype(np.int32)
+        encoded = pa.concat_arrays([pa.ListArray.from_arrays(starts, ids), self._ask_library(pieces.filter(~is_word))])
+        return encoded.take(np.argsort(~is_word, kind="stable").argsort())
 
     def _ask_library(self, texts: pa.Array) -> pa.Array:
         decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
@@ -75,6 +95,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
+        and not any(token["content"].replace(" ", "").isalpha() for token in definition.get("added_tokens") or [])
     )
 
 
