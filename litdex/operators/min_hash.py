@@ -54,7 +54,8 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = (_scramble(hashes[::2]) ^ hashes[1::2]).view(np.int64).T
         entries = np.rec.fromarrays([batch[name].flatten().to_numpy() for name in ("codes", "weights")]).astype(_ENTRY)
         vectors = np.split(np.asarray(entries), batch["codes"].value_lengths().to_numpy().cumsum()[:-1])
-        yield pa.record_batch({"id": batch["id"], "vector": [own.tobytes() for own in vectors], "buckets": list(buckets)})
+        packed = [own.tobytes() for own in vectors]
+        yield pa.record_batch({"id": batch["id"], "vector": packed, "buckets": list(buckets)})
 
 
 def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
