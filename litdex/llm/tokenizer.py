@@ -9,11 +9,11 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from litdex.llm.batches import Memo, slabs
 
@@ -23,6 +23,10 @@ _BYTES_PER_CALL = 256 << 10
 # How byte-level vocabularies spell a space.
 _SPACE_IN_VOCABULARY = "Ġ"
 
+# A space and Latin, Greek or Cyrillic letters: the pattern leaves this whole in every version of Unicode.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_WORDS_PER_RUN = 128
+
 # The pattern always splits where the rank of a byte exceeds that of the one before; other bytes have none.
 _RANKED_BYTES = (string.ascii_letters + string.digits, string.punctuation, " \n")
 _SPACE_RANK = len(_RANKED_BYTES)
@@ -47,8 +51,8 @@ class Encoder:
             pieces, text_ends = _cut(texts.to_pylist(), self._added_tokens)
             encoded = self._remembered(pieces)
         else:
-            calls = (texts[slab] for slab in slabs(texts, _BYTES_PER_CALL))
-            encoded, text_ends = pa.concat_arrays(list(map(self._ask_library, calls))), np.arange(len(texts)) + 1
+            parts = [_ask(self._tokenizer, texts[slab]) for slab in slabs(texts, _BYTES_PER_CALL)]
+            encoded, text_ends = pa.concat_arrays(parts), np.arange(len(texts)) + 1
         ends = encoded.offsets.to_numpy()[text_ends]
         offsets = np.concatenate([[0], ends]) + np.arange(len(texts) + 1)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.insert(encoded.values.to_numpy(), ends, end_id))
@@ -73,28 +77,45 @@ class Encoder:
         opens[[number for token, number in vocabulary.items() if token.startswith(_SPACE_IN_VOCABULARY)]] = True
         return opens
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The tokenizer without its splitting pattern."""
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """Encode the plain words as one text, which halves the library's time, and part the ids at their spaces."""
-        spelt = pieces.to_pylist()
-        is_word = np.array([piece[:1] == b" " and piece[1:].decode(errors="replace").isalpha() for piece in spelt])
-        ids = self._ask_library(pa.array([b"".join(compress(spelt, is_word))])).values
-        starts = np.append(np.flatnonzero(self._opens_word[ids.to_numpy()]), len(ids)).astype(np.int32)
-        encoded = pa.concat_arrays([pa.ListArray.from_arrays(starts, ids), self._ask_library(pieces.filter(~is_word))])
-        return encoded.take(np.argsort(~is_word, kind="stable").argsort())
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._encode_words(pieces.filter(is_word)), _ask(self._tokenizer, pieces.filter(~is_word))]
+        return pa.concat_arrays(parts).take(np.argsort(~is_word, kind="stable").argsort())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode plain words in unsplit runs, which spares the library its work per word, and part the ids at spaces.
+
+        If every word still opens a token, no merge has crossed from one to the next. Otherwise each is encoded alone.
+        """
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words)).astype(np.int32)
+        ids = _ask(self._merger, pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"")).values
+        starts = np.flatnonzero(self._opens_word[ids.to_numpy()])
+        if len(starts) != len(words):
+            return _ask(self._tokenizer, words)
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids)
+
 
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
-        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-        return pa.array([one.ids for one in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)], _IDS)
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+    return pa.array([one.ids for one in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)], _IDS)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["content"].replace(" ", "").isalpha() for token in definition.get("added_tokens") or [])
     )
 

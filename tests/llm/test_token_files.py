@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from litdex.llm.batches import Memo
 from litdex.llm.inputs import tokenizer_file
@@ -42,6 +42,25 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(library, encoder, texts):
     assert encoded.to_pylist() == [expected_ids(library, text, 7) for text in texts]
 
 
+def test_runs_of_words_in_many_scripts_give_the_ids_of_the_whole_text(library, encoder):
+    text = "".join(f" a{chr(code)}n {chr(code) * 2}" for code in range(0x600)) + prose(seeded(), 300)
+    assert encoder.encode(pa.array([text.encode()]), end_id=0).to_pylist() == [expected_ids(library, text)]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(library, encoder):
+    # Corrupted on purpose for the test.
+    text = b"one tw\xc3 thr\xffee \xa9 four"
+    expected = expected_ids(library, text.decode(errors="replace"))
+    assert encoder.encode(pa.array([text]), end_id=0).to_pylist() == [expected]
+
+
+def test_a_merge_across_a_space_is_never_applied():
+    tiny = Tokenizer(models.BPE({"a": 1, "b": 2, "Ġ": 3, "aĠ": 4, "Ġb": 5}, [("a", "Ġ"), ("Ġ", "b")]))
+    tiny.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    encoded = Encoder(tiny.to_str()).encode(pa.array([b" a b ba bb"]), end_id=0)
+    assert encoded.to_pylist() == [expected_ids(tiny, " a b ba bb")]
+
+
 def test_other_tokenizers_get_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [text or "" for text in ODD_TEXTS] * 10
