@@ -4,8 +4,10 @@ import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from litdex.settings import MAX_GROUP_ROWS, MAX_INLINE_VALUES
 
@@ -33,16 +35,49 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def evaluate(spark, function, values):
+    rows = spark.createDataFrame(list(enumerate(values)), "place int, value string")
+    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+
+
 def physical_plan(rows):
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
 
 
-def files_read(rows):
-    """Count the files that the plan's scans are left with after pruning."""
-    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(scans.apply(number).selectedPartitions().totalNumberOfFiles() for number in range(scans.size()))
+def files_read(rows, table):
+    """Run ``rows`` and count the files of the named table that its scans were left with after pruning."""
+    rows.collect()
+    scans = (node for node in _executed_nodes(rows) if node.getClass().getSimpleName() == "FileSourceScanExec")
+    own = (scan for scan in scans if f"/{table}/" in scan.relation().location().rootPaths().toString())
+    return sum(scan.metrics().apply("numFiles").value() for scan in own)
+
+
+def rows_shuffled(spark, action):
+    """Return the result of ``action`` and the number of rows that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def _executed_nodes(rows):
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    for node in waiting:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        waiting += [children.apply(number) for number in range(children.size())]
+    return waiting
 
 
 def assert_same_rows(actual, expected):
