@@ -34,6 +34,18 @@ def sum_of(items: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda total, item: total + value(item))
 
 
+def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item with all before it, by doubling the distance; a fold would copy its results at every item."""
+
+    def double(so_far: Column, power: Column) -> Column:
+        def reach_back(own: Column, place: Column) -> Column:
+            return F.coalesce(combine(F.get(so_far, place - F.call_function("shiftleft", F.lit(1), power)), own), own)
+
+        return F.transform(so_far, reach_back)
+
+    return bind(items, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, double))
+
+
 def term_counts(terms: Column) -> Column:
     """Return ``array<struct<term, tf>>``: each distinct term with its number of occurrences."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import bind, places
-from litdex.functions.markup import readable_value, strip_comments
+from litdex.functions.markup import resolve_links, strip_comments
+from litdex.functions.templates import first_value
 from litdex.functions.text import all_matches, delete_each, empty_to_null, first_match, first_year, trim
 
 BOOK_BOX = "{{Infobox book"
@@ -20,9 +21,6 @@ CATALOGUE_NAMES = (*AUTHOR_NAMES, "genre", *DATE_NAMES, "pages", "birth_place")
 
 _ONE_PERSON_NAMES = ("author", "editor")
 
-# A link, or a template with at most one further level inside.
-_WHOLE_MARKUP = r"\[\[[^\[\]]*+\]\]|\{\{(?:[^{}]++|\{\{[^{}]*+\}\})*+\}\}"
-
 # A token runs to the next delimiter. Links and templates with nothing inside cannot change the
 # depth, so it runs across them.
 _DELIMITER = r"(?:\{\{|\[\[|\}\}|\]\]|\|)"
@@ -45,12 +43,12 @@ class Lookup:
     def value(self, box: Column, name: str) -> Column:
         """Return the untrimmed value of ``name``: null if it is absent, empty if it is left empty."""
         before = r"\|\s*" if self.anchored else ""
-        inside = f"(?:{_WHOLE_MARKUP}|[^|}}])" if self.link_aware else "[^|}]"
+        if self.link_aware:
+            rest = first_match(box, f"{before}{name} *+=(.*)", 1)
+            return resolve_links(first_value(rest), by_target=name in AUTHOR_NAMES)
         # A value that is never closed ends the search too; the sign tells it from an empty one.
-        signed = first_match(box, rf"{before}{name} *+(?:(={inside}*+)(?=[|}}])|=)", 1)
+        signed = first_match(box, rf"{before}{name} *+(?:(=[^|}}]*+)(?=[|}}])|=)", 1)
         value = F.substr(empty_to_null(signed), F.lit(2))
-        if self.link_aware:
-            return readable_value(value, by_target=name in AUTHOR_NAMES)
         return delete_each(value, "[[", "]]") if name in _ONE_PERSON_NAMES else value
 
     def author(self, box: Column) -> Column:

@@ -1,9 +1,12 @@
 """Remove or read wiki markup: tags, templates, links and punctuation."""
 
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from litdex.functions.arrays import bind
+from litdex.functions.arrays import bind, running
+from litdex.functions.templates import expand_templates
 from litdex.functions.text import (
     all_matches,
     delete_characters,
@@ -29,11 +32,8 @@ LAYOUT_TEMPLATES = (
     "lang",
 )
 
-# Templates that annotate a value instead of stating it, by the beginning of their names.
-_NOTE_TEMPLATES = ("cit", "efn", "refn", "sfn")
-
-# Templates within an infobox value are followed this deep.
-_VALUE_DEPTH = 2
+# Up to this depth one scan per level is the fastest way to delete templates.
+_SHALLOW_LEVELS = 4
 
 # Brackets and punctuation that are never part of a word.
 PUNCTUATION = '[]#,();.:"'
@@ -41,6 +41,8 @@ PUNCTUATION = '[]#,();.:"'
 _TAG_END = "[^>]*+>"
 _TEMPLATE_END = r".*?\}\}"
 _INNERMOST_TEMPLATE = r"\{\{[^{}]*+\}\}"
+_LONE_OPENING_BRACE = r"(?<!\{)\{(?:\{\{)*+(?!\{)"
+_BETWEEN_LONE_BRACES = rf"(?:[^{{}}]++|(?!{_LONE_OPENING_BRACE})\{{\{{|\}}\}})++"
 _LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 _LINK_LABEL = r"\[\[(?:[^\[\]|]*+\|)?([^\[\]]*+)\]\]"
 
@@ -84,19 +86,21 @@ def strip_nested_templates(wikitext: Column) -> Column:
     def state(text: Column) -> Column:
         return F.struct(text.alias("text"), text.rlike(_INNERMOST_TEMPLATE).alias("more"))
 
-    def peel(text: Column) -> Column:
-        return bind(delete_matches(text, _INNERMOST_TEMPLATE), state)
+    def peel(text: Column, level: Column) -> Column:
+        all_levels = F.array_join(F.transform(all_matches(text, f"{_BETWEEN_LONE_BRACES}|."), _delete_pairs), "")
+        innermost = delete_matches(text, _INNERMOST_TEMPLATE)
+        return bind(F.when(level <= _SHALLOW_LEVELS, innermost).otherwise(all_levels), state)
 
     def peel_rest(start: Column) -> Column:
         # Every layer takes opening braces with it, so their number bounds the layers.
         layers = F.when(start["more"], F.regexp_count(start["text"], F.lit(r"\{"))).otherwise(0)
         return F.aggregate(
-            F.array_repeat(F.lit(0), layers),
+            F.sequence(F.lit(2), layers + 2),
             start,
-            lambda now, _: F.when(now["more"], peel(now["text"])).otherwise(now),
+            lambda now, level: F.when(now["more"], peel(now["text"], level)).otherwise(now),
         )
 
-    return bind(peel(wikitext), peel_rest)["text"]
+    return bind(bind(delete_matches(wikitext, _INNERMOST_TEMPLATE), state), peel_rest)["text"]
 
 
 def strip_punctuation(text: Column) -> Column:
@@ -118,11 +122,13 @@ def readable_value(value: Column, *, by_target: bool = False) -> Column:
 
     Citations and footnotes go, and the items of a list are separated by commas.
     """
+    return resolve_links(expand_templates(value), by_target=by_target)
+
+
+def resolve_links(value: Column, *, by_target: bool = False) -> Column:
+    """Like ``readable_value``, for a value whose templates have been expanded."""
     value = F.regexp_replace(value, _LINK_TARGET if by_target else _LINK_LABEL, "$1")
-    for _ in range(_VALUE_DEPTH):
-        value = delete_matches(value, rf"\{{\{{\s*+(?i:{'|'.join(_NOTE_TEMPLATES)})[^{{}}]*+\}}\}}")
-        value = F.regexp_replace(value, r"\{\{(?i:lang\|[^|{}]*+|ill)\|([^|{}]*+)[^{}]*+\}\}", "$1")
-    value = delete_matches(value, r"\|[^|{}=]*+=[^|{}]*+", r"\{\{[^|{}]*+\|?[\s*]*+", r"[{}]++|\[\[|\]\]")
+    value = delete_matches(value, r"\{\{[^|{}]*+\|?[\s*]*+", r"[{}]++|\[\[|\]\]")
     return F.regexp_replace(value, r" ?[|*][\s|*]*+", ", ")
 
 
@@ -134,3 +140,22 @@ def link_targets(wikitext: Column) -> Column:
 def first_link_target(wikitext: Column) -> Column:
     """Return the title that the first link points to, or null without a link."""
     return trim(first_match(wikitext, _LINK_TARGET, 1))
+
+
+def _delete_pairs(text: Column) -> Column:
+    """Delete every closed template of a text without lone braces, whatever its depth.
+
+    A token is part of one if the count of open brackets is lower somewhere on both of its sides.
+    """
+
+    def keep_outside(tokens: Column) -> Column:
+        def by_counts(counts: Column) -> Column:
+            lowest_before, lowest_after = running(counts, F.least), F.reverse(running(F.reverse(counts), F.least))
+            grounds = F.zip_with(lowest_before, lowest_after, lambda before, after: F.greatest(before, after))
+            heights = F.zip_with(counts, grounds, lambda count, ground: count - ground)
+            return bind(heights, lambda own: F.filter(tokens, lambda _, place: own[place] + own[place + 1] == 0))
+
+        steps = F.transform(tokens, lambda token: F.when(token == "{{", 1).when(token == "}}", -1).otherwise(0))
+        return bind(running(F.array_prepend(steps, 0), add), by_counts)
+
+    return F.array_join(bind(all_matches(text, r"\{\{|\}\}|[^{}]++|."), keep_outside), "")

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 
 # The characters that SPACE matches.
-_SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
+SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
     character for character in map(chr, range(0x3001)) if unicodedata.category(character).startswith("Z")
 )
 
@@ -20,10 +21,13 @@ _TERM = r"[\p{L}\p{N}_]++(?:['.][\p{L}\p{N}_]++)*+"
 # The index format's limit on the number of terms in one field of one document.
 MAX_FIELD_TERMS = 1_048_576
 
+# Cuts a text into lower-cased terms.
+TermRule = Callable[[Column], Column]
+
 
 def trim(text: Column, also: str = "") -> Column:
     """Remove outer white space and any outer characters listed in ``also``."""
-    return F.btrim(text, F.lit(_SPACE_CHARACTERS + also))
+    return F.btrim(text, F.lit(SPACE_CHARACTERS + also))
 
 
 def squeeze(text: Column) -> Column:
@@ -101,9 +105,9 @@ def split_terms(text: Column) -> Column:
     return all_matches(F.lower(text), _TERM)
 
 
-def field_terms(text: Column) -> Column:
+def field_terms(text: Column, term_rule: TermRule = split_terms) -> Column:
     """Return the terms that an index keeps of one field."""
-    return F.slice(split_terms(text), 1, MAX_FIELD_TERMS)
+    return F.slice(term_rule(text), 1, MAX_FIELD_TERMS)
 
 
 def first_year(text: Column) -> Column:

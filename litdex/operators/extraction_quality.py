@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.functions.markup import LAYOUT_TEMPLATES, strip_comments
+from litdex.functions.templates import list_templates
 from litdex.functions.text import NOT_SPACE, delete_characters, empty_to_null, trim
 from litdex.operators.catalogue import read_leads
 from litdex.operators.documents import BOOK_FACTS, WRITER_FACTS
@@ -22,6 +24,22 @@ _SHARED_FACTS = (
 _READING = "struct<field: string, document_value: string, record_value: string>"
 
 
+def count_templates(pages: DataFrame) -> DataFrame:
+    """Count per ``name`` the closed templates outside comments, at any depth; ``listed`` if cleaning removes them.
+
+    Each page marks its first use of a name, so pages are counted before the shuffle like everything else.
+    """
+    uses = pages.select(F.inline_outer(list_templates(strip_comments(F.col("wikitext"))))).where(F.isnotnull("name"))
+    counted = uses.groupBy("name").agg(
+        F.count("*").alias("n_uses"),
+        F.count_if("is_first").alias("n_pages"),
+        F.count_if(F.col("depth") > 1).alias("n_nested"),
+        F.count_if("encloses").alias("n_enclosing"),
+        F.max("depth").alias("max_depth"),
+    )
+    return counted.withColumn("listed", F.col("name").rlike(rf"\A(?:{'|'.join(LAYOUT_TEMPLATES)})"))
+
+
 def measure_coverage(facts: DataFrame) -> DataFrame:
     """Count per kind, evidence and field the values that are missing, blank, marked up or clean."""
     value = F.col("value")

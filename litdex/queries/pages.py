@@ -45,6 +45,11 @@ def infobox_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.list_parameters(Inputs(spark, data_dir).texts("dump_pages"))
 
 
+def template_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the templates of all pages at any depth, to show which the cleaning list misses and which hold others."""
+    return extraction_quality.count_templates(Inputs(spark, data_dir).texts("dump_pages"))
+
+
 def sentence_genre_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages that open with "X is a GENRE by", and check that genre against the list."""
     inputs = Inputs(spark, data_dir)

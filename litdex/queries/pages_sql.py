@@ -155,3 +155,35 @@ PAGE_LEAD_SECTION_SQL = statement(
     FROM dump_pages
     """,
 )
+
+TEMPLATE_USAGE_SQL = statement(
+    """
+    SELECT name, count(*) AS n_uses, count(DISTINCT page_id) AS n_pages, count(*) FILTER (depth > 1) AS n_nested,
+           count(*) FILTER (encloses) AS n_enclosing, max(depth)::INT AS max_depth,
+           regexp_matches(
+               name, '^([cC]ite|flatlist|[uU][rR][lL]|plainlist|ill|[uU][sS][eE]|Italic|Unbulleted list|lang)'
+           ) AS listed
+    FROM nested WHERE step = 1 GROUP BY name
+    """,
+    bracketed=r"""
+    SELECT page_id, regexp_extract_all(regexp_replace(wikitext, '(?s)<!--.*?-->', '', 'g'), '\{\{[^|{}]*|\}\}') AS found
+    FROM dump_pages
+    """,
+    brackets="SELECT page_id, unnest(found) AS bracket, generate_subscripts(found, 1) AS place FROM bracketed",
+    levelled="""
+    SELECT *, if(bracket = '}}', -1, 1) AS step,
+           sum(step) OVER (PARTITION BY page_id ORDER BY place) - least(step, 0) AS level
+    FROM brackets
+    """,
+    paired="""
+    SELECT * FROM levelled
+    WINDOW same_level AS (PARTITION BY page_id, level ORDER BY place)
+    QUALIFY if(step = 1, lead(step) OVER same_level, lag(step) OVER same_level) = -step
+    """,
+    nested="""
+    SELECT page_id, step, regexp_replace(bracket[3:], '^[<space>]+|[<space>]+$', '', 'g') AS name,
+           sum(step) OVER in_page AS depth, lead(step) OVER in_page = 1 AS encloses
+    FROM paired
+    WINDOW in_page AS (PARTITION BY page_id ORDER BY place)
+    """,
+)

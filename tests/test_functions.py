@@ -12,11 +12,7 @@ from litdex.queries.pages import careful_book_fields
 from tests.brute_force import pages as by_hand
 from tests.columns import with_columns_of
 from tests.odd_tables import NO_BREAK, OddRows
-
-
-def evaluate(spark, function, values):
-    rows = spark.createDataFrame(list(enumerate(values)), "place int, value string")
-    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+from tests.support import evaluate
 
 
 def value_of(name, **options):
@@ -56,6 +52,11 @@ def value_of(name, **options):
                 "|author={{ill|A|de}}{{efn|or {{lang|fr|B}}}}}": "A",
                 "|author={{nowrap|{{lang|fr|A}}|style=x}}}": "A",
                 "|author=[[A}": "A",
+                "|author=[[Ann]]{{refn|note one{{efn|two{{sfn|Li|1999}}}}}}|x=1}": "Ann",
+                "|author=[[Ann]]{{efn|a pen name of {{nowrap|Bo Li}}}} }": "Ann ",
+                "|author={{ubl|style={{a|b=c|d}}|[[A|a=b]]|B{{sfn|p=1}}}}}": "A, B",
+                "|author=[[A|a{{efn|b|c}}]]|x=1}": "A",
+                "|author=A{{never closed|B|x={{y}} }": "A",
             },
         ),
         (
