@@ -127,9 +127,9 @@ def find_collisions(classified: DataFrame) -> DataFrame:
 
 
 def _flag_contested(pages: DataFrame) -> DataFrame:
-    """Mark the revisions that come with differing texts. Only these need their text to decide which wins."""
-    keyed, digest = pages.withColumn("revision", F.struct("page_id", "revision_id")), F.xxhash64("wikitext")
-    revisions = keyed.groupBy("revision").agg((F.min(digest) != F.max(digest)).alias("is_contested"))
+    """Mark the revisions that come more than once. Only these may need their text to decide which wins."""
+    keyed = pages.withColumn("revision", F.struct("page_id", "revision_id"))
+    revisions = keyed.groupBy("revision").agg((F.count("*") > 1).alias("is_contested"))
     return skew_join(keyed, revisions.where("is_contested"), ["revision"], "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from litdex.operators.joins import touched_rows
 from litdex.sources.files import Location
+from litdex.sources.scratch import scratch_block
 from litdex.sources.store import Commit, Store, Table
 from litdex.sources.xml_dump import land_pages
 
@@ -39,7 +40,7 @@ def load_dump(
     pending = list(pending_files(spark, dump, output).items())[:max_files]
     for start in range(0, len(pending), files_per_step):
         files = dict(pending[start : start + files_per_step])
-        with Store(spark, output).update() as commit:
+        with scratch_block(spark), Store(spark, output).update() as commit:
             _upsert_pages(commit, land_pages(commit, list(files.values())))
             commit.write_counting(LOADED_FILES, _file_names(spark, files).coalesce(1), "n_loaded_files")
         log.info("Loaded %d of %d pending dump files into %s", start + len(files), len(pending), output)

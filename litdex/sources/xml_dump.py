@@ -1,16 +1,34 @@
 """Parse the ``<page>`` elements of an XML dump, each on its own, so that a damaged one never costs its neighbours."""
 
-from pyspark.sql import Column, DataFrame
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litdex.functions.text import delete_matches, empty_to_null, first_match
+from litdex.operators.sieves import split_by_keys
+from litdex.shipping import ship_package
+from litdex.sources.scratch import materialize, materialize_measuring
 from litdex.sources.store import Commit, Snapshot, Table
-from litdex.sources.xml_elements import DOCTYPE, FILLER, PROLOG, XML_SPACE, read_elements
+from litdex.sources.xml_elements import (
+    CHUNK_KEY,
+    DOCTYPE,
+    FILLER,
+    PROLOG,
+    START,
+    XML_SPACE,
+    may_be_cut_falsely,
+    read_chunks,
+    split_elements,
+)
+from litdex.sources.xml_stretches import find_stretches
 
 PAGE_SCHEMA = "struct<title: string, id: string, revision: struct<id: string, timestamp: string, text: string>>"
 PAGE_COLUMNS = ("page_id", "title", "revision_id", "revised_at", "wikitext")
-ELEMENTS = Table("elements", partition_by=("status",))
+QUARANTINE = Table("quarantine")
 
+_ILL_FORMED = "not well-formed"
 _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
     "excludeAttribute": "true",
@@ -18,9 +36,26 @@ _PARSER_OPTIONS = {
 }
 
 
-def parse_elements(elements: DataFrame) -> DataFrame:
-    """Give each element the ``status`` ``valid`` and its page columns, or ``quarantined`` and a ``problem``."""
-    raw = F.col("raw_xml")
+def read_dump(spark: SparkSession, dump: str | list[str]) -> DataFrame:
+    """Return every element of the dump's files, as ``parse_elements`` gives it, with its ``source_file``.
+
+    A published dump is read once. Only if its damaged elements call for it are some files read
+    again, and only the elements concerned are replaced.
+    """
+    is_doubtful, declares_entities = may_be_cut_falsely(F.col("raw_xml")), F.col("raw_xml").contains("<!ENTITY")
+    parsed = parse_elements(split_elements(read_chunks(spark, dump)))
+    elements, n_unusual = materialize_measuring(parsed, F.count_if(is_doubtful | declares_entities))
+    if n_unusual:
+        # These are no more names than Spark has listed to plan the scan.
+        if files := [file for (file,) in elements.where(is_doubtful).select("source_file").distinct().collect()]:
+            elements = _undo_false_cuts(elements, read_chunks(spark, dump).where(F.col("source_file").isin(files)))
+        elements = _expand_entities(elements, declares_entities.eqNullSafe(True))
+    return elements.drop("digest")
+
+
+def parse_elements(elements: DataFrame, xml: str = "raw_xml") -> DataFrame:
+    """Add each element's page columns and its ``problem``; that and its ``raw_xml`` are null if it is valid."""
+    raw = F.col(xml)
     parsed = elements.withColumn(
         "parsed", F.from_xml(_for_parser(raw), f"page array<{PAGE_SCHEMA}>, damaged string", _PARSER_OPTIONS)
     )
@@ -33,9 +68,8 @@ def parse_elements(elements: DataFrame) -> DataFrame:
         & raw.rlike(rf"(?s)</page\s*>{FILLER}\z")
     )
     checked = parsed.select(
-        "source_file",
-        "raw_xml",
-        F.when(is_damaged, "not well-formed")
+        *elements.columns,
+        F.when(is_damaged, _ILL_FORMED)
         .when(~is_one_page, "not a page element")
         .when(page_id.isNull(), "bad or missing id")
         .when(revision.isNull(), "no revision")
@@ -46,22 +80,61 @@ def parse_elements(elements: DataFrame) -> DataFrame:
         _timestamp(revision["timestamp"]).alias("revised_at"),
         _text(revision["text"]).alias("wikitext"),
     )
-    invalid = F.isnotnull("problem")
-    return checked.withColumns(
-        {"raw_xml": F.when(invalid, raw), "status": F.when(invalid, "quarantined").otherwise("valid")}
-    )
+    return checked.withColumn("raw_xml", F.when(F.isnotnull("problem"), F.col("raw_xml")))
 
 
 def land_pages(commit: Commit, dump: str | list[str]) -> DataFrame:
-    """Parse the dump's files, save its pages and its quarantine in ``commit``, and return the pages."""
-    elements = commit.write(ELEMENTS, parse_elements(read_elements(commit.spark, dump)))
-    return elements.where(F.col("status") == "valid").select(*PAGE_COLUMNS)
+    """Parse the dump's files, save its quarantine in ``commit``, and return its pages."""
+    elements = read_dump(commit.spark, dump)
+    commit.write(QUARANTINE, elements.where(F.isnotnull("problem")).select("source_file", "problem", "raw_xml"))
+    return elements.where(F.isnull("problem")).select(*PAGE_COLUMNS)
 
 
 def read_quarantine(output: Snapshot) -> DataFrame:
     """Return ``(source_file, problem, raw_xml)`` of the elements that a job has set aside."""
-    elements = output.read(ELEMENTS)
-    return elements.where(F.col("status") == "quarantined").select("source_file", "problem", "raw_xml")
+    return output.read(QUARANTINE)
+
+
+def _undo_false_cuts(elements: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Parse each stretch joined. It stays cut if that is not well-formed and would cost a valid page."""
+    members, stretch = find_stretches(chunks), ("source_file", "owner")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "chunk")))
+    joined = members.groupBy(*stretch).agg(F.array_join(in_order["chunk"], START).alias("chunk"))
+    readings = parse_elements(split_elements(members.unionByName(joined, allowMissingColumns=True)))
+
+    def in_stretch(condition: Column) -> Column:
+        return F.count_if(condition).over(Window.partitionBy(*stretch)) > 0
+
+    is_joined, problem = F.isnull("position"), F.col("problem")
+    is_swallowed_page = (F.col("position") > F.col("owner")) & problem.isNull()
+    stays_cut = in_stretch(is_joined & (problem == _ILL_FORMED)) & in_stretch(is_swallowed_page)
+    chosen = readings.withColumn("stays_cut", stays_cut).where(is_joined != F.col("stays_cut"))
+    _, untouched = split_by_keys(elements, members.select(*CHUNK_KEY).distinct())
+    return untouched.unionByName(materialize(chosen.select(*elements.columns)))
+
+
+def _expand_entities(elements: DataFrame, declares_entities: Column) -> DataFrame:
+    """Parse again the damaged elements that declare entities, after Expat has expanded them.
+
+    It fetches no external entity, and gives up on one that expands out of all proportion.
+    """
+
+    def expand(raw: str) -> str:
+        try:
+            return ElementTree.canonicalize(raw)
+        except ElementTree.ParseError:
+            return raw
+
+    @F.arrow_udf("string")
+    def expand_all(batch: pa.Array) -> pa.Array:
+        return pa.array(map(expand, batch.to_pylist()), pa.string())
+
+    declaring = elements.where(declares_entities).select(*CHUNK_KEY, "raw_xml")
+    if declaring.isEmpty():
+        return elements
+    ship_package(elements.sparkSession)
+    expanded = parse_elements(declaring.withColumn("expanded", expand_all("raw_xml")), "expanded").drop("expanded")
+    return elements.where(~declares_entities).unionByName(materialize(expanded))
 
 
 def _for_parser(raw: Column) -> Column:

@@ -2,29 +2,28 @@
 
 The splittable text source cuts a file at every ``<page``, so any number of tasks can read one file.
 In a published dump, where markup inside texts is escaped, each of these chunks holds one element.
-A first scan finds the files in which a cut may be false, because it lies in a longer tag name or in
-a comment, CDATA section or processing instruction. Only their chunks are compared with their
-neighbours and joined again.
+A cut is false if it lies in a longer tag name or in a comment, CDATA section or processing
+instruction. That always leaves a damaged element, which ``may_be_cut_falsely`` recognises.
 """
 
 import re
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.functions.text import all_matches
-from litdex.sources.scratch import materialize
 
 XML_SPACE = " \t\r\n"
 FILLER = rf"(?:[{XML_SPACE}]++|<!--.*?-->|<\?.*?\?>)*+"
 DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>"
 PROLOG = rf"{FILLER}(?:{DOCTYPE}{FILLER})?"
 
-_START = "<page"
-_SECTIONS = {"<![CDATA[": "]]>", "<!--": "-->", "<?": "?>"}
-_SECTION = "|".join(rf"{re.escape(opener)}.*?(?:{re.escape(closer)}|\z)" for opener, closer in _SECTIONS.items())
+START = "<page"
+CDATA = "<![CDATA["
+SECTIONS = {CDATA: "]]>", "<!--": "-->", "<?": "?>"}
+CHUNK_KEY = ("source_file", "digest")
+
+_SECTION = "|".join(rf"{re.escape(opener)}.*?(?:{re.escape(closer)}|\z)" for opener, closer in SECTIONS.items())
 _THROUGH_END_TAG = rf"\A(?:[^<]++|{_SECTION}|<(?!/page\s*+>))*+(?:</page\s*+>)?"
 _FILE_FRAME = (
     rf"(?s)\A\ufeff?{PROLOG}(?:<mediawiki\b[^>]*+>{FILLER}(?:<siteinfo>.*</siteinfo>{FILLER})?)?"
@@ -46,76 +45,41 @@ def write_dump(elements: DataFrame, path: str) -> str:
     return path
 
 
-def read_elements(spark: SparkSession, dump: str | list[str]) -> DataFrame:
-    """Return ``(source_file, raw_xml)`` for each element in the given files or folders, plain or compressed.
-
-    Whatever stands between two pages, other than the frame of a dump, is an element too. A start
-    tag always begins a new element, so a page that is cut off does not swallow the next.
-    """
-    chunks = spark.read.text(dump, lineSep=_START, recursiveFileLookup=True).select(
+def read_chunks(spark: SparkSession, dump: str | list[str]) -> DataFrame:
+    """Cut the given files or folders, plain or compressed, into ``(source_file, digest, block, chunk)``."""
+    return spark.read.text(dump, lineSep=START, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.xxhash64("value").alias("digest"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("chunk"),
     )
-    chunk = F.col("chunk")
-    doubts = chunks.where(_left_open(chunk).isNotNull() | (_is_longer_name(chunk) & ~chunk.rlike(_FILE_FRAME)))
-    # These are no more names than Spark has listed to plan the scan.
-    if files := [file for (file,) in doubts.select("source_file").distinct().collect()]:
-        is_doubtful = F.col("source_file").isin(files)
-        placed = chunks.where(is_doubtful).withColumn("place", F.struct("block", F.monotonically_increasing_id()))
-        chunks = chunks.where(~is_doubtful).drop("block").unionByName(_rejoin(materialize(placed)))
-
-    raw = F.col("raw_xml")
-    pieces = all_matches(F.concat(F.lit(_START), F.rtrim(chunk, F.lit(XML_SPACE))), f"{_THROUGH_END_TAG}|.+")
-    elements = chunks.where(~chunk.rlike(_FILE_FRAME)).select("source_file", F.explode(pieces).alias("raw_xml"))
+
+
+def split_elements(chunks: DataFrame) -> DataFrame:
+    """Replace each ``chunk`` by the ``raw_xml`` of its elements.
+
+    Whatever stands between two pages, other than the frame of a dump, is an element too. A start
+    tag always begins a new element, so a page that is cut off does not swallow the next.
+    """
+    chunk, raw = F.col("chunk"), F.col("raw_xml")
+    pieces = all_matches(F.concat(F.lit(START), F.rtrim(chunk, F.lit(XML_SPACE))), f"{_THROUGH_END_TAG}|.+")
+    elements = chunks.where(~chunk.rlike(_FILE_FRAME)).withColumn("raw_xml", F.explode(pieces)).drop("chunk", "block")
     unwrapped = F.when(raw.startswith(_ENVELOPE), F.try_to_binary(F.split(raw, '"')[1], F.lit("base64")))
     return elements.where(~raw.rlike(_FILE_FRAME)).withColumn("raw_xml", F.coalesce(unwrapped.cast("string"), raw))
 
 
-def _is_longer_name(chunk: Column) -> Column:
+def may_be_cut_falsely(raw: Column) -> Column:
+    """Tell whether an element ends within a section, or begins within a longer tag name."""
+    return left_open(raw).isNotNull() | (raw.startswith(START) & is_longer_name(F.substr(raw, F.lit(len(START) + 1))))
+
+
+def is_longer_name(chunk: Column) -> Column:
+    """Tell whether the cut before ``chunk`` lies in a tag such as ``<pages>``."""
     return ~F.left(chunk, F.lit(1)).isin(*XML_SPACE, ">", "/")
 
 
-def _left_open(text: Column) -> Column:
+def left_open(text: Column) -> Column:
     """Return the opener of the section that is still open at the end of ``text``, or null."""
     last = F.try_element_at(all_matches(F.concat(text, F.lit(" ")), _SECTION), F.lit(-1))
-    opener = F.regexp_extract(last, rf"(?s)\A({'|'.join(map(re.escape, _SECTIONS))}).* \z", 1)
+    opener = F.regexp_extract(last, rf"(?s)\A({'|'.join(map(re.escape, SECTIONS))}).* \z", 1)
     return F.when(text.contains("<!") | text.contains("<?"), F.nullif(opener, F.lit("")))
-
-
-def _rejoin(chunks: DataFrame) -> DataFrame:
-    """Undo the false cuts between a saved table's chunks, which ``place`` orders within each file.
-
-    An open section reaches to the next chunk that has its opener or closer, if the closer comes
-    first there. Otherwise it was never closed, and the damage stays in its own element.
-    """
-    chunk, in_file = F.col("chunk"), Window.partitionBy("source_file")
-    before = in_file.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    from_here_on = in_file.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
-
-    def closes_first(opener: str, closer: str) -> Column:
-        """Tell whether the chunk's first marker of a kind is the closer; null if it has none."""
-        return F.regexp_substr(chunk, F.lit(f"{re.escape(opener)}|{re.escape(closer)}")) == closer
-
-    def is_within(number: int, opener: str) -> Column:
-        closes = F.col("closes")[number]
-        was_opened = F.last(F.when(closes.isNotNull(), F.col("opens").eqNullSafe(opener)), True).over(before)
-        return was_opened & F.last(closes, True).over(from_here_on)
-
-    resumes = [F.when(closes_first(*markers), F.instr(chunk, markers[1])) for markers in _SECTIONS.items()]
-    marks = chunks.select(
-        "source_file",
-        "place",
-        F.array(*(closes_first(*markers) for markers in _SECTIONS.items())).alias("closes"),
-        _left_open(F.substr(chunk, F.greatest(F.lit(1), *resumes))).alias("opens"),
-        _is_longer_name(chunk).alias("is_longer_name"),
-    )
-    continues = reduce(or_, (is_within(*numbered) for numbered in enumerate(_SECTIONS)), F.col("is_longer_name"))
-    starts = marks.withColumn("start", F.when(~F.coalesce(continues, F.lit(False)), F.col("place")))
-    owners = starts.select("source_file", "place", F.max("start").over(in_file.orderBy("place")).alias("owner"))
-    return (
-        chunks.join(owners, ["source_file", "place"])
-        .groupBy("source_file", "owner")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "chunk"))).alias("parts"))
-        .select("source_file", F.array_join("parts.chunk", _START).alias("chunk"))
-    )

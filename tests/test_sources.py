@@ -13,7 +13,7 @@ from litdex.sources.document_files import format_documents, parse_documents, rea
 from litdex.sources.record_files import RECORD_FIELDS, parse_records, read_record_files, write_records
 from litdex.sources.store import Store
 from litdex.sources.xml_dump import land_pages, read_quarantine
-from litdex.sources.xml_elements import read_elements
+from litdex.sources.xml_elements import read_chunks, split_elements
 from tests.brute_force import dumps as by_hand
 from tests.support import assert_same_rows, physical_plan, settings
 
@@ -79,7 +79,7 @@ def test_only_true_page_tags_separate_elements(spark, tmp_path, split_bytes):
 def test_a_file_whose_pages_all_have_attributes_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "dump.xml").write_text("".join(page(n).replace("<page>", '<page a="1">') for n in range(2_000)))
     with settings(spark, SMALL_SPLITS):
-        elements = read_elements(spark, str(tmp_path / "dump.xml"))
+        elements = split_elements(read_chunks(spark, str(tmp_path / "dump.xml")))
         sizes = [row["count"] for row in elements.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2_000 and max(sizes) < 400 and "Exchange" not in physical_plan(elements)
 
