@@ -1,39 +1,37 @@
-"""Turn a table of wanted keys into filters that a Parquet scan can skip folders and pages by."""
+"""Read only the folders of a hash-partitioned table that hold some wanted keys.
 
-from collections.abc import Collection, Sequence
+The keys never come to the driver. Their buckets are broadcast for a semi join on the partition
+columns, and Spark's dynamic partition pruning reuses that broadcast to choose the folders.
+"""
+
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litdex.settings import MAX_INLINE_VALUES
+from litdex.operators.joins import fits_broadcast
+from litdex.sources.scratch import materialize
 
 BUCKET = "bucket"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def bucket_of(columns: Sequence[str], n_buckets: int) -> Column:
     """Return a row's hash bucket. They are numbered from ``n_buckets``, so each power of two has its own numbers."""
     return (n_buckets + F.pmod(F.xxhash64(*columns), n_buckets)).cast("int")
 
 
-def holds_keys(wanted: DataFrame, bucket_by: Sequence[str] = (), bucket_counts: Collection[int] = ()) -> Column:
-    """Return a filter that passes at least the rows that equal a row of ``wanted`` in its columns.
+def narrow_to(wanted: DataFrame, bucket_by: Sequence[str], bucket_counts: Collection[int]) -> Narrowing:
+    """Return a function that keeps of a scan at least the rows that equal a row of ``wanted`` in its columns.
 
-    It lists the keys unless they are very many, and their buckets for each of ``bucket_counts``.
+    The scan's folders may be bucketed by any of ``bucket_counts``. If the keys are too many to
+    broadcast their bucket numbers stand in, which are no more than these counts together.
     """
-    keys, limit = wanted.dropna().distinct(), MAX_INLINE_VALUES.of(wanted.sparkSession)
-    # Values travel as hexadecimal literals, which need no quoting, in a single expression.
-    spelt = (F.hex(F.col(name).cast("string")).alias(name) for name in keys.columns)
-    listed = keys.select(F.xxhash64(*(bucket_by or keys.columns)), *spelt).take(limit + 1)
-    if not listed:
-        return F.lit(False)
-    conditions = []
-    if len(listed) <= limit:
-        for name, kind in keys.dtypes:
-            values = (f"CAST(string(X'{value}') AS {kind})" for value in sorted({key[name] for key in listed}))
-            conditions.append(f"`{name}` IN ({', '.join(values)})")
-    if (finest := max(bucket_counts, default=1)) > 1:
-        if len(listed) > limit:
-            listed = keys.select(bucket_of(bucket_by, finest)).distinct().collect()
-        buckets = {n_buckets + key[0] % n_buckets for key in listed for n_buckets in set(bucket_counts)}
-        conditions.append(f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})")
-    return F.expr(" AND ".join(conditions) or "true")
+    buckets = F.explode(F.array(*(bucket_of(bucket_by, n_buckets) for n_buckets in bucket_counts)))
+    keys = materialize(wanted.distinct().withColumn(BUCKET, buckets))
+    if not fits_broadcast(keys):
+        keys = materialize(keys.select(BUCKET).distinct())
+    # Spark prunes only by a side that has a filter, so it gets one that all rows pass.
+    selection = F.broadcast(keys.where(F.col(BUCKET) > 0))
+    return lambda rows: rows.join(selection, keys.columns, "left_semi")

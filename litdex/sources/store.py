@@ -14,13 +14,13 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litdex.settings import BUCKET_BYTES
 from litdex.sources.files import Location
-from litdex.sources.pruning import BUCKET, bucket_of, holds_keys
+from litdex.sources.pruning import BUCKET, Narrowing, bucket_of, narrow_to
 
 _COMMIT = "commit"
 _TOMBSTONE = "is_tombstone"
@@ -90,13 +90,13 @@ class Snapshot:
         return f"{self.path}/{self._part(name)['folders'][-1]}"
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """Return the table's current rows; with ``near``, skip most that do not share its ``bucket_by`` values."""
+        """Return the table's current rows; with ``near``, only the buckets of its ``bucket_by`` values are read."""
         part, wanted = self._part(table.name), None
-        if near is not None:
+        if near is not None and (table.partition_by or max(part["bucket_counts"]) > 1):
             schema = StructType.fromJson(part["schema"])
             names = [*table.bucket_by, *(name for name in table.partition_by if name in near.columns)]
             keys = near.select(*(F.col(name).cast(schema[name].dataType) for name in names))
-            wanted = holds_keys(keys, table.bucket_by, part.get("bucket_counts", ()))
+            wanted = narrow_to(keys, table.bucket_by, part["bucket_counts"])
         return self._live(table, self._newest(table, part["folders"], wanted))
 
     def _part(self, name: str) -> dict[str, Any]:
@@ -104,7 +104,7 @@ class Snapshot:
             raise NothingSavedError(f"No '{name}' has been saved at {self.path}.")
         return self.parts[name]
 
-    def _scan(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], wanted: Narrowing | None = None) -> DataFrame:
         # Listing many buckets takes time, and a folder never changes, so each scan is set up once.
         if (key := tuple(folders)) not in self._scans:
             schema = StructType.fromJson(self.parts[table.name]["schema"]).add(_COMMIT, "string")
@@ -114,9 +114,9 @@ class Snapshot:
                 schema.add(BUCKET, "integer")
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
             self._scans[key] = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return self._scans[key] if wanted is None else self._scans[key].where(wanted)
+        return self._scans[key] if wanted is None else wanted(self._scans[key])
 
-    def _newest(self, table: Table, folders: list[str], wanted: Column | None = None) -> DataFrame:
+    def _newest(self, table: Table, folders: list[str], wanted: Narrowing | None = None) -> DataFrame:
         """Return the rows and tombstones of ``folders`` that no later one of them replaces."""
         rows = self._scan(table, folders, wanted)
         if table.key and len(folders) > 1:

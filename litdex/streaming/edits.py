@@ -10,13 +10,12 @@ from litdex.operators.documents import BOOK_FACTS, WRITER_FACTS, classify_pages,
 from litdex.operators.joins import prune, touched_rows
 from litdex.operators.revisions import is_deletion, winning_edits, without_deleted_text
 from litdex.operators.word_lists import WordList
-from litdex.sources.pruning import holds_keys
 from litdex.sources.store import Commit, Snapshot, Table
 from litdex.streaming.runner import into_store, unseen
 
 STANDING_PAGES = Table.keyed("pages", "page_id")
 BOOK_REVISIONS = Table("book_revisions")
-EDIT_LOG = Table("edit_log", sort_by=("hour",))
+EDIT_LOG = Table("edit_log", sort_by=("hour",), bucket_by=("hour",))
 HOURLY_ACTIVITY = Table("hourly_activity", key=("hour_start",))
 
 _HOUR_SECONDS = 3600
@@ -74,7 +73,7 @@ def count_hourly_activity(edits: DataFrame, output: str) -> DataStreamWriter:
             (F.col("published_at") > F.col("revised_at") + F.expr(_LATE_AFTER)).alias("is_late"),
         )
         hours = commit.write(EDIT_LOG, unseen(entries, commit, EDIT_LOG, "revision_id")).select("hour").distinct()
-        touched = touched_rows(commit.read(EDIT_LOG).where(holds_keys(hours)), hours, ["hour"])
+        touched = touched_rows(commit.read(EDIT_LOG, hours), hours, ["hour"])
         counts = touched.groupBy(F.timestamp_seconds(F.col("hour") * _HOUR_SECONDS).alias("hour_start"), "kind").agg(
             F.count("*").alias("n_edits"),
             F.count_distinct("page_id").alias("n_pages"),

@@ -47,11 +47,11 @@ def test_thirty_updates_do_not_add_to_the_files_that_one_reads(spark, store):
         for number in range(30):
             changed, deleted = (spark.sql(f"SELECT {key}L AS id, '{number}' AS value") for key in (number % 7, number))
             with store.update() as commit:
-                n_files.append(files_read(commit.read(table, changed)))
+                n_files.append(files_read(commit.read(table, changed), "keyed"))
                 commit.write(table, changed, clear=deleted)
             del expected[number]
             expected[number % 7] = str(number)
-    assert max(n_files[10:]) <= max(n_files[:10]) + 2 and store.status()["current"][:1] == base
+    assert 0 < max(n_files[10:]) <= max(n_files[:10]) + 2 and store.status()["current"][:1] == base
     assert_same_rows(store.head().read(table), expected.items())
 
 
