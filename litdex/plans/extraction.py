@@ -1,17 +1,26 @@
-"""From an XML dump to book and writer documents, or to the record file."""
+"""From an XML dump to book and writer documents, as a table or as one text file each, or to the record file."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litdex.functions.facts import DEFAULT_RULES, FactRules
 from litdex.operators.catalogue import as_records, enrich_books, find_entities
 from litdex.operators.documents import build_documents
 from litdex.operators.word_lists import WordList
+from litdex.sources.document_files import FOLDERS, format_documents
+from litdex.sources.named_files import is_file_name, read_named_files, write_named_files
 from litdex.sources.record_files import RECORD_FILE, read_record_files, write_records
 from litdex.sources.scratch import materialize
 from litdex.sources.store import NothingSavedError, Store, Table, find_export
 from litdex.sources.xml_dump import land_pages
 
 DOCUMENTS = Table("documents", partition_by=("kind",))
+TEXT_FILES = "files"
+SET_ASIDE = Table("set_aside")
+
+log = logging.getLogger(__name__)
 
 
 def write_documents(
@@ -39,6 +48,38 @@ def read_documents(spark: SparkSession, output: str) -> DataFrame:
     return export.read(DOCUMENTS)
 
 
+def write_text_files(
+    spark: SparkSession,
+    dump: str,
+    genres: WordList,
+    stop_words: WordList,
+    output: str,
+    rules: FactRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write each book and writer of the dump as a text file named by its title, and return the files read back.
+
+    The executors write them into the folders ``books`` and ``writers``. Documents whose names are too
+    long for a file go to the table ``set_aside`` instead, and invalid elements to the quarantine. The
+    whole replaces the output of any earlier run.
+    """
+    with Store(spark, output).replace() as commit:
+        files = materialize(format_documents(build_documents(land_pages(commit, dump), genres, stop_words, rules)))
+        can_be_named = is_file_name(F.col("file_name"))
+        write_named_files(files.where(can_be_named), commit.new_folder(TEXT_FILES), FOLDERS)
+        commit.write_counting(SET_ASIDE, files.where(~can_be_named), "n_set_aside")
+    if n_set_aside := commit.notes["n_set_aside"]:
+        log.warning("Set aside %d documents for their names, see %s", n_set_aside, commit.folder(SET_ASIDE.name))
+    return read_text_files(spark, output)
+
+
+def read_text_files(spark: SparkSession, output: str) -> DataFrame:
+    """Return ``(folder, file_name, file_text)`` for each file of the latest run of ``write_text_files``."""
+    export = find_export(spark, output, TEXT_FILES)
+    if not export:
+        raise NothingSavedError(f"No text files have been exported to {output}.")
+    return read_named_files(spark, export.folder(TEXT_FILES), FOLDERS)
+
+
 def write_record_file(spark: SparkSession, dump: str, output: str, rules: FactRules = DEFAULT_RULES) -> DataFrame:
     """Write one record per book and matching writer of the dump, and return each ``record_text`` read back.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litdex.plans.chains import run_abstract_chain, run_fielded_chain
-from litdex.plans.extraction import write_documents, write_record_file
+from litdex.plans.extraction import write_documents, write_record_file, write_text_files
 from litdex.plans.indexing import index_saved_documents
 from litdex.plans.loading import load_dump, pending_files, read_loaded_pages
 from litdex.queries.inputs import Inputs
@@ -45,6 +45,12 @@ def dump_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.withColumnRenamed("histogram", "histogram_size")
 
 
+def dump_to_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one text file per book and writer of the dump, named by its title, and list the files with their texts."""
+    inputs, output = Inputs(spark, data_dir), scratch_path(spark, "files")
+    return write_text_files(spark, inputs.dump(), inputs.genres(), inputs.stop_words(), output)
+
+
 def dump_to_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dump's documents, index that export in a run of its own, and list the postings with their titles."""
     inputs, export = Inputs(spark, data_dir), scratch_path(spark, "export")

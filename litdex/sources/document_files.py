@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litdex.functions.arrays import term_positions
 from litdex.functions.text import (
     NOT_SPACE,
     SPACE,
     empty_to_null,
     first_match,
     first_number,
+    lower_words,
     replace_each,
     trim,
     year_number,
 )
 
 MISSING = "none"
+FOLDERS = ("books", "writers")
 
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -68,18 +71,18 @@ def unrecognised_files(documents: DataFrame) -> DataFrame:
 
 def format_documents(documents: DataFrame) -> DataFrame:
     """Render extracted books and writers as ``(folder, file_name, file_text)``, for ``parse_documents``."""
-    title = replace_each(F.col("title"), "\n", by=" ")
+    title, *facts, nationality = (
+        replace_each(F.col(name), "\n", by=" ")
+        for name in ("title", "author", "genre", "publ_year", "num_pages", "nationality")
+    )
     book = F.format_string(
-        "book\ntitle %s\nauthor %s\ngenre %s\npubl_year %s\nnum_pages %s\nabstract %s\nhistogram: %s\n",
+        "book\ntitle %s\nauthor %s\ngenre %s\npubl_year %s\nnum_pages %s\nabstract %s\nhistogram: %s\nplot:none\n",
         title,
-        "author",
-        "genre",
-        "publ_year",
-        "num_pages",
-        "abstract",
-        F.to_json("histogram"),
+        *facts,
+        F.ltrim(F.concat("abstract", F.lit(" "))),
+        _spell_histogram(lower_words(F.col("abstract"))),
     )
-    writer = F.format_string("writer\nname %s\nnationality %s\n", title, "nationality")
+    writer = F.format_string("writer\nname %s\nnationality %s\n", title, nationality)
     return documents.select(
         F.concat("kind", F.lit("s")).alias("folder"),
         "file_name",
@@ -87,6 +90,18 @@ def format_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def _spell_histogram(words: Column) -> Column:
+    """Count words in the order of their first occurrence, as in ``{'sea': 2, "o'er": 1}``."""
+
+    def entry(counted: Column) -> Column:
+        mark = F.when(counted["term"].contains("'"), '"').otherwise("'")
+        spelt = F.concat(mark, counted["term"], mark, F.lit(": "), counted["tf"].cast("string"))
+        return F.struct(counted["positions"][0].alias("first"), spelt.alias("spelt"))
+
+    entries = F.sort_array(F.transform(term_positions(words), entry))["spelt"]
+    return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
+
+
 def _value(text: Column, name: str) -> Column:
     """Return the trimmed rest of the first line that carries ``name``; null if absent or blank."""
     rest = F.regexp_extract(text, rf"\n{name} ([^\n]*)", 1)

@@ -8,7 +8,7 @@ from tests.brute_force import document_search, record_search
 from tests.brute_force.catalogue import match
 from tests.brute_force.common import Record, find, first, group, nulls_first, pick, terms_of, trim
 from tests.brute_force.documents import Collection
-from tests.brute_force.pages import by_document_name, histogram_of, read_lead, read_page
+from tests.brute_force.pages import by_document_name, file_text_of, histogram_of, read_lead, read_page
 from tests.brute_force.records import LINES, store
 
 
@@ -95,6 +95,10 @@ def dump_to_documents(tables):
     )
 
 
+def dump_to_text_files(tables):
+    return [(f"{d.kind}s", d.file_id, file_text_of(d)) for d in documents_of(tables) if len(d.file_id.encode()) < 256]
+
+
 def dump_to_doc_index(tables):
     for d in documents_of(tables):
         texts = {"writers_name": d.title}

@@ -1,6 +1,5 @@
 """Sections, kinds and facts of pages."""
 
-import json
 from collections import Counter
 from functools import cache
 
@@ -221,17 +220,42 @@ def by_document_name(pages):
     return group(named, lambda page: (page.kind, erase(page.title, "/") + ".txt"))
 
 
+def file_text_of(page):
+    lines = {"name": page.title, "nationality": page.nationality}
+    if page.kind == "book":
+        counts = Counter(word.lower() for word in page.words).items()
+        entries = ", ".join(f'"{word}": {n}' if "'" in word else f"'{word}': {n}" for word, n in counts)
+        facts = {name: getattr(page, name) for name in ("title", "author", "genre", "publ_year", "num_pages")}
+        lines = facts | {"abstract": "".join(word + " " for word in page.words), "histogram:": "{" + entries + "}"}
+    body = "".join(f"{name} {first(value, 'none')}".replace("\n", " ") + "\n" for name, value in lines.items())
+    return f"{page.kind}\n{body}" + "plot:none\n" * (page.kind == "book")
+
+
 def document_texts(tables):
     for (kind, file_name), pages in by_document_name(read_pages(tables)).items():
-        page = max(pages, key=lambda own: own.page_id)
-        title = page.title.replace("\n", " ")
-        lines = {"name": title, "nationality": page.nationality}
-        if kind == "book":
-            counts = json.dumps(histogram_of(page), sort_keys=True, separators=",:", ensure_ascii=False)
-            facts = {name: getattr(page, name) for name in ("author", "genre", "publ_year", "num_pages")}
-            lines = {"title": title, **facts, "abstract": " ".join(page.words), "histogram:": counts}
-        body = "".join(f"{name} {first(value, 'none')}\n" for name, value in lines.items())
-        yield f"{kind}s", file_name, f"{kind}\n{body}"
+        yield f"{kind}s", file_name, file_text_of(max(pages, key=lambda own: own.page_id))
+
+
+def templates_of(text):
+    """Return each template's name, depth and whether it holds another, by comparing all their spans."""
+    spans, starts = [], []
+    for bracket in regex.finditer(r"\{\{|\}\}", text):
+        if bracket[0] == "{{":
+            starts.append(bracket.end())
+        elif starts:
+            spans.append((starts.pop(), bracket.start()))
+    for start, end in spans:
+        depth = sum(other_start <= start and end <= other_end for other_start, other_end in spans)
+        yield trim(find(r"[^|{}]*", text[start:])), depth, any(start < other <= end for other, _ in spans)
+
+
+def template_usage(tables):
+    texts = {page.page_id: erase(page.wikitext or "", "<!--.*?-->") for page in tables.dump_pages}
+    uses = [(*use, page_id) for page_id, text in texts.items() for use in templates_of(text)]
+    for name, own in group(uses, lambda use: use[0]).items():
+        _, depths, encloses, page_ids = zip(*own)
+        is_listed = any(regex.match(pattern, name) for pattern in LAYOUT)
+        yield name, len(own), len(set(page_ids)), len(own) - depths.count(1), sum(encloses), max(depths), is_listed
 
 
 def title_collisions(tables):
