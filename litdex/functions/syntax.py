@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import bind
-from litdex.functions.text import SPACE, all_matches, split_terms
+from litdex.functions.text import SPACE, TermRule, all_matches, split_terms
 
 ROOT = 0
 MAX_EDITS = 2
@@ -22,7 +22,7 @@ _TOKEN = (
 )
 
 
-def syntax_parts(query_text: Column, default_field: Column) -> Column:
+def syntax_parts(query_text: Column, default_field: Column, term_rule: TermRule = split_terms) -> Column:
     """Return one struct per part of the search, numbered from 1 by ``part_no``.
 
     ``parent_no`` names the enclosing group, ``ROOT`` at ``depth`` 1. ``role`` is required, excluded or
@@ -30,11 +30,11 @@ def syntax_parts(query_text: Column, default_field: Column) -> Column:
     word or phrase and otherwise the text as typed. ``slack`` is the number after ``~``. A part
     ``is_unwanted`` if it or a group around it is excluded.
     """
-    tokens = F.transform(all_matches(F.lower(query_text), _TOKEN), lambda token: _read_token(token))
+    tokens = F.transform(all_matches(F.lower(query_text), _TOKEN), lambda token: _read_token(token, term_rule))
     return bind(_nest(tokens, default_field), _finish)
 
 
-def _read_token(token: Column) -> Column:
+def _read_token(token: Column, term_rule: TermRule) -> Column:
     sign, field, body, tilde, boost = (F.regexp_extract(token, _TOKEN, group) for group in range(1, 6))
     number = F.substr(tilde, F.lit(2)).try_cast("int")
 
@@ -45,10 +45,10 @@ def _read_token(token: Column) -> Column:
     meant = (
         F.when(body == "(", meaning("group", nothing))
         .when(body == ")", meaning("end", nothing))
-        .when(body.startswith('"'), meaning("phrase", split_terms(body), F.zeroifnull(number)))
+        .when(body.startswith('"'), meaning("phrase", term_rule(body), F.zeroifnull(number)))
         .when(body.rlike("[*?]"), meaning("wildcard", F.array(body)))
         .when(tilde != "", meaning("fuzzy", F.array(body), F.least(number, F.lit(MAX_EDITS))))
-        .otherwise(meaning("word", split_terms(body)))
+        .otherwise(meaning("word", term_rule(body)))
     )
     return F.struct(
         meant.alias("meant"),
