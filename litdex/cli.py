@@ -21,7 +21,7 @@ from litdex.sources.tables import SCHEMAS, read_queries
 _LOCATIONS = {
     "dump": "an XML dump file, or a folder of them",
     "records": "the output of extract-records, a record file, or a folder of them",
-    "documents": "the output of extract-documents, or a folder with one text file per book or writer",
+    "documents": "the output of extract-documents or extract-files, or any folder of such text files",
     "genres": "the genre list: a text file with one phrase per line, or a .parquet table",
     "stop-words": "the stop words: a text file with one word per line, or a .parquet table",
     "queries": "a batch of searches, as JSON lines (.jsonl) or Parquet",
@@ -64,6 +64,12 @@ def _extract_documents(spark: SparkSession, args: Namespace) -> None:
     extraction.write_documents(spark, args.dump, genres, stop_words, args.output, args.rules)
 
 
+def _extract_files(spark: SparkSession, args: Namespace) -> None:
+    """Write one text file per book and writer of a dump, named by its title."""
+    genres, stop_words = WordList.read(spark, args.genres), WordList.read(spark, args.stop_words)
+    extraction.write_text_files(spark, args.dump, genres, stop_words, args.output, args.rules)
+
+
 def _extract_records(spark: SparkSession, args: Namespace) -> None:
     """Write a dump's books, with their authors' countries, as a record file."""
     extraction.write_record_file(spark, args.dump, args.output, args.rules)
@@ -73,12 +79,12 @@ def _index_records(spark: SparkSession, args: Namespace) -> None:
     """Build the fielded index from record files."""
     records = number_in_order(read_record_files(spark, args.records), ["record_text"], "record_id")
     validation.check_records(records, f"{args.index}/_report")
-    indexing.build_record_index(records, WordList.read(spark, args.stop_words), args.index)
+    indexing.build_record_index(records, WordList.read(spark, args.stop_words), args.index, trigrams=args.trigrams)
 
 
 def _index_documents(spark: SparkSession, args: Namespace) -> None:
     """Build the abstract and writer index from exported documents or from document files."""
-    indexing.index_saved_documents(spark, args.documents, args.index)
+    indexing.index_saved_documents(spark, args.documents, args.index, term_rule=args.terms, trigrams=args.trigrams)
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +134,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, "dump", "output").add_argument("--max-files", type=int, help="stop after so many files")
     for extract in (
         command("extract-documents", _extract_documents, "dump", "genres", "stop-words", "output"),
+        command("extract-files", _extract_files, "dump", "genres", "stop-words", "output"),
         command("extract-records", _extract_records, "dump", "output"),
     ):
         extract.add_argument(
@@ -138,8 +145,13 @@ def _parser() -> ArgumentParser:
             default=DEFAULT_RULES,
             help="match infobox names and genres whole, and read values across links and templates",
         )
-    command("index-records", _index_records, "records", "stop-words", "index")
-    command("index-documents", _index_documents, "documents", "index")
+    records = command("index-records", _index_records, "records", "stop-words", "index")
+    documents = command("index-documents", _index_documents, "documents", "index")
+    for indexer in (records, documents):
+        indexer.add_argument("--trigrams", action="store_true", help="also save what speeds up wildcard searches")
+    documents.add_argument(
+        "--terms", choices=indexing.TERM_RULES, default="plain", help="how texts are cut into terms; default: plain"
+    )
 
     search, ask = command("search", _search, "index", "queries", "output"), command("ask", _ask, "index")
     for searcher in (search, ask):

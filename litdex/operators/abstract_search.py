@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from litdex.functions.arrays import count_of, or_empty, sum_of
 from litdex.functions.scoring import best_first, damped_tf, idf
 from litdex.functions.snippets import best_snippet
-from litdex.functions.text import lower_words, split_terms, split_words
+from litdex.functions.text import lower_words, split_words
 from litdex.operators.barriers import pin
 from litdex.operators.document_index import (
     ABSTRACT_FIELD,
@@ -17,6 +17,7 @@ from litdex.operators.document_index import (
     occurrences,
 )
 from litdex.operators.joins import skew_join
+from litdex.operators.max_score import best_sums
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def search_tfidf(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) ->
 
     The result has ``query_id``, ``rank``, ``score`` and the book's stored values.
     """
-    candidates = best_by(weigh_hits(index, queries), "weight", k).select(*PAIR)
+    candidates = heaviest_hits(index, queries, k).select(*PAIR)
     return best_by(with_tfidf_score(index, queries, candidates), "score", k)
 
 
@@ -43,7 +44,7 @@ def search_cosine(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) ->
 
 def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find writers by any part of their name, with nationality and the number of books under that name."""
-    matches = index.look_up(_query_terms(queries), WRITER_FIELD)
+    matches = index.look_up(_query_terms(index, queries), WRITER_FIELD)
     hits = matches.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_matched"))
     writers = index.with_stored(hits, "title", "nationality").withColumnRenamed("title", "name")
     authors = pin(index.documents.select(F.col("author").alias("name")), "name")
@@ -55,7 +56,7 @@ def search_writers(index: DocumentIndex, queries: DataFrame) -> DataFrame:
 def search_names(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Find the files whose name, title, author or writer's name has any query term, and say in which ``fields``."""
     hits = (
-        index.look_up(_query_terms(queries), *NAME_FIELDS)
+        index.look_up(_query_terms(index, queries), *NAME_FIELDS)
         .groupBy(*PAIR)
         .agg(F.sort_array(F.collect_set("field")).alias("fields"), F.size(F.collect_set("term")).alias("n_matched"))
     )
@@ -71,9 +72,16 @@ def add_snippets(results: DataFrame, queries: DataFrame) -> DataFrame:
     return worded.select(*PAIR, "rank", F.inline(F.array(snippet)))
 
 
+def heaviest_hits(index: DocumentIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Return each query's ``k`` best of ``weigh_hits``, without adding up all postings of its common terms."""
+    terms, look_up = index.count_terms(_query_terms(index, queries), ABSTRACT_FIELD)
+    weighted = terms.withColumns(dict.fromkeys(("weight", "least", "most"), idf(index.n_documents, F.col("df"))))
+    return best_sums(weighted, look_up, ["query_id"], "file_id", k).withColumnRenamed("score", "weight")
+
+
 def weigh_hits(index: DocumentIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, file_id, weight)`` for books with any query term; rarer terms weigh more."""
-    matches = index.look_up_counted(_query_terms(queries), ABSTRACT_FIELD)
+    matches = index.look_up_counted(_query_terms(index, queries), ABSTRACT_FIELD)
     return matches.groupBy(*PAIR).agg(F.sum(idf(index.n_documents, F.col("df"))).alias("weight"))
 
 
@@ -116,8 +124,8 @@ def best_by(hits: DataFrame, score: str, k: int) -> DataFrame:
     return top_k(hits, ["query_id"], [best_first(score), "file_id"], k)
 
 
-def _query_terms(queries: DataFrame) -> DataFrame:
-    return queries.select("query_id", F.explode(F.array_distinct(split_terms(F.col("query_text")))).alias("term"))
+def _query_terms(index: DocumentIndex, queries: DataFrame) -> DataFrame:
+    return queries.select("query_id", F.explode(F.array_distinct(index.term_rule(F.col("query_text")))).alias("term"))
 
 
 def _query_words(queries: DataFrame) -> DataFrame:

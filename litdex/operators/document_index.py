@@ -2,16 +2,20 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import term_counts
 from litdex.functions.scoring import best_first, damped_tf, idf
-from litdex.functions.text import field_terms, lower_words
+from litdex.functions.text import TermRule, field_terms, lower_words, split_terms
+from litdex.functions.word_breaks import unicode_terms
+from litdex.operators.barriers import pin
 from litdex.operators.joins import fetch, fetch_saved, skew_join, touched_rows
 from litdex.operators.ranking import top_k
+from litdex.operators.trigrams import TrigramIndex
 from litdex.sources.scratch import materialize
 
 ABSTRACT_FIELD = "abstract"
@@ -22,10 +26,16 @@ STORED_VALUES = ("file_id", "file_name", "kind", "title", "author", "nationality
 
 @dataclass(frozen=True)
 class DocumentIndex(ABC):
-    """A searchable view of ``documents``, which holds the ``STORED_VALUES`` of all ``n_documents`` files."""
+    """A searchable view of ``documents``, which holds the ``STORED_VALUES`` of all ``n_documents`` files.
+
+    ``term_rule`` cuts both the values and the searches into terms. ``trigrams`` are there if they were saved.
+    """
 
     documents: DataFrame
     n_documents: int
+    _: KW_ONLY
+    term_rule: TermRule = split_terms
+    trigrams: TrigramIndex | None = None
 
     @abstractmethod
     def vocabulary(self) -> DataFrame:
@@ -40,8 +50,13 @@ class DocumentIndex(ABC):
         """Return ``word_frequencies``, including at least each ``word`` in ``wanted``."""
 
     @abstractmethod
+    def count_terms(self, wanted: DataFrame, *fields: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        """Return the wanted rows with each ``field`` that has their term and its ``df``, and a ``look_up`` for them."""
+
     def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
         """Like ``look_up``, with ``df``: the number of files that hold the term in that field."""
+        terms, look_up = self.count_terms(wanted, *fields)
+        return look_up(materialize(terms))
 
     def look_up(self, wanted: DataFrame, *fields: str) -> DataFrame:
         """Join the postings of ``fields`` to ``wanted`` on ``term``, and on ``field`` if it has one."""
@@ -73,9 +88,9 @@ class SavedDocumentIndex(DocumentIndex):
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         return self.read_frequencies(wanted)
 
-    def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
+    def count_terms(self, wanted: DataFrame, *fields: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         terms = self.read_terms(wanted).where(F.col("field").isin(*fields))
-        return self.look_up(materialize(skew_join(terms, wanted, _shared_key(wanted), right_repeats=True)), *fields)
+        return skew_join(terms, wanted, _shared_key(wanted), right_repeats=True), lambda own: self.look_up(own, *fields)
 
     def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
         return fetch_saved(hits, self.documents.select("file_id", *names), "file_id", self.read_documents)
@@ -85,22 +100,22 @@ class ScannedDocumentIndex(DocumentIndex):
     """Answers straight from the documents and counts only the wanted words, which is cheaper for one batch."""
 
     def vocabulary(self) -> DataFrame:
-        return document_postings(self.documents).drop("file_id").distinct()
+        return document_postings(self.documents, term_rule=self.term_rule).drop("file_id").distinct()
 
     def postings_near(self, wanted: DataFrame, *fields: str) -> DataFrame:
-        return document_postings(self.documents, *fields)
+        return document_postings(self.documents, *fields, term_rule=self.term_rule)
 
     def frequencies_near(self, wanted: DataFrame) -> DataFrame:
         return word_frequencies(touched_rows(occurrences(self.documents), wanted, ["word"]))
 
-    def look_up_counted(self, wanted: DataFrame, *fields: str) -> DataFrame:
+    def count_terms(self, wanted: DataFrame, *fields: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         found = materialize(touched_rows(self.postings_near(wanted, *fields), wanted, _shared_key(wanted)))
-        counted = skew_join(found, document_frequencies(found), ["field", "term"])
-        return skew_join(counted, wanted, _shared_key(wanted), right_repeats=True)
+        terms = skew_join(document_frequencies(found), wanted, _shared_key(wanted), right_repeats=True)
+        return terms, partial(skew_join, found, on=["field", "term"], right_repeats=True)
 
 
-def document_postings(documents: DataFrame, *fields: str) -> DataFrame:
-    """Return each distinct ``(field, term, file_id)`` of ``fields``, or of all fields, without a shuffle."""
+def field_values(documents: DataFrame, *fields: str) -> DataFrame:
+    """Return ``(file_id, field, text)`` for ``fields``, or for all indexed fields."""
     texts = {
         "file_name": F.col("file_name"),
         "title": F.when(F.col("kind") == "book", F.col("title")),
@@ -109,8 +124,21 @@ def document_postings(documents: DataFrame, *fields: str) -> DataFrame:
         ABSTRACT_FIELD: F.col("abstract"),
     }
     named = documents.select("file_id", *(texts[field].alias(field) for field in fields or texts))
-    each_term = F.explode(F.array_distinct(field_terms(F.col("text"))))
-    return named.unpivot("file_id", None, "field", "text").select("field", each_term.alias("term"), "file_id")
+    return named.unpivot("file_id", None, "field", "text")
+
+
+def document_postings(documents: DataFrame, *fields: str, term_rule: TermRule = split_terms) -> DataFrame:
+    """Return each distinct ``(field, term, file_id)`` of ``fields``, or of all fields, without a shuffle."""
+    each_term = F.explode(F.array_distinct(field_terms(F.col("text"), term_rule)))
+    return field_values(documents, *fields).select("field", each_term.alias("term"), "file_id")
+
+
+def compare_term_rules(documents: DataFrame) -> DataFrame:
+    """Cut each indexed value into ``terms`` at Unicode word boundaries, and tell whether the plain rule ``differs``."""
+    values = pin(field_values(documents), "text").where(F.isnotnull("text"))
+    cut = values.withColumn("terms", unicode_terms(F.col("text")))
+    differs = F.col("terms") != split_terms(F.col("text"))
+    return cut.select("file_id", "field", "terms", F.size("terms").alias("n_terms"), differs.alias("differs"))
 
 
 def document_frequencies(postings: DataFrame) -> DataFrame:

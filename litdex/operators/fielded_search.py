@@ -1,16 +1,19 @@
 """Answer a batch of fielded searches: any term within a clause, all clauses together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import count_of, or_empty, sum_of
 from litdex.functions.clauses import keyword_clauses, split_clauses
 from litdex.functions.normalise import or_unknown
-from litdex.functions.scoring import best_first
 from litdex.functions.text import empty_to_null, split_words, squeeze
+from litdex.operators.bitmaps import in_all_sets
 from litdex.operators.joins import skew_join, with_share
-from litdex.operators.ranking import rank_within, top_k
-from litdex.operators.record_index import RecordIndex
+from litdex.operators.max_score import best_sums
+from litdex.operators.ranking import rank_within
+from litdex.operators.record_index import TERM_KEY, RecordIndex
 from litdex.operators.records import SHOWN_VALUES
 from litdex.operators.syntax_search import match_records
 from litdex.sources.scratch import materialize
@@ -47,14 +50,14 @@ def search_with_operators(index: RecordIndex, queries: DataFrame) -> DataFrame:
     Operators act on one record at a time, so a clause that only excludes hits nothing.
     """
     clauses = clauses_of(queries).select(F.struct(*_CLAUSE), "clause_text", "field")
-    hits = match_records(index, clauses.toDF("query_id", "query_text", "search_field"), weighted=False)
-    return _rank_books(index, queries, hits.select("query_id.*", "record_id"))
+    hits = match_records(index, clauses.toDF("query_id", "query_text", "search_field"))
+    return _rank_books(index, queries, hits.select("query_id.*", "record_id", "book_id"))
 
 
 def satisfying_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id, title, author)`` where a record meets all clauses by itself."""
     met = (
-        _clause_hits(index, queries)
+        index.look_up(_clause_terms(queries))
         .groupBy("query_id", "n_clauses", "record_id")
         .agg(F.count_distinct("clause_no").alias("n_met"))
         .where(F.col("n_met") == F.col("n_clauses"))
@@ -65,9 +68,13 @@ def satisfying_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
 def rank_clauses(index: RecordIndex, queries: DataFrame, k: int = CLAUSE_RESULTS) -> DataFrame:
     """Answer each clause on its own with the ``k`` records of highest BM25 score."""
     wanted = clauses_of(queries).select("query_id", "clause_no", "field", F.explode("terms").alias("term"))
-    clause = ["query_id", "clause_no"]
-    hits = index.look_up_weighted(wanted).groupBy(*clause, "record_id").agg(F.sum("weight").alias("score"))
-    best = top_k(hits, clause, [best_first("score"), "record_id"], k, index.n_records)
+    clause, postings = ["query_id", "clause_no"], materialize(index.weighted_postings(wanted).drop("positions"))
+    bounds = postings.groupBy(*TERM_KEY).agg(
+        F.count("*").alias("df"), F.min("weight").alias("least"), F.max("weight").alias("most")
+    )
+    terms = skew_join(bounds, wanted, TERM_KEY, right_repeats=True)
+    look_up = partial(skew_join, postings, on=TERM_KEY, right_repeats=True)
+    best = best_sums(terms, look_up, clause, "record_id", k, index.n_records)
     return best.select(*clause, "record_id", "rank", "score")
 
 
@@ -80,7 +87,7 @@ def explain_matches(index: RecordIndex, queries: DataFrame) -> DataFrame:
         .groupBy("query_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("clause_no", "count"))).alias("counts"))
     )
-    per_query = _matching_books(index, hits).groupBy("query_id").agg(F.count("*").alias("n_books"))
+    per_query = _matching_books(hits).groupBy("query_id").agg(F.count("*").alias("n_books"))
     numbers = or_empty(split_clauses(F.col("query_text"))["clause_no"])
     counted = (
         queries.join(per_clause, "query_id", "left")
@@ -111,28 +118,28 @@ def count_facets(results: DataFrame) -> DataFrame:
     return shared.select("query_id", "facet", "value", "n_books", "share", "best_rank")
 
 
+def _clause_terms(queries: DataFrame) -> DataFrame:
+    return clauses_of(queries).select(*_CLAUSE, "field", F.explode(F.array_distinct("terms")).alias("term"))
+
+
 def _clause_hits(index: RecordIndex, queries: DataFrame) -> DataFrame:
-    wanted = clauses_of(queries).select(*_CLAUSE, "field", F.explode(F.array_distinct("terms")).alias("term"))
-    return index.look_up(wanted).select(*_CLAUSE, "record_id")
-
-
-def _matching_books(index: RecordIndex, hits: DataFrame) -> DataFrame:
-    """Return ``(query_id, record_id)`` with the lowest hit record of each book that meets every clause."""
-    met = F.sort_array(F.collect_set("clause_no")).alias("met")
-    return (
-        index.with_book(hits.groupBy("query_id", "n_clauses", "record_id").agg(met))
-        .groupBy("query_id", "n_clauses", "title", "author")
-        .agg(F.min("record_id").alias("record_id"), F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
-        .where(F.size("met") == F.col("n_clauses"))
-        .select("query_id", "record_id")
-    )
+    return index.look_up_books(_clause_terms(queries)).select(*_CLAUSE, "record_id", "book_id")
+
+
+def _matching_books(hits: DataFrame) -> DataFrame:
+    """Return ``(query_id, record_id)`` with the lowest hit record of each book that meets every clause.
+
+    The saved hits are intersected as bitmaps of book ids, so no stored value is fetched for a book that fails.
+    """
+    met = in_all_sets(hits, "query_id", "clause_no", "n_clauses", "book_id")
+    return met.groupBy("query_id", "book_id").agg(F.min("record_id").alias("record_id")).drop("book_id")
 
 
 def _rank_books(index: RecordIndex, queries: DataFrame, hits: DataFrame) -> DataFrame:
     text = F.col("query_text")
     typed_keywords = split_words(F.array_join(keyword_clauses(text)["clause_text"], " "))
     ranked_queries = queries.where(text.contains(_RANKING_CUE)).select("query_id", typed_keywords.alias("words"))
-    books = index.with_stored(_matching_books(index, hits), *SHOWN_VALUES, "keywords")
+    books = index.with_stored(_matching_books(materialize(hits)), *SHOWN_VALUES, "keywords")
     score = sum_of(or_empty(F.col("words")), lambda word: count_of(F.col("keywords"), word)).cast("bigint")
     scored = skew_join(books, ranked_queries, ["query_id"], "left").select(
         "query_id", "record_id", score.alias("score"), *SHOWN_VALUES

@@ -5,7 +5,7 @@ Postings are computed inside each record's row, so a term that every book holds
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from litdex.functions.text import field_terms
 from litdex.operators.joins import fetch, fetch_saved, skew_join, touched_rows
 from litdex.operators.near_words import join_by_beginning
 from litdex.operators.records import SHOWN_VALUES
+from litdex.operators.trigrams import TrigramIndex
 from litdex.sources.scratch import materialize
 
 TERM_KEY = ("field", "term")
@@ -24,10 +25,11 @@ TERM_KEY = ("field", "term")
 
 @dataclass(frozen=True)
 class RecordIndex(ABC):
-    """A searchable view of stored ``records``; ``n_records`` is None where their number is not known."""
+    """A searchable view of stored ``records``; ``n_records`` and ``trigrams`` are None where they are not at hand."""
 
     records: DataFrame
     n_records: int | None
+    trigrams: TrigramIndex | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def vocabulary(self) -> DataFrame:
@@ -45,6 +47,10 @@ class RecordIndex(ABC):
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         """Join ``wanted`` to each ``term`` that starts with ``beginning``; ``tf`` adds up per ``record_id``."""
 
+    @abstractmethod
+    def look_up_books(self, wanted: DataFrame) -> DataFrame:
+        """Like ``look_up``, with the ``book_id`` that all records of one title and author share."""
+
     def with_stored(self, hits: DataFrame, *names: str) -> DataFrame:
         """Add the named stored values of each hit's ``record_id``."""
         return fetch(hits, self.records.select("record_id", *names), "record_id")
@@ -59,6 +65,10 @@ class RecordIndex(ABC):
 
     def look_up_weighted(self, wanted: DataFrame) -> DataFrame:
         """Like ``look_up``, with each posting's BM25 ``weight``."""
+        return skew_join(self.weighted_postings(wanted), wanted, TERM_KEY, right_repeats=True)
+
+    def weighted_postings(self, wanted: DataFrame) -> DataFrame:
+        """Return the postings of the fields and terms in ``wanted``, each once and with its BM25 ``weight``."""
         found = materialize(touched_rows(self.postings_near(wanted), wanted, TERM_KEY))
         one_row_per_field = (
             self.field_lengths()
@@ -69,7 +79,7 @@ class RecordIndex(ABC):
         rated = skew_join(found, frequencies, TERM_KEY).join(F.broadcast(one_row_per_field), "field")
         rarity = bm25_idf(F.col("n_with_terms"), F.col("df"))
         weight = rarity * bm25_tf(F.col("tf"), F.col("length"), F.col("n_tokens") / F.col("n_with_terms"))
-        return skew_join(rated.select(*found.columns, weight.alias("weight")), wanted, TERM_KEY, right_repeats=True)
+        return rated.select(*found.columns, weight.alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -99,6 +109,9 @@ class SavedRecordIndex(RecordIndex):
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         return self.look_up(materialize(join_by_beginning(self.vocabulary(), wanted, beginning)))
 
+    def look_up_books(self, wanted: DataFrame) -> DataFrame:
+        return self.look_up(wanted).withColumn("book_id", F.coalesce("copy_of", "record_id"))
+
 
 @dataclass(frozen=True)
 class ScannedRecordIndex(RecordIndex):
@@ -122,25 +135,41 @@ class ScannedRecordIndex(RecordIndex):
     def look_up_beginnings(self, wanted: DataFrame, beginning: str) -> DataFrame:
         return join_by_beginning(self._occurrences().withColumn("tf", F.lit(1)), wanted, beginning)
 
+    def look_up_books(self, wanted: DataFrame) -> DataFrame:
+        copies = mark_copies(self.records, number_books(self.records)).select("record_id", "copy_of").dropna()
+        marked = skew_join(self.look_up(wanted), copies, ["record_id"], "left")
+        return marked.withColumn("book_id", F.coalesce("copy_of", "record_id"))
+
     def _occurrences(self) -> DataFrame:
         placed = F.posexplode_outer("terms").alias("position", "term")
         return _tokenize(self.records).select("field", "record_id", "length", placed).where(F.isnotnull("term"))
 
 
+def number_books(records: DataFrame) -> DataFrame:
+    """Return each ``book``, a title and author, with its first record as its ``book_id``."""
+    return records.groupBy(F.struct("title", "author").alias("book")).agg(F.min("record_id").alias("book_id"))
+
+
+def mark_copies(records: DataFrame, books: DataFrame) -> DataFrame:
+    """Add ``copy_of``: the id of the record's book if it is not its own, and else null, which takes no room."""
+    numbered = skew_join(records.withColumn("book", F.struct("title", "author")), books, ["book"], "left")
+    return numbered.select(*records.columns, F.nullif("book_id", "record_id").alias("copy_of"))
+
+
 def keyword_text() -> Column:
     """Return the text of a stored record's keyword field."""
     return F.array_join("keywords", " ")
 
 
-def term_vectors(records: DataFrame, *, positions: bool = True) -> DataFrame:
-    """Return ``(record_id, field, length, vector)``; a vector lists each term with ``tf`` and ``positions``."""
+def term_vectors(records: DataFrame, *keep: str, positions: bool = True) -> DataFrame:
+    """Return ``(record_id, *keep, field, length, vector)``; a vector lists the terms with ``tf``, ``positions``."""
     vector = (term_positions if positions else term_counts)(F.col("terms"))
-    return _tokenize(records).select("record_id", "field", "length", vector.alias("vector"))
+    return _tokenize(records, *keep).select("record_id", *keep, "field", "length", vector.alias("vector"))
 
 
 def invert(vectors: DataFrame) -> DataFrame:
-    """Turn term vectors into postings: ``field``, ``term``, ``record_id``, ``length`` and the vector's values."""
-    return vectors.select("field", "record_id", "length", F.inline_outer("vector")).where(F.isnotnull("term"))
+    """Turn term vectors into postings: their own columns, ``term`` and the vector's other values."""
+    return vectors.select(*vectors.drop("vector").columns, F.inline_outer("vector")).where(F.isnotnull("term"))
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -165,8 +194,8 @@ def merge_term_statistics(statistics: DataFrame) -> DataFrame:
     )
 
 
-def _tokenize(records: DataFrame) -> DataFrame:
+def _tokenize(records: DataFrame, *keep: str) -> DataFrame:
     texts = (*map(F.col, SHOWN_VALUES), keyword_text())
-    named = records.select("record_id", *(text.alias(field) for field, text in zip(FIELDS, texts, strict=True)))
-    fields = named.unpivot("record_id", list(FIELDS), "field", "text")
+    named = records.select("record_id", *keep, *(text.alias(name) for name, text in zip(FIELDS, texts, strict=True)))
+    fields = named.unpivot(["record_id", *keep], list(FIELDS), "field", "text")
     return fields.withColumn("terms", or_empty(field_terms(F.col("text")))).withColumn("length", F.size("terms"))

@@ -12,14 +12,17 @@ outwards, with one aggregation per level of nesting.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litdex.functions.phrases import within_reach
 from litdex.functions.scoring import best_first, idf
 from litdex.functions.syntax import syntax_parts
+from litdex.functions.text import TermRule, split_terms
 from litdex.operators.abstract_search import PAIR, RESULTS, best_by, with_tfidf_score
 from litdex.operators.document_index import ABSTRACT_FIELD, NAME_FIELDS, DocumentIndex
 from litdex.operators.joins import skew_join
-from litdex.operators.near_words import join_by_beginning, join_within_two_edits
+from litdex.operators.near_words import join_within_two_edits
 from litdex.operators.ranking import rank_within, top_k
 from litdex.operators.record_index import RecordIndex
+from litdex.operators.trigrams import TrigramIndex
 from litdex.sources.scratch import materialize, materialize_measuring
 
 _PLACE_IN_GROUP = ("query_id", "parent_no", "depth", "role", "n_required")
@@ -28,19 +31,18 @@ _LEVELS_PER_PLAN = 4
 
 def search_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id, rank, score, title, author)`` for every record that matches, ranked by BM25."""
-    found = index.with_book(match_records(index, queries, weighted=True))
+    parts, deepest = _read_parts(queries)
+    found = index.with_book(_match(index.look_up_weighted(_wanted_terms(parts, index)), parts, deepest, "record_id"))
     ranked = rank_within(found, ["query_id"], [best_first("score"), "record_id"], index.n_records)
     return ranked.select("query_id", "record_id", "rank", "score", "title", "author")
 
 
-def match_records(index: RecordIndex, queries: DataFrame, *, weighted: bool) -> DataFrame:
-    """Return ``(query_id, record_id, score)`` for every record that matches; terms weigh their BM25, or else 1."""
+def match_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
+    """Return ``(query_id, record_id, book_id)`` for every record that matches."""
     parts, deepest = _read_parts(queries)
-    wanted = _wanted_terms(parts, index.vocabulary())
-    postings = index.look_up_weighted(wanted) if weighted else index.look_up(wanted).withColumn("weight", F.lit(1.0))
-    hits = _score_parts(postings, "record_id", F.struct("offset", "positions"))
-    hits = hits.where((F.col("kind") != "phrase") | _within_reach(F.col("found"), F.col("slack")))
-    return _settle(hits, parts, deepest, "record_id")
+    postings = index.look_up_books(_wanted_terms(parts, index))
+    unweighted = postings.withColumns({"record": F.struct("record_id", "book_id"), "weight": F.lit(1.0)})
+    return _match(unweighted, parts, deepest, "record").select("query_id", "record.*")
 
 
 def search_documents(index: DocumentIndex, queries: DataFrame, k: int = RESULTS) -> DataFrame:
@@ -49,8 +51,8 @@ def search_documents(index: DocumentIndex, queries: DataFrame, k: int = RESULTS)
     Parts without a field search the abstract, and terms weigh their IDF. The index has no positions,
     so a phrase needs its terms anywhere in the field. ``n_hits`` counts all files that match.
     """
-    parts, deepest = _read_parts(queries.withColumn("search_field", F.lit(ABSTRACT_FIELD)))
-    postings = index.look_up_counted(_wanted_terms(parts, index.vocabulary()), ABSTRACT_FIELD, *NAME_FIELDS)
+    parts, deepest = _read_parts(queries.withColumn("search_field", F.lit(ABSTRACT_FIELD)), index.term_rule)
+    postings = index.look_up_counted(_wanted_terms(parts, index), ABSTRACT_FIELD, *NAME_FIELDS)
     hits = _score_parts(postings.withColumn("weight", idf(index.n_documents, F.col("df"))), "file_id", F.col("offset"))
     matches = materialize(_settle(hits, parts, deepest, "file_id").withColumnRenamed("score", "weight"))
     totals = matches.groupBy("query_id").agg(F.count("*").alias("n_hits"))
@@ -63,31 +65,38 @@ def search_documents(index: DocumentIndex, queries: DataFrame, k: int = RESULTS)
     return ranked.select(*PAIR, "rank", "score", "weight", "n_hits", "kind", "title", "author")
 
 
+def _match(postings: DataFrame, parts: DataFrame, deepest: int, item: str) -> DataFrame:
+    """Turn the weighted, positional postings of the parts' terms into ``(query_id, item, score)``."""
+    hits = _score_parts(postings, item, F.struct("offset", "positions"))
+    hits = hits.where((F.col("kind") != "phrase") | within_reach(F.col("found"), F.col("slack")))
+    return _settle(hits, parts, deepest, item)
+
+
 def _is_typed() -> Column:
     """Tell whether a part stands for its own terms, not for those that resemble it."""
     return F.col("kind").isin("word", "phrase")
 
 
-def _read_parts(queries: DataFrame) -> tuple[DataFrame, int]:
+def _read_parts(queries: DataFrame, term_rule: TermRule = split_terms) -> tuple[DataFrame, int]:
     """Return the parts that count, each with the ``n_required`` of its group, and their greatest depth."""
-    parts = queries.select("query_id", F.inline_outer(syntax_parts(F.col("query_text"), F.col("search_field"))))
+    each_part = F.inline_outer(syntax_parts(F.col("query_text"), F.col("search_field"), term_rule))
+    parts = queries.select("query_id", each_part)
     n_required = F.count_if(F.col("role") == "required").over(Window.partitionBy("query_id", "parent_no"))
     counted = parts.where(~_is_typed() | (F.size("terms") > 0)).withColumn("n_required", n_required)
     return materialize_measuring(counted, F.max("depth"))
 
 
-def _wanted_terms(parts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _wanted_terms(parts: DataFrame, index: RecordIndex | DocumentIndex) -> DataFrame:
     """List the index terms that each part stands for, with their ``offset`` among its ``n_terms``."""
     kind = F.col("kind")
     asked = parts.select("*", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "word"))
     asked = asked.drop("terms")
 
-    wildcards = asked.where(kind == "wildcard").withColumn("beginning", F.regexp_extract("word", r"\A[^*?]*", 0))
-    like_pattern = F.translate(F.regexp_replace("word", r"[\\%_]", r"\\$0"), "*?", "%_")
-    expanded = join_by_beginning(vocabulary, wildcards, "beginning").where(F.like("term", like_pattern))
+    vocabulary = index.vocabulary() if index.trigrams else materialize(index.vocabulary())
+    expanded = (index.trigrams or TrigramIndex.of(vocabulary)).expand(asked.where(kind == "wildcard"))
     near = join_within_two_edits(vocabulary, asked.where(kind == "fuzzy")).where("distance <= slack")
     typed = asked.where(_is_typed()).withColumn("term", F.col("word"))
-    return materialize(typed.unionByName(expanded.drop("beginning")).unionByName(near.drop("distance")).drop("word"))
+    return materialize(typed.unionByName(expanded).unionByName(near.drop("distance")).drop("word"))
 
 
 def _score_parts(postings: DataFrame, item: str, trace: Column) -> DataFrame:
@@ -103,20 +112,6 @@ def _score_parts(postings: DataFrame, item: str, trace: Column) -> DataFrame:
     )
 
 
-def _within_reach(terms: Column, reach: Column) -> Column:
-    """Tell whether the terms have distinct positions, none shifted more than ``reach`` against another."""
-
-    def fits(start: Column) -> Column:
-        def take_earliest(taken: Column, term: Column) -> Column:
-            ideal = start + term["offset"]
-            near = F.filter(term["positions"], lambda position: position.between(ideal, ideal + reach))
-            return F.array_append(taken, F.array_min(F.array_except(near, taken)))
-
-        return F.forall(F.aggregate(terms, F.array().cast("array<int>"), take_earliest), lambda p: p.isNotNull())
-
-    return F.exists(terms, lambda term: F.exists(term["positions"], lambda position: fits(position - term["offset"])))
-
-
 def _settle(scored: DataFrame, parts: DataFrame, deepest: int, item: str) -> DataFrame:
     """Combine the scored parts, group by group, into ``(query_id, item, score)``."""
 

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from litdex.concurrency import run_together
+from litdex.functions.text import split_terms
+from litdex.functions.word_breaks import unicode_terms
 from litdex.operators.document_index import (
     ABSTRACT_FIELD,
     STORED_VALUES,
@@ -21,19 +23,24 @@ from litdex.operators.record_index import (
     TERM_KEY,
     SavedRecordIndex,
     invert,
+    mark_copies,
     merge_term_statistics,
+    number_books,
     term_statistics,
     term_vectors,
 )
 from litdex.operators.records import stored_values
 from litdex.operators.sketches import sketch_postings
+from litdex.operators.trigrams import TrigramIndex, count_trigrams, file_trigrams
 from litdex.operators.word_lists import WordList
-from litdex.plans.extraction import DOCUMENTS
+from litdex.plans.extraction import DOCUMENTS, TEXT_FILES, read_text_files
 from litdex.plans.validation import check_documents
 from litdex.sources.document_files import as_parsed, read_document_folder
+from litdex.sources.scratch import materialize
 from litdex.sources.store import Commit, NothingSavedError, Snapshot, Store, Table, find_export
 
 RECORDS = Table("records", bucket_by=("record_id",))
+BOOKS = Table("books", bucket_by=("book",))
 VECTORS = Table("vectors")
 POSTINGS = Table("postings", partition_by=("field",), sort_by=("term",), bucket_by=("term",))
 TERMS = Table.keyed("terms", "term", "field")
@@ -43,24 +50,39 @@ DOCUMENT_TERMS = Table("terms", sort_by=("term",), bucket_by=("term",))
 FREQUENCIES = Table("frequencies", sort_by=("word",), bucket_by=("word",))
 SKETCHES = Table("sketches")
 
+TRIGRAMS = Table("trigrams", partition_by=("field",), sort_by=("gram",), bucket_by=("gram",))
+TRIGRAM_COUNTS = Table("trigram_counts")
+
+TERM_RULES = {"plain": split_terms, "unicode": unicode_terms}
+
 log = logging.getLogger(__name__)
 
 
-def build_record_index(records: DataFrame, stop_words: WordList, path: str) -> SavedRecordIndex:
-    """Index ``(record_id, record_text)`` rows at ``path``, in place of any earlier index."""
+def build_record_index(
+    records: DataFrame, stop_words: WordList, path: str, *, trigrams: bool = False
+) -> SavedRecordIndex:
+    """Index ``(record_id, record_text)`` rows at ``path``, in place of any earlier index.
+
+    With ``trigrams`` the vocabulary is also filed for wildcard searches, which otherwise do so for each batch.
+    """
     with Store(records.sparkSession, path).replace() as commit:
         add_records(commit, records, stop_words)
+        if trigrams:
+            _add_trigrams(commit, commit.read(TERMS))
     log.info("Indexed %d records at %s", commit.notes["n_records"], path)
     return open_record_index(records.sparkSession, path)
 
 
 def add_records(commit: Commit, records: DataFrame, stop_words: WordList) -> None:
-    """Append new records' stored values, term vectors and postings, and update their terms' statistics."""
+    """Append new records' stored values, books, term vectors and postings, and update what is kept per term."""
     stored = commit.write_counting(RECORDS, stored_values(records, stop_words), "n_records")
-    postings = invert(commit.write(VECTORS, term_vectors(stored)))
+    postings = invert(commit.write(VECTORS, term_vectors(mark_copies(stored, _add_books(commit, stored)), "copy_of")))
     terms = term_statistics(postings)
     if commit.has(TERMS):
-        terms = merge_term_statistics(terms.unionByName(touched_rows(commit.read(TERMS, postings), postings, TERM_KEY)))
+        known = touched_rows(commit.read(TERMS, postings), postings, TERM_KEY)
+        if commit.has(TRIGRAMS):
+            _add_trigrams(commit, terms.join(known, list(TERM_KEY), "left_anti"))
+        terms = merge_term_statistics(terms.unionByName(known))
     run_together(commit.spark, lambda: commit.write(POSTINGS, postings), lambda: commit.write(TERMS, terms))
 
 
@@ -74,31 +96,41 @@ def open_record_index(spark: SparkSession, path: str) -> SavedRecordIndex:
         terms=saved.read(TERMS),
         read_records=partial(saved.read, RECORDS),
         read_postings=partial(saved.read, POSTINGS),
+        trigrams=_saved_trigrams(saved),
     )
 
 
-def build_document_index(documents: DataFrame, path: str) -> SavedDocumentIndex:
-    """Index parsed documents at ``path``, with their word frequencies, in place of any earlier index."""
+def build_document_index(
+    documents: DataFrame, path: str, *, term_rule: str = "plain", trigrams: bool = False
+) -> SavedDocumentIndex:
+    """Index parsed documents at ``path``, with their word frequencies, in place of any earlier index.
+
+    ``term_rule`` is one of ``TERM_RULES``, and searches follow it. For ``trigrams`` see ``build_record_index``.
+    """
     with Store(documents.sparkSession, path).replace() as commit:
         stored = commit.write_counting(STORED_DOCUMENTS, documents.select(*STORED_VALUES), "n_documents")
-        postings = document_postings(stored)
+        commit.notes["term_rule"] = term_rule
+        postings = document_postings(stored, term_rule=TERM_RULES[term_rule])
         run_together(
             commit.spark,
             lambda: commit.write(DOCUMENT_TERMS, document_frequencies(commit.write(POSTINGS, postings))),
             lambda: commit.write(FREQUENCIES, word_frequencies(occurrences(stored))),
         )
+        if trigrams:
+            _add_trigrams(commit, commit.read(DOCUMENT_TERMS))
     log.info("Indexed %d documents at %s", commit.notes["n_documents"], path)
     return open_document_index(documents.sparkSession, path)
 
 
-def index_saved_documents(spark: SparkSession, location: str, path: str) -> SavedDocumentIndex:
-    """Index at ``path`` the documents at ``location``: an export of ``write_documents``, or one text file each."""
+def index_saved_documents(spark: SparkSession, location: str, path: str, **options: str | bool) -> SavedDocumentIndex:
+    """Index at ``path`` the documents at ``location``: either kind of export, or any folder of one text file each."""
     if export := find_export(spark, location, DOCUMENTS.name):
         documents = number_in_order(as_parsed(export.read(DOCUMENTS)), ["file_name", "kind"], "file_id")
     else:
-        files = number_in_order(read_document_folder(spark, location), ["file_name", "folder"], "file_id")
+        read = read_text_files if find_export(spark, location, TEXT_FILES) else read_document_folder
+        files = number_in_order(read(spark, location), ["file_name", "folder"], "file_id")
         documents = check_documents(files, f"{path}/_report")
-    return build_document_index(documents, path)
+    return build_document_index(documents, path, **options)
 
 
 def open_document_index(spark: SparkSession, path: str) -> SavedDocumentIndex:
@@ -111,6 +143,8 @@ def open_document_index(spark: SparkSession, path: str) -> SavedDocumentIndex:
         read_postings=partial(saved.read, POSTINGS),
         read_terms=partial(saved.read, DOCUMENT_TERMS),
         read_frequencies=partial(saved.read, FREQUENCIES),
+        term_rule=TERM_RULES[saved.notes.get("term_rule", "plain")],
+        trigrams=_saved_trigrams(saved),
     )
 
 
@@ -120,6 +154,23 @@ def build_term_sketches(documents: DataFrame, path: str) -> DataFrame:
         return commit.write(SKETCHES, sketch_postings(document_postings(documents, ABSTRACT_FIELD)))
 
 
+def _add_books(commit: Commit, stored: DataFrame) -> DataFrame:
+    """Save the ids of the books that are new, and return those of all books in ``stored``."""
+    books = number_books(stored)
+    if not commit.has(BOOKS):
+        return commit.write(BOOKS, books)
+    known = materialize(touched_rows(commit.read(BOOKS, books), books, ["book"]))
+    return known.unionByName(commit.write(BOOKS, books.join(known, "book", "left_anti")))
+
+
+def _add_trigrams(commit: Commit, new_terms: DataFrame) -> None:
+    commit.write(TRIGRAM_COUNTS, count_trigrams(commit.write(TRIGRAMS, file_trigrams(new_terms))))
+
+
+def _saved_trigrams(saved: Snapshot) -> TrigramIndex | None:
+    return TrigramIndex(saved.read(TRIGRAM_COUNTS), partial(saved.read, TRIGRAMS)) if saved.has(TRIGRAMS) else None
+
+
 def _saved_index(spark: SparkSession, path: str, telltale: Table) -> Snapshot:
     saved = Store(spark, path).head()
     if not saved.has(telltale):

@@ -21,7 +21,7 @@ def abstract_search_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the document index, answer the searches with fields and operators, and rank the 100 best files of each."""
     inputs, index = Inputs(spark, data_dir), scratch_path(spark, "index")
-    build_document_index(inputs.documents(), index)
+    build_document_index(inputs.documents(), index, trigrams=True)
     return run_searches(inputs.table("operator_queries"), "document", index, scratch_path(spark, "results"))
 
 

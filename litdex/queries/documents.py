@@ -25,6 +25,11 @@ def doc_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_document_index(Inputs(spark, data_dir).documents(), scratch_path(spark, "index")).read_postings()
 
 
+def unicode_word_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every indexed value at Unicode word boundaries, and show where the index's plain term rule differs."""
+    return document_index.compare_term_rules(Inputs(spark, data_dir).documents())
+
+
 def collection_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word over all abstracts, with the weight that it has in a search."""
     return document_index.word_statistics(Inputs(spark, data_dir).document_index())

@@ -89,5 +89,5 @@ def syntax_query_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _index_and_search(inputs: Inputs, batch: str, mode: str) -> DataFrame:
     index = scratch_path(inputs.spark, "index")
-    build_record_index(inputs.texts("book_records"), inputs.stop_words(), index)
+    build_record_index(inputs.texts("book_records"), inputs.stop_words(), index, trigrams=mode == "operators")
     return run_searches(inputs.table(batch), mode, index, scratch_path(inputs.spark, "results"))

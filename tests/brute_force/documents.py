@@ -7,6 +7,7 @@ from functools import cache
 import regex
 
 from tests.brute_force.common import Record, erase, find, lower_words, pick, terms_of, trim, year_of
+from tests.brute_force.word_breaks import unicode_terms_of
 
 VALUES = "title author genre publ_year num_pages abstract nationality".split()
 LINES = {"book": {name: name for name in VALUES[:6]}, "writer": {"title": "name", "nationality": "nationality"}}
@@ -119,3 +120,13 @@ def genre_tagging(tables):
         ]
         kept = {phrase: min(span) for phrase, span in spans if not any(span < other for _, other in spans)}
         yield from ((file_id, *entry) for entry in kept.items())
+
+
+def unicode_word_breaks(tables):
+    for d in collection(tables).documents:
+        name = "writers_name" if d.kind == "writer" else "title"
+        values = {"file_name": d.file_name, name: d.title, "author": d.author, "abstract": d.abstract}
+        for field, text in values.items():
+            if text is not None:
+                terms = unicode_terms_of(text)
+                yield d.file_id, field, terms, len(terms), terms != terms_of(text)

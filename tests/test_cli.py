@@ -81,6 +81,14 @@ def test_exported_documents_are_indexed_in_a_run_of_their_own(litdex):
     assert "Keel" in printed and "Salt Road" not in printed
 
 
+def test_text_files_are_written_indexed_and_searched_by_their_endings(litdex, tmp_path):
+    litdex("extract-files --dump @dump.xml --genres @genres.txt --stop-words @stop.txt --output @out")
+    assert sorted(file.name for file in tmp_path.glob("out/files/*/books/*")) == ["Keel.txt", "Salt Road.txt"]
+    litdex("index-documents --documents @out --index @index --terms unicode --trigrams")
+    printed = litdex("ask --index @index --mode document author:*ask")
+    assert "Keel" in printed and "Salt Road" not in printed
+
+
 def test_load_and_compact(litdex):
     litdex("load --dump @dump.xml --output @out")
     litdex("compact --output @out")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from litdex.operators.fielded_search import rank_clauses
 from litdex.plans import catalogue, chains, extraction, indexing, loading, page_table, searching, validation, word_index
 from litdex.queries.inputs import Inputs
-from litdex.settings import BUCKET_BYTES, MAX_INLINE_VALUES
+from litdex.settings import BUCKET_BYTES
 from litdex.sources import results
 from litdex.sources.record_files import read_record_files
-from litdex.sources.store import NothingSavedError, Store
+from litdex.sources.store import NothingSavedError, Store, Table
 from litdex.sources.tables import table_path
 from litdex.sources.xml_dump import read_quarantine
 from litdex.sources.xml_elements import write_dump
@@ -33,7 +33,7 @@ def output(tmp_path):
 @pytest.fixture(scope="module")
 def indexes(spark, odd, tmp_path_factory):
     inputs, folder = Inputs(spark, odd.folder), tmp_path_factory.mktemp("indexes")
-    indexing.build_record_index(inputs.table("book_records"), inputs.stop_words(), f"{folder}/records")
+    indexing.build_record_index(inputs.table("book_records"), inputs.stop_words(), f"{folder}/records", trigrams=True)
     indexing.build_document_index(inputs.documents(), f"{folder}/documents")
     return folder
 
@@ -118,30 +118,46 @@ def test_a_saved_index_ranks_by_bm25(spark, odd, inputs, indexes):
 
 def test_a_lookup_reads_only_its_field_and_terms(spark, indexes):
     index = indexing.open_record_index(spark, f"{indexes}/records")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(index.postings_near(spark.createDataFrame([("g", "saga")], ["field", "term"])))
-    assert "EqualTo(term,saga)" in plan and " = g)" in plan.split("PartitionFilters")[1]
+    near = index.postings_near(spark.createDataFrame([("g", "saga")], ["field", "term"]))
+    assert files_read(near, "postings") == len(list(indexes.glob("records/postings/*/field=g/*/*.parquet"))) > 0
+    assert_same_rows(near, index.read_postings().where("field = 'g' AND term = 'saga'"))
 
 
 def test_a_large_index_is_read_only_in_the_buckets_of_the_wanted_keys(spark, sample, output):
     with settings(spark, {BUCKET_BYTES.key: "7000"}):
         index = indexing.build_document_index(Inputs(spark, sample.folder).documents(), output)
     readers = {
-        index.read_postings: "term",
-        index.read_terms: "term",
-        index.read_frequencies: "word",
-        index.read_documents: "file_id",
+        index.read_postings: ("postings", "term"),
+        index.read_terms: ("terms", "term"),
+        index.read_frequencies: ("frequencies", "word"),
+        index.read_documents: ("documents", "file_id"),
     }
-    for read, key in readers.items():
+    for read, (table, key) in readers.items():
         wanted = spark.createDataFrame(read().select(key).distinct().orderBy(F.hash(key)).take(12))
-        for max_listed in ("100", "1"):
-            with settings(spark, {MAX_INLINE_VALUES.key: max_listed}):
+        for max_broadcast in ("10m", "-1"):
+            with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}):
                 near = read(wanted)
             assert_same_rows(near.join(wanted, key), read().join(wanted, key))
-            assert files_read(near) < files_read(read()) / 2
+            assert 0 < files_read(near, table) < len(read().inputFiles()) / 2
     assert index.n_documents == len(sample.doc_files)
 
 
+def test_thousands_of_keys_prune_folders_without_coming_to_the_driver(spark, output, either_plan, monkeypatch):
+    table = Table("numbers", bucket_by=("id",))
+    with settings(spark, {BUCKET_BYTES.key: "50000"}), Store(spark, output).replace() as commit:
+        commit.write(table, spark.range(100_000))
+    wanted = spark.range(100_000).where("pmod(xxhash64(id), 16) = 3")
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(wanted), action, None)
+        near = commit.read(table, wanted)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "dynamicpruningexpression(bucket" in physical_plan(near)
+    assert files_read(near, "numbers") == len(commit.read(table).inputFiles()) / 16
+    assert wanted.count() > 5_000
+    assert_same_rows(near, wanted)
+
+
 def test_fielded_results_are_listed_in_rank_order_and_counted(spark, odd, inputs, indexes, output):
     searching.run_searches(inputs.table("search_queries"), "fielded", f"{indexes}/records", output)
     hits = record_search.fielded_search(odd)

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,18 @@ def test_related_words_tend_to_belong_to_the_same_family(spark, sample):
     assert fmean(typical.get(row.related_word) == typical[row.word] for row in rows if row.word in typical) >= 0.4
 
 
+def test_hashing_finds_nearly_all_true_neighbours_among_many_words(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(60, 32))[rng.integers(60, size=3_000)] + rng.normal(size=(3_000, 32))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "word int, vector array<float>")
+    found = {(row.word, row.related_word) for row in nearest_words(vectors).collect()}
+
+    centred = matrix - matrix.mean(axis=0)
+    unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    truth = {(word, other) for word, own in enumerate(unit) for other in np.argsort(-unit @ own)[1:6]}
+    assert len(found & truth) >= 0.97 * len(truth)
+
+
 def test_nearest_words_are_the_closest_by_cosine(spark):
     vectors = {"a": [3.0, 4.0], "b": [4.0, 3.0], "c": [-3.0, -4.0], "d": [-4.0, -3.0]}
     rows = nearest_words(spark.createDataFrame(vectors.items(), "word string, vector array<float>"), 2).collect()
