@@ -8,6 +8,10 @@ from litdex.llm.boilerplate import drop_boilerplate
 from litdex.llm.chat import format_turns, restore_turns, validate
 from litdex.llm.decontamination import find_contamination
 from litdex.llm.digests import add_token_checksums, digest_conversations
+from litdex.llm.exact_search import exact_top_k
+from litdex.llm.filter_audit import audit_filters, measure_documents
+from litdex.llm.hard_negatives import mine_hard_negatives
+from litdex.llm.integer_vectors import quantise
 from litdex.llm.neighbours import VectorIndex
 from litdex.llm.quality import add_quality_features, fit_quality, score_quality
 from litdex.llm.simhash import near_duplicate_groups
@@ -88,9 +92,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each web page's visible text without the lines that over 30% of its host's pages hold."""
+    """Return each web page's visible text without the lines that over 2%, and three, of its host's pages hold."""
     pages = inputs.read_texts(spark, data_dir, "pages", "page_id", "url", "html")
-    return drop_boilerplate(materialize(add_visible_text(pages).drop("html")), max_ratio=0.3).drop("url")
+    return drop_boilerplate(materialize(add_visible_text(pages).drop("html")), max_ratio=0.02).drop("url")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_toxicity(_texts(spark, data_dir), machine), held_out, threshold=0.5)
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exactly the ten largest inner products, in steps of 1/1024, for each id divisible by a hundred."""
+    vectors = quantise(inputs.read(spark, data_dir, "embeddings"), scale=1024)
+    return exact_top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit, per language, all orders of five filters: too short, repetitive, shouting, symbols, and copies."""
+    documents = inputs.read_texts(spark, data_dir, "documents", "doc_id", "lang", "text")
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 3 * F.col("n_characters"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    measured = measure_documents(documents, inputs.read(spark, data_dir, "labels"))
+    return audit_filters(measured, failures, F.col("lang"), losses)
+
+
+def hard_negative_report(embeddings: DataFrame) -> DataFrame:
+    """Give five positives of each id divisible by fifty three negatives that score 50 to 95% as high."""
+    vectors = quantise(embeddings, scale=256)
+    anchors = vectors.where("vec_id % 50 = 0")
+    return mine_hard_negatives(anchors, vectors, n_positives=5, n_negatives=3, percent_range=(50, 95))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read_texts(spark, data_dir, "documents", "doc_id", "text")
 

@@ -1,4 +1,4 @@
-"""DuckDB statements that say, in the plainest way, what two of the queries return."""
+"""DuckDB statements that say, in the plainest way, what some of the queries return."""
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
@@ -52,3 +52,60 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
     sha256(coalesce(text, '')) AS kept_sha256
 FROM worded LEFT JOIN kept USING (doc_id)
 """
+
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asking.vector, other.vector)]), 0)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
+    WHERE asking.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters (letter) AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E'])
+), orders (filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter, left(filter_order, step - 1) AS earlier
+    FROM orders, range(1, 6) AS numbers (step)
+    WHERE len(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * len(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), walked AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, earlier, '') = failed AS is_alive FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (is_alive AND NOT fails) AS kept,
+        count(*) FILTER (is_alive AND fails) AS removed,
+        count(*) FILTER (fails AND NOT is_alive) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (is_alive AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (is_alive AND fails AND toxic = 1) AS toxic_lost
+    FROM walked
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""
