@@ -6,23 +6,23 @@ are, and nothing is shuffled. Matches are mapped back to places in the original
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litdex.llm.batches import add_columns, private_name, utf8
-from litdex.operators.ranking import running_total
-from litdex.sources.scratch import materialize
+from litdex.llm.automaton import BREAK, WindowAutomaton
+from litdex.llm.batches import add_columns, private_name, runs, slabs, utf8
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
 
+# No normalised word holds this.
+_END = b"."
+
 _SPACE = ord(" ")
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _NORMALISE = bytes.maketrans(
@@ -36,24 +36,30 @@ def find_contamination(
     window: int = 10,
     *,
     item_texts: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 512 << 10,
+    max_benchmark_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add to each row what its ``text`` shares with the ``item_texts`` columns of ``benchmark``.
 
     A window is ``window`` consecutive words of an item, or all of a shorter one. The new columns are
     ``n_words``; ``n_hit``, the words inside any occurrence of a window; the sorted distinct
     ``item_ids`` as strings; ``spans``, the maximal hit stretches as half-open ranges of words and of
-    code points; and ``contaminated``. Each row is judged alone. Items without words match nothing,
-    and those without an ``item_id`` hit but are not listed.
+    code points; and ``contaminated``. Each row is judged alone, by a worker that holds its text
+    whole at about ten times its size. Items without words match nothing, and those without an
+    ``item_id`` hit but are not listed.
 
-    An automaton takes about 500 times the memory of its texts. A benchmark of more than
-    ``max_automaton_bytes`` is therefore broadcast in parts of that size, with a scan for each.
+    The automaton is broadcast, and takes three to four times the size of the benchmark in each
+    worker. A benchmark of more than ``max_benchmark_bytes`` is refused before any of it is fetched.
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    found = documents.withColumns({"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)})
-    for number, items in enumerate(_parts(benchmark, item_texts, max_automaton_bytes)):
-        found = _scan(materialize(found) if number else found, _Matcher(items, window))
+    items = benchmark.select(
+        F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, item_texts))).alias("content")
+    )
+    (n_bytes,) = items.agg(F.sum(F.length("content") + F.zeroifnull(F.octet_length("item_id")) + 1)).first()
+    if (n_bytes or 0) > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {n_bytes} bytes; raise max_benchmark_bytes if memory allows.")
+    matcher = documents.sparkSession.sparkContext.broadcast(_Matcher(items.toArrow(), window))
+    found = add_columns(documents, _FINDINGS, lambda texts: matcher.value.scan(texts), utf8("text"))
     return found.withColumn("contaminated", F.col("n_hit") > 0)
 
 
@@ -64,66 +70,43 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return found.where(~F.col("contaminated")).select(f"{row}.*")
 
 
-def _parts(benchmark: DataFrame, item_texts: Sequence[str], max_bytes: int) -> Iterator[list[tuple]]:
-    """Yield the ``(item_id, text)`` pairs in lists that exceed ``max_bytes`` by one text at most."""
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*map(utf8, item_texts))).alias("content")
-    ).withColumn("size", F.length("content") + 1)
-    n_bytes = items.agg(F.sum("size")).first()[0] or 0
-    parts = [items]
-    if n_bytes > max_bytes:
-        placed = materialize(running_total(items, [], ["item_id", "content"], "size", "end"))
-        parts = [placed.where(F.col("end").between(low + 1, low + max_bytes)) for low in range(0, n_bytes, max_bytes)]
-    for part in parts:
-        yield [(item_id, bytes(content)) for item_id, content in part.select("item_id", "content").collect()]
-
-
-def _scan(found: DataFrame, matcher: "_Matcher") -> DataFrame:
-    shared = found.sparkSession.sparkContext.broadcast(matcher)
-
-    def scan(*columns: pa.Array) -> list[tuple]:
-        return list(zip(*map(shared.value.extend, *(column.to_pylist() for column in columns)), strict=True))
-
-    return add_columns(found, _FINDINGS, scan, utf8("text"), F.col("item_ids"), F.col("spans"))
-
-
 class _Matcher:
-    """Benchmark items; each worker that receives them builds their automaton once."""
-
-    def __init__(self, items: list[tuple], window: int):
-        self._items, self._window = items, window
-
-    def extend(self, text: bytes, item_ids: list[str], spans: list[dict]) -> tuple:
-        """Return a text's ``n_words``, ``n_hit``, ``item_ids`` and ``spans``, given those found so far."""
-        spaced = text.translate(_NORMALISE)
-        words = spaced.split()
-        matches = list(self._automaton.iter(_phrase(words))) if len(self._automaton) else []
-        if matches:
-            phrase_ends, windows = zip(*matches, strict=True)
-            ends = np.searchsorted(np.cumsum([len(word) + 1 for word in words]), phrase_ends) + 1
-            firsts = ends - [n_words for n_words, _ in windows]
-            earlier = np.array([(span["first_word"], span["end_word"]) for span in spans], np.int64).reshape(-1, 2)
-            spans = _locate(_merge(np.vstack([np.column_stack([firsts, ends]), earlier])), text, spaced)
-            item_ids = sorted(set(item_ids).union(*(owners for _, owners in set(windows))) - {None})
-        return len(words), sum(span["end_word"] - span["first_word"] for span in spans), item_ids, spans
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self._items:
-            if words := text.translate(_NORMALISE).split():
-                for first in range(max(len(words) - self._window, 0) + 1):
-                    owners[_phrase(words[first : first + self._window])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for phrase, item_ids in owners.items():
-            automaton.add_word(phrase, (phrase.count(" ") - 1, frozenset(item_ids)))
-        automaton.make_automaton()
-        return automaton
-
-
-def _phrase(words: list[bytes]) -> str:
-    """Spell words with one character per byte and a space at each end, so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    """The automaton of a benchmark's ``(item_id, content)`` rows, with the vocabulary that numbers its words."""
+
+    def __init__(self, items: pa.Table, window: int):
+        parts = (_split(chunk[slab]).values for chunk in items["content"].chunks for slab in slabs(chunk))
+        coded = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+        self._item_ids, self._vocabulary = items["item_id"].combine_chunks(), coded.dictionary
+        self._automaton = WindowAutomaton(self._number(coded), window)
+
+    def scan(self, texts: pa.Array) -> list[Sequence]:
+        """Return the texts' ``n_words``, ``n_hit``, ``item_ids`` and ``spans``."""
+        words = _split(texts)
+        offsets = words.offsets.to_numpy()
+        firsts, ends, patterns = self._automaton.find(self._number(words.values.dictionary_encode()))
+        text_of = np.searchsorted(offsets, ends) - 1
+        n_hit, item_ids, spans = np.zeros(len(texts), np.int64), [[]] * len(texts), [[]] * len(texts)
+        for start, count in zip(*runs(text_of), strict=True):
+            row, own = text_of[start], slice(start, start + count)
+            hit, text = _merge(np.column_stack([firsts[own], ends[own]]) - offsets[row]), texts[row].as_py()
+            n_hit[row], spans[row] = np.diff(hit).sum(), _locate(hit, text, text.translate(_NORMALISE))
+            owners = self._item_ids.take(self._automaton.owners(patterns[own]))
+            item_ids[row] = sorted(owners.drop_null().unique().to_pylist())
+        return [np.diff(offsets) - 1, n_hit, item_ids, spans]
+
+    def _number(self, words: pa.DictionaryArray) -> np.ndarray:
+        # Looking the vocabulary up among the few distinct words spares hashing all of it into a table each time.
+        seen_as = pc.index_in(self._vocabulary, words.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(words.dictionary), BREAK, np.int32)
+        numbers[seen_as[seen_as >= 0]] = np.flatnonzero(seen_as >= 0)
+        numbers[pc.equal(words.dictionary, _END.decode()).to_numpy(zero_copy_only=False)] = BREAK
+        return numbers[words.indices.to_numpy()]
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Return the normalised words of each text, followed by ``_END``."""
+    spaced = [(text.translate(_NORMALISE) + b" " + _END).lstrip() for text in texts.to_pylist()]
+    return pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
 
 
 def _merge(word_ranges: np.ndarray) -> np.ndarray:

@@ -1,7 +1,11 @@
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from litdex.llm.automaton import BREAK, WindowAutomaton
 from litdex.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, seeded, with_clashes
 from tests.support import assert_same_rows, physical_plan
@@ -25,8 +29,28 @@ def findings(text, items, window):
     return len(words), len(hit), sorted(str(own) for own in item_ids - {None}), bool(hit)
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 150])
-def test_findings_match_a_plain_search(spark, max_automaton_bytes):
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("ab", max_size=12) | st.text("abc")), st.text("abcd", max_size=90), st.integers(1, 6))
+def test_the_automaton_finds_every_window_and_its_owners(items, text, window):
+    numbers = {letter: number for number, letter in enumerate(dict.fromkeys("".join(items)))}
+
+    def numbered(*texts):
+        return np.int32([numbers.get(letter, BREAK) for own in texts for letter in own + "."])
+
+    automaton, text = WindowAutomaton(numbered(*items), window), text + "".join(items)[::-1]
+    expected = {
+        (first, first + width, owner)
+        for owner, item in enumerate(items)
+        if (width := min(len(item), window))
+        for first in range(len(text) - width + 1)
+        if text[first : first + width] in item
+    }
+    matches = zip(*automaton.find(numbered(text)))
+    assert {(first, end, owner) for first, end, pattern in matches for owner in automaton.owners([pattern])} == expected
+
+
+@pytest.mark.parametrize("window", [4, 7])
+def test_findings_match_a_plain_search(spark, window):
     rng = seeded()
 
     def text(n_words):
@@ -39,8 +63,8 @@ def test_findings_match_a_plain_search(spark, max_automaton_bytes):
     rows.append(rows[12])
     table = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "n_hit", "spans", "item_ids")
     benchmark = spark.createDataFrame(items, BENCHMARK)
-    found = find_contamination(table, benchmark, 4, max_automaton_bytes=max_automaton_bytes)
-    expected = [(doc_id, *findings(own, items, 4)) for doc_id, own in rows]
+    found = find_contamination(table, benchmark, window)
+    expected = [(doc_id, *findings(own, items, window)) for doc_id, own in rows]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
@@ -54,6 +78,19 @@ def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     assert "Exchange" not in physical_plan(found)
 
 
+@pytest.mark.parametrize("n_items", [5_000, pytest.param(100_000, marks=pytest.mark.exhaustive)])
+def test_a_benchmark_of_megabytes_takes_one_scan_and_no_copy(spark, n_items):
+    words = "array_join(transform(sequence(1, 100), place -> hex(pmod(xxhash64(id, place), 60000) + 4096)), ' ')"
+    benchmark = spark.range(n_items).selectExpr("id AS item_id", f"{words} AS text")
+    table = benchmark.where("item_id % 1000 = 999").selectExpr("item_id", "'x ' || substr(text, 51, 60) || 'y' AS text")
+    found = find_contamination(table, benchmark)
+    assert physical_plan(found).count("ArrowEvalPython") == 1 and not found.inputFiles()
+    expected = [(item_id, 12, [str(item_id)]) for item_id in range(999, n_items, 1000)]
+    assert_same_rows(found.select("item_id", "n_hit", "item_ids"), expected)
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(table, benchmark, max_benchmark_bytes=1 << 20)
+
+
 def test_only_contaminated_documents_go(spark):
     table = with_clashes(documents(spark, ["the Secret answer", "the secretary answers", None]), "contaminated")
     kept = drop_contaminated(table, spark.createDataFrame([(1, "secret answer")], BENCHMARK))
