@@ -2,6 +2,7 @@
 
 With Nyström landmarks the machine is linear in each sentence's kernel values, so a sentence's
 margin is a bias plus one number per word, and that number is computed once per distinct word.
+``litdex.llm.gapped_words`` extends it to words with inserted letters and spaces.
 
 Labels are given for texts, which may be single sentences. All sentences of a clean text are clean,
 and of a toxic text at least the worst is toxic; the machine and that choice are improved in
@@ -19,7 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from litdex.llm.additive_model import sigmoid
-from litdex.llm.batches import Memo, ranges, runs, slabs
+from litdex.llm.batches import ranges, runs, slabs
+from litdex.llm.gapped_words import GappedWords
 from litdex.llm.string_kernel import Landmarks, Sparse
 
 # A longer sentence or word is read as several.
@@ -31,7 +33,6 @@ _PUNCTUATION = string.punctuation.encode()
 _SPELT_OUT = re.compile(rb" \w \w \w(?: \w)*(?= )")
 
 _RELABELLINGS = 3
-_SENTENCES_PER_PASS = 4_000
 _ERROR_COST = 0.3
 _NEWTON_STEPS = 30
 _BYTES_PER_CALL = 32 << 10
@@ -96,8 +97,14 @@ class SentenceMachine:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, n_landmarks: int) -> "SentenceMachine":
-        """Learn from texts with boolean labels; ``shares`` says how many texts each one stands for."""
+    def fit(
+        cls, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray, n_landmarks: int, max_sentences: int
+    ) -> "SentenceMachine":
+        """Learn from texts with boolean labels; ``shares`` says how many texts each one stands for.
+
+        Each pass scores all sentences. It solves for up to ``max_sentences`` toxic ones, evenly
+        spaced, and adds as many of the hardest clean ones to those of the passes before.
+        """
         examples = _Examples(texts, labels)
         cues, margins = examples.cues(n_landmarks // 2)
         if not len(cues):
@@ -106,31 +113,37 @@ class SentenceMachine:
         landmarks = Landmarks(examples.spell(np.append(cues, examples.lookalikes(cues, n_landmarks - len(cues)))))
         kernel, whitening = examples.kernel(landmarks), landmarks.whitening()
         sentences, clean = examples.sentences, np.flatnonzero(~examples.in_toxic_text)
-        negatives = clean[:: len(clean) // _SENTENCES_PER_PASS + 1]
+        negatives = clean[:: len(clean) // max_sentences + 1]
         for _ in range(_RELABELLINGS):
             witnesses = np.union1d(sentences.highest(margins), np.flatnonzero(margins > _SURE))
             positives = witnesses[examples.in_toxic_text[witnesses]]
-            positives = positives[:: len(positives) // _SENTENCES_PER_PASS + 1]
-            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
+            positives = positives[:: len(positives) // max_sentences + 1]
+            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:max_sentences]])
             plane = _separate(*(examples.sum_by_sentence(kernel, own, whitening) for own in (positives, negatives)))
             weights, bias = whitening @ plane[:-1], plane[-1]
             word_scores = _weigh(kernel, weights, len(examples.vocabulary))
             margins = bias + np.add.reduceat(word_scores[examples.word_ids], sentences.starts)
-        return cls(landmarks, weights, bias, _calibrate(_evidence(sentences, margins, bias), labels, shares))
+        evidence = cls(landmarks, weights, bias, np.zeros(2))._weigh_up(sentences)
+        return cls(landmarks, weights, bias, _calibrate(evidence, labels, shares))
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """Return the probability that each text is toxic; 0 if it has no words."""
         sentences = Sentences(texts)
-        margins = self.bias + np.add.reduceat(self._word_scores(sentences.words).to_numpy(), sentences.starts)
         has_words = np.bincount(sentences.text_of, minlength=len(texts)) > 0
-        return sigmoid(_evidence(sentences, margins, self.bias) @ self.calibration) * has_words
+        return sigmoid(self._weigh_up(sentences) @ self.calibration) * has_words
 
-    @cached_property
-    def _word_scores(self) -> Memo:
-        return Memo(self._score_words, pa.float64())
+    def score_words(self, words: list[bytes]) -> np.ndarray:
+        """Return what each word, as it is spelt, adds to the margin of its sentence."""
+        parts = (words[slab] for slab in slabs(pa.array(words, pa.binary()), _BYTES_PER_CALL))
+        return np.concatenate([[], *(_weigh(self.landmarks.kernel(part), self.weights, len(part)) for part in parts)])
 
-    def _score_words(self, words: pa.Array) -> pa.Array:
-        return pa.array(_weigh(self.landmarks.kernel(words.to_pylist()), self.weights, len(words)), pa.float64())
+    def _weigh_up(self, sentences: Sentences) -> np.ndarray:
+        scores = self._gapped_words.scores(sentences.words, sentences.text_of.repeat(sentences.lengths))
+        return _evidence(sentences, self.bias + np.add.reduceat(scores, sentences.starts), self.bias)
+
+    @cached_property
+    def _gapped_words(self) -> GappedWords:
+        return GappedWords(self.score_words, self.landmarks.words, insult_score=max(-self.bias, 1))
 
 
 class _Examples:

@@ -24,13 +24,15 @@ def fit_toxicity(
     *,
     max_per_class: int = 2_500,
     max_bytes_per_class: int = 7 << 20,
+    max_sentences: int = 4_000,
     n_landmarks: int = 384,
 ) -> SentenceMachine:
     """Learn from ``(doc_id, text)`` rows, which may be single sentences, and ``(doc_id, toxic)`` labels of 0 or 1.
 
     Of each class at most ``max_per_class`` documents are drawn, and their whole texts are collected
-    until they reach ``max_bytes_per_class``. Null ids and labels are left out, and equal texts are
-    one example. Without toxic examples nothing is toxic.
+    until they reach ``max_bytes_per_class``. Of their sentences each of the solver's three passes
+    takes up to ``max_sentences`` toxic ones, and as many further clean ones. Null ids and labels are
+    left out, and equal texts are one example. Without toxic examples nothing is toxic.
     """
     labelled = materialize(skew_join(documents.select("doc_id").distinct(), known_labels(labels, "toxic"), ["doc_id"]))
     sizes = dict(labelled.groupBy("label").count().collect())
@@ -47,7 +49,7 @@ def fit_toxicity(
 
     classes = sample["label"].to_numpy()
     shares = np.array([sizes.get(0, 0), sizes.get(1, 0)]) / np.bincount(classes, minlength=2).clip(1)
-    return SentenceMachine.fit(sample["content"].to_pylist(), classes == 1, shares[classes], n_landmarks)
+    return SentenceMachine.fit(sample["content"].to_pylist(), classes == 1, shares[classes], n_landmarks, max_sentences)
 
 
 def score_toxicity(documents: DataFrame, machine: SentenceMachine) -> DataFrame:

@@ -1,10 +1,12 @@
 """The insulting sentences here are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from litdex.llm.string_kernel import Landmarks
@@ -69,6 +71,34 @@ def test_respelt_insults_are_caught(spark, machine):
     assert (scores(spark, machine, [f"Bake limo {insult} nura seti." for insult in respelt]) >= 0.5).all()
 
 
+@pytest.mark.parametrize("inserted", ["x", "e", " ", "xq", "x ", "  "])
+def test_whole_texts_stay_toxic_when_their_insults_get_gaps(machine, inserted):
+    rng = seeded()
+
+    def respell(insult):
+        letters = list(insult[0])
+        for character in inserted:
+            letters.insert(rng.randint(2, len(letters) - 2), character)
+        return "".join(letters)
+
+    texts = labelled_texts(2, 500)[::5]
+    respelt = [re.sub("|".join(INSULTS), respell, text) for text in texts]
+    plain, gapped = ((machine.predict([text.encode() for text in own]) >= 0.5).sum() for own in (texts, respelt))
+    assert gapped >= 0.9 * plain > 80
+
+
+def test_word_scores_equal_trying_every_gap(machine):
+    def best(word):
+        shorter = [word[:place] + word[place + 1 :] for place in range(1, len(word) - 1)]
+        return max(machine.score_words([word])[0], 0.95 * machine.score_words(shorter).max())
+
+    words = b"bake scounxdrel nincom poop dim wit".split()
+    scores = machine._gapped_words.scores(pa.array(words), np.array([0, 0, 0, 0, 0, 1]))
+    plain = machine.score_words([*words, b"nincompoop"])
+    assert scores[[0, 4, 5]] == pytest.approx(plain[[0, 4, 5]])
+    assert (scores[1], scores[2:4].sum()) == pytest.approx((best(words[1]), 0.95 * plain[-1]))
+
+
 def test_the_end_of_a_very_long_text_counts(spark, machine):
     text = prose(seeded(3), 15_000)
     clean, toxic = scores(spark, machine, [text, f"{text} You dimwit and scoundrel. Such a blockhead."])
