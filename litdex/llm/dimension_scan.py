@@ -8,17 +8,18 @@ distance comparison operations"). Only the survivors are scored exactly.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-# A true neighbour fails a test at this many standard errors far less than once in a thousand times.
-_SIGNIFICANCE = 2.1
+from litdex.llm.cells import Leaders, as_matrix, squares
+
+# The chance that one test rejects a vector right at the radius; for nearer ones it is far less.
+_SIGNIFICANCE = 0.01
 _BLOCK_DIMENSIONS = 16
 _CANDIDATES_PER_STEP = 256
-
-# Until only this share of the pairs is left, a matrix product costs less than picking them out.
-_SPARSE_SHARE = 0.05
+_PAIRS_PER_STEP = 1 << 15
 
 # More than single precision can be off on the unit sphere.
 ROUNDING = 1e-5
@@ -41,16 +42,12 @@ class Sphere:
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Return lists as rows of doubles; components that either side lacks count as zero."""
-        vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-        lengths, dimensions = vectors.value_lengths().to_numpy(), len(self.rotation) - 1
-        rows = np.zeros((len(vectors), lengths.max(initial=dimensions)))
-        rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-        return rows[:, :dimensions]
+        return as_matrix(vectors, len(self.rotation) - 1)
 
     def place_candidates(self, vectors: np.ndarray) -> np.ndarray:
         """Return the points of indexed vectors."""
         scaled = vectors / self.radius
-        lift = np.sqrt((1 - _squares(scaled)).clip(0))
+        lift = np.sqrt((1 - squares(scaled)).clip(0))
         return (np.column_stack([scaled, lift]) @ self.rotation).astype(np.float32)
 
     def place_queries(self, vectors: np.ndarray) -> np.ndarray:
@@ -59,67 +56,69 @@ class Sphere:
 
 
 class Scan:
-    """The ``k`` best candidates so far for each of a block of queries."""
-
-    def __init__(self, sphere: Sphere, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_own: bool):
-        self._sphere, self._ids, self._vectors, self._exclude_own = sphere, ids, vectors, exclude_own
-        self.points = sphere.place_queries(vectors)
-        self._top_score = sphere.radius * _lengths(vectors)
-        self._best_scores, self._best_ids = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
-
-    def offer(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Test the candidates of one list against the queries with the given row numbers."""
-        query_blocks = _column_blocks(self.points[queries])
-        blocks = _column_blocks(self._sphere.place_candidates(vectors))
-        for start in range(0, len(ids), _CANDIDATES_PER_STEP):
-            radii = 2 - 2 * self._best_scores[queries, -1] / self._top_score[queries]
-            step = [block[start : start + _CANDIDATES_PER_STEP] for block in blocks]
-            rows, columns = surviving_pairs(query_blocks, step, radii.astype(np.float32))
-            rows, columns = queries[rows], start + columns
-            if self._exclude_own:
-                is_other = self._ids[rows] != ids[columns]
-                rows, columns = rows[is_other], columns[is_other]
-            if len(rows):
-                self._keep_best(rows, ids[columns], exact_scores(self._vectors, rows, vectors, columns))
-
-    def results(self) -> pa.Table:
-        """Return ``(query_id, vec_id, score)`` for the best candidates."""
-        rows, places = np.nonzero(self._best_scores > -np.inf)
-        ids, scores = self._best_ids[rows, places], self._best_scores[rows, places]
-        return pa.table({"query_id": self._ids[rows], "vec_id": ids, "score": scores})
-
-    def _keep_best(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        touched, k = np.unique(rows), self._best_ids.shape[1]
-        rows = np.concatenate([rows, touched.repeat(k)])
-        ids = np.concatenate([ids, self._best_ids[touched].ravel()])
-        scores = np.concatenate([scores, self._best_scores[touched].ravel()])
-        order = np.lexsort([ids, -scores, rows])
-        kept = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
-        self._best_ids[touched], self._best_scores[touched] = ids[kept], scores[kept]
+    """Finds the ``leaders`` of a block of queries among some candidates.
+
+    A query wants ``k`` scores that reach its floor, and not the candidate whose number it has in
+    ``excluded``. Of the ``n_offered`` dimensions of all pairs so far, ``n_read`` have been read.
+    """
+
+    def __init__(
+        self,
+        sphere: Sphere,
+        queries: np.ndarray,
+        candidates: np.ndarray,
+        floors: np.ndarray,
+        excluded: np.ndarray,
+        k: int,
+    ):
+        self.leaders, self.n_offered, self.n_read = Leaders(floors, k), 0, 0
+        self._queries, self._candidates, self._excluded = queries, candidates, excluded
+        self._points, self._top_score = sphere.place_queries(queries), sphere.radius * _lengths(queries)
+        self._query_blocks = _column_blocks(self._points)
+        self._blocks = _column_blocks(sphere.place_candidates(candidates))
+
+    def probe(self, centroids: np.ndarray, list_ids: np.ndarray, reach: np.ndarray) -> None:
+        """Read the lists within each query's reach, the nearest first, so that its radius shrinks early."""
+        lists = np.unique(list_ids)
+        closeness = self._points @ centroids[lists].T
+        turns = (-closeness).argsort(axis=1).argsort(axis=1)
+        waves = np.where(closeness >= reach[:, None] - ROUNDING, np.ceil(np.log2(turns + 1) / 2), -1)
+        for wave in range(int(waves.max()) + 1):
+            for place in np.flatnonzero((waves == wave).any(axis=0)):
+                queries, members = np.flatnonzero(waves[:, place] == wave), np.flatnonzero(list_ids == lists[place])
+                for step in _pieces(members, _CANDIDATES_PER_STEP):
+                    for own in _pieces(queries, _PAIRS_PER_STEP // len(step)):
+                        self._offer(own, step)
+
+    def _offer(self, queries: np.ndarray, members: np.ndarray) -> None:
+        radii = 2 - 2 * self.leaders.bars[queries] / self._top_score[queries]
+        sides = [block[queries] for block in self._query_blocks], [block[members] for block in self._blocks]
+        rows, columns, n_read = surviving_pairs(*sides, radii.astype(np.float32))
+        is_other = self._excluded[queries[rows]] != members[columns]
+        rows, columns = queries[rows[is_other]], members[columns[is_other]]
+        self.leaders.offer(rows, columns, exact_scores(self._queries, rows, self._candidates, columns))
+        self.n_offered += len(queries) * len(members) * self._points.shape[1]
+        self.n_read += n_read
 
 
 def surviving_pairs(
     queries: list[np.ndarray], candidates: list[np.ndarray], squared_radii: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the pairs of points, given as column blocks, that no test puts beyond their query's radius."""
-    seen = np.cumsum([block.shape[1] for block in queries])
-    shares = np.minimum(seen / seen[-1] * (1 + _SIGNIFICANCE / np.sqrt(seen)) ** 2, 1).astype(np.float32)
-    tests = zip(queries, candidates, shares, strict=True)
-
-    partial = np.zeros((len(queries[0]), len(candidates[0])), np.float32)
-    is_alive = np.ones(partial.shape, bool)
-    for query, candidate, share in tests:
-        partial += _squares(query)[:, None] + _squares(candidate) - 2 * query @ candidate.T
-        is_alive &= partial <= (share * squared_radii + ROUNDING)[:, None]
-        if np.count_nonzero(is_alive) <= _SPARSE_SHARE * is_alive.size:
-            break
-    rows, columns = np.nonzero(is_alive)
-    partial = partial[rows, columns]
-    for query, candidate, share in tests:
-        partial += _squares(query[rows] - candidate[columns])
-        is_alive = partial <= share * squared_radii[rows] + ROUNDING
-        rows, columns, partial = rows[is_alive], columns[is_alive], partial[is_alive]
-    return rows, columns
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Return the pairs of points, given as column blocks, that no test puts beyond their query's radius.
+
+    A block is read only for the pairs that passed the test before it. The last value counts the
+    dimensions that were read.
+    """
+    first_share, *shares = _critical_shares(tuple(block.shape[1] for block in queries))
+    partial = squares(queries[0])[:, None] + squares(candidates[0]) - 2 * queries[0] @ candidates[0].T
+    rows, columns = np.nonzero(partial <= (first_share * squared_radii + ROUNDING)[:, None])
+    n_read, partial = partial.size * queries[0].shape[1], partial[rows, columns]
+    for query, candidate, share in zip(queries[1:], candidates[1:], shares, strict=True):
+        n_read += len(rows) * query.shape[1]
+        partial += squares(query.take(rows, axis=0) - candidate.take(columns, axis=0))
+        alive = np.flatnonzero(partial <= (share * squared_radii + ROUNDING).take(rows))
+        rows, columns, partial = rows.take(alive), columns.take(alive), partial.take(alive)
+    return rows, columns, n_read
 
 
 def exact_scores(queries: np.ndarray, rows: np.ndarray, candidates: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -134,10 +133,24 @@ def _column_blocks(points: np.ndarray) -> list[np.ndarray]:
     return [np.ascontiguousarray(block) for block in np.array_split(points, n_blocks, axis=1)]
 
 
-def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+@cache
+def _critical_shares(widths: tuple[int, ...]) -> list[float]:
+    """Return the share of a squared distance that the blocks up to each one exceed with chance ``_SIGNIFICANCE``.
+
+    After a random rotation that share has a beta distribution, which is summed up on a grid.
+    """
+    grid, shares = np.linspace(0, 1, 4_097)[1:-1], []
+    for seen in np.cumsum(widths[:-1]):
+        log_density = (seen / 2 - 1) * np.log(grid) + ((sum(widths) - seen) / 2 - 1) * np.log1p(-grid)
+        mass = np.exp(log_density - log_density.max()).cumsum()
+        shares.append(float(grid[np.searchsorted(mass, (1 - _SIGNIFICANCE) * mass[-1])]))
+    return [*shares, 1.0]
+
+
+def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(values, -(-len(values) // size))
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(_squares(vectors))
+    lengths = np.sqrt(squares(vectors))
     return np.where(lengths > 0, lengths, 1)

@@ -13,19 +13,22 @@ vector counts. A short vector is padded with zeros. Other columns are ignored.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.functions.arrays import sum_of
 from litdex.llm.batches import add_columns, as_lists, map_batches
+from litdex.llm.cells import Capacity, best_per_query, look_up, meet, with_floors
 from litdex.llm.dimension_scan import ROUNDING, Scan, Sphere, exact_scores
 from litdex.llm.sampling import bounded_sample
-from litdex.operators.barriers import pin, spread
-from litdex.operators.ranking import first_per_key, top_k
+from litdex.operators.barriers import pin
+from litdex.operators.ranking import first_per_key
 from litdex.sources.scratch import materialize
 
 _SAMPLE_PER_LIST = 32
@@ -33,6 +36,13 @@ _CENTROID_PASSES = 8
 _VALUES_PER_SLAB = 1 << 16
 
 
+class Effort(NamedTuple):
+    """Counters for tuning a search: the dimensions of all pairs in the probed lists, and those that were read."""
+
+    offered: Accumulator
+    read: Accumulator
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """All usable vectors as ``(vec_id, embedding, list_id)``, with the sphere and centroids that placed them."""
@@ -93,47 +103,43 @@ class VectorIndex:
         *,
         exclude_own: bool = True,
         vectors_per_task: int = 16_384,
-        queries_per_task: int = 4_096,
+        queries_per_task: int = 1_024,
+        effort: Effort | None = None,
     ) -> DataFrame:
         """Return ``(query_id, rank, vec_id, score)``: each query's ``k`` best, ties to the smaller id.
 
         A query probes more than ``n_probes`` lists if it needs them to see ``k`` candidates. With
-        ``exclude_own`` it does not find the vector that has its id.
+        ``exclude_own`` it does not find the vector that has its id. The pack of its nearest list
+        comes first, and the radius found there is carried to all others.
         """
-        pack_of = _pack_lists(self.list_sizes, vectors_per_task)
-        routed = materialize(self._route(_distinct(_usable(queries)), k, n_probes, pack_of))
-        asking = routed.withColumn("pack", F.explode("packs")).drop("packs")
-        n_vectors, n_queries = np.bincount(pack_of, self.list_sizes), dict(asking.groupBy("pack").count().collect())
-        layout = [
-            (number, pack, math.ceil(n_vectors[pack] / vectors_per_task), math.ceil(n_queries[pack] / queries_per_task))
-            for number, pack in enumerate(pack_of.tolist())
-            if n_vectors[pack] and pack in n_queries
-        ]
-        # One row per list at most, so these joins broadcast.
-        lists = F.broadcast(_small_table(queries, layout, ("list_id", "pack", "n_parts", "n_blocks")))
-        packs = F.broadcast(_small_table(queries, sorted({row[1:] for row in layout}), ("pack", "n_parts", "n_blocks")))
-        candidates = _deal(self.rows.join(lists, "list_id"), own="part", other="block")
-        asking = _deal(asking.join(packs, "pack"), own="block", other="part")
-        geometry = self.geometry
+        geometry, pack_of = self.geometry, _pack_lists(self.list_sizes, vectors_per_task)
 
-        def scan_cell(block: pa.Table, part: pa.Table) -> pa.Table:
+        def scan_cell(block: pa.Table, part: pa.Table) -> dict:
             sphere, centroids = geometry.value
-            scan = Scan(sphere, block["vec_id"].to_numpy(), sphere.matrix(block["embedding"]), k, exclude_own)
-            ids, list_ids = part["vec_id"].to_numpy(), part["list_id"].to_numpy()
-            vectors, reach = sphere.matrix(part["embedding"]), block["reach"].to_numpy() - ROUNDING
-            for number in np.unique(list_ids):
-                members = np.flatnonzero(list_ids == number)
-                members = members[np.argsort(ids[members])]
-                scan.offer(np.flatnonzero(scan.points @ centroids[number] >= reach), ids[members], vectors[members])
-            return scan.results()
-
-        cell = "pack", "part", "block"
-        cells = spread(asking, *cell).groupBy(*cell).cogroup(spread(candidates, *cell).groupBy(*cell))
-        found = cells.applyInArrow(scan_cell, "query_id bigint, vec_id bigint, score double")
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+            own = pc.index_in(block["vec_id"], part["vec_id"]).fill_null(-1).to_numpy()
+            sides = sphere.matrix(block["embedding"]), sphere.matrix(part["embedding"])
+            floors = block["floor"].fill_null(-np.inf).to_numpy()
+            scan = Scan(sphere, *sides, floors, own if exclude_own else np.full(len(block), -1), k)
+            scan.probe(centroids, part["list_id"].to_numpy(), block["reach"].to_numpy())
+            if effort:
+                effort.offered.add(scan.n_offered)
+                effort.read.add(scan.n_read)
+            rows, columns, scores = scan.leaders.results()
+            return {"query_id": block["vec_id"].take(rows), "vec_id": part["vec_id"].take(columns), "score": scores}
+
+        def search_packs(asking: DataFrame) -> DataFrame:
+            packed = self.rows.withColumn("group", look_up(pack_of, "list_id"))
+            sizes, capacity = np.bincount(pack_of, self.list_sizes), Capacity(vectors_per_task, queries_per_task)
+            schema = "query_id bigint, vec_id bigint, score double"
+            return meet(asking.drop("further"), packed, sizes.astype(np.int64), capacity, scan_cell, schema)
+
+        routed = materialize(self._route(_distinct(_usable(queries)), k, n_probes, pack_of))
+        first = materialize(best_per_query(search_packs(routed.withColumn("floor", F.lit(-np.inf))), k))
+        further = search_packs(with_floors(routed, first, k).withColumn("group", F.explode("further")))
+        return best_per_query(first.drop("rank").unionByName(further), k).select("query_id", "rank", "vec_id", "score")
 
     def _route(self, queries: DataFrame, k: int, n_probes: int, pack_of: np.ndarray) -> DataFrame:
-        """Add the closeness of each query's last probed centroid, its ``reach``, and the ``packs`` within it."""
+        """Add a query's ``reach``, the closeness of its last probed centroid, and its first and ``further`` packs."""
         geometry, list_sizes = self.geometry, self.list_sizes
         pack_starts = np.flatnonzero(np.diff(pack_of, prepend=-1))
 
@@ -142,11 +148,12 @@ class VectorIndex:
             closeness = sphere.place_queries(sphere.matrix(embeddings)) @ centroids.T
             order, rows = (-closeness).argsort(axis=1), np.arange(len(embeddings))
             last = (list_sizes[order].cumsum(axis=1) <= k).sum(axis=1).clip(n_probes - 1).clip(0, len(centroids) - 1)
-            reach = closeness[rows, order[rows, last]]
-            is_probed = np.logical_or.reduceat(closeness >= reach[:, None], pack_starts, axis=1)
-            return [reach, as_lists(np.nonzero(is_probed)[1].astype(np.int32), is_probed.sum(axis=1))]
+            reach, nearest_pack = closeness[rows, order[rows, last]], pack_of[order[:, 0]]
+            is_further = np.logical_or.reduceat(closeness >= reach[:, None], pack_starts, axis=1)
+            is_further[rows, nearest_pack] = False
+            return [reach, nearest_pack, as_lists(np.nonzero(is_further)[1].astype(np.int32), is_further.sum(axis=1))]
 
-        return _from_embeddings(queries, "reach float, packs array<int>", route)
+        return _from_embeddings(queries, "reach float, group int, further array<int>", route)
 
     def _brute_force(self, sample: pa.Table, k: int, exclude_own: bool) -> DataFrame:
         """Return the true neighbours of a bounded sample of queries, with their lists, from one pass over all rows."""
@@ -166,7 +173,7 @@ class VectorIndex:
             }
 
         found = map_batches(self.rows, "query_id bigint, vec_id bigint, list_id int, score double", best_of_batch)
-        return _best(found.where("query_id != vec_id") if exclude_own else found, k)
+        return best_per_query(found.where("query_id != vec_id") if exclude_own else found, k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -189,10 +196,6 @@ def _sample(queries: DataFrame, size: int, seed: int) -> pa.Table:
     return bounded_sample(usable, "vec_id", size, usable.count(), seed).toArrow().sort_by("vec_id")
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-
-
 def _fit_centroids(points: np.ndarray, n_lists: int) -> np.ndarray:
     """Run spherical k-means on points in random order; without points there is one empty list."""
     if not n_lists:
@@ -215,21 +218,3 @@ def _pack_lists(sizes: np.ndarray, capacity: int) -> np.ndarray:
         packs.append(pack)
         load += size
     return np.array(packs)
-
-
-def _small_table(like: DataFrame, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
-    columns = np.array(rows, np.int32).reshape(-1, len(names)).T
-    return like.sparkSession.createDataFrame(pa.table(list(columns), names=names))
-
-
-def _deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row into one share of its own side of a pack, and copy it to every share of the other side."""
-
-    def n_shares(side: str) -> Column:
-        return F.col(f"n_{side}s")
-
-    return rows.select(
-        *(name for name in rows.columns if not name.startswith("n_")),
-        F.pmod(F.xxhash64("vec_id"), n_shares(own)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), n_shares(other) - 1)).alias(other),
-    )

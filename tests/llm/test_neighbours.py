@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from litdex.llm import inputs
 from litdex.llm.dimension_scan import surviving_pairs
-from litdex.llm.neighbours import VectorIndex
+from litdex.llm.neighbours import Effort, VectorIndex
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows
 
@@ -42,6 +43,15 @@ def test_recall_against_brute_force_and_exact_scores(spark, draw):
     assert index.measure_recall(queries, found, 10) == pytest.approx(recall, abs=0.03)
 
 
+def test_dimensions_are_skipped_on_the_sample_vectors(spark, sample):
+    table = inputs.read(spark, sample.folder.replace("sf0.01", "sf0.1"), "embeddings")
+    index, queries = VectorIndex.build(table), table.where("vec_id % 20 = 0")
+    effort = Effort(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
+    found = index.search(queries, 20, index.choose_probes(queries, 20), effort=effort)
+    assert index.measure_recall(queries, found, 20) >= 0.94
+    assert 0 < effort.read.value < 0.8 * effort.offered.value
+
+
 def test_a_crowded_list_is_cut_up_and_ties_go_to_the_smaller_id(spark):
     matrix = np.random.default_rng(2).normal(size=(600, 20))
     matrix[::3] = 3 * matrix[0]
