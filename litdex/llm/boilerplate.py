@@ -4,13 +4,11 @@ A line is judged relative to its host, so a sentence that is boilerplate on one
 another site has it once. Only hashes of lines are shuffled, counted before the shuffle.
 """
 
-from itertools import compress
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litdex.llm.batches import add_columns, utf8
+from litdex.functions.arrays import bind
+from litdex.operators.barriers import pin
 from litdex.operators.joins import skew_join
 
 _RESULTS = ("host", "text", "n_lines", "n_dropped")
@@ -29,50 +27,55 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     Lines end at LF and are compared without outer ASCII white space; blank ones always stay. A page
     counts once for a line however often it repeats it, and each row is a page, empty and repeated
     ones too. Pages without a host keep all lines. ``host``, ``n_lines`` (not blank) and ``n_dropped``
-    are added.
+    are added. A long page is held whole by one task, and each of its lines costs a binary search.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be above 0.")
     keyed = pages.select(
         host_of(F.col("url")).alias("host"),
-        utf8("text").alias("content"),
+        F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n").alias("lines"),
         F.struct("*").dropFields(*_RESULTS).alias("others"),
     )
     lists = _boilerplate_by_host(keyed.dropna(subset="host"), max_ratio, min_pages)
-    with_lists = skew_join(keyed, lists, ["host"], "left")
-    inputs = F.col("content"), _line_keys(), F.col("boilerplate")
-    cleaned = add_columns(with_lists, "text string, n_lines bigint, n_dropped bigint", _drop_lines, *inputs)
-    return cleaned.select("others.*", *_RESULTS)
+    kept = F.filter("lines", lambda line: ~bind(_key(line), _is_boilerplate))
+    judged = pin(skew_join(keyed, lists, ["host"], "left").withColumn("kept", kept), "kept")
+    return judged.select(
+        "others.*",
+        "host",
+        F.array_join("kept", "\n").alias("text"),
+        F.size(F.filter("lines", lambda line: _bare(line) != "")).cast("bigint").alias("n_lines"),
+        (F.size("lines") - F.size("kept")).cast("bigint").alias("n_dropped"),
+    )
+
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\v\f\r"))
 
-def _line_keys() -> Column:
-    """Return the hash of each line of ``content``, null for a blank one."""
-    lines = F.transform(F.split(F.col("content").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
+
+def _key(line: Column) -> Column:
+    return F.xxhash64(_bare(line))
 
 
 def _boilerplate_by_host(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Return each host's list of line keys.
+    """Return each host's sorted list of line keys, and the ``strides`` of a binary search in it.
 
     However many pages a host has, its list is shorter than its mean page divided by ``max_ratio``.
     """
-    holders = pages.select("host", F.explode(F.array_distinct(_line_keys())).alias("line")).groupBy("host", "line")
+    keys = F.array_remove(F.array_distinct(F.transform("lines", _key)), _key(F.lit("")))
+    holders = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line")
     repeated = holders.count().where(F.col("count") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     return (
         skew_join(repeated, totals, ["host"])
         .where(F.col("count") / F.col("n_pages") > max_ratio)
         .groupBy("host")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+        .withColumn("strides", F.expr("transform(sequence(int(log2(size(boilerplate))), 0), n -> shiftleft(1, n))"))
     )
 
 
-def _drop_lines(*columns: pa.Array) -> list[tuple]:
-    return list(zip(*map(_clean_page, *(column.to_pylist() for column in columns)), strict=True))
-
+def _is_boilerplate(key: Column) -> Column:
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get("boilerplate", place + stride) <= key, place + stride).otherwise(place)
 
-def _clean_page(content: bytes, keys: list[int | None], boilerplate: list[int] | None) -> tuple[str, int, int]:
-    unwanted = set(boilerplate or ())
-    is_kept = [key not in unwanted for key in keys]
-    text = b"\n".join(compress(content.split(b"\n"), is_kept)).decode(errors="replace")
-    return text, len(keys) - keys.count(None), is_kept.count(False)
+    return F.get("boilerplate", F.aggregate("strides", F.lit(0), advance)).eqNullSafe(key)
