@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from litdex.llm.batches import add_columns, map_batches, private_name, utf8
 from litdex.operators.graphs import connected_components
 from litdex.operators.joins import skew_join
-from litdex.operators.ranking import first_per_key
+from litdex.operators.sieves import one_per_id, split_by_keys
 from litdex.sources.scratch import materialize, materialize_measuring
 
 _SEED = 42
@@ -39,6 +39,7 @@ def add_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A bit is set if it is set in the XXH64 of more than half of the shingles. Words end at ASCII white
     space and A to Z are lower-cased. A text of fewer words is one shingle; one of none has fingerprint 0.
+    A long text takes linear time, and one worker holds it whole with its words and their hashes.
     """
     return add_columns(documents, "fingerprint bigint", partial(_fingerprints, shingle_words), utf8("text"))
 
@@ -52,13 +53,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each group.
 
-    Of rows that share a kept id, the one with the smallest text stays. Rows without an id go.
+    Of rows that share a kept id, the one with the smallest text stays. Rows without an id go. The
+    documents are sieved by the ids that lose, so those that stay are not shuffled.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
+    verdicts = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
     row = private_name("row")
-    packed = documents.select("doc_id", F.struct("*").alias(row))
-    distinct = first_per_key(packed, ["doc_id"], [f"{row}.text"])
-    return distinct.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(f"{row}.*")
+    distinct = one_per_id(documents.select("doc_id", F.struct("*").alias(row)), "doc_id", [f"{row}.text"])
+    _, kept = split_by_keys(distinct, verdicts.where(~F.col("stays")).select("doc_id"))
+    return kept.select(f"{row}.*")
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = 3, max_bucket: int = 16_384) -> DataFrame:

@@ -6,7 +6,7 @@ from xxhash import xxh64
 from litdex.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from litdex.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, seeded, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def fingerprint(text):
@@ -74,3 +74,11 @@ def test_no_documents_and_too_great_a_distance(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(documents(spark, []), max_distance=5)
+
+
+def test_the_documents_that_stay_are_not_shuffled(spark):
+    rng = seeded()
+    texts = [prose(rng, 20) for _ in range(30)]
+    kept = drop_near_duplicates(materialize(documents(spark, texts + texts[:5])))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept, enumerate(texts))
