@@ -34,12 +34,12 @@ def with_size(documents: DataFrame) -> DataFrame:
     return documents.withColumn("size", word_count(F.col("text")))
 
 
-def rotating_mixture(sized: DataFrame) -> Mixture:
+def rotating_mixture(sized: DataFrame, length_tilt: float = 1.0) -> Mixture:
     """Fit a mix as large as the corpus, whose sources weigh 1, 2, 3, 1, ... in the order of their names, null last."""
     sources, n_sources = materialize_measuring(source_sizes(sized).withColumn("corpus", F.lit(0)), F.count("*"))
     ranked = rank_within(sources, ["corpus"], [F.asc_nulls_last("source")], n_sources)
     weighted = ranked.withColumn("weight", (F.col("rank") - 1) % 3 + 1)
-    return Mixture.fit(sized, allocate(weighted, max_copies=MAX_COPIES), MAX_COPIES)
+    return Mixture.fit(sized, allocate(weighted, max_copies=MAX_COPIES), MAX_COPIES, length_tilt)
 
 
 def measure(documents: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litdex.functions.arrays import or_empty
 from litdex.llm.additive_model import AdditiveModel
 from litdex.llm.batches import add_columns, utf8
+from litdex.llm.cells import as_matrix
 from litdex.llm.sampling import bounded_sample, known_labels
 from litdex.operators.joins import skew_join
 from litdex.sources.scratch import materialize_measuring
@@ -54,7 +56,10 @@ class TextFeatures(NamedTuple):
 
 
 def add_quality_features(documents: DataFrame) -> DataFrame:
-    """Add ``features``, the ``TextFeatures`` of each ``text`` as an array; an empty text has zeros."""
+    """Add ``features``, the ``TextFeatures`` of each ``text`` as an array; an empty text has zeros.
+
+    A long text takes linear time, and one worker holds it whole with its words, at about forty times its size.
+    """
     return add_columns(documents, "features array<float>", _measure_all, utf8("text"))
 
 
@@ -64,19 +69,26 @@ def fit_quality(measured: DataFrame, labels: DataFrame, max_examples: int = 50_0
     At most ``max_examples`` labelled rows are drawn and collected. Null ids and labels are left out,
     and a repeated document is a repeated example. Without examples every score is one half.
     """
-    labelled = skew_join(measured.select("doc_id", "features"), known_labels(labels, "quality"), ["doc_id"])
+    labelled = skew_join(measured.select("doc_id", _features()), known_labels(labels, "quality"), ["doc_id"])
     labelled, n_labelled = materialize_measuring(labelled, F.count("*"))
     sample = bounded_sample(labelled, "doc_id", max_examples, n_labelled).toArrow()
     return AdditiveModel.fit(_matrix(sample["features"].combine_chunks()), sample["label"].to_numpy())
 
 
 def score_quality(measured: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add each row's ``score``, the probability that its ``features`` are those of a good document."""
-    return add_columns(measured, "score double", lambda rows: [model.predict(_matrix(rows))], F.col("features"))
+    """Add each row's ``score``, the probability that its ``features`` are those of a good document.
+
+    Null features, here and in ``fit_quality``, count as zeros.
+    """
+    return add_columns(measured, "score double", lambda rows: [model.predict(_matrix(rows))], _features())
+
+
+def _features() -> Column:
+    return F.transform(or_empty(F.col("features")), lambda value: F.zeroifnull(value)).alias("features")
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(TextFeatures._fields)).astype(float)
+    return as_matrix(features, len(TextFeatures._fields))
 
 
 def _measure_all(texts: pa.Array) -> list[list[TextFeatures]]:

@@ -54,7 +54,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     were cut, are added.
 
     Rows equal in id and text are one document and get the same result; different texts of one id are
-    ordered by their hash. Rows without an id neither lose words nor count as earlier.
+    ordered by their hash. Rows without an id neither lose words nor count as earlier. One worker
+    holds a long text whole, with a few hashes for each of its words.
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")

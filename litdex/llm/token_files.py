@@ -40,7 +40,8 @@ def write_tokens(
 
     ``tokenizer_file`` is a local file or a URI. A null or empty text is the end id alone. Rows that
     share an id, such as the copies made by mixing, are all written, next to each other; rows
-    without one come first. Other columns are not stored.
+    without one come first. Other columns are not stored. A long text takes linear time, and one
+    worker holds it whole with its words and ids.
     """
     spark = documents.sparkSession
     # The last two keys order the rows of one id and spread them if they are very many.

@@ -72,6 +72,11 @@ def test_sizes_count_words_between_ascii_white_space(spark):
     assert [row.size for row in sized.collect()] == [0, 0, 0, 1, 2, 6, 6, 3, 200_000]
 
 
+def test_documents_without_any_words_are_each_taken_once(spark):
+    sized = materialize(spark.createDataFrame([(1, "a", 0), (2, None, 0)], SIZED))
+    assert inputs.rotating_mixture(sized).apply(sized).select("target", "copies").collect() == [(0.0, 1)] * 2
+
+
 def test_no_documents(spark):
     sized = materialize(spark.createDataFrame([], SIZED))
     assert inputs.rotating_mixture(sized).apply(sized).count() == 0

@@ -22,6 +22,15 @@ def test_pair_tables_learn_what_no_single_feature_tells():
     assert (1, 3) in model.tables and accuracy > 0.95 and fit_and_rate(0)[1] < 0.6
 
 
+def test_a_score_is_the_sum_of_one_entry_of_each_table():
+    features = np.random.default_rng(2).normal(size=(600, 3))
+    model = AdditiveModel.fit(features, (features[:, 0] + features[:, 1] * features[:, 2] > 0).astype(int), 2)
+    for row, score in zip(features[:40], model.predict(features)):
+        bins = [sum(edge < value for edge in edges) for edges, value in zip(model.edges, row)]
+        entries = (table[tuple(bins[own] * len(table) // 256 for own in term)] for term, table in model.tables.items())
+        assert np.isclose(score, 1 / (1 + np.exp(-model.intercept - sum(entries))))
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = seeded()
     texts = [prose(rng, rng.randint(2, 30)) for _ in range(500)]
@@ -33,12 +42,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
-    assert scores[None] == scores[1]
+    assert scores[None] == scores[1] and {(row.label, row["odd.name"]) for row in scored} == {("mine", "mine")}
     assert np.mean([(scores[number] >= 0.7) == (number % 4 > 0) for number in range(350, 500)]) > 0.97
 
 
 def test_too_few_labels_give_their_smoothed_share(spark):
     measured = add_quality_features(documents(spark, ["a text", None]))
+    measured = measured.selectExpr("doc_id", "if(text IS NULL, NULL, features) AS features")
     for labels, expected in [([], 0.5), ([(0, 1), (1, 1)], 0.75)]:
         model = fit_quality(measured, spark.createDataFrame(labels, LABELS))
         assert np.allclose([row.score for row in score_quality(measured, model).collect()], expected)

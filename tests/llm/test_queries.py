@@ -1,21 +1,28 @@
 """The ready-made queries and the pipeline, on the sample tables and on made-up odd ones."""
 
+import struct
 import zlib
 from collections import Counter
-from statistics import fmean
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from litdex.llm import queries, queries_sql
+from litdex.llm import inputs, queries, queries_sql
 from litdex.llm.token_files import read_manifest
+from litdex.llm.web_text import add_visible_text
 from litdex.sources.scratch import materialize
 from litdex.sources.tables import table_path
+from tests.brute_force.common import group
 from tests.llm.corpus import ODD_TEXTS, prose, seeded, with_clashes
+from tests.llm.test_boilerplate import cleaned
+from tests.llm.test_simhash import fingerprint, grouped
 from tests.support import assert_same_rows
 
 CORPUS = "doc_id bigint, text string, source string"
+TOKEN_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 @pytest.mark.parametrize(
@@ -23,30 +30,108 @@ CORPUS = "doc_id bigint, text string, source string"
     [
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION_SQL),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES_SQL),
+        (queries.exact_neighbours, queries_sql.EXACT_NEIGHBOURS_SQL),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS_SQL),
     ],
-    ids=["contamination", "passages"],
+    ids=["contamination", "passages", "neighbours", "filters"],
 )
 def test_query_equals_its_statement(spark, sample, query, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings", "labels"):
             database.read_parquet(table_path(sample.folder, name)).create_view(name)
-        expected = database.sql(statement).fetchall()
+        result = database.sql(statement)
+        columns, expected = list(zip(result.columns, result.types)), result.fetchall()
+    found = query(spark, sample.folder)
+    spark_names = {"integer": "int", "varchar": "string"}
+    assert found.dtypes == [(name, spark_names.get(kind.id, kind.id)) for name, kind in columns]
     assert any(row[2] for row in expected)
-    assert_same_rows(query(spark, sample.folder), expected)
+    assert_same_rows(found, expected)
+
+
+def rows_of(query, spark, folder, columns):
+    """Collect the query's rows after asserting that its columns begin as given."""
+    found = query(spark, folder)
+    assert ", ".join(map(" ".join, found.dtypes)).startswith(columns)
+    return found.collect()
+
+
+def token_rows(documents):
+    library, start = Tokenizer.from_file(inputs.tokenizer_file()), 0
+    for doc_id, text in sorted(documents):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        yield doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        start += len(ids)
+
+
+def test_token_files(spark, sample):
+    rows = rows_of(queries.token_files, spark, sample.folder, TOKEN_COLUMNS)
+    assert_same_rows(rows, token_rows((own.doc_id, own.text) for own in sample.documents))
+
+
+def test_near_duplicates(spark, sample):
+    columns = "doc_id bigint, fingerprint string, component_id bigint"
+    groups = grouped([(own.doc_id, fingerprint(own.text)) for own in sample.documents], 3)
+    expected = [(doc_id, f"{bits % 2**64:016x}", component) for doc_id, bits, component in groups]
+    assert_same_rows(rows_of(queries.near_duplicates, spark, sample.folder, columns), expected)
+
+
+def test_nearest_neighbours(spark, sample):
+    columns = "query_id bigint, rank int, vec_id bigint, score double"
+    found = group(sorted(rows_of(queries.nearest_neighbours, spark, sample.folder, columns)), lambda row: row.query_id)
+    vectors, n_true = {own.vec_id: np.array(own.embedding) for own in sample.embeddings}, 0
+    assert set(found) == {vec_id for vec_id in vectors if vec_id % 20 == 0}
+    for query, rows in found.items():
+        scores = {other: vectors[query] @ vector for other, vector in vectors.items() if other != query}
+        assert [row.rank for row in rows] == list(range(1, 21))
+        assert [row.score for row in rows] == pytest.approx(sorted((scores[row.vec_id] for row in rows), reverse=True))
+        n_true += len({row.vec_id for row in rows} & set(sorted(scores, key=scores.get)[-20:]))
+    assert n_true >= 0.9 * 20 * len(found)
+
+
+def test_source_mix_equals_a_bisection_for_each_source(spark, sample):
+    columns = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    sources = group(rows_of(queries.source_mix, spark, sample.folder, columns), lambda row: row.source)
+    assert sum(map(len, sources.values())) == len(sample.documents)
+    assert sum(rows[0].target - rows[0].source_size for rows in sources.values()) == pytest.approx(0, abs=1e-3)
+    for rows in sources.values():
+        sizes, low, high = np.array([row.size for row in rows]), -9.0, 9.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            rates = np.exp(np.minimum(middle * sizes, np.log(3)))
+            low, high = (middle, high) if rates @ sizes < rows[0].target else (low, middle)
+        assert [row.rate for row in rows] == pytest.approx(rates, abs=0.05)
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= sizes.max() / 2
+
+
+def test_pages_without_boilerplate(spark, sample):
+    columns = "page_id bigint, host string, text string, n_lines bigint, n_dropped bigint"
+    rows = rows_of(queries.pages_without_boilerplate, spark, sample.folder, columns)
+    pages = add_visible_text(inputs.read(spark, sample.folder, "pages")).select("page_id", "url", "text").collect()
+    assert_same_rows(rows, cleaned(pages, 0.02, 3))
+    assert any(row.n_dropped for row in rows)
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "accuracy"),
-    [(queries.quality_scores, "quality", (4, 2), 0.97), (queries.toxicity_scores, "toxic", (5, 0), 0.9)],
+    ("query", "label", "fold", "least_recall", "least_precision"),
+    [(queries.quality_scores, "quality", (4, 2), 0.97, 0.97), (queries.toxicity_scores, "toxic", (5, 0), 0.6, 0.8)],
     ids=["quality", "toxicity"],
 )
-def test_held_out_accuracy(spark, sample, query, label, fold, accuracy):
-    rows = query(spark, sample.folder).collect()
+def test_held_out_labels_are_predicted_and_never_seen(
+    spark, sample, tmp_path, query, label, fold, least_recall, least_precision
+):
+    rows = rows_of(query, spark, sample.folder, "doc_id bigint, held_out boolean, score double, predicted int")
     labels = {own.doc_id: getattr(own, label) for own in sample.labels}
     assert sorted(row.doc_id for row in rows) == sorted(document.doc_id for document in sample.documents)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % fold[0] == fold[1]) for row in rows)
-    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert fmean(row.predicted == labels[row.doc_id] for row in held_out) >= accuracy
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
+    assert outcomes[1, 1] >= least_recall * (outcomes[1, 1] + outcomes[1, 0]) > 0
+    assert outcomes[1, 1] >= least_precision * (outcomes[1, 1] + outcomes[0, 1])
+
+    (tmp_path / "documents.parquet").symlink_to(table_path(sample.folder, "documents"))
+    flipped = f"if(crc32(string(doc_id)) % {fold[0]} = {fold[1]}, 1 - {label}, {label}) AS {label}"
+    misleading = inputs.read(spark, sample.folder, "labels").selectExpr("doc_id", flipped)
+    misleading.write.parquet(table_path(tmp_path, "labels"))
+    assert_same_rows(query(spark, str(tmp_path)), rows)
 
 
 def write_corpus(spark, folder, documents=(), labels=(), benchmark=()):
@@ -60,7 +145,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     rng, folder = seeded(), str(tmp_path)
     texts, item = [prose(rng, 30) for _ in range(150)], prose(rng, 4)
     texts[:30] = [text.replace(". ", ", you dimwit. ", 3) for text in texts[:30]]
-    texts[40:43] = texts[39], texts[39].upper(), f"{texts[42]} {item}"
+    texts[40:43] = texts[39], texts[39].upper(), f"{prose(rng, 8_000)} {item}"
+    texts[45] = prose(rng, 8_000)
     rows = [(number, text, ["a", "a", "b", None][number % 4]) for number, text in enumerate([*texts, *ODD_TEXTS])]
     labels = [(number, int(number < 30)) for number in range(0, 150, 2)]
     write_corpus(spark, folder, [*rows, rows[50]], labels, [(1, item), (2, None)])
@@ -77,6 +163,26 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(written.select("doc_id"), docs.select("doc_id"))
 
 
+def test_a_run_on_the_sample_goes_on_after_a_stop(spark, sample, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, work_dir = corpus_pipeline.STAGES, str(tmp_path / "work")
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample.folder, work_dir=work_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    rows = corpus_pipeline.run(spark, sample.folder, work_dir=work_dir).collect()
+
+    texts, kept = {own.doc_id: own.text for own in sample.documents}, {row.doc_id for row in rows}
+    assert_same_rows(rows, token_rows((row.doc_id, texts[row.doc_id]) for row in rows))
+    assert len({texts[doc_id] for doc_id in kept}) == len(kept) > len(texts) / 3
+    toxic = {own.doc_id for own in sample.labels if own.toxic}
+    contaminated = queries.benchmark_contamination(spark, sample.folder).where("contaminated").collect()
+    assert len(toxic & kept) < len(toxic) / 5 and not kept & {row.doc_id for row in contaminated}
+
+
 def test_an_empty_corpus_gives_empty_token_files(spark, tmp_path):
     write_corpus(spark, str(tmp_path))
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/tokens").count() == 0
