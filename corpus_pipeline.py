@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all that the one before kept, and is written
 as Parquet before the next starts. ``data_dir`` holds ``documents``, ``labels`` and ``benchmark``.
+All but the last return the columns of ``docs`` unchanged, whatever further ones they are and however
+they are named. Every stage reads whole texts, however long, and an empty table gives an empty result.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data_dir> <new output folder>
 """
@@ -17,33 +19,54 @@ from litdex.llm.queries import token_report
 from litdex.llm.simhash import drop_near_duplicates
 from litdex.llm.toxicity import drop_toxic, fit_toxicity
 from litdex.sources.scratch import materialize, scratch_path
+from litdex.sources.store import Store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects."""
+    """Learn toxicity from the folder's labelled documents, and drop all that the model rejects.
+
+    Each row is judged by its text alone, so repeated rows share their fate and null ids do not matter.
+    Null and empty texts stay. A long text goes if it is toxic as a whole or in one passage.
+    """
     machine = fit_toxicity(inputs.read(spark, data_dir, "documents"), inputs.read(spark, data_dir, "labels"))
     return drop_toxic(docs, machine)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints link within three bits."""
+    """Keep one document of each group whose SimHash fingerprints link within three bits.
+
+    The smallest id stays, once however often its row is repeated, and rows without an id go. Null,
+    empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Each row is judged by its text alone, so repeated rows share their fate and null ids do not matter.
+    Null and empty texts stay.
+    """
     return drop_contaminated(docs, inputs.read(spark, data_dir, "benchmark"), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words; copies keep their id."""
-    mixture = inputs.rotating_mixture(inputs.measure(docs))
+    """Leave out or repeat documents until each source has its share of the words; copies keep their id.
+
+    All documents of a source get one rate, since a tilt by length would take nearly all long ones out
+    of a source that must shrink. Null and empty texts stay once, and null is a source like any other.
+    Repeated rows each count and are taken equally often.
+    """
+    mixture = inputs.rotating_mixture(inputs.measure(docs), length_tilt=0.0)
     sized = inputs.with_size(docs.selectExpr("doc_id", "source", "text", "struct(*) AS document")).drop("text")
     return repeat_rows(mixture.apply(sized)).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token files to ``output``, by default a scratch folder, and list what they hold."""
+    """Write the token files to ``output``, by default a scratch folder, and list what they hold.
+
+    A null or empty text is the end id alone. Rows that share an id are all written, those without one first.
+    """
     return token_report(docs, output or scratch_path(spark, "tokens"))
 
 
@@ -56,12 +79,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents`` and return one row for each document in the token files."""
-    *selections, last = (function for _, function in STAGES)
+def run(spark: SparkSession, data_dir: str, output: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents`` and return one row for each document in the token files.
+
+    With a ``work_dir`` the stages' tables are kept there, and a run that was stopped goes on after the
+    last one that it finished. Other inputs need another folder.
+    """
+    *selections, (_, last) = STAGES
+    finished = Store(spark, work_dir or scratch_path(spark, "stages"))
     docs = inputs.read_texts(spark, data_dir, "documents", "*")
-    for stage in selections:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in selections:
+        if name not in finished.head().parts:
+            with finished.update() as commit:
+                stage(spark, docs, data_dir).write.parquet(commit.new_folder(name))
+        docs = spark.read.schema(docs.schema).parquet(finished.head().folder(name))
     return materialize(last(spark, docs, data_dir, output))
 
 
@@ -69,9 +100,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
     parser.add_argument("data_dir")
     parser.add_argument("output")
+    parser.add_argument("--work-dir", help="keep the stages' tables here, so that a stopped run can go on")
     arguments = parser.parse_args()
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    written = run(spark, arguments.data_dir, arguments.output)
+    written = run(spark, arguments.data_dir, arguments.output, arguments.work_dir)
     written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
 
 
