@@ -150,4 +150,6 @@ def _options(spark: SparkSession, path: str, folders: Sequence[str]) -> dict[str
     """Make the source known to the session, and return its options."""
     ship_package(spark)
     spark.dataSource.register(NamedFiles)
+    # Spark looks a Python source up in the calling thread's active session, and a new thread has none.
+    getattr(spark.sparkContext._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     return {"path": quote(Location(spark, path).qualified(), safe="/:@="), "folders": "/".join(folders)}

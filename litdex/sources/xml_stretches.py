@@ -22,12 +22,13 @@ from litdex.sources.xml_elements import CDATA, CHUNK_KEY, SECTIONS, is_longer_na
 MAX_STRETCH_BYTES = 64 << 20
 
 _FILE = ["source_file"]
+_REVISION = r"<revision[\s/>]"
 _OUTSIDE = 0
 _SIGHTING = "struct<position: bigint, closes: boolean, in_page: boolean>"
 
 
 def find_stretches(chunks: DataFrame) -> DataFrame:
-    """Return a saved table of the chunks to read again, with their ``position`` and that of their stretch's ``owner``.
+    """Return the chunks to read again, with their ``position`` and that of their stretch's ``owner``.
 
     Chunks are told apart by content, so equal ones elsewhere in the file come too, each as its own
     owner. No other text is shuffled or written.
@@ -48,7 +49,7 @@ def find_stretches(chunks: DataFrame) -> DataFrame:
 def _mark(chunks: DataFrame) -> DataFrame:
     """Describe each chunk without its text. States are ``_OUTSIDE`` and the sections, numbered from 1."""
     chunk = F.col("chunk")
-    is_whole = chunk.rlike(r"(?s)\A(?>.*?<revision[\s/>]).*?</page\s*+>")
+    is_whole = chunk.rlike(rf"(?s)\A(?>.*?{_REVISION}).*?</page\s*+>")
 
     def first_marker(opener: str, closer: str) -> Column:
         closes = F.regexp_substr(chunk, F.lit(f"{re.escape(opener)}|{re.escape(closer)}")) == closer
@@ -66,6 +67,7 @@ def _mark(chunks: DataFrame) -> DataFrame:
         F.octet_length(chunk).alias("size"),
         is_longer_name(chunk).alias("is_longer_name"),
         is_whole.alias("is_whole"),
+        chunk.rlike(_REVISION).alias("has_revision"),
         chunk.rlike(r"</revision\s*+>\s*+</page\s*+>\s*+\z").alias("ends_a_page"),
         F.array(*(first_marker(*markers) for markers in SECTIONS.items())).alias("markers"),
         F.array(*map(state_after, (chunk, *rests))).alias("exits"),
@@ -92,8 +94,9 @@ def _drop_stray_openers(marks: DataFrame, n_chunks: int) -> DataFrame:
 
     def is_closed(number: int, opener: str) -> Column:
         closer, next_page = F.col("before")[number], F.col("before")[len(SECTIONS)]
-        # The other two closers are ordinary text in a valid page, so the closer's own page may be lost to them.
-        swallows = (next_page["position"] <= closer["position"] - int(opener == CDATA)).eqNullSafe(True)
+        # The closer's own chunk may be a page too, unless it has a bare "]]>" or the revision that the opener lacks.
+        is_same_page = F.lit(opener == CDATA) | ~F.col("has_revision")
+        swallows = (next_page["position"] <= closer["position"] - is_same_page.cast("int")).eqNullSafe(True)
         return closer["closes"] & ~(swallows & (closer["in_page"] | F.col("ends_a_page")))
 
     stays_open = F.array(F.lit(False), *(is_closed(*numbered) for numbered in enumerate(SECTIONS)))

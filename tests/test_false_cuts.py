@@ -44,6 +44,8 @@ def test_a_stray_opener_costs_no_neighbour(spark, tmp_path):
         files[f"cut{number}"] = [cut_off, page(2), page(3, closing)]
         files[f"bare{number}"] = [cut_off, page(2), page(3, "--> ?> ]]>"), page(4)]
         files[f"both{number}"] = [cut_off, page(2), "<page><id>3</id><revision><text>--> ?> ]]>", page(4)]
+        files[f"early{number}"] = [f"<page><id>1</id>{opener} b", page(2, closing), page(3)]
+    files["quoted"] = [page(1).replace("<revision>", "<!-- <page><title>old</title> --><revision>"), page(2)]
     files["between"] = [page(1, "<!--"), page(2, f"<![CDATA[{page(9)}]]>"), page(3, "-->")]
     files["injected"] = [page(1, "<![CDATA[</text></revision></page><page><id>9</id><revision><text>]]>"), page(2)]
     assert_read_element_by_element(spark, tmp_path, files)
