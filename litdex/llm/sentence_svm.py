@@ -36,6 +36,7 @@ _RELABELLINGS = 3
 _ERROR_COST = 0.3
 _NEWTON_STEPS = 30
 _BYTES_PER_CALL = 32 << 10
+_BYTES_PER_CALIBRATION = 1 << 20
 
 # Words that begin alike for one of these lengths may be forms of one insult.
 _STEM_BYTES = range(4, 9)
@@ -123,7 +124,9 @@ class SentenceMachine:
             weights, bias = whitening @ plane[:-1], plane[-1]
             word_scores = _weigh(kernel, weights, len(examples.vocabulary))
             margins = bias + np.add.reduceat(word_scores[examples.word_ids], sentences.starts)
-        evidence = cls(landmarks, weights, bias, np.zeros(2))._weigh_up(sentences)
+        del examples, sentences, kernel
+        uncalibrated, parts = cls(landmarks, weights, bias, np.zeros(2)), slabs(pa.array(texts), _BYTES_PER_CALIBRATION)
+        evidence = np.vstack([uncalibrated._weigh_up(Sentences(texts[part])) for part in parts])
         return cls(landmarks, weights, bias, _calibrate(evidence, labels, shares))
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
