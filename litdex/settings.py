@@ -17,7 +17,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with more rows than this is ordered by many tasks instead of one.
+# A group with more rows than this is ordered by many tasks instead of one, and a search
+# with more postings prunes them.
 MAX_GROUP_ROWS = Limit("spark.litdex.maxGroupRows", 250_000)
 
 # A list with more values than this is joined instead of being written into the plan.
