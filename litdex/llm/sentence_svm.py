@@ -35,9 +35,11 @@ _SPELT_OUT = re.compile(rb" \w \w \w(?: \w)*(?= )")
 _RELABELLINGS = 3
 _ERROR_COST = 0.3
 _NEWTON_STEPS = 30
-_BYTES_PER_CALL = 32 << 10
 _BYTES_PER_CALIBRATION = 1 << 20
 
+# Few enough words for the kernel's arrays to be reused, instead of being mapped afresh for each call.
+_BYTES_PER_CALL = 8 << 10
+
 # Words that begin alike for one of these lengths may be forms of one insult.
 _STEM_BYTES = range(4, 9)
 
