@@ -1,8 +1,8 @@
 """Find each vector's most similar others among all that share one of its hash buckets.
 
-Every two vectors of a bucket are compared, by a matrix product. A crowded bucket is cut into blocks
-and each pair of blocks is a cell of its own, so no task holds more than two blocks. Only each
-vector's best leave a cell, so pairs are never listed.
+Every two vectors of a bucket are compared, by a matrix product, and buckets with the same members
+only once. A crowded bucket is cut into blocks and each pair of blocks is a cell of its own, so no
+task holds more than two blocks. Only each vector's best leave a cell, so pairs are never listed.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,20 +24,27 @@ Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 BLOCK_ROWS = 512
 
 
+def shared_buckets(vectors: DataFrame) -> DataFrame:
+    """Turn a saved table of ``(id, buckets)`` into ``(id, shared)``: each ``(bucket, count)`` that holds others too.
+
+    Very similar vectors meet in most of their buckets. Each is renamed after its members, which makes such buckets one.
+    """
+    entries = vectors.select("id", F.explode("buckets").alias("key"))
+    members = entries.groupBy("key").agg(F.bit_xor(F.xxhash64("id")).alias("bucket"), F.count("*").alias("count"))
+    shared = skew_join(entries, members.where("count > 1"), ["key"])
+    return shared.groupBy("id").agg(F.collect_set(F.struct("bucket", "count")).alias("shared"))
+
+
 def best_in_buckets(vectors: DataFrame, compare: Comparison, k: int, least: float = -np.inf) -> DataFrame:
     """Turn a saved table of ``(id, vector, buckets)`` into ``(id, other, similarity, rank)``.
 
     Each id gets its ``k`` most similar others among those above ``least``.
     """
     ship_package(vectors.sparkSession)
-    entries = vectors.select("id", F.explode("buckets").alias("bucket"))
-    shared = skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    memberships = shared.groupBy("id").agg(F.collect_list(F.struct("bucket", "count")).alias("shared"))
-
     n_blocks = F.ceil(F.col("count") / BLOCK_ROWS)
     own, partner = F.pmod(F.xxhash64("id"), n_blocks), F.col("partner")
     dealt = (
-        vectors.join(memberships, "id")
+        vectors.join(shared_buckets(vectors), "id")
         .select("id", "vector", F.inline("shared"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(

@@ -1,10 +1,13 @@
 """Locality-sensitive hashing for sparse vectors, and their cosines within a bucket.
 
 Each vector gets weighted min-hashes, which agree the more often the more alike two vectors are.
-Vectors that agree in both hashes of a band share a bucket.
+Vectors that agree in all hashes of a band share a bucket. A larger collection gets wider bands, so
+that its buckets are no fuller, and more of them, so that similar vectors meet as surely. The work
+grows with about the 1.24th power of the collection (Indyk and Motwani, "Approximate nearest neighbors").
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +15,13 @@ from pyspark.sql import DataFrame
 
 from litdex.shipping import ship_package
 
-# At a cosine of 0.5 about a third of the min-hashes agree, so such a pair shares a bucket in over 99 of 100 cases.
-_N_BANDS = 48
+# At a cosine of 0.5 about one min-hash in 3 agrees, and between unrelated texts about one in 100.
+_SIMILAR_ODDS = 3
+_CHANCE_ODDS = 100
+
+# Bands of two hashes keep this many vectors apart, and a pair at 0.5 shares five of so many bands.
+_VECTORS_AT_TWO_HASHES = 1_000
+_BANDS_AT_TWO_HASHES = 48
 
 # Few enough for their words to stay in the processor's cache.
 _VECTORS_PER_CHUNK = 256
@@ -23,10 +31,23 @@ _WORDS_PER_PRODUCT = 4_096
 _ENTRY = np.dtype([("code", "<u4"), ("weight", "<f4")])
 
 
-def file_in_buckets(vectors: DataFrame) -> DataFrame:
+def choose_bands(n_vectors: int) -> np.ndarray:
+    """Return for each band the numbers of its min-hashes, for a collection of up to ``n_vectors``.
+
+    The bands share their hashes, each equally often, so tripling the bands takes only 48 more of them.
+    """
+    n_further = 0
+    while _VECTORS_AT_TWO_HASHES * _CHANCE_ODDS**n_further < n_vectors:
+        n_further += 1
+    pools = np.arange((2 + n_further) * _BANDS_AT_TWO_HASHES).reshape(-1, _BANDS_AT_TWO_HASHES)
+    return np.random.default_rng(0).permuted(pools.repeat(_SIMILAR_ODDS**n_further, axis=1), axis=1).T
+
+
+def file_in_buckets(vectors: DataFrame, bands: np.ndarray) -> DataFrame:
     """Turn unit vectors ``(id, codes, weights)``, with 64-bit word codes, into ``(id, vector, buckets)``."""
     ship_package(vectors.sparkSession)
-    return vectors.select("id", "codes", "weights").mapInArrow(_file, "id bigint, vector binary, buckets array<bigint>")
+    filed = "id bigint, vector binary, buckets array<bigint>"
+    return vectors.select("id", "codes", "weights").mapInArrow(partial(_file, bands), filed)
 
 
 def packed_cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,24 +68,34 @@ def packed_cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np
     return cosines
 
 
-def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chunks = range(0, batch.num_rows, _VECTORS_PER_CHUNK)
-        hashes = np.hstack([_min_hashes(batch.slice(start, _VECTORS_PER_CHUNK)) for start in chunks])
-        buckets = (_scramble(hashes[::2]) ^ hashes[1::2]).view(np.int64).T
-        entries = np.rec.fromarrays([batch[name].flatten().to_numpy() for name in ("codes", "weights")]).astype(_ENTRY)
-        vectors = np.split(np.asarray(entries), batch["codes"].value_lengths().to_numpy().cumsum()[:-1])
-        packed = [own.tobytes() for own in vectors]
-        yield pa.record_batch({"id": batch["id"], "vector": packed, "buckets": list(buckets)})
+        for start in range(0, batch.num_rows, _VECTORS_PER_CHUNK):
+            chunk = batch.slice(start, _VECTORS_PER_CHUNK)
+            yield pa.record_batch({"id": chunk["id"], "vector": _pack(chunk), "buckets": list(_buckets(chunk, bands))})
+
+
+def _pack(batch: pa.RecordBatch) -> list[bytes]:
+    entries = np.rec.fromarrays([batch[name].flatten().to_numpy() for name in ("codes", "weights")]).astype(_ENTRY)
+    vectors = np.split(np.asarray(entries), batch["codes"].value_lengths().to_numpy().cumsum()[:-1])
+    return [own.tobytes() for own in vectors]
+
+
+def _buckets(batch: pa.RecordBatch, bands: np.ndarray) -> np.ndarray:
+    hashes = _min_hashes(batch, bands.max() + 1)
+    buckets = np.zeros((len(bands), batch.num_rows), np.uint64)
+    for numbers in bands.T:
+        buckets = _scramble(buckets) ^ hashes[numbers]
+    return buckets.view(np.int64).T
 
 
-def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
+def _min_hashes(batch: pa.RecordBatch, n_seeds: int) -> np.ndarray:
     """Per seed and vector, hash the word that wins a race in which its speed is its squared weight."""
     lengths = batch["codes"].value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
     codes = batch["codes"].flatten().to_numpy().view(np.uint64)
     slowness = batch["weights"].flatten().to_numpy() ** -2
-    hashes = np.empty((2 * _N_BANDS, batch.num_rows), np.uint64)
+    hashes = np.empty((n_seeds, batch.num_rows), np.uint64)
     for seed in range(len(hashes)):
         drawn = _scramble(codes + np.uint64(seed))
         times = -np.log(((drawn >> 32) + 0.5) / 2**32) * slowness

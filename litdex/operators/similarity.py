@@ -13,7 +13,7 @@ from litdex.functions.text import lower_words
 from litdex.operators.barriers import pin
 from litdex.operators.buckets import best_in_buckets
 from litdex.operators.joins import skew_join
-from litdex.operators.min_hash import file_in_buckets, packed_cosines
+from litdex.operators.min_hash import choose_bands, file_in_buckets, packed_cosines
 from litdex.operators.ranking import top_k
 from litdex.sources.scratch import materialize, materialize_measuring
 
@@ -27,7 +27,7 @@ def recommend(documents: DataFrame, k: int = 5, min_similarity: float = 0.5) ->
     texts = pin(documents.select("file_id", sorted_words.alias("text")), "text").where(F.col("text") != "")
     books, n_books = materialize_measuring(texts.withColumn("text_id", F.sha2("text", 256)), F.count("*"))
     vectors = materialize(_distinct_vectors(books, n_books, k))
-    nearest = _nearest(vectors, k, min_similarity)
+    nearest = _nearest(vectors, n_books, k, min_similarity)
     others = (
         skew_join(nearest, vectors.select(F.col("id").alias("other"), "copies"), ["other"])
         .groupBy("id")
@@ -64,9 +64,10 @@ def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
     return vectors.join(texts, "id")
 
 
-def _nearest(vectors: DataFrame, k: int, min_similarity: float) -> DataFrame:
+def _nearest(vectors: DataFrame, n_books: int, k: int, min_similarity: float) -> DataFrame:
     """Return a saved table of ``(id, other, similarity)`` for each vector's ``k`` best others."""
-    found = best_in_buckets(materialize(file_in_buckets(vectors)), packed_cosines, k, min_similarity - _ROUNDING)
+    filed = materialize(file_in_buckets(vectors, choose_bands(n_books)))
+    found = best_in_buckets(filed, packed_cosines, k, min_similarity - _ROUNDING)
     entries = vectors.select("id", F.arrays_zip("codes", "weights"))
     pairs = skew_join(materialize(found.select("id", "other")), entries.toDF("other", "theirs"), ["other"])
     products = F.map_zip_with(F.map_from_entries("own"), F.map_from_entries("theirs"), lambda _, x, y: x * y)
