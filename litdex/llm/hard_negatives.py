@@ -129,15 +129,17 @@ def _join_cell(dimensions: int, n: int, same_label: bool, windows: pa.Table, par
     anchor_ids, ids = block["vec_id"].to_numpy(), part["vec_id"].to_numpy()
     anchor_labels, labels = (pc.index_in(own["label"], part["label"]).fill_null(-1).to_numpy() for own in (block, part))
 
+    def is_eligible(own: np.ndarray, start: int, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        askers, rows = own[askers], start + rows
+        return ((labels[rows] == anchor_labels[askers]) == same_label) & (ids[rows] != anchor_ids[askers])
+
     # The lowest threshold of a tile decides what its index may leave out, so anchors with like thresholds go together.
     by_threshold = np.argsort(np.minimum.reduceat(leaders.bars, firsts) / lengths)
     for own in np.array_split(by_threshold, -(-len(block) // _ANCHORS_PER_TILE)):
         for start in range(0, len(part), _VECTORS_PER_TILE):
             tile, lows = slice(start, start + _VECTORS_PER_TILE), np.minimum.reduceat(leaders.bars, firsts)[own]
-            has_label = (labels[tile, None] == anchor_labels[own]) == same_label
-            is_eligible = has_label & (ids[tile, None] != anchor_ids[own])
             index = PrefixIndex(vectors[tile], (lows / lengths[own]).min())
-            askers, rows, scores = index.probe(anchors[own], lows, tops[own], is_eligible)
+            askers, rows, scores = index.probe(anchors[own], lows, tops[own], partial(is_eligible, own, start))
 
             counts = n_windows[own[askers]]
             contests, pairs = ranges(firsts[own[askers]], counts), np.arange(len(rows)).repeat(counts)

@@ -6,59 +6,89 @@ could make up the difference (Anastasiu and Karypis, "L2AP: fast cosine similari
 prefix L-2 norm bounds").
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 from litdex.llm.integer_vectors import ROUNDING
 
-# The posting lists of this many neighbouring dimensions are kept side by side and read in one product.
-_DIMENSIONS_PER_BAND = 16
+# Neighbouring dimensions form a band, which is indexed or left out as a whole.
+_MAX_BANDS = 16
 _VALUES_PER_GATHER = 1 << 20
 
 
-def suffix_norms(vectors: np.ndarray) -> np.ndarray:
-    """Return the norm of each row from each dimension on; the first is its length, the last 0."""
-    tails = np.cumsum(np.square(vectors[:, ::-1], dtype=float), axis=1)[:, ::-1]
-    return np.sqrt(np.pad(tails, [(0, 0), (0, 1)]))
+class Postings(NamedTuple):
+    """The vectors that are listed under some neighbouring dimensions, and their values there."""
+
+    dimensions: slice
+    holders: slice | np.ndarray
+    values: np.ndarray
 
 
 class PrefixIndex:
     """Vectors of whole numbers, indexed for probes that want scores of ``least_ratio`` times their length or more.
 
-    ``cuts`` tells how many dimensions of each vector are indexed.
+    ``cuts`` tells how many dimensions of each vector are indexed. A probe is multiplied with the
+    ``postings``, which hold nothing beyond a cut and no band of zeros.
     """
 
     def __init__(self, vectors: np.ndarray, least_ratio: float):
-        norms = suffix_norms(vectors)
-        self.cuts = (norms[:, :-1] >= least_ratio).sum(axis=1)
-        self._longest, self._omitted_norms = norms[:, 0].max(), norms[np.arange(len(vectors)), self.cuts]
-        indexed = vectors * (np.arange(vectors.shape[1]) < self.cuts[:, None])
-        self._tail = slice(self.cuts.min(), None)
-        self._omitted = (vectors - indexed)[:, self._tail]
-        self._postings = []
-        for first in range(0, self.cuts.max(), _DIMENSIONS_PER_BAND):
-            band = slice(first, first + _DIMENSIONS_PER_BAND)
-            holders = np.flatnonzero(indexed[:, band].any(axis=1))
-            holders = slice(None) if len(holders) == len(vectors) else holders
-            self._postings.append((band, holders, indexed[holders, band]))
+        n_vectors, dimensions = vectors.shape
+        self._edges = np.append(np.arange(0, dimensions, -(-dimensions // _MAX_BANDS)), dimensions)
+        norms = self._suffix_norms(vectors)
+        n_bands = (norms[:-1] >= least_ratio).sum(axis=0)
+        self.cuts, self._longest = self._edges[n_bands], norms[0].max()
+
+        # With the longest prefixes first, the holders of a dense band are a slice and need no gathering.
+        self._order = np.argsort(-n_bands)
+        self._n_bands, self._omitted_norms = n_bands[self._order], norms[n_bands, np.arange(n_vectors)][self._order]
+        vectors, self._tail = vectors[self._order], slice(self.cuts.min(), None)
+        self._omitted = vectors[:, self._tail] * (np.arange(dimensions)[self._tail] >= self.cuts[self._order, None])
+        self.postings = list(self._invert(vectors))
 
     def probe(
-        self, probes: np.ndarray, lows: np.ndarray, highs: np.ndarray, is_eligible: np.ndarray
+        self,
+        probes: np.ndarray,
+        lows: np.ndarray,
+        highs: np.ndarray,
+        is_eligible: Callable[[np.ndarray, np.ndarray], np.ndarray],
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the probe, the vector and the exact score of all pairs that no bound puts outside the probe's range.
 
-        ``is_eligible`` has a row for each vector and a column for each probe.
+        ``is_eligible`` gets the probes' and the vectors' numbers of some pairs, and tells which are wanted at all.
         """
-        partial = np.zeros(is_eligible.shape, probes.dtype)
-        for band, holders, values in self._postings:
-            partial[holders] += values @ probes[:, band].T
+        partial = np.zeros((len(self._order), len(probes)), probes.dtype)
+        for dimensions, holders, values in self.postings:
+            partial[holders] += values @ probes[:, dimensions].T
 
-        norms = suffix_norms(probes)
-        remaining = np.ascontiguousarray(norms.T)[self.cuts] * self._omitted_norms[:, None]
-        slack = ROUNDING * self._longest * norms[:, 0]
-        is_possible = (partial + remaining >= lows - slack) & (partial - remaining <= highs + slack)
-        vectors, askers = np.nonzero(is_possible & is_eligible)
+        norms = self._suffix_norms(probes)
+        slack, ceilings = ROUNDING * self._longest * norms[0], norms[self._n_bands]
+        ceilings *= self._omitted_norms[:, None]
+        ceilings += partial
+        rows, askers = np.divmod(np.flatnonzero(ceilings >= lows - slack), len(probes))
+        floors = partial[rows, askers] - self._omitted_norms[rows] * norms[self._n_bands[rows], askers]
+        goes_on = (floors <= (highs + slack)[askers]) & is_eligible(askers, self._order[rows])
+        rows, askers = rows[goes_on], askers[goes_on]
 
-        scores, tails = partial[vectors, askers], probes[:, self._tail]
+        scores, tails = partial[rows, askers], probes[:, self._tail]
         for part in np.array_split(np.arange(len(scores)), len(scores) * tails.shape[1] // _VALUES_PER_GATHER + 1):
-            scores[part] += np.einsum("ij,ij->i", self._omitted[vectors[part]], tails[askers[part]])
-        return askers, vectors, scores.astype(np.int64)
+            scores[part] += np.einsum("ij,ij->i", self._omitted[rows[part]], tails[askers[part]])
+        return askers, self._order[rows], scores.astype(np.int64)
+
+    def _suffix_norms(self, vectors: np.ndarray) -> np.ndarray:
+        """Return the vectors' norms from each band on, a row per band; the first has their lengths, the last zeros."""
+        energies = np.add.reduceat(np.square(vectors.T, dtype=float, order="C"), self._edges[:-1])
+        return np.sqrt(np.vstack([energies[::-1].cumsum(axis=0)[::-1], np.zeros(len(vectors))]))
+
+    def _invert(self, vectors: np.ndarray) -> Iterator[Postings]:
+        """List each band's holders; neighbouring bands with the same ones are read in one product."""
+        is_listed = np.logical_or.reduceat(vectors.T != 0, self._edges[:-1])
+        is_listed &= np.arange(len(is_listed))[:, None] < self._n_bands
+        changes = 1 + np.flatnonzero((is_listed[1:] != is_listed[:-1]).any(axis=1))
+        for first, end in pairwise([0, *changes, len(is_listed)]):
+            dimensions, holders = slice(self._edges[first], self._edges[end]), np.flatnonzero(is_listed[first])
+            if len(holders):
+                holders = slice(len(holders)) if holders[-1] < len(holders) else holders
+                yield Postings(dimensions, holders, vectors[holders, dimensions])

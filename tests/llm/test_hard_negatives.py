@@ -27,10 +27,25 @@ def test_the_index_leaves_much_out_but_misses_no_pair(density, cosine):
     lows = np.ceil(ratio * np.linalg.norm(probes, axis=1).clip(1))
     highs, truth, index = lows + 20_000, probes @ vectors.T, PrefixIndex(vectors, ratio)
 
-    askers, found, scores = index.probe(probes, lows, highs, np.ones(truth.T.shape, bool))
+    askers, found, scores = index.probe(probes, lows, highs, lambda askers, _: np.ones(len(askers), bool))
     wanted = set(zip(*np.nonzero((truth >= lows[:, None]) & (truth <= highs[:, None]))))
     assert wanted and wanted <= set(zip(askers, found)) and (scores == truth[askers, found]).all()
     assert cosine <= 0 or (index.cuts.mean() < 54 and len(scores) < truth.size / 20)
+    assert sum(postings.values.size for postings in index.postings) <= index.cuts.sum() * (1 if density == 1 else 0.3)
+
+
+@pytest.mark.parametrize("dimensions", [1, 3, 17, 100])
+@pytest.mark.parametrize("ratio", [-5, 0, 2, 9, 1_000])
+def test_a_probe_finds_each_eligible_pair_once_at_any_width_and_threshold(dimensions, ratio):
+    rng = np.random.default_rng(dimensions)
+    vectors = (rng.integers(-3, 4, (200, dimensions)) * (rng.random((200, dimensions)) < rng.random((200, 1)))) * 1.0
+    probes = vectors[:40]
+    lows, truth = np.ceil(ratio * np.linalg.norm(probes, axis=1).clip(1)), probes @ vectors.T
+    is_wanted = (truth >= lows[:, None]) & (truth <= lows[:, None] + 60) & (np.indices(truth.shape).sum(axis=0) % 3 > 0)
+
+    askers, found, scores = PrefixIndex(vectors, ratio).probe(probes, lows, lows + 60, lambda a, b: (a + b) % 3 > 0)
+    assert len(set(zip(askers, found))) == len(found) and ((askers + found) % 3 > 0).all()
+    assert is_wanted[askers, found].sum() == is_wanted.sum() and (scores == truth[askers, found]).all()
 
 
 def test_mining_in_many_cells_equals_a_plain_ranking(spark):
