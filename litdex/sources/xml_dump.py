@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litdex.functions.text import delete_matches, empty_to_null, first_match
+from litdex.operators.joins import skew_join
 from litdex.operators.sieves import split_by_keys
 from litdex.shipping import ship_package
 from litdex.sources.scratch import materialize, materialize_measuring
@@ -14,6 +15,7 @@ from litdex.sources.store import Commit, Snapshot, Table
 from litdex.sources.xml_elements import (
     CHUNK_KEY,
     DOCTYPE,
+    ENTITY,
     FILLER,
     PROLOG,
     START,
@@ -42,15 +44,17 @@ def read_dump(spark: SparkSession, dump: str | list[str]) -> DataFrame:
     A published dump is read once. Only if its damaged elements call for it are some files read
     again, and only the elements concerned are replaced.
     """
-    is_doubtful, declares_entities = may_be_cut_falsely(F.col("raw_xml")), F.col("raw_xml").contains("<!ENTITY")
+    is_doubtful = may_be_cut_falsely(F.col("raw_xml"))
+    declares_entities = F.isnotnull("doctype") | F.col("raw_xml").contains(ENTITY)
     parsed = parse_elements(split_elements(read_chunks(spark, dump)))
     elements, n_unusual = materialize_measuring(parsed, F.count_if(is_doubtful | declares_entities))
     if n_unusual:
         # These are no more names than Spark has listed to plan the scan.
         if files := [file for (file,) in elements.where(is_doubtful).select("source_file").distinct().collect()]:
             elements = _undo_false_cuts(elements, read_chunks(spark, dump).where(F.col("source_file").isin(files)))
-        elements = _expand_entities(elements, declares_entities.eqNullSafe(True))
-    return elements.drop("digest")
+        if not elements.where(declares_entities).isEmpty():
+            elements = _expand_entities(elements)
+    return elements.drop("digest", "doctype")
 
 
 def parse_elements(elements: DataFrame, xml: str = "raw_xml") -> DataFrame:
@@ -113,28 +117,31 @@ def _undo_false_cuts(elements: DataFrame, chunks: DataFrame) -> DataFrame:
     return untouched.unionByName(materialize(chosen.select(*elements.columns)))
 
 
-def _expand_entities(elements: DataFrame, declares_entities: Column) -> DataFrame:
-    """Parse again the damaged elements that declare entities, after Expat has expanded them.
+def _expand_entities(elements: DataFrame) -> DataFrame:
+    """Parse the damaged elements again, after Expat has expanded the entities that they or their file declare.
 
-    It fetches no external entity, and gives up on one that expands out of all proportion.
+    It fetches no external entity, and gives up on one that expands out of all proportion. A file
+    that declares entities again between its pages is ambiguous, so none of its declarations count.
     """
 
-    def expand(raw: str) -> str:
+    def expand(document: str) -> str | None:
         try:
-            return ElementTree.canonicalize(raw)
+            return ElementTree.canonicalize(document) if ENTITY in document else None
         except ElementTree.ParseError:
-            return raw
+            return None
 
     @F.arrow_udf("string")
     def expand_all(batch: pa.Array) -> pa.Array:
         return pa.array(map(expand, batch.to_pylist()), pa.string())
 
-    declaring = elements.where(declares_entities).select(*CHUNK_KEY, "raw_xml")
-    if declaring.isEmpty():
-        return elements
     ship_package(elements.sparkSession)
-    expanded = parse_elements(declaring.withColumn("expanded", expand_all("raw_xml")), "expanded").drop("expanded")
-    return elements.where(~declares_entities).unionByName(materialize(expanded))
+    doctypes = elements.where(F.isnotnull("doctype")).groupBy("source_file").agg(F.min("doctype").alias("doctype"))
+    damaged = elements.where(F.isnotnull("raw_xml")).select(*CHUNK_KEY, "raw_xml")
+    expanded = skew_join(damaged, doctypes, ["source_file"], "left").withColumn(
+        "expanded", F.coalesce(expand_all(F.concat_ws("", "doctype", "raw_xml")), "raw_xml")
+    )
+    reread = materialize(parse_elements(expanded, "expanded").drop("expanded", "doctype"))
+    return elements.where(F.isnull("problem")).drop("doctype").unionByName(reread)
 
 
 def _for_parser(raw: Column) -> Column:

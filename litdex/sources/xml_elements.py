@@ -19,6 +19,7 @@ DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>"
 PROLOG = rf"{FILLER}(?:{DOCTYPE}{FILLER})?"
 
 START = "<page"
+ENTITY = "<!ENTITY"
 CDATA = "<![CDATA["
 SECTIONS = {CDATA: "]]>", "<!--": "-->", "<?": "?>"}
 CHUNK_KEY = ("source_file", "digest")
@@ -60,12 +61,20 @@ def split_elements(chunks: DataFrame) -> DataFrame:
 
     Whatever stands between two pages, other than the frame of a dump, is an element too. A start
     tag always begins a new element, so a page that is cut off does not swallow the next.
+
+    A frame that declares entities leaves a row with a ``doctype`` and no ``raw_xml``. That is the
+    declaration if it heads the file, and empty if it stands between pages, where XML allows none.
     """
     chunk, raw = F.col("chunk"), F.col("raw_xml")
     pieces = all_matches(F.concat(F.lit(START), F.rtrim(chunk, F.lit(XML_SPACE))), f"{_THROUGH_END_TAG}|.+")
-    elements = chunks.where(~chunk.rlike(_FILE_FRAME)).withColumn("raw_xml", F.explode(pieces)).drop("chunk", "block")
-    unwrapped = F.when(raw.startswith(_ENVELOPE), F.try_to_binary(F.split(raw, '"')[1], F.lit("base64")))
-    return elements.where(~raw.rlike(_FILE_FRAME)).withColumn("raw_xml", F.coalesce(unwrapped.cast("string"), raw))
+    pieces = F.when(chunk.rlike(_FILE_FRAME), F.array(chunk)).otherwise(pieces)
+    elements = chunks.select("*", F.posexplode(pieces).alias("place", "raw_xml"))
+
+    is_frame = raw.rlike(_FILE_FRAME)
+    doctype = F.when(F.col("place") == 0, F.regexp_extract(raw, rf"(?s)\A\ufeff?{FILLER}({DOCTYPE})", 1)).otherwise("")
+    unwrapped = F.when(raw.startswith(_ENVELOPE), F.try_to_binary(F.split(raw, '"')[1], F.lit("base64"))).cast("string")
+    contents = {"doctype": F.when(is_frame, doctype), "raw_xml": F.when(~is_frame, F.coalesce(unwrapped, raw))}
+    return elements.where(~is_frame | raw.contains(ENTITY)).withColumns(contents).drop("chunk", "block", "place")
 
 
 def may_be_cut_falsely(raw: Column) -> Column:

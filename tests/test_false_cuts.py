@@ -87,6 +87,27 @@ def test_a_page_may_use_its_own_entities_but_no_external_or_exploding_ones(spark
     assert_same_rows(found, [("Ann &amp; Bo&a;", None), (None, elements[1]), (None, elements[2])])
 
 
+def test_entities_at_the_head_of_a_file_hold_for_all_its_pages_and_no_others(spark, tmp_path, either_plan):
+    def doctype(value):
+        return f'<!DOCTYPE mediawiki [<!ENTITY a "{value}"><!ENTITY far SYSTEM "{tmp_path}/bare.xml">]>'
+
+    pages = [page(number, "&a; &amp;a;") for number in range(200)]
+    damaged = [page(900, "&unknown;"), page(901, "&far;"), page(902, "&a; & b")]
+    files = {
+        "long": f'<?xml version="1.0"?>\n{doctype("Ann")}\n<mediawiki>{"".join(damaged + pages)}</mediawiki>',
+        "single": doctype("Bo") + page(300, "&a;"),
+        "bare": page(400, "&a;") + page(401),
+        "ambiguous": doctype("Cy") + page(500, "&a;") + doctype("Di") + page(501, "&a;") + page(502),
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.xml").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4001", "spark.sql.files.openCostInBytes": "0"}):
+        found = xml_dump.read_dump(spark, str(tmp_path)).select("page_id", "wikitext", "raw_xml").collect()
+    valid = [*((number, "Ann &a;") for number in range(200)), (300, "Bo"), (401, "x"), (502, "x")]
+    assert_same_rows([row[:2] for row in found if row.raw_xml is None], valid)
+    assert sorted(row.raw_xml for row in found if row.raw_xml) == [*(page(n, "&a;") for n in (400, 500, 501)), *damaged]
+
+
 @pytest.mark.parametrize("last_step", [100, 40_000])
 def test_a_prefix_scan_keeps_the_order_of_its_values(spark, last_step):
     rng, rows, expected = random.Random(last_step), [], []
