@@ -3,6 +3,9 @@
 Every two vectors of a bucket are compared, by a matrix product, and buckets with the same members
 only once. A crowded bucket is cut into blocks and each pair of blocks is a cell of its own, so no
 task holds more than two blocks. Only each vector's best leave a cell, so pairs are never listed.
+
+Nearly all buckets hold a single vector. To find the others, the keys are shuffled once, packed to
+about five bytes each, and only the shared ones ever become rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litdex.operators.barriers import spread
-from litdex.operators.joins import skew_join
+from litdex.operators.min_hash import scramble
 from litdex.operators.ranking import top_k
 from litdex.shipping import ship_package
 
@@ -23,28 +26,39 @@ Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 BLOCK_ROWS = 512
 
+# Within a group 32 bits stand for a key. About one lone key in 4,000 then seems shared, which costs a comparison.
+_KEYS_PER_GROUP = 1 << 20
+_VECTORS_PER_CHUNK = 4_096
+
 
-def shared_buckets(vectors: DataFrame) -> DataFrame:
-    """Turn a saved table of ``(id, buckets)`` into ``(id, shared)``: each ``(bucket, count)`` that holds others too.
+def shared_buckets(vectors: DataFrame, n_keys: int | None = None) -> DataFrame:
+    """Turn ``(id, buckets)`` into ``(id, shared)``: each ``(bucket, count)`` that holds others too.
 
     Very similar vectors meet in most of their buckets. Each is renamed after its members, which makes such buckets one.
+    ``n_keys`` is about the length of all ``buckets`` together; without it they are read once more to count them.
     """
-    entries = vectors.select("id", F.explode("buckets").alias("key"))
-    members = entries.groupBy("key").agg(F.bit_xor(F.xxhash64("id")).alias("bucket"), F.count("*").alias("count"))
-    shared = skew_join(entries, members.where("count > 1"), ["key"])
+    spark = vectors.sparkSession
+    ship_package(spark)
+    if n_keys is None:
+        n_keys = vectors.agg(F.sum(F.size("buckets"))).first()[0] or 0
+    n_groups = max(n_keys // _KEYS_PER_GROUP + 1, spark.sparkContext.defaultParallelism)
+    packed = vectors.select("id", "buckets").mapInArrow(partial(_pack, n_groups), "part int, ids binary, keys binary")
+    shared = packed.groupBy("part").applyInArrow(_shared_in_group, "id bigint, bucket bigint, count bigint")
     return shared.groupBy("id").agg(F.collect_set(F.struct("bucket", "count")).alias("shared"))
 
 
-def best_in_buckets(vectors: DataFrame, compare: Comparison, k: int, least: float = -np.inf) -> DataFrame:
-    """Turn a saved table of ``(id, vector, buckets)`` into ``(id, other, similarity, rank)``.
+def best_in_buckets(
+    vectors: DataFrame, compare: Comparison, k: int, least: float = -np.inf, n_keys: int | None = None
+) -> DataFrame:
+    """Turn ``(id, vector, buckets)`` into ``(id, other, similarity, rank)``, reading it twice.
 
-    Each id gets its ``k`` most similar others among those above ``least``.
+    Each id gets its ``k`` most similar others among those above ``least``. For ``n_keys`` see ``shared_buckets``.
     """
     ship_package(vectors.sparkSession)
     n_blocks = F.ceil(F.col("count") / BLOCK_ROWS)
     own, partner = F.pmod(F.xxhash64("id"), n_blocks), F.col("partner")
     dealt = (
-        vectors.join(shared_buckets(vectors), "id")
+        vectors.join(shared_buckets(vectors, n_keys), "id")
         .select("id", "vector", F.inline("shared"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(
@@ -58,6 +72,44 @@ def best_in_buckets(vectors: DataFrame, compare: Comparison, k: int, least: floa
     return top_k(pairs, ["id"], [F.desc("similarity"), "other"], k)
 
 
+def _pack(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _VECTORS_PER_CHUNK):
+            yield _pack_chunk(n_groups, batch.slice(start, _VECTORS_PER_CHUNK).sort_by("id"))
+
+
+def _pack_chunk(n_groups: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Return one row per group: half of each key's hash, and the compressed steps between the keys' ascending ids."""
+    ids = chunk["id"].to_numpy()[chunk["buckets"].value_parent_indices().to_numpy()]
+    hashes = scramble(chunk["buckets"].flatten().to_numpy().view(np.uint64))
+    groups = ((hashes >> 32) % n_groups).astype(np.min_scalar_type(n_groups))
+    order = np.argsort(groups, kind="stable")
+    members = np.split(order, np.bincount(groups).cumsum()[:-1])
+    held = {group: own for group, own in enumerate(members) if len(own)}
+    steps = (np.diff(ids[own], prepend=0).astype("<i8").tobytes() for own in held.values())
+    return pa.record_batch(
+        {
+            "part": pa.array(list(held), pa.int32()),
+            "ids": pa.array([pa.compress(own, "zstd", asbytes=True) for own in steps], pa.binary()),
+            "keys": pa.array([hashes[own].astype("<u4").tobytes() for own in held.values()], pa.binary()),
+        }
+    )
+
+
+def _shared_in_group(packed: pa.Table) -> pa.Table:
+    """Return ``(id, bucket, count)`` for each of a group's keys that comes more than once."""
+    keys = [np.frombuffer(own, "<u4") for own in packed["keys"].to_pylist()]
+    steps = (pa.decompress(own, 8 * len(its), "zstd") for own, its in zip(packed["ids"].to_pylist(), keys, strict=True))
+    ids = np.concatenate([np.frombuffer(own, "<i8").cumsum() for own in steps])
+    _, numbers, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    is_shared = counts[numbers] > 1
+    ids, numbers = ids[is_shared], numbers[is_shared]
+    names = np.zeros(len(counts), np.uint64)
+    # Scrambling leaves zero as it is, so without the added one id 0 would not show in a name.
+    np.add.at(names, numbers, scramble(ids.view(np.uint64)) + np.uint64(1))
+    return pa.table({"id": ids, "bucket": names.view(np.int64)[numbers], "count": counts[numbers]})
+
+
 def _best_in_cells(
     compare: Comparison, k: int, least: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -7,11 +7,11 @@ grows with about the 1.24th power of the collection (Indyk and Motwani, "Approxi
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from litdex.shipping import ship_package
 
@@ -44,10 +44,22 @@ def choose_bands(n_vectors: int) -> np.ndarray:
 
 
 def file_in_buckets(vectors: DataFrame, bands: np.ndarray) -> DataFrame:
-    """Turn unit vectors ``(id, codes, weights)``, with 64-bit word codes, into ``(id, vector, buckets)``."""
+    """Turn unit vectors ``(id, codes, weights)``, with 64-bit word codes, into ``(id, vector, buckets)``.
+
+    Each of the two columns is computed only where it is read, so the buckets, by far the larger, need not be saved.
+    """
     ship_package(vectors.sparkSession)
-    filed = "id bigint, vector binary, buckets array<bigint>"
-    return vectors.select("id", "codes", "weights").mapInArrow(partial(_file, bands), filed)
+
+    @F.arrow_udf("binary")
+    def packed(codes: pa.Array, weights: pa.Array) -> pa.Array:
+        return pa.array([own for chunk in _chunks(codes, weights) for own in _pack(chunk)], pa.binary())
+
+    @F.arrow_udf("array<bigint>")
+    def hashed(codes: pa.Array, weights: pa.Array) -> pa.Array:
+        keys = [own for chunk in _chunks(codes, weights) for own in np.ascontiguousarray(_buckets(chunk, bands))]
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    return vectors.select("id", packed("codes", "weights").alias("vector"), hashed("codes", "weights").alias("buckets"))
 
 
 def packed_cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,11 +80,9 @@ def packed_cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np
     return cosines
 
 
-def _file(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _VECTORS_PER_CHUNK):
-            chunk = batch.slice(start, _VECTORS_PER_CHUNK)
-            yield pa.record_batch({"id": chunk["id"], "vector": _pack(chunk), "buckets": list(_buckets(chunk, bands))})
+def _chunks(codes: pa.Array, weights: pa.Array) -> Iterator[pa.RecordBatch]:
+    batch = pa.record_batch({"codes": codes, "weights": weights})
+    return (batch.slice(start, _VECTORS_PER_CHUNK) for start in range(0, batch.num_rows, _VECTORS_PER_CHUNK))
 
 
 def _pack(batch: pa.RecordBatch) -> list[bytes]:
@@ -85,7 +95,7 @@ def _buckets(batch: pa.RecordBatch, bands: np.ndarray) -> np.ndarray:
     hashes = _min_hashes(batch, bands.max() + 1)
     buckets = np.zeros((len(bands), batch.num_rows), np.uint64)
     for numbers in bands.T:
-        buckets = _scramble(buckets) ^ hashes[numbers]
+        buckets = scramble(buckets) ^ hashes[numbers]
     return buckets.view(np.int64).T
 
 
@@ -97,14 +107,14 @@ def _min_hashes(batch: pa.RecordBatch, n_seeds: int) -> np.ndarray:
     slowness = batch["weights"].flatten().to_numpy() ** -2
     hashes = np.empty((n_seeds, batch.num_rows), np.uint64)
     for seed in range(len(hashes)):
-        drawn = _scramble(codes + np.uint64(seed))
+        drawn = scramble(codes + np.uint64(seed))
         times = -np.log(((drawn >> 32) + 0.5) / 2**32) * slowness
         wins = times == np.minimum.reduceat(times, starts).repeat(lengths)
         hashes[seed] = np.maximum.reduceat(drawn * wins, starts)
     return hashes
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """Mix 64-bit values with the SplitMix64 finaliser."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)

@@ -15,6 +15,7 @@ from litdex.operators.buckets import best_in_buckets
 from litdex.operators.joins import skew_join
 from litdex.operators.min_hash import choose_bands, file_in_buckets, packed_cosines
 from litdex.operators.ranking import top_k
+from litdex.operators.sieves import sieve
 from litdex.sources.scratch import materialize, materialize_measuring
 
 # More than a cosine in single precision can be off.
@@ -66,10 +67,13 @@ def _distinct_vectors(books: DataFrame, n_books: int, k: int) -> DataFrame:
 
 def _nearest(vectors: DataFrame, n_books: int, k: int, min_similarity: float) -> DataFrame:
     """Return a saved table of ``(id, other, similarity)`` for each vector's ``k`` best others."""
-    filed = materialize(file_in_buckets(vectors, choose_bands(n_books)))
-    found = best_in_buckets(filed, packed_cosines, k, min_similarity - _ROUNDING)
-    entries = vectors.select("id", F.arrays_zip("codes", "weights"))
-    pairs = skew_join(materialize(found.select("id", "other")), entries.toDF("other", "theirs"), ["other"])
+    bands = choose_bands(n_books)
+    filed = file_in_buckets(vectors, bands)
+    best = best_in_buckets(filed, packed_cosines, k, min_similarity - _ROUNDING, n_books * len(bands))
+    found = materialize(best.select("id", "other"))
+    paired = sieve(vectors, found.select(F.explode(F.array("id", "other")).alias("id")).distinct())
+    entries = paired.select("id", F.arrays_zip("codes", "weights"))
+    pairs = skew_join(found, entries.toDF("other", "theirs"), ["other"])
     products = F.map_zip_with(F.map_from_entries("own"), F.map_from_entries("theirs"), lambda _, x, y: x * y)
     cosine = F.round(sum_of(F.map_values(products), F.zeroifnull), 12)
     measured = pairs.join(entries.toDF("id", "own"), "id").select("id", "other", cosine.alias("similarity"))

@@ -56,6 +56,17 @@ def files_read(rows, table):
 
 def rows_shuffled(spark, action):
     """Return the result of ``action`` and the number of rows that all its jobs wrote to shuffles."""
+    result, stages = _stages_run(spark, action)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def bytes_moved(spark, action):
+    """Return the result of ``action`` and the bytes that all its jobs shuffled, spilled and wrote."""
+    result, stages = _stages_run(spark, action)
+    return result, sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+
+
+def _stages_run(spark, action):
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -63,9 +74,14 @@ def rows_shuffled(spark, action):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store, stages = context.statusTracker(), context._jsc.sc().statusStore(), {}
+    for job in tracker.getJobIdsForGroup(group):
+        # In a long session Spark forgets skipped stages at once. They wrote nothing, but all that ran must be there.
+        known = {no: store.lastStageAttempt(no) for no in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(no)}
+        n_complete = sum(stage.status().toString() == "COMPLETE" for stage in known.values())
+        assert n_complete >= store.job(job).numCompletedStages()
+        stages |= known
+    return result, stages.values()
 
 
 def _executed_nodes(rows):

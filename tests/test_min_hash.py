@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from litdex.operators import similarity
 from litdex.operators.buckets import best_in_buckets, shared_buckets
 from litdex.operators.min_hash import choose_bands, file_in_buckets, packed_cosines
 from litdex.sources.scratch import materialize
+from tests.support import bytes_moved
 
 N_WORDS, N_SHARED, VOCABULARY = 40, 21, 2_000
 
@@ -54,3 +56,32 @@ def test_buckets_with_the_same_members_count_once(spark, either_plan):
     shared = dict(shared_buckets(spark.createDataFrame(filed, "id bigint, buckets array<bigint>")).collect())
     assert {own: sorted(size for _, size in held) for own, held in shared.items()} == {1: [2, 3], 2: [2, 3], 3: [3]}
     assert set(shared[3]) < set(shared[1]) == set(shared[2])
+
+
+@pytest.mark.parametrize("n_keys", [None, 10**9])
+def test_packed_keys_give_the_buckets_of_plain_grouping(spark, n_keys):
+    draw, ids = np.random.default_rng(3), [-(2**63), 2**63 - 1, *range(-3_000, 3_000)]
+    filed = [(own, draw.choice(20_000, 3, replace=False).tolist()) for own in ids]
+    for own, keys in filed:
+        keys += [key for key, held in ((-1, (0, 1, 2)), (-2, (1, 2)), (-3, ids[:2])) if own in held]
+    expected, found = {}, {}
+    for own, keys in filed:
+        for key in keys:
+            expected.setdefault(key, []).append(own)
+    table = spark.createDataFrame(filed, "id bigint, buckets array<bigint>").coalesce(1)
+    for own, bucket, count in shared_buckets(table, n_keys).select("id", F.inline("shared")).collect():
+        found.setdefault(bucket, {})[own] = count
+    assert all(set(held.values()) == {len(held)} for held in found.values())
+    assert set(map(frozenset, found.values())) == {frozenset(held) for held in expected.values() if len(held) > 1}
+
+
+def test_the_many_bands_of_a_large_collection_cost_few_bytes_each(spark, monkeypatch):
+    bands, n_books = choose_bands(10**9), 2_000
+    monkeypatch.setattr(similarity, "choose_bands", lambda _: bands)
+    words = np.random.default_rng(4).integers(5_000, size=(n_books, 20))
+    words[1:100:2, 1:] = words[:100:2, 1:]
+    books = [(number, " ".join(f"w{word}" for word in own)) for number, own in enumerate(words)]
+    table = spark.createDataFrame(books, ["file_id", "abstract"])
+    found, n_bytes = bytes_moved(spark, lambda: similarity.recommend(table).collect())
+    assert sorted(row[:2] for row in found) == [(number, number ^ 1) for number in range(100)]
+    assert n_bytes < 8 * n_books * len(bands)
