@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litdex.operators.joins import skew_join
-from litdex.sources.scratch import materialize
+from litdex.settings import MAX_SORT_ROWS
+from litdex.sources.scratch import materialize, materialize_measuring
 
 # Stands for either end of a term.
 _EDGE = "\n"
@@ -26,6 +27,15 @@ def file_trigrams(vocabulary: DataFrame) -> DataFrame:
     return framed.select("field", F.explode(_grams(F.col("framed"))).alias("gram"), "term")
 
 
+def spread_terms(vocabulary: DataFrame) -> DataFrame:
+    """Deal distinct ``(field, term)`` to enough tasks for each to sort the trigrams of its own terms.
+
+    Spark would size the tasks by the vocabulary's compressed bytes, a hundredth of what its trigrams take in memory.
+    """
+    terms, n_entries = materialize_measuring(vocabulary.select("field", "term"), F.sum(F.length("term") + 1))
+    return terms.repartition(n_entries // MAX_SORT_ROWS.of(terms.sparkSession) + 1, "field", "term")
+
+
 def count_trigrams(entries: DataFrame) -> DataFrame:
     """Count the rows of ``file_trigrams`` into ``(field, gram, n_terms)``."""
     return entries.groupBy("field", "gram").agg(F.count("*").alias("n_terms"))

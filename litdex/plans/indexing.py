@@ -31,7 +31,7 @@ from litdex.operators.record_index import (
 )
 from litdex.operators.records import stored_values
 from litdex.operators.sketches import sketch_postings
-from litdex.operators.trigrams import TrigramIndex, count_trigrams, file_trigrams
+from litdex.operators.trigrams import TrigramIndex, count_trigrams, file_trigrams, spread_terms
 from litdex.operators.word_lists import WordList
 from litdex.plans.extraction import DOCUMENTS, TEXT_FILES, read_text_files
 from litdex.plans.validation import check_documents
@@ -164,7 +164,7 @@ def _add_books(commit: Commit, stored: DataFrame) -> DataFrame:
 
 
 def _add_trigrams(commit: Commit, new_terms: DataFrame) -> None:
-    commit.write(TRIGRAM_COUNTS, count_trigrams(commit.write(TRIGRAMS, file_trigrams(new_terms))))
+    commit.write(TRIGRAM_COUNTS, count_trigrams(commit.write(TRIGRAMS, file_trigrams(spread_terms(new_terms)))))
 
 
 def _saved_trigrams(saved: Snapshot) -> TrigramIndex | None:

@@ -21,6 +21,9 @@ class Limit:
 # with more postings prunes them.
 MAX_GROUP_ROWS = Limit("spark.litdex.maxGroupRows", 250_000)
 
+# Rows that have multiplied within their tasks are sorted in parts of about this many.
+MAX_SORT_ROWS = Limit("spark.litdex.maxSortRows", 500_000)
+
 # A list with more values than this is joined instead of being written into the plan.
 MAX_INLINE_VALUES = Limit("spark.litdex.maxInlineValues", 2_000)
 
