@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from litdex.operators.word_lists import WordList
 from litdex.plans import indexing
 from litdex.settings import MAX_SORT_ROWS
 from litdex.sources.document_files import parse_documents
@@ -27,3 +28,14 @@ def test_a_document_index_sorts_its_trigrams_in_small_parts(spark, tmp_path):
     with settings(spark, {MAX_SORT_ROWS.key: str(SORT_ROWS)}):
         index = indexing.build_document_index(documents, str(tmp_path), trigrams=True)
     assert_filed_in_small_parts(spark, str(tmp_path), index.vocabulary())
+
+
+def test_a_record_index_sorts_its_trigrams_in_small_parts_as_it_grows(spark, tmp_path):
+    path, stop_words = str(tmp_path), WordList(spark.sql("SELECT 'the'"))
+    text = "'title\tt' || id || '\nauthor\tBo\nabstract\t' || md5(string(id))"
+    records = spark.range(600).selectExpr("id AS record_id", f"{text} AS record_text")
+    with settings(spark, {MAX_SORT_ROWS.key: str(SORT_ROWS)}):
+        indexing.build_record_index(records.where("record_id < 300"), stop_words, path, trigrams=True)
+        with Store(spark, path).update() as commit:
+            indexing.add_records(commit, records.where("record_id >= 300"), stop_words)
+    assert_filed_in_small_parts(spark, path, indexing.open_record_index(spark, path).vocabulary())
