@@ -1,8 +1,18 @@
 """Tell the optimizer what it cannot see: that a text expression costs far more than its bytes suggest."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litdex.settings import MAX_SORT_ROWS, Limit
+
+# In a shuffle to more partitions than this, each sending task holds all its rows in memory until they spill.
+_UNBUFFERED_PARTITIONS = Limit("spark.shuffle.sort.bypassMergeThreshold", 200)
+
+# That costs more than larger parts do, so parts first grow to this many times their size.
+_MAX_STRETCH = 4
+
 
 def pin(rows: DataFrame, *names: str) -> DataFrame:
     """Make later filters and joins use the values of these columns instead of their definitions.
@@ -19,3 +29,12 @@ def pin(rows: DataFrame, *names: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep rows that are about to multiply in all shuffle partitions, which Spark would merge by their size."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tasks_to_sort(rows: DataFrame, width: int = 1) -> int:
+    """Count ``rows``, each as ``width`` short ones, and return the number of tasks that should share their sorting.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that repetitive rows take.
+    """
+    n_tasks = rows.count() * width // MAX_SORT_ROWS.of(rows.sparkSession) + 1
+    return max(min(n_tasks, _UNBUFFERED_PARTITIONS.of(rows.sparkSession)), math.ceil(n_tasks / _MAX_STRETCH))

@@ -17,6 +17,7 @@ from litdex.functions.scoring import best_first, idf
 from litdex.functions.syntax import syntax_parts
 from litdex.functions.text import TermRule, split_terms
 from litdex.operators.abstract_search import PAIR, RESULTS, best_by, with_tfidf_score
+from litdex.operators.barriers import tasks_to_sort
 from litdex.operators.document_index import ABSTRACT_FIELD, NAME_FIELDS, DocumentIndex
 from litdex.operators.joins import skew_join
 from litdex.operators.near_words import join_within_two_edits
@@ -28,6 +29,9 @@ from litdex.sources.scratch import materialize, materialize_measuring
 _PLACE_IN_GROUP = ("query_id", "parent_no", "depth", "role", "n_required")
 _LEVELS_PER_PLAN = 4
 
+# A posting joined to its part takes the memory of about this many bare ones.
+_HIT_WIDTH = 5
+
 
 def search_records(index: RecordIndex, queries: DataFrame) -> DataFrame:
     """Return ``(query_id, record_id, rank, score, title, author)`` for every record that matches, ranked by BM25."""
@@ -101,6 +105,9 @@ def _wanted_terms(parts: DataFrame, index: RecordIndex | DocumentIndex) -> DataF
 
 def _score_parts(postings: DataFrame, item: str, trace: Column) -> DataFrame:
     """Return one scored row per item and part that it has; ``found`` lists the ``trace`` of a phrase's terms."""
+    if (n_tasks := tasks_to_sort(postings, _HIT_WIDTH)) > 1:
+        # Collecting lists sorts the rows, which would else be left to the few tasks that read the common terms.
+        postings = postings.repartition(n_tasks, "query_id", item)
     is_phrase = F.col("kind") == "phrase"
     return (
         postings.groupBy(*_PLACE_IN_GROUP, "part_no", "kind", "n_terms", "slack", "boost", item)

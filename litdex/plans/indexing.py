@@ -42,7 +42,7 @@ from litdex.sources.store import Commit, NothingSavedError, Snapshot, Store, Tab
 RECORDS = Table("records", bucket_by=("record_id",))
 BOOKS = Table("books", bucket_by=("book",))
 VECTORS = Table("vectors")
-POSTINGS = Table("postings", partition_by=("field",), sort_by=("term",), bucket_by=("term",))
+POSTINGS = Table("postings", partition_by=("field",), sort_by=("term",), bucket_by=("term",), dense=True)
 TERMS = Table.keyed("terms", "term", "field")
 
 STORED_DOCUMENTS = Table("documents", bucket_by=("file_id",))

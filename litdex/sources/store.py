@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from litdex.operators.barriers import tasks_to_sort
 from litdex.settings import BUCKET_BYTES
 from litdex.sources.files import Location
 from litdex.sources.pruning import BUCKET, Narrowing, bucket_of, narrow_to
@@ -46,6 +47,7 @@ class Table:
     Without a ``key`` each write appends. With one, a write replaces all earlier rows that share a
     key with the written ones, so an update costs as much as the change and not as the table. Rows
     are looked up by ``bucket_by``, part of the key if there is one; a large table is partitioned by its hash.
+    A ``dense`` table has very many rows for its bytes, so they are counted and sorted in parts of bounded size.
     """
 
     name: str
@@ -53,6 +55,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
+    dense: bool = False
 
     @classmethod
     def keyed(cls, name: str, looked_up_by: str, *rest_of_key: str) -> "Table":
@@ -193,15 +196,20 @@ class Commit(Snapshot):
         return n_folders, n_bytes
 
     def _write_folder(self, table: Table, rows: DataFrame, n_bytes: int) -> None:
-        path, partitions = self.new_folder(table.name), list(table.partition_by)
+        path, partitions, n_buckets = self.new_folder(table.name), list(table.partition_by), 1
         if table.bucket_by:
             n_buckets = min(2 ** math.ceil(math.log2(max(n_bytes / BUCKET_BYTES.of(self.spark), 1))), _MAX_BUCKETS)
             part = self.parts[table.name]
             part["bucket_counts"] = sorted({n_buckets, *part.get("bucket_counts", ())})
             partitions.append(BUCKET)
             rows = rows.withColumn(BUCKET, bucket_of(table.bucket_by, n_buckets))
+        if table.dense and (n_tasks := tasks_to_sort(rows)) > 1:
+            # The hash deals a common value to all files of its bucket, so neither a writer nor a reader gets it whole.
+            by_bucket = [BUCKET] if n_buckets > 1 else []
+            rows = rows.repartitionByRange(n_tasks, *by_bucket, F.xxhash64(*rows.columns))
+        elif n_buckets > 1:
             # Unlike a repartition, this lets Spark spread a hot bucket over several tasks.
-            rows = rows.hint("rebalance", *partitions) if n_buckets > 1 else rows
+            rows = rows.hint("rebalance", *partitions)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         rows.write.parquet(path, partitionBy=partitions)
